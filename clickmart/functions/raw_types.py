@@ -23,9 +23,9 @@ def blank_to_null(text: Column) -> Column:
 
 
 def parse_field(name: str, text: Column) -> Column:
-    """Text as a value of the raw column `name`; null if malformed, out of range or too long."""
+    """Text as a value of the raw column `name`; null if it is empty or doesn't fit."""
     if name in TEXT_LIMITS:
-        return F.when(F.length(text) <= TEXT_LIMITS[name], text)
+        return F.when(F.length(text).between(1, TEXT_LIMITS[name]), text)
     if name == "event_time":
         zoned = F.concat(F.replace(text, F.lit(" UTC")), F.lit("Z"))
         return F.when(text.rlike(_TIME), zoned.try_cast(RAW_EVENTS[name].dataType))

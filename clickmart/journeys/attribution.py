@@ -14,8 +14,6 @@ from clickmart.operators.windows import SlicedWindow, max_before, sum_after, sum
 from clickmart.schemas import CHANNEL
 from clickmart.sources.scratch import materialize
 
-_LAST_SESSION_ID = 2**63 - 1
-
 # Put before every medium, so that none can be mistaken for the start or an end of a path.
 _MEDIUM = "medium:"
 
@@ -35,21 +33,17 @@ def revenue_attribution(staged: DataFrame) -> DataFrame:
         F.lit(False).alias("is_purchase"),
         F.struct(*[f"first.{name}" for name in CHANNEL]).alias("channel"),
     )
-    # A purchase sorts after every visit that begins at the same instant.
     purchases = (
         events.where(F.col("event_name") == "purchase")
-        .groupBy("customer_id", "at")
+        .groupBy("customer_id", "at", F.lit(True).alias("is_purchase"))
         .agg(money_sum("purchase_revenue").alias("revenue"))
-        .withColumns({"session_id": F.lit(_LAST_SESSION_ID), "is_purchase": F.lit(True)})
     )
+    timeline = materialize(stacked([visits, purchases]))
     is_visit = ~F.col("is_purchase")
-    window = SlicedWindow(
-        events.withColumn("is_purchase", F.lit(False)),
-        ["customer_id"],
-        ["at", "session_id", "is_purchase"],
-    )
+    # A purchase sorts after every visit that begins at the same instant.
+    window = SlicedWindow(timeline, ["customer_id"], ["at", "is_purchase", "session_id"])
     forward = window.running(
-        stacked([visits, purchases]),
+        window.sliced(timeline),
         touches=sum_before(is_visit.cast("int")),
         last_touch=max_before(F.when(is_visit, F.struct("at", "session_id", "channel"))),
     )
@@ -82,9 +76,9 @@ def medium_transitions(staged: DataFrame) -> DataFrame:
         F.min(F.struct("at", "traffic_medium")).alias("first"),
         (F.max("bought") == 1).alias("bought"),
     )
-    placed = SlicedWindow(events, ["customer_id"], ["at", "session_id"]).running(
-        visits.select(*VISIT, "first.*", "bought"),
-        previous=max_before(F.struct("at", "session_id", "traffic_medium", "bought")),
+    visits = materialize(visits.select(*VISIT, "first.*", "bought"))
+    placed = SlicedWindow(visits, ["customer_id"], ["at", "session_id"]).running(
+        visits, previous=max_before(F.struct("at", "session_id", "traffic_medium", "bought"))
     )
     continued = F.when(~F.col("previous.bought"), F.col("previous.traffic_medium"))
     moves = placed.groupBy(continued.alias("continued"), "traffic_medium", "bought").count()

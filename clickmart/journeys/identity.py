@@ -23,7 +23,7 @@ def linked_user_groups(events: DataFrame, customers: DataFrame) -> DataFrame:
         )
     )
     links = (
-        lookup_join(uses.distinct(), sessions.where("is_shared"), ["session_id"])
+        lookup_join(uses, sessions.where("is_shared"), ["session_id"])
         .where(F.col("customer_id") != F.col("owner"))
         .select(F.col("owner").alias("a"), F.col("customer_id").alias("b"))
         .distinct()

@@ -1,47 +1,72 @@
 """Removal effects in a Markov chain of paths that end in success or failure.
 
-Let N[a, b] be the expected number of visits to state b on a path from a, and p(a) the chance of
-success from a. A path from the start meets state m with chance N[start, m] / N[m, m], and then
-succeeds with chance p(m). That product is the success which removing m takes away, so one matrix N
-gives the effects of all states.
+Let N[a, b] be the expected number of visits to state b on a path from a. A path from the start meets
+state m with chance N[start, m] / N[m, m], and then succeeds with chance N[m, success]. That product
+is the success which removing m takes away, so one matrix gives the effects of all states.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions.ratios import fraction
+from clickmart.sources.scratch import materialize
 
 START, SUCCESS, FAILURE = "start", "success", "failure"
 
-MAX_DENSE_STATES = 2000
-"""Up to this many states, the transition counts are fetched and N is found by one inversion."""
+MAX_DENSE_STATES = 4096
+"""Up to this many states, the counts are fetched and N is found by one matrix inversion."""
 
+_NEGLIGIBLE = 1e-15
 
-def removal_effects(transitions: DataFrame) -> DataFrame:
+
+def removal_effects(transitions: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
     """The `removal_effect` of each `state` of stored (from_step, to_step, transitions) counts.
 
     The effects are null if no path succeeds.
     """
     states = transitions.select("from_step").distinct().count()
-    if states > MAX_DENSE_STATES:
-        raise NotImplementedError
-    return _solve_dense(transitions)
-
-
-def _solve_dense(transitions: DataFrame) -> DataFrame:
-    edges = transitions.collect()
-    states = sorted({edge.from_step for edge in edges} | {START})
-    index = {state: n for n, state in enumerate([*states, SUCCESS, FAILURE])}
-    counts = np.zeros((len(states), len(index)))
-    for edge in edges:
-        counts[index[edge.from_step], index[edge.to_step]] = edge.transitions
+    lost = _by_inversion(transitions) if states <= max_dense_states else _by_squaring(transitions)
+    # Removing the start loses every success.
+    all_success = lost.where(F.col("state") == START).agg(F.max("lost")).scalar()
+    return lost.select("state", fraction("lost", all_success).alias("removal_effect"))
+
+
+def _by_inversion(transitions: DataFrame) -> DataFrame:
+    edges = transitions.toArrow().to_pydict()
+    states = sorted({*edges["from_step"], START, SUCCESS, FAILURE})
+    index = {state: n for n, state in enumerate(states)}
+    counts = np.zeros((len(states), len(states)))
+    for origin, goal, count in zip(edges["from_step"], edges["to_step"], edges["transitions"]):
+        counts[index[origin], index[goal]] = count
     chances = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    visits = np.linalg.inv(np.eye(len(states)) - chances[:, : len(states)])
-    success = visits @ chances[:, index[SUCCESS]]
-    lost = visits[index[START]] / visits.diagonal() * success
-    solved = transitions.sparkSession.createDataFrame(pa.table({"state": states, "lost": lost}))
-    return solved.select(
-        "state", fraction("lost", F.lit(float(success[index[START]]))).alias("removal_effect")
-    )
+    visits = np.linalg.inv(np.eye(len(states)) - chances)
+    lost = visits[index[START]] / visits.diagonal() * visits[:, index[SUCCESS]]
+    return transitions.sparkSession.createDataFrame(pa.table({"state": states, "lost": lost}))
+
+
+def _by_squaring(transitions: DataFrame) -> DataFrame:
+    """The same for a chain too large for one machine: N = (I + Q)(I + Q^2)(I + Q^4)... in Spark."""
+    leaving = F.sum("transitions").over(Window.partitionBy("from_step"))
+    power = transitions.select("from_step", "to_step", (F.col("transitions") / leaving).alias("x"))
+    visits = transitions.selectExpr("from_step", "from_step AS to_step", "1D AS x").distinct()
+    while not power.where(F.col("x") > _NEGLIGIBLE).isEmpty():
+        visits = _summed(visits.unionByName(_product_terms(visits, power)))
+        power = _summed(_product_terms(power, power))
+
+    reached = visits.where(F.col("from_step") == START).selectExpr("to_step AS state", "x AS reached")
+    stays = visits.where("from_step = to_step").selectExpr("to_step AS state", "x AS stays")
+    wins = visits.where(F.col("to_step") == SUCCESS).selectExpr("from_step AS state", "x AS wins")
+    states = stays.join(reached, "state", "left").join(wins, "state", "left")
+    return states.selectExpr("state", "coalesce(reached / stays * wins, 0) AS lost")
+
+
+def _product_terms(left: DataFrame, right: DataFrame) -> DataFrame:
+    onward = right.toDF("via", "to_step", "y")
+    paths = left.toDF("from_step", "via", "x").join(onward, "via")
+    return paths.selectExpr("from_step", "to_step", "x * y AS x")
+
+
+def _summed(terms: DataFrame) -> DataFrame:
+    return materialize(terms.groupBy("from_step", "to_step").agg(F.sum("x").alias("x")))

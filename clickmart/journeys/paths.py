@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmart.functions.ratios import fraction
+from clickmart.functions.ratios import count_sum, fraction
 from clickmart.functions.utc import SECOND
 from clickmart.journeys.visits import VISIT, visit_events
 from clickmart.operators.extract import filter_funnel_events
+from clickmart.operators.joins import lookup_join, stacked
 from clickmart.operators.windows import SlicedWindow, max_before
 from clickmart.schemas import FUNNEL_STAGES
+from clickmart.sources.scratch import materialize
 
 ENTRY, EXIT = "(entry)", "(exit)"
 
@@ -24,56 +26,59 @@ def _steps(events: DataFrame, stages: Sequence[str]) -> DataFrame:
 def ordered_funnel(events: DataFrame, stages: Sequence[str] = FUNNEL_STAGES) -> DataFrame:
     """Per stage, the visits that reach it in time order and in any order, and how long it takes.
 
-    A visit reaches a stage at its first such event at or after reaching the stage before.
+    A visit reaches a stage at its first such event at or after reaching the stage before. Where the
+    first events of the stages come in order, as in most visits, one aggregation settles that. Only
+    the other visits are searched event by event.
     """
-    numbers = range(1, len(stages) + 1)
-    times = [
-        F.collect_list(F.when(F.col("stage_no") == n, F.col("at"))).alias(f"times_{n}")
-        for n in numbers
-    ]
-    visits = _decisive_steps(_steps(events, stages), len(stages)).groupBy(*VISIT).agg(*times)
-
-    def first_from(moments: str, start: str) -> Column:
-        return F.array_min(F.filter(moments, lambda at: at >= F.col(start)))
-
-    visits = visits.withColumns({"reached_0": F.lit(None), "reached_1": F.array_min("times_1")})
-    for n in numbers[1:]:
-        visits = visits.withColumn(f"reached_{n}", first_from(f"times_{n}", f"reached_{n - 1}"))
-
-    rows = [
-        F.struct(
-            F.lit(n).alias("stage_no"),
-            F.lit(stage).alias("stage"),
-            F.count(f"reached_{n}").alias("visits_in_order"),
-            F.count_if(F.size(f"times_{n}") > 0).alias("visits_any_order"),
-            (F.avg(F.col(f"reached_{n}") - F.col(f"reached_{n - 1}")) / SECOND).alias("avg_seconds"),
+    steps, numbers = _steps(events, stages), range(1, len(stages) + 1)
+    first_times = [F.min(F.when(F.col("stage_no") == n, F.col("at"))) for n in numbers]
+    visits = materialize(steps.groupBy(*VISIT).agg(F.array(*first_times).alias("firsts")))
+    in_turn = F.array_compact("firsts") == F.sort_array(F.array_compact("firsts"))
+
+    stage_no, first = F.col("stage_no"), F.col("first")
+    reached = in_turn & (F.array_size(F.array_compact(F.slice("firsts", 1, stage_no))) == stage_no)
+    settled = (
+        visits.select("firsts", F.posexplode("firsts").alias("index", "first"))
+        .where(first.isNotNull())
+        .withColumn("stage_no", F.col("index") + 1)
+        .withColumn("reached", reached)
+        .withColumn("wait", F.when(F.col("reached"), first - F.get("firsts", stage_no - 2)))
+    )
+    strays = lookup_join(steps, visits.where(~in_turn).select(*VISIT), VISIT, "left_semi")
+    searched = _reach_in_order(materialize(strays.distinct()), numbers)
+    every_stage = events.sparkSession.range(1, numbers.stop).select(
+        F.col("id").cast("int").alias("stage_no")
+    )
+    return (
+        stacked([every_stage, settled, searched.withColumn("reached", F.lit(True))])
+        .groupBy(stage_no, F.element_at(F.lit(list(stages)), stage_no).alias("stage"))
+        .agg(
+            F.count_if("reached").alias("visits_in_order"),
+            F.count(first).alias("visits_any_order"),
+            (F.avg("wait") / SECOND).alias("avg_seconds"),
         )
-        for n, stage in zip(numbers, stages)
-    ]
-    return visits.agg(F.array(*rows).alias("stages")).select(F.inline("stages"))
+        .orderBy(stage_no)
+    )
 
 
-def _decisive_steps(steps: DataFrame, stage_count: int) -> DataFrame:
-    """Thin every visit to the few steps that can decide when it reaches a stage.
+def _reach_in_order(steps: DataFrame, numbers: Sequence[int]) -> DataFrame:
+    """One (stage_no, wait) row per visit and stage that it reaches.
 
-    A visit enters each of its slices waiting for some stage, and then takes the first step of that
-    stage, the first of the next after it, and so on. Following that chain from every stage leaves
-    at most 15 steps per slice for five stages, however long a stuck session is.
+    Each stage is one join and one minimum, so a stuck session is never sorted or gathered.
     """
-    slices = SlicedWindow(steps, VISIT, ["at", "stage_no"])
-    in_slice = Window.partitionBy(*VISIT, "slice")
-    chained = steps.distinct().withColumn("slice", slices.slice_no)
-    at, taken = F.col("at"), []
-    for length in range(stage_count):
-        links = {}
-        for start in range(1, stage_count - length + 1):
-            fits = F.col("stage_no") == start + length
-            if length:
-                fits &= at >= F.col(f"chain_{start}_{length - 1}")
-            links[f"chain_{start}_{length}"] = F.min(F.when(fits, at)).over(in_slice)
-            taken.append(fits & (at == F.col(f"chain_{start}_{length}")))
-        chained = chained.withColumns(links)
-    return chained.where(F.array_contains(F.array(*taken), True)).select(*steps.columns)
+    reached = []
+    for stage_no in numbers:
+        candidates = steps.where(F.col("stage_no") == stage_no)
+        if reached:
+            earlier = reached[-1].select(*VISIT, F.col("at").alias("since"))
+            candidates = lookup_join(candidates, earlier, VISIT).where("at >= since")
+        else:
+            candidates = candidates.withColumn("since", F.lit(None).cast("long"))
+        arrivals = candidates.groupBy(*VISIT, "stage_no").agg(
+            F.min("at").alias("at"), F.min(F.col("at") - F.col("since")).alias("wait")
+        )
+        reached.append(materialize(arrivals))
+    return stacked(reached).select("stage_no", "wait")
 
 
 def funnel_transitions(events: DataFrame, stages: Sequence[str] = FUNNEL_STAGES) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import FeatureHasher, VarianceThresholdSelector, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +30,11 @@ def with_probability(
     if positives in (0, examples):
         return rows.withColumn("probability", F.lit((positives + 1) / (examples + 2)))
 
+    # Constant features, such as unused hash slots, would make the solver's equations singular.
+    varying = VarianceThresholdSelector(outputCol="varying")
     regression = GeneralizedLinearRegression(
         family="binomial",
+        featuresCol="varying",
         labelCol=label,
         predictionCol="probability",
         # The solver divides its loss by the total variance of the labels.
@@ -39,7 +43,7 @@ def with_probability(
     )
     encoded = _with_features(training, numbers, categories).select("features", label).persist()
     try:
-        model = regression.fit(encoded)
+        model = Pipeline(stages=[varying, regression]).fit(encoded)
     finally:
         encoded.unpersist()
     scored = model.transform(_with_features(rows, numbers, categories))

@@ -1,31 +1,27 @@
 """Connected components of a graph of any size and diameter."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.operators.joins import lookup_join
 from clickmart.sources.scratch import materialize
 
-EDGES_PER_TASK = 500_000
-"""A graph that has shrunk to this many edges is finished in the memory of one task."""
-
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Label each `node` of the edges (`a`, `b`) with a `component`, which is one of its members.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each `node` of the edges (`a`, `b`) with one member of its `component`.
 
-    While the graph is large, every node merges into whichever of itself and its neighbours has the
-    least hash. That about halves even a long chain, so the passes grow with the logarithm of the
-    size (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    In each pass, every node merges into whichever of itself and its neighbours has the least hash.
+    That about halves even a long chain, so the passes grow with the logarithm of the largest
+    component (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     edges = materialize(edges.select("a", "b"))
     merges = []
-    while edges.count() > edges_per_task:
+    while True:
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
         edges = materialize(_contract(edges, merges[-1]))
-    labels = _label_small_graph(edges)
+        if edges.isEmpty():
+            break
+    labels = merges.pop().withColumnRenamed("target", "component")
     for merged in reversed(merges):
         later = lookup_join(merged, labels.withColumnRenamed("node", "target"), ["target"], "left")
         labels = later.select("node", F.coalesce("component", "target").alias("component"))
@@ -46,24 +42,3 @@ def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
         edges = renamed.withColumn(end, F.col("target")).drop("target")
     between = edges.where(F.col("a") != F.col("b"))
     return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    # Defined here so that it is sent by value and executors need no copy of this package.
-    def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"], batch["b"]):
-                parent[root(a)] = root(b)
-        if parent:
-            yield pd.DataFrame({"node": list(parent), "component": list(map(root, parent))})
-
-    node_type = edges.schema["a"].dataType.simpleString()
-    return edges.coalesce(1).mapInPandas(union_find, f"node {node_type}, component {node_type}")

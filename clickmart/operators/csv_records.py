@@ -4,7 +4,7 @@ Spark's CSV reader skips blank lines and repairs broken quotes, which would let
 So every line is first matched against the CSV grammar and only then parsed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions.raw_types import blank_to_null, first_misfit, parse_field
@@ -23,16 +23,22 @@ def parse_records(lines: DataFrame) -> DataFrame:
     The reason is null for a good record, 'shape' for broken quoting or a wrong number of fields,
     and otherwise the name of the leftmost column whose field doesn't fit.
     """
-    well_formed = F.col("line_text").rlike(_RECORD).alias("well_formed")
-    parsed = F.from_csv("line_text", _FIELDS_AS_TEXT, {"escape": '"'}).alias("fields")
-    # Behind a generator the line is parsed once; a filter on a plain column parses it per field.
-    split = lines.where(F.col("line_no") != 1).select(
-        "*", F.inline(F.array(F.struct(well_formed, parsed)))
+    options = {"escape": '"', "maxColumns": str(len(EVENT_COLUMNS) + 1)}
+    well_formed = F.when(F.col("line_text").rlike(_RECORD), F.col("line_text"))
+
+    def convert(fields: Column) -> Column:
+        typed = [parse_field(name, fields[name]).alias(name) for name in EVENT_COLUMNS]
+        return F.struct(fields.alias("given"), F.struct(*typed).alias("typed"))
+
+    # A line is parsed once behind a generator; a filter on plain columns would do it per field.
+    parsed = F.transform(F.array(F.from_csv(well_formed, _FIELDS_AS_TEXT, options)), convert)
+    records = lines.where(F.col("line_no") != 1).select("*", F.inline(parsed))
+    misfit = first_misfit(
+        {name: blank_to_null(F.col(f"given.{name}")) for name in EVENT_COLUMNS},
+        {name: F.col(f"typed.{name}") for name in EVENT_COLUMNS},
     )
-    given = {name: blank_to_null(F.col(f"fields.{name}")) for name in EVENT_COLUMNS}
-    typed = {name: parse_field(name, text) for name, text in given.items()}
-    reason = F.when(F.col("well_formed"), first_misfit(given, typed)).otherwise("shape")
-    return split.withColumns({**typed, "reason": reason}).drop("well_formed", "fields")
+    reason = F.when(F.isnull("given"), "shape").otherwise(misfit)
+    return records.select(*lines.columns, "typed.*", reason.alias("reason"))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

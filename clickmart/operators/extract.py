@@ -61,7 +61,7 @@ def fit_raw_table(flat: DataFrame) -> tuple[DataFrame, DataFrame]:
     for name in RAW_EVENTS.names:
         if name in text_columns:
             given[name] = blank_to_null(F.col(name))
-            typed[name] = parse_field(name, given[name])
+            typed[name] = parse_field(name, F.col(name))
         else:
             given[name] = F.col(name)
             typed[name] = given[name].try_cast(RAW_EVENTS[name].dataType)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmart.operators.joins import lookup_join
 from clickmart.schemas import EVENT_COLUMNS
+from clickmart.sources.scratch import materialize
 
 
 def latest_time(events: DataFrame) -> int | None:
@@ -57,7 +58,7 @@ def with_admission(history: DataFrame, loads: DataFrame) -> DataFrame:
     )
     marks = per_load.select("load_no", F.max("latest").over(lower_loads).alias("mark"))
     after_mark = F.coalesce(F.col("event_time") > F.col("mark"), F.isnull("mark"))
-    return lookup_join(loads, marks, ["load_no"]).withColumn("admitted", after_mark)
+    return lookup_join(loads, materialize(marks), ["load_no"]).withColumn("admitted", after_mark)
 
 
 def changed_sessions(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -6,11 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.sources.files import stored_bytes
-from clickmart.sources.parquet import materialize_table
-from clickmart.sources.scratch import scratch_folder
+from clickmart.sources.scratch import materialize
 
-BROADCAST_BYTES = 16 * 1024 * 1024
+BROADCAST_BYTES = 10 * 1024 * 1024
 """The largest lookup table, as stored, that is sent to every executor."""
 
 SALT_BUCKETS = 4096
@@ -42,15 +40,20 @@ def lookup_join(
 ) -> DataFrame:
     """Join many `rows` per key to a `lookup` with few, as in `null_safe_join`.
 
-    The lookup is computed at once and measured. A small one is broadcast, so `rows` isn't shuffled
-    at all; a larger one goes through `salted_join`. Filter out its null keys if they mustn't match.
+    A small lookup is broadcast, so `rows` isn't shuffled at all; a larger one goes through
+    `salted_join`. One that is computed from large tables is stored first, to learn its true size.
+    Filter out its null keys if they mustn't match.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    lookup = materialize_table(lookup, folder, "lookup")
-    if stored_bytes(spark, folder) <= BROADCAST_BYTES:
-        return null_safe_join(rows, F.broadcast(lookup), keys, how)
-    return salted_join(rows, lookup, keys, how)
+    if _planned_bytes(lookup) > BROADCAST_BYTES:
+        lookup = materialize(lookup)
+    if _planned_bytes(lookup) > BROADCAST_BYTES:
+        return salted_join(rows, lookup, keys, how)
+    return null_safe_join(rows, F.broadcast(lookup), keys, how)
+
+
+def _planned_bytes(rows: DataFrame) -> int:
+    """The size that Spark derives from the files behind `rows`, counting no filter in."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def salted_join(
@@ -59,8 +62,8 @@ def salted_join(
     """A shuffle join, as in `null_safe_join`, that spreads the hot keys of `rows` over many tasks.
 
     A hash bucket with n times its fair share of `rows` is dealt into n salts, and its lookup rows
-    are copied to each, which about doubles the lookup at worst. The salt is a hash of the row, so a
-    retried task deals exactly as before.
+    are copied to each, which about doubles the lookup at worst. The salt is a hash of the row and
+    its input partition: exact copies are spread too, and a retried task deals as before.
     """
     bucket = F.pmod(F.xxhash64(*keys), F.lit(SALT_BUCKETS))
     sizes = rows.groupBy(bucket.alias("_bucket")).count()
@@ -73,6 +76,6 @@ def salted_join(
         weighed = side.withColumn("_bucket", bucket).join(hot, "_bucket", "left")
         return weighed.select(*side.columns, salt.alias("_salt"))
 
-    dealt = with_salt(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    dealt = with_salt(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts))
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return null_safe_join(dealt, copied, [*keys, "_salt"], how).drop("_salt")

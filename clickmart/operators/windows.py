@@ -6,16 +6,14 @@ ordinary window in each, and carries the slices' totals across the cuts. Results
 the cuts fall only decides how evenly the work is shared.
 """
 
-import json
 import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from clickmart.operators.joins import null_safe_join
+from clickmart.operators.joins import lookup_join, null_safe_join
 
 MAX_SLICES = 8192
 SLICES_PER_PARTITION = 4
@@ -45,11 +43,6 @@ def sum_after(value: Column | str) -> Running:
     return Running(value, F.sum, _add, backwards=True)
 
 
-def min_before(value: Column | str) -> Running:
-    """The least non-null value on earlier rows."""
-    return Running(value, F.min, F.least)
-
-
 def max_before(value: Column | str) -> Running:
     """The greatest non-null value on earlier rows.
 
@@ -58,6 +51,11 @@ def max_before(value: Column | str) -> Running:
     return Running(value, F.max, F.greatest)
 
 
+def min_after(value: Column | str) -> Running:
+    """The least non-null value on later rows: the mirror image of `max_before`."""
+    return Running(value, F.min, F.least, backwards=True)
+
+
 class SlicedWindow:
     """`Window.partitionBy(*keys).orderBy(*order)`, with no group confined to one task.
 
@@ -70,24 +68,17 @@ class SlicedWindow:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]):
         self.keys = list(keys)
         self.order = [F.col(column) if isinstance(column, str) else column for column in order]
-        group = F.xxhash64(*keys) if keys else F.lit(0)
-        position = F.struct(
-            group.alias("group"), *[column.alias(f"by_{n}") for n, column in enumerate(self.order)]
+        self._group = F.xxhash64(*keys) if keys else F.lit(0)
+        self._position = F.struct(
+            self._group.alias("group"),
+            *[column.alias(f"by_{n}") for n, column in enumerate(self.order)],
         )
-        positions = rows.select(position.alias("position"))
-        cuts = _choose_cuts(positions)
-        cut_groups = [cut["group"] for cut in json.loads(cuts)]
-        cut_array = F.from_json(F.lit(cuts), ArrayType(positions.schema["position"].dataType))
-
-        self.is_cut = group.isin(sorted(set(cut_groups)))
-        """Whether a cut runs through the row's group."""
-        self.slice_no = F.when(self.is_cut, _cuts_up_to(position, cut_array, len(cut_groups)))
-        self.slice_no = self.slice_no.otherwise(0)
-        """The row's slice; it never falls along the order of a group."""
+        self._cuts, self._cut_groups = _choose_cuts(rows, self._position)
 
     def running(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add the named running aggregates to `rows`."""
-        sliced = rows.withColumn("_slice", self.slice_no)
+        sliced = rows if "_slice" in rows.columns else self.sliced(rows)
+        is_cut = self._group.isin(sorted(set(self._cut_groups)))
         part = [*self.keys, "_slice"]
         carried = [
             spec.aggregate(spec.aggregate(spec.value))
@@ -96,7 +87,7 @@ class SlicedWindow:
             for name, spec in columns.items()
         ]
         # At most two rows per cut, however large the input.
-        carries = F.broadcast(sliced.where(self.is_cut).groupBy(*part).agg(*carried))
+        carries = F.broadcast(sliced.where(is_cut).groupBy(*part).agg(*carried))
         within = {
             name: spec.aggregate(spec.value).over(_preceding(part, self.order, spec.backwards))
             for name, spec in columns.items()
@@ -108,43 +99,48 @@ class SlicedWindow:
         joined = null_safe_join(sliced.withColumns(within), carries, part, "left")
         return joined.select(*rows.columns, *totals)
 
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add `_slice`, the number of cuts at or before the row.
+
+        Successive calls of `running` on sliced rows share one shuffle.
+        """
+        # A binary search with one projection per step, which keeps it in generated code.
+        found = F.col("_slice")
+        rows = rows.withColumns({"_position": self._position, "_slice": F.lit(0)})
+        for bit in reversed(range(len(self._cut_groups).bit_length())):
+            passed = F.get(self._cuts, found + (2**bit - 1)) <= F.col("_position")
+            rows = rows.withColumn("_slice", F.when(passed, found + 2**bit).otherwise(found))
+        return rows.drop("_position")
+
 
 def _preceding(keys: Sequence[str], order: Sequence[Column], backwards: bool) -> WindowSpec:
     directed = [column.desc() if backwards else column for column in order]
     return Window.partitionBy(*keys).orderBy(*directed).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _choose_cuts(positions: DataFrame) -> str:
-    """A JSON array of ascending positions that part the rows into about equal ranges."""
-    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _choose_cuts(rows: DataFrame, position: Column) -> tuple[Column, list[int]]:
+    """Ascending positions that part the rows evenly, as a constant array, and the group of each."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(MAX_SLICES, SLICES_PER_PARTITION * partitions)
-    rows_per_slice = max(1, math.ceil(positions.count() / slices))
+    rows_per_slice = max(1, math.ceil(rows.count() / slices))
     step = min(PROBES_PER_SLICE, rows_per_slice)
-    probes = positions.sample(fraction=step / rows_per_slice, seed=0)
-    ascending = F.sort_array(F.collect_list("position"))
-    cuts = F.filter(ascending, lambda _, index: (index + 1) % step == 0)
-    return probes.agg(F.to_json(cuts)).first()[0]
-
-
-def _cuts_up_to(position: Column, cuts: Column, count: int) -> Column:
-    """How many of the `count` ascending cuts are at or before a position, by binary search."""
-    strides = F.array(*[F.lit(2**bit) for bit in reversed(range(max(1, count.bit_length())))])
-
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, found + stride - 1) <= position, found + stride).otherwise(found)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    ascending = F.sort_array(F.collect_list(position))
+    chosen = rows.sample(fraction=step / rows_per_slice, seed=0).agg(
+        F.filter(ascending, lambda _, index: (index + 1) % step == 0).alias("cuts")
+    )
+    # As JSON the whole array becomes one literal, instead of one call into the JVM per value.
+    text, groups = chosen.select(F.to_json("cuts"), "cuts.group").first()
+    return F.from_json(F.lit(text), chosen.schema["cuts"].dataType), groups
 
 
 def with_ntile(
     rows: DataFrame, name: str, tiles: int, order: Sequence[Column | str], keys: Sequence[str] = ()
 ) -> DataFrame:
     """Add `ntile(tiles)` over a total `order`. Reads `rows` several times, so store them first."""
-    one = F.lit(1)
-    placed = SlicedWindow(rows, keys, order).running(
-        rows, _before=sum_before(one), _after=sum_after(one)
-    )
-    size = F.col("_before") + F.col("_after") + 1
+    one, size = F.lit(1), F.col("_size")
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    placed = SlicedWindow(rows, keys, order).running(rows, _before=sum_before(one))
+    placed = lookup_join(placed, sizes, keys) if keys else placed.withColumn("_size", sizes.scalar())
     smaller, left_over = F.call_function("div", size, F.lit(tiles)), size % tiles
     ends = [smaller * tile + F.least(left_over, F.lit(tile)) for tile in range(1, tiles)]
     tile_no = sum(((F.col("_before") >= end).cast("int") for end in ends), one)

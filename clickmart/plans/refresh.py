@@ -36,7 +36,7 @@ def refresh_marts(
             log.info("Load %s is in %s already", load_no, warehouse.root)
             return
     stage_load(warehouse.staging, raw, load_no, full_refresh=full_refresh)
-    finish_runs(warehouse, load_no)
+    _finish_run(warehouse, warehouse.staging.batches()[-1], load_no)
 
 
 def backfill_days(warehouse: Warehouse, raw_log: DataFrame, days: Sequence[int | None]) -> None:
@@ -97,15 +97,13 @@ def update_sessions(warehouse: Warehouse, batch: Batch) -> None:
         sessions.replace(_merge_tracked(_tracked_parts(staging.read(batch.number))), batch.number)
 
 
-def finish_runs(warehouse: Warehouse, load_no: int | None = None) -> None:
-    """Write the marts, and then the log entry, for every staging batch that has no entry yet.
-
-    The entry names `load_no`, or else the load that the staged rows name.
-    """
+def finish_runs(warehouse: Warehouse) -> None:
+    """Write the marts, and then the log entry, for every staging batch that has no entry yet."""
     finished = warehouse.runs.last_number()
     for batch in warehouse.staging.batches():
         if batch.number > finished:
-            _finish_run(warehouse, batch, load_no)
+            staged_row = warehouse.staging.read_batch(batch).select("load_no").first()
+            _finish_run(warehouse, batch, staged_row and staged_row.load_no)
 
 
 def _finish_run(warehouse: Warehouse, batch: Batch, load_no: int | None) -> None:
@@ -120,7 +118,7 @@ def _finish_run(warehouse: Warehouse, batch: Batch, load_no: int | None) -> None
     entry = _run_figures(warehouse, batch, staged).withColumns(
         {
             "run_no": F.lit(batch.number),
-            "load_no": F.coalesce(F.lit(load_no), "load_no"),
+            "load_no": F.lit(load_no).cast("int"),
             "high_water": F.timestamp_micros(F.lit(high_water).cast("long")),
         }
     )
@@ -130,27 +128,31 @@ def _finish_run(warehouse: Warehouse, batch: Batch, load_no: int | None) -> None
 
 def _run_figures(warehouse: Warehouse, batch: Batch, staged: DataFrame) -> DataFrame:
     """One row that measures the stored tables after a run, and how the run changed them."""
-    stored = warehouse.marts(batch.number)
-    continues = F.lit(batch.kind != FULL) & (F.col("run_no") == batch.number - 1)
-    previous = warehouse.runs.read().where(continues)
-    figures = side_by_side(
-        warehouse.staging.read_batch(batch).agg(F.max("load_no").alias("load_no")),
-        _touched_sessions(warehouse.staging, batch).agg(F.count("*").alias("touched")),
+    sessions, customers, traffic = warehouse.marts(batch.number)
+    figures = [
         staged.agg(F.count("*").alias("staged_rows")),
-        stored.fact_sessions.agg(
+        sessions.agg(
             F.count("*").alias("session_rows"), money_sum("session_revenue").alias("revenue")
         ),
-        stored.dim_customers.agg(F.count("*").alias("customer_rows")),
-        stored.dim_traffic.agg(F.count("*").alias("traffic_rows")),
-        previous.selectExpr("staged_rows AS staged_before", "session_rows AS sessions_before"),
-    ).fillna(0, ["staged_before", "sessions_before"])
-    inserted = F.col("session_rows") - F.col("sessions_before")
-    return figures.withColumns(
-        {
-            "admitted_events": F.col("staged_rows") - F.col("staged_before"),
-            "sessions_inserted": inserted,
-            "sessions_updated": F.lit(0) if batch.kind == FULL else F.col("touched") - inserted,
-        }
+        customers.agg(F.count("*").alias("customer_rows")),
+        traffic.agg(F.count("*").alias("traffic_rows")),
+    ]
+    if batch.kind == FULL:
+        return side_by_side(*figures).selectExpr(
+            "*",
+            "staged_rows AS admitted_events",
+            "session_rows AS sessions_inserted",
+            "0 AS sessions_updated",
+        )
+    touched = _touched_sessions(warehouse.staging, batch).agg(F.count("*").alias("touched"))
+    previous = warehouse.runs.read_batch(warehouse.runs.batches()[-1]).selectExpr(
+        "staged_rows AS staged_before", "session_rows AS sessions_before"
+    )
+    return side_by_side(*figures, touched, previous).selectExpr(
+        "*",
+        "staged_rows - staged_before AS admitted_events",
+        "session_rows - sessions_before AS sessions_inserted",
+        "touched - (session_rows - sessions_before) AS sessions_updated",
     )
 
 

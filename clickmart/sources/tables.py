@@ -11,6 +11,7 @@ that the storage's own retention may take.
 
 import re
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,8 @@ class BatchTable:
         self.folder = folder
         self.schema = schema
         self.partition_by = list(partition_by)
+        # Batches never change, so the large full one needn't be listed again for every read.
+        self._open = lru_cache(maxsize=8)(self._open_folders)
 
     def batches(self, as_of: int | None = None) -> list[Batch]:
         """The batches that make up the table, oldest first: the last full one and all after it."""
@@ -89,10 +92,15 @@ class BatchTable:
 
     def _scan(self, batches: Sequence[Batch]) -> DataFrame:
         """Everything that the batches wrote, with the `batch` number of each row."""
+        if len(batches) > 1 and batches[0].kind == FULL:
+            return self._scan(batches[:1]).unionByName(self._scan(batches[1:]))
+        return self._open(*[batch.path for batch in batches])
+
+    def _open_folders(self, *paths: str) -> DataFrame:
         reader = self.spark.read.schema(extended(self.schema, batch=LongType(), kind=StringType()))
-        if batches:
+        if paths:
             reader = reader.option("basePath", self.folder)
-        return reader.parquet(*[batch.path for batch in batches])
+        return reader.parquet(*paths)
 
     def _write(self, rows: DataFrame, kind: str, number: int | None) -> None:
         last = self.last_number()
@@ -100,6 +108,9 @@ class BatchTable:
             number = last + 1
         if number <= last:
             return
+        if self.partition_by:
+            # Few files per partition, while a very large one is still written by many tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
         # Overwriting only ever meets the leftovers of an attempt that did not finish.
         (
             rows.to(self.schema)

@@ -68,11 +68,7 @@ class StagingTable(BatchTable):
 
     def _current_rows(self, batches: list[Batch]) -> DataFrame:
         rows = self._scan(batches)
-        overriding = sorted({batch.kind for batch in batches} - {FULL, APPEND})
-        if overriding:
-            # Tells exact copies apart, so that a salted join can spread them too.
-            rows = rows.withColumn("row_index", F.col("_metadata.row_index"))
-        for kind in overriding:
+        for kind in sorted({batch.kind for batch in batches} - {FULL, APPEND}):
             key = "event_date" if kind == DAYS else kind.removeprefix(_BY_KEY)
             written = self._scan([batch for batch in batches if batch.kind == kind])
             if kind != DAYS:

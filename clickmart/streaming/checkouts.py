@@ -1,9 +1,9 @@
 """A live list of checkouts that no purchase followed.
 
 Matching checkouts to purchases is a range join per user, which would pair all of a robot's rows.
-Instead, time is divided into cells as long as the wait. A checkout is followed by a purchase exactly
-if it is no later than the last purchase in its own cell, or within the wait before the first one in
-the next. So each checkout meets one summary row.
+Instead, time is divided into cells as long as the wait. A purchase follows a checkout exactly if the
+checkout is no later than the last purchase in its own cell, or within the wait before the first one
+in the next. So purchases are kept as one row per user and cell, and a checkout meets only that row.
 """
 
 from pyspark.sql import DataFrame
@@ -13,66 +13,67 @@ from pyspark.sql.types import BooleanType, LongType, StringType
 from clickmart.functions.utc import MINUTE, period_no
 from clickmart.journeys.visits import VISIT, visit_events
 from clickmart.operators.extract import filter_funnel_events
-from clickmart.operators.joins import stacked
+from clickmart.operators.joins import null_safe_join, stacked
 from clickmart.schemas import record
-from clickmart.sources.tables import BatchTable, KeyedTable
+from clickmart.sources.tables import KeyedTable
 from clickmart.streaming.job import StreamJob, batch_sink
 
-PURCHASES = record(customer_id=StringType(), at=LongType())
-CHECKOUTS = record(
-    customer_id=StringType(), session_id=LongType(), at=LongType(), abandoned=BooleanType()
-)
+USER_CELL = ("customer_id", "cell")
 
+COVERS = record(customer_id=StringType(), cell=LongType(), until=LongType(), since=LongType())
+"""A purchase follows the cell's checkouts up to the time `until`, and those from `since` on."""
 
-def mark_abandoned(checkouts: DataFrame, purchases: DataFrame, wait: int) -> DataFrame:
-    """Set `abandoned` where the user bought nothing from the checkout to `wait` microseconds on."""
-    at, cell = F.col("at"), period_no(F.col("at"), wait)
-    own_cell = purchases.select("customer_id", cell.alias("cell"), at.alias("until"))
-    cell_before = purchases.select("customer_id", (cell - 1).alias("cell"), (at - wait).alias("since"))
-    covered = (
-        stacked([own_cell, cell_before])
-        .groupBy("customer_id", "cell")
-        .agg(F.max("until").alias("until"), F.min("since").alias("since"))
-    )
-    bought = (at <= F.col("until")) | (at >= F.col("since"))
-    return (
-        checkouts.withColumn("cell", cell)
-        .join(covered, ["customer_id", "cell"], "left")
-        .withColumn("abandoned", ~bought.eqNullSafe(True))
-        .drop("cell", "until", "since")
-    )
+CHECKOUTS = record(
+    customer_id=StringType(),
+    session_id=LongType(),
+    at=LongType(),
+    cell=LongType(),
+    abandoned=BooleanType(),
+)
 
 
 def watch_abandoned_checkouts(raw: DataFrame, target: str, wait_minutes: int = 60) -> StreamJob:
     """List every visit whose latest checkout no purchase of that user followed within the wait.
 
     A late purchase withdraws an entry, and a later checkout in the same visit can bring it back.
+    The wait must stay the same for the life of `target`.
     """
-    spark = raw.sparkSession
-    purchases = BatchTable(spark, f"{target}/purchases", PURCHASES)
-    checkouts = KeyedTable(spark, f"{target}/checkouts", CHECKOUTS, VISIT)
+    wait = wait_minutes * MINUTE
+    covers = KeyedTable(raw.sparkSession, f"{target}/purchase_covers", COVERS, USER_CELL)
+    checkouts = KeyedTable(raw.sparkSession, f"{target}/checkouts", CHECKOUTS, VISIT)
 
     def store(batch: DataFrame, number: int) -> None:
-        bought = batch.where("event_name = 'purchase'").select(*PURCHASES.names).distinct()
-        begun = batch.where("event_name = 'begin_checkout'").drop("event_name")
-        purchases.append(bought, number)
-
-        users = batch.select("customer_id").distinct()
-        waiting = checkouts.read().where("abandoned")
-        touched = stacked(
-            [
-                begun,
-                checkouts.rows_for(begun),
-                waiting.join(bought, "customer_id", "left_semi"),
-            ]
+        new_covers = _cover_parts(batch.where("event_name = 'purchase'"), wait)
+        covers.merge(new_covers, _merge_covers, number)
+
+        begun = batch.where("event_name = 'begin_checkout'")
+        touched_cells = new_covers.select(*USER_CELL).distinct()
+        listed = checkouts.read().where("abandoned")
+        in_doubt = null_safe_join(listed, touched_cells, USER_CELL, "left_semi")
+        latest = (
+            stacked([begun, checkouts.rows_for(begun), in_doubt])
+            .groupBy(*VISIT)
+            .agg(F.max("at").alias("at"), F.max("cell").alias("cell"))
         )
-        latest = touched.groupBy(*VISIT).agg(F.max("at").alias("at"))
-        their_purchases = purchases.read().join(users, "customer_id", "left_semi")
-        checkouts.upsert(mark_abandoned(latest, their_purchases, wait_minutes * MINUTE), number)
+        judged = null_safe_join(latest, covers.read(), USER_CELL, "left")
+        followed = (F.col("at") <= F.col("until")) | (F.col("at") >= F.col("since"))
+        checkouts.upsert(judged.withColumn("abandoned", ~followed.eqNullSafe(True)), number)
 
     def read() -> DataFrame:
         listed = checkouts.read().where("abandoned")
         return listed.select(*VISIT, F.timestamp_micros("at").alias("checkout_time"))
 
     events = visit_events(filter_funnel_events(raw, ["begin_checkout", "purchase"]), "event_name")
+    events = events.withColumn("cell", period_no(F.col("at"), wait))
     return StreamJob([batch_sink(events, target, store)], read)
+
+
+def _cover_parts(purchases: DataFrame, wait: int) -> DataFrame:
+    own_cell = purchases.selectExpr("customer_id", "cell", "at AS until")
+    cell_before = purchases.selectExpr("customer_id", "cell - 1 AS cell", f"at - {wait} AS since")
+    return stacked([own_cell, cell_before])
+
+
+def _merge_covers(parts: DataFrame) -> DataFrame:
+    cells = parts.groupBy(*USER_CELL)
+    return cells.agg(F.max("until").alias("until"), F.min("since").alias("since"))

@@ -1,10 +1,10 @@
 """Comparing Spark results with each other and with DuckDB."""
 
-import math
-from collections.abc import Iterable, Sequence
-from datetime import datetime
+from collections import Counter
+from collections.abc import Iterable
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -19,41 +19,41 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
-    """A result as tuples of Python values."""
-    if isinstance(result, DataFrame):
-        result = result.toArrow()
-    if isinstance(result, pa.Table):
-        result = zip(*(column.to_pylist() for column in result.columns))
-    return [tuple(row) for row in result]
-
-
-def _sort_key(row: tuple) -> tuple:
-    """Exact values first, so that tiny differences in floats can't reorder the rows."""
-    exact = [value for value in row if value is not None and not isinstance(value, float)]
-    spelled = [v.timestamp() if isinstance(v, datetime) else v for v in exact]
-    floats = [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)]
-    nulls = [value is None for value in row]
-    return nulls, [repr(v) if isinstance(v, list | dict) else v for v in spelled], floats
-
-
-def _same(one, other) -> bool:
-    if isinstance(one, float) and isinstance(other, float):
-        both_nan = math.isnan(one) and math.isnan(other)
-        return both_nan or math.isclose(one, other, rel_tol=1e-11, abs_tol=1e-9)
-    return one == other or repr(one) == repr(other)
-
-
-def assert_same_rows(actual, expected) -> None:
-    """Both results hold the same rows, as often, in any order."""
-    actual, expected = (sorted(rows_of(rows), key=_sort_key) for rows in (actual, expected))
-    for found, wanted in zip(actual, expected):
-        assert len(found) == len(wanted) and all(map(_same, found, wanted)), f"{found} != {wanted}"
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
+    """A small result holds exactly these rows, as often, in any order."""
+    assert Counter(map(tuple, result.collect())) == Counter(expected)
+
+
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    """Both results have the same columns and rows in any order; doubles may differ by a hair."""
+    actual, expected = (
+        rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected)
+    )
+    assert actual.column_names == expected.column_names
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
+    schema = pa.schema([field.with_nullable(True) for field in actual.schema])
+    # Exact columns first, so that tiny differences in doubles can't reorder the rows.
+    fields = sorted(schema, key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in fields]
+    actual, expected = (rows.cast(schema).sort_by(order) for rows in (actual, expected))
+    for field in fields:
+        wrong = _differences(actual[field.name], expected[field.name])
+        assert not wrong, (
+            f"{field.name} differs in {len(wrong)} rows, first in "
+            f"{actual.take(wrong[:1]).to_pylist()} != {expected.take(wrong[:1]).to_pylist()}"
+        )
+
+
+def _differences(found: pa.ChunkedArray, wanted: pa.ChunkedArray) -> list[int]:
+    if found.equals(wanted):
+        return []
+    if not pa.types.is_floating(found.type):
+        return [n for n, (one, other) in enumerate(zip(found, wanted)) if one != other]
+    close = np.isclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-11, atol=1e-9, equal_nan=True)
+    same_nulls = found.is_null().to_numpy() == wanted.is_null().to_numpy()
+    return np.flatnonzero(~(close & same_nulls)).tolist()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """A Spark result has the columns and rows of a DuckDB statement."""
-    expected = run_sql(sql, data_dir)
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
+    assert_same_rows(result, run_sql(sql, data_dir))
