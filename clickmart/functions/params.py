@@ -26,5 +26,6 @@ def is_repeated(param: Param) -> Column:
 def event_param(param: Param) -> Column:
     """The parameter's value; null if it is missing, in another typed field, or repeated."""
     position = F.array_position("event_params.key", param.key).cast("int")
-    entry = F.get("event_params", position - 1)
-    return F.when(~is_repeated(param), entry["value"][param.field])
+    # Naming the one field lets the scan skip the others, above all the long page addresses.
+    values = F.col(f"event_params.value.{param.field}")
+    return F.when(~is_repeated(param), F.get(values, position - 1))

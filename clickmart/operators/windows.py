@@ -110,7 +110,8 @@ class SlicedWindow:
         for bit in reversed(range(len(self._cut_groups).bit_length())):
             passed = F.get(self._cuts, found + (2**bit - 1)) <= F.col("_position")
             rows = rows.withColumn("_slice", F.when(passed, found + 2**bit).otherwise(found))
-        return rows.drop("_position")
+        # The generator keeps the optimizer from inlining the steps, which takes exponential time.
+        return rows.drop("_position").withColumn("_slice", F.explode(F.array(found)))
 
 
 def _preceding(keys: Sequence[str], order: Sequence[Column], backwards: bool) -> WindowSpec:
@@ -119,18 +120,17 @@ def _preceding(keys: Sequence[str], order: Sequence[Column], backwards: bool) ->
 
 
 def _choose_cuts(rows: DataFrame, position: Column) -> tuple[Column, list[int]]:
-    """Ascending positions that part the rows evenly, as a constant array, and the group of each."""
+    """Ascending positions that part the rows evenly, as one array, and the group of each."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(MAX_SLICES, SLICES_PER_PARTITION * partitions)
     rows_per_slice = max(1, math.ceil(rows.count() / slices))
     step = min(PROBES_PER_SLICE, rows_per_slice)
     ascending = F.sort_array(F.collect_list(position))
-    chosen = rows.sample(fraction=step / rows_per_slice, seed=0).agg(
-        F.filter(ascending, lambda _, index: (index + 1) % step == 0).alias("cuts")
-    )
-    # As JSON the whole array becomes one literal, instead of one call into the JVM per value.
-    text, groups = chosen.select(F.to_json("cuts"), "cuts.group").first()
-    return F.from_json(F.lit(text), chosen.schema["cuts"].dataType), groups
+    probes = rows.sample(fraction=step / rows_per_slice, seed=0)
+    chosen = probes.agg(F.filter(ascending, lambda _, index: (index + 1) % step == 0)).toArrow()
+    # A subquery rather than a literal, so that plans don't spell out thousands of cuts.
+    cuts = rows.sparkSession.createDataFrame(chosen.rename_columns(["cuts"])).scalar()
+    return cuts, chosen[0][0].values.field("group").to_pylist()
 
 
 def with_ntile(

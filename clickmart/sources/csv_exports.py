@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickmart.operators.csv_records import CSV_FIELD
-from clickmart.sources.files import stored_bytes
+from clickmart.sources.files import fill_empty_files
 
 NULL = "NULL"
 
@@ -21,7 +21,7 @@ RECORDS_PER_FILE = 250_000
 
 # A record runs to the first line end outside quotes.
 _RECORD = r'(?:"[^"]*+"|[^"\n]++)++'
-_ROWS_PER_TASK = 2**33
+_IDS_PER_TASK = 2**33
 
 
 def _field(name: str, quoted: bool) -> Column:
@@ -38,17 +38,14 @@ def export_csv(rows: DataFrame, target: str, name: str, bare: Collection[str] =
     Files are UTF-8, each has a header, and their names follow the order of the rows. The columns
     in `bare` are not quoted. Returns the folder.
     """
-    spark, folder = rows.sparkSession, f"{target}/{name}"
-    header = F.lit(",".join(f'"{column}"' for column in rows.columns))
+    folder = f"{target}/{name}"
+    header = ",".join(f'"{column}"' for column in rows.columns) + "\n"
     record = F.concat_ws(",", *[_field(column, column not in bare) for column in rows.columns])
-    opens_file = F.monotonically_increasing_id() % _ROWS_PER_TASK % RECORDS_PER_FILE == 0
-
-    def write(lines: DataFrame) -> None:
-        lines.write.mode("overwrite").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
-
-    write(rows.select(F.concat_ws("\n", F.when(opens_file, header), record)))
-    if stored_bytes(spark, folder) == 0:
-        write(spark.range(1, numPartitions=1).select(header))
+    opens_file = F.monotonically_increasing_id() % _IDS_PER_TASK % RECORDS_PER_FILE == 0
+    lines = rows.select(F.concat(F.when(opens_file, header).otherwise(""), record))
+    lines.write.mode("overwrite").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    # Spark's first task writes a file even when it has no rows.
+    fill_empty_files(rows.sparkSession, f"{folder}/part-00000*", header)
     return folder
 
 

@@ -1,4 +1,6 @@
-"""The few file-system questions that Spark's readers don't answer, for any Hadoop storage."""
+"""The few file operations that Spark's readers and writers lack, for any Hadoop storage."""
+
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -16,10 +18,13 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
-def stored_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of all files below a folder."""
-    file_system, location = locate(spark, folder)
-    return file_system.getContentSummary(location).getLength()
+def fill_empty_files(spark: SparkSession, pattern: str, text: str) -> None:
+    """Write `text` into those files matching a glob pattern that have no content."""
+    file_system, location = locate(spark, pattern)
+    for status in file_system.globStatus(location) or ():
+        if status.getLen() == 0:
+            with closing(file_system.create(status.getPath())) as stream:
+                stream.write(text.encode())
 
 
 def depth(spark: SparkSession, folder: str) -> int:

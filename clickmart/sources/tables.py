@@ -85,6 +85,9 @@ class BatchTable:
     def _current_rows(self, batches: list[Batch]) -> DataFrame:
         return self._scan(batches)
 
+    def _is_due_for_rewrite(self) -> bool:
+        return sum(batch.kind not in (FULL, APPEND) for batch in self.batches()) >= MAX_OVERRIDES
+
     def _finished(self) -> list[Batch]:
         markers = matching_paths(self.spark, f"{self.folder}/batch=*/kind=*/_SUCCESS")
         found = map(_FINISHED_BATCH.fullmatch, markers)
@@ -130,11 +133,11 @@ class KeyedTable(BatchTable):
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Insert `rows`, which hold each key once, in place of the stored rows with their keys."""
-        if len(self.batches()) <= MAX_OVERRIDES:
-            self._write(rows, UPSERT, number)
-        else:
+        if self._is_due_for_rewrite():
             kept = null_safe_join(self.read(), rows.select(*self.key), self.key, "left_anti")
-            self.replace(kept.unionByName(rows), number)
+            self.replace(kept.unionByName(rows.select(*self.schema.names)), number)
+        else:
+            self._write(rows, UPSERT, number)
 
     def merge(
         self,

@@ -69,4 +69,12 @@ def watch_load_quality(loads: DataFrame, target: str) -> StreamJob:
 
 def _keep_current(aggregate: DataFrame, target: str, name: str, key: Sequence[str]) -> StreamJob:
     table = KeyedTable(aggregate.sparkSession, f"{target}/{name}", aggregate.schema.toNullable(), key)
-    return StreamJob([batch_sink(aggregate, target, table.upsert)], table.read)
+
+    def store(changed: DataFrame, number: int) -> None:
+        if number > table.last_number():
+            table.upsert(changed, number)
+        else:
+            # Stored before a failure. Spark saves its state only if the batch is computed again.
+            changed.write.format("noop").mode("append").save()
+
+    return StreamJob([batch_sink(aggregate, target, store)], table.read)

@@ -57,3 +57,8 @@ def _differences(found: pa.ChunkedArray, wanted: pa.ChunkedArray) -> list[int]:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """A Spark result has the columns and rows of a DuckDB statement."""
     assert_same_rows(result, run_sql(sql, data_dir))
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text; the adaptive one once the result has been collected."""
+    return result._jdf.queryExecution().executedPlan().toString()

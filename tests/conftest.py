@@ -35,3 +35,17 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return odd_tables.write(tmp_path_factory.mktemp("empty"), seed=1, events=0)
+
+
+@pytest.fixture
+def configured(spark):
+    """Sets session options for one test."""
+    originals = {}
+
+    def configure(key: str, value: object) -> None:
+        originals.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield configure
+    for key, value in originals.items():
+        spark.conf.set(key, value)
