@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions.keys import traffic_key
+from clickmart.functions.utc import utc_day
 from clickmart.operators.joins import lookup_join
 from clickmart.schemas import CHANNEL, FUNNEL_STAGES, MONEY
 
@@ -78,6 +79,13 @@ def fact_user_sessions(staged: DataFrame) -> DataFrame:
     return merge_sessions(session_parts(staged), key=("session_id", "customer_id"))
 
 
+def dated_sessions(staged: DataFrame) -> DataFrame:
+    """The sessions that have an id and a time, each with the UTC `session_day` it began on."""
+    parts = session_parts(staged.where(F.isnotnull("session_id")), "event_time")
+    sessions = merge_sessions(parts, utc_day(F.min("event_time")).alias("session_day"))
+    return sessions.where(F.isnotnull("session_day"))
+
+
 def customer_parts(staged: DataFrame, *extra: Column | str) -> DataFrame:
     """Each event as a customer of its own, followed by the `extra` columns."""
     return staged.select(

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.keys import earliest, traffic_key
 from clickmart.functions.ratios import count_sum, fraction, money_sum
-from clickmart.operators.incremental import distinct_values, on_days, with_admission
-from clickmart.operators.joins import side_by_side, stacked
+from clickmart.operators.joins import side_by_side
 from clickmart.operators.marts import Marts, merge_sessions, session_parts
 from clickmart.schemas import CHANNEL, EVENT_COLUMNS, MONEY
 
@@ -26,41 +25,6 @@ def revenue_reconciliation(staged: DataFrame, marts: Marts) -> DataFrame:
     return totals.withColumns({"difference": difference, "reconciled": difference == 0})
 
 
-def skipped_late_events(history: DataFrame, loads: DataFrame) -> DataFrame:
-    """Per load, the rows that the high-water filter drops, and the revenue that is lost with them.
-
-    A skipped row that was delivered before is `resent` and loses nothing. Since copies share their
-    event date, only the days with a skipped row are read from the history.
-    """
-    judged = with_admission(history, loads)
-    skipped = ~F.col("admitted")
-    time, mark = F.col("event_time"), F.col("mark")
-    outcomes = judged.groupBy("load_no", "mark").agg(
-        F.count("*").alias("received"),
-        F.count_if("admitted").alias("admitted"),
-        F.count_if(time < mark).alias("late"),
-        F.count_if(time == mark).alias("at_mark"),
-        F.count_if(skipped & time.isNull()).alias("untimed"),
-    )
-
-    days = distinct_values(judged.where(skipped), "event_date")
-    deliveries = (
-        stacked([history, judged])
-        .where(on_days(days))
-        .groupBy(*EVENT_COLUMNS, "load_no")
-        .agg(F.count_if(skipped).alias("skipped"))
-    )
-    # One row per event and delivery; the history's null load number comes first.
-    by_arrival = Window.partitionBy(*EVENT_COLUMNS).orderBy(F.asc_nulls_first("load_no"))
-    deliveries = deliveries.withColumn("is_new", F.row_number().over(by_arrival) == 1)
-    is_new, copies = F.col("is_new"), F.col("skipped")
-    losses = deliveries.groupBy("load_no").agg(
-        count_sum(F.when(~is_new, copies)).alias("resent"),
-        money_sum(F.when(is_new, copies * F.col("purchase_revenue"))).alias("lost_revenue"),
-    )
-    return outcomes.join(losses, "load_no", "left").fillna(0, ["resent", "lost_revenue"])
-
-
 def shared_session_ids(events: DataFrame) -> DataFrame:
     """Session ids with several users, and the revenue that the fact credits to the wrong one."""
     per_user = (
@@ -111,6 +75,29 @@ def session_channel_audit(staged: DataFrame) -> DataFrame:
     )
 
 
+def channel_spelling_audit(staged: DataFrame) -> DataFrame:
+    """The channels that split or double the channel reports, as input for the cleaning rules.
+
+    A channel `is_variant` if a more used one, its preferred spelling, differs only in case or
+    surrounding spaces. It `shares_key` if another has its surrogate key, and so its sessions too.
+    """
+    channels = staged.groupBy(*CHANNEL).agg(F.count("*").alias("event_count"))
+    alike = Window.partitionBy(*[F.lower(F.trim(name)) for name in CHANNEL]).orderBy(
+        F.desc("event_count"), *CHANNEL
+    )
+    return (
+        channels.select("*", traffic_key())
+        .select(
+            *channels.columns,
+            F.first("traffic_source").over(alike).alias("preferred_source"),
+            F.first("traffic_medium").over(alike).alias("preferred_medium"),
+            (F.row_number().over(alike) > 1).alias("is_variant"),
+            (F.count("*").over(Window.partitionBy("traffic_sk")) > 1).alias("shares_key"),
+        )
+        .where("is_variant OR shares_key")
+    )
+
+
 def event_tracking_audit(export: DataFrame) -> DataFrame:
     """Per event name and parameter key: how many events carry it, how often, and in which types."""
     entries = F.transform(

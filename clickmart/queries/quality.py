@@ -7,9 +7,9 @@ from clickmart.operators.joins import stacked
 from clickmart.operators.marts import fact_sessions
 from clickmart.operators.staging import stage_events
 from clickmart.plans import verify
-from clickmart.quality import audits, schema_tests, violations
+from clickmart.quality import audits, lateness, schema_tests, violations
 from clickmart.quality.schema_tests import RULES, AcceptedValues, NotNull, Relationship, Unique
-from clickmart.queries.layers import all_layers, lazy_marts, staged, stored_marts
+from clickmart.queries.layers import admitted_log, all_layers, lazy_marts, staged, stored_marts
 from clickmart.sources import inputs
 from clickmart.sources.scratch import materialize, scratch_folder
 
@@ -95,11 +95,26 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skipped_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, the events that incremental staging drops and the revenue lost with them."""
-    return audits.skipped_late_events(
+    return lateness.skipped_late_events(
         inputs.raw_events(spark, data_dir), inputs.raw_event_loads(spark, data_dir)
     )
 
 
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the skipped events each further hour of lookback would recover."""
+    return lateness.late_arrival_profile(
+        inputs.raw_events(spark, data_dir), inputs.raw_event_loads(spark, data_dir)
+    )
+
+
+def incremental_session_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions that the daily runs leave missing or different from a full refresh."""
+    return lateness.session_drift(
+        fact_sessions(stage_events(admitted_log(spark, data_dir))),
+        fact_sessions(stage_events(inputs.whole_log(spark, data_dir))),
+    )
+
+
 def shared_session_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session ids used by several users, and the revenue credited to the wrong one."""
     return audits.shared_session_ids(inputs.raw_events(spark, data_dir))
@@ -115,6 +130,11 @@ def session_channel_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.session_channel_audit(staged(spark, data_dir))
 
 
+def channel_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channels that are another's in a different spelling, or that share their surrogate key."""
+    return audits.channel_spelling_audit(staged(spark, data_dir))
+
+
 def event_tracking_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which parameters each kind of exported event carries, how completely, in which types."""
     return audits.event_tracking_audit(inputs.event_export(spark, data_dir))

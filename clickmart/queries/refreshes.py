@@ -13,6 +13,7 @@ from clickmart.plans.refresh import (
     stage_load,
     update_sessions,
 )
+from clickmart.queries.layers import admitted_log
 from clickmart.schemas import MONEY
 from clickmart.sources import inputs
 from clickmart.sources.scratch import scratch_folder
@@ -108,9 +109,9 @@ def backfill_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The warehouse starts with exactly the events that those runs admit.
     """
-    history = inputs.raw_events(spark, data_dir)
-    delivered = with_admission(history, inputs.raw_event_loads(spark, data_dir))
-    admitted = delivered.where("admitted").select(*history.columns)
+    delivered = with_admission(
+        inputs.raw_events(spark, data_dir), inputs.raw_event_loads(spark, data_dir)
+    )
     skipped = delivered.where("NOT admitted").select("event_date", "session_id")
     days = distinct_values(skipped, "event_date")
     warehouse = _new_warehouse(spark)
@@ -123,7 +124,7 @@ def backfill_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count("*").alias(f"rows_{when}"), money_sum("purchase_revenue").alias(f"revenue_{when}"))
         )
 
-    refresh_marts(warehouse, history.unionByName(admitted))
+    refresh_marts(warehouse, admitted_log(spark, data_dir))
     before = staged_per_day("before")
     backfill_days(warehouse, inputs.whole_log(spark, data_dir), days)
     refreshed = skipped.distinct().groupBy("event_date").agg(F.count("*").alias("sessions_refreshed"))

@@ -36,6 +36,11 @@ def daily_funnel_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.daily_funnel_trend(staged(spark, data_dir))
 
 
+def robot_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnel with and without the users who produce at least 1% of all events."""
+    return funnel.robot_impact(staged(spark, data_dir))
+
+
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the log: events, sessions, users, revenue and period."""
     return funnel.dataset_overview(staged(spark, data_dir))
@@ -61,6 +66,16 @@ def channel_device_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.channel_device_matrix(lazy_marts(spark, data_dir))
 
 
+def channel_conversion_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which channel and device combinations convert better or worse than chance explains."""
+    return channels.conversion_intervals(lazy_marts(spark, data_dir))
+
+
+def monthly_channel_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's funnel measures per month, and their change on the month before."""
+    return channels.monthly_channel_trend(staged(spark, data_dir))
+
+
 def device_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funnel measures per device, with its share of purchases and revenue."""
     return channels.device_breakdown(lazy_marts(spark, data_dir))

@@ -1,7 +1,4 @@
-WITH starts AS (
-    SELECT session_id, make_timestamp(epoch_us(min(event_time)))::DATE AS session_day
-    FROM raw_events WHERE event_time IS NOT NULL GROUP BY ALL
-), days AS (
+WITH days AS (
     SELECT
         session_day,
         count(session_id) AS total_sessions,
@@ -11,7 +8,7 @@ WITH starts AS (
         sum(is_purchase)::BIGINT AS purchases,
         round(100000 * purchases // nullif(total_sessions, 0) / 10) / 100 AS conversion_rate_pct,
         sum(session_revenue) AS total_revenue
-    FROM {fact_sessions} JOIN starts USING (session_id)
+    FROM {dated_sessions}
     GROUP BY session_day
 )
 SELECT *, round(100000 * sum(purchases) OVER week // sum(total_sessions) OVER week / 10) / 100

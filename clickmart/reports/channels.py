@@ -6,13 +6,13 @@ join are dimension-sized. A session counts under every channel that has its key.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions.measures import funnel_measures, session_totals
-from clickmart.functions.ratios import percent, rounded_ratio
-from clickmart.operators.marts import Marts
-from clickmart.schemas import CHANNEL, DEVICES
+from clickmart.functions.ratios import fraction, percent, rounded_ratio
+from clickmart.operators.marts import Marts, build_marts, dated_sessions
+from clickmart.schemas import CHANNEL, DEVICES, MONEY
 
 
 def _by_channel(marts: Marts, *also_by: str) -> DataFrame:
@@ -75,3 +75,60 @@ def device_breakdown(marts: Marts) -> DataFrame:
         percent("purchases", F.sum("purchases").over(overall)).alias("purchase_share_pct"),
         percent("total_revenue", F.sum("total_revenue").over(overall)).alias("revenue_share_pct"),
     )
+
+
+def conversion_intervals(marts: Marts, z: float = 1.96) -> DataFrame:
+    """Each channel and device's conversion with its Wilson interval, by default at 95%.
+
+    The `verdict` is 'above' or 'below' only where the whole interval lies on that side of the
+    overall rate, and 'unclear' otherwise, so that no budget is moved on a handful of sessions.
+    """
+    identified = marts.fact_sessions.where(F.isnotnull("session_id"))
+    cells = identified.groupBy("traffic_sk", "device_category").agg(*session_totals())
+    # One row per channel key and device is left, so the window needs no partitioning.
+    overall = Window.partitionBy()
+    usual = fraction(F.sum("purchases").over(overall), F.sum("total_sessions").over(overall))
+
+    sessions, purchases = F.col("total_sessions"), F.col("purchases")
+    rate = purchases / sessions
+    centre = (purchases + z**2 / 2) / (sessions + z**2)
+    margin = z * F.sqrt(purchases * (1 - rate) + z**2 / 4) / (sessions + z**2)
+    # The test that the interval inverts. Unlike its bounds, it is exact at rates of 0 and 1.
+    gap, variance = rate - F.col("usual"), F.col("usual") * (1 - F.col("usual")) / sessions
+    verdict = F.when(gap**2 <= z**2 * variance, "unclear").when(gap > 0, "above").otherwise("below")
+    return (
+        cells.withColumn("usual", usual)
+        .join(marts.dim_traffic, "traffic_sk")
+        .select(
+            *CHANNEL,
+            "device_category",
+            sessions,
+            purchases,
+            rate.alias("conversion"),
+            F.greatest(centre - margin, F.lit(0.0)).alias("conversion_low"),
+            F.least(centre + margin, F.lit(1.0)).alias("conversion_high"),
+            verdict.alias("verdict"),
+        )
+    )
+
+
+def monthly_channel_trend(staged: DataFrame) -> DataFrame:
+    """Funnel measures per channel and UTC month, and their change on the calendar month before.
+
+    A change is null where the channel had no session in the month before.
+    """
+    sessions = dated_sessions(staged).withColumn("month_start", F.trunc("session_day", "month"))
+    months = _by_channel(build_marts(staged)._replace(fact_sessions=sessions), "month_start")
+    month_no = F.year("month_start") * 12 + F.month("month_start")
+    month_before = Window.partitionBy(*CHANNEL).orderBy(month_no).rangeBetween(-1, -1)
+
+    def change(measure: str) -> Column:
+        return F.col(measure) - F.max(measure).over(month_before)
+
+    return months.withColumns(
+        {
+            "sessions_change": change("total_sessions"),
+            "purchases_change": change("purchases"),
+            "revenue_change": change("total_revenue").cast(MONEY),
+        }
+    )

@@ -28,12 +28,15 @@ def with_session_totals(customers: DataFrame, sessions: DataFrame) -> DataFrame:
     return customers.join(totals, "customer_id", "left")
 
 
-def performance_by(customers: DataFrame, sessions: DataFrame, *by: str) -> DataFrame:
+def performance_by(
+    customers: DataFrame, sessions: DataFrame, *by: str, per_customer: bool = False
+) -> DataFrame:
     """Average customer value, funnel measures and order value per group of customers.
 
-    In the averages a customer weighs once per session, and once if they have none.
+    In the averages a customer weighs once per session, and once if they have none, which favours
+    frequent visitors. With `per_customer`, every customer weighs the same.
     """
-    weight = F.coalesce("session_rows", F.lit(1))
+    weight = F.lit(1) if per_customer else F.coalesce("session_rows", F.lit(1))
 
     def average(column: str) -> Column:
         return rounded_ratio(F.sum(F.col(column).cast(MONEY) * weight), F.sum(weight))
@@ -56,10 +59,13 @@ def ltv_segments(marts: Marts) -> DataFrame:
     return with_ltv_band(marts.dim_customers.select("customer_id", "lifetime_value"))
 
 
-def ltv_segment_performance(marts: Marts) -> DataFrame:
+def ltv_segment_performance(marts: Marts, per_customer: bool = False) -> DataFrame:
     """`performance_by` lifetime-value band, in band order."""
     banded = with_ltv_band(marts.dim_customers.drop("main_country"))
-    return performance_by(banded, marts.fact_sessions, "ltv_segment", "ltv_sort").orderBy("ltv_sort")
+    report = performance_by(
+        banded, marts.fact_sessions, "ltv_segment", "ltv_sort", per_customer=per_customer
+    )
+    return report.orderBy("ltv_sort")
 
 
 def ltv_distribution(marts: Marts) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.measures import STAGE_TOTALS, funnel_measures, session_totals
 from clickmart.functions.ratios import money_sum, percent, rounded_ratio
-from clickmart.functions.utc import utc_day
-from clickmart.operators.marts import Marts, merge_sessions, session_parts
+from clickmart.operators.marts import Marts, dated_sessions, fact_sessions
+from clickmart.reports.estimates import heavy_users
 from clickmart.schemas import FUNNEL_STAGES, STAGE_FLAGS
 
 _STAGE_COUNTS = ("sessions", "viewed_item", "added_to_cart", "began_checkout", "purchased")
@@ -84,12 +84,27 @@ def checkout_without_cart(marts: Marts) -> DataFrame:
 
 def daily_funnel_trend(staged: DataFrame, trailing_days: int = 7) -> DataFrame:
     """Funnel measures by the UTC day on which sessions began, with a trailing conversion rate."""
-    parts = session_parts(staged.where(F.isnotnull("session_id")), "event_time")
-    sessions = merge_sessions(parts, utc_day(F.min("event_time")).alias("session_day"))
-    days = sessions.where(F.isnotnull("session_day")).groupBy("session_day").agg(*session_totals())
+    days = dated_sessions(staged).groupBy("session_day").agg(*session_totals())
     # One row per calendar day is left, so the window needs no partitioning.
     trailing = Window.orderBy(F.unix_date("session_day")).rangeBetween(1 - trailing_days, 0)
     rate = percent(F.sum("purchases").over(trailing), F.sum("total_sessions").over(trailing))
     return days.select(
         "session_day", *funnel_measures(), rate.alias(f"conversion_{trailing_days}d_pct")
     )
+
+
+def robot_impact(staged: DataFrame, one_in: int = 100) -> DataFrame:
+    """Funnel measures of the sessions of 'robots', of 'others' and of 'all', to show the distortion.
+
+    A robot is a user with at least one in `one_in` events, so there are at most `one_in` of them.
+    """
+    robots = F.broadcast(heavy_users(staged, one_in).select("customer_id", "events"))
+    visitors = F.when(F.isnotnull("events"), "robots").otherwise("others")
+    return (
+        fact_sessions(staged)
+        .join(robots, "customer_id", "left")
+        .withColumn("visitors", visitors)
+        .rollup("visitors")
+        .agg(*session_totals())
+        .select(F.coalesce("visitors", F.lit("all")).alias("visitors"), *funnel_measures())
+    )

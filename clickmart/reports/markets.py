@@ -17,9 +17,11 @@ from clickmart.reports.customers import performance_by, with_session_totals
 from clickmart.sources.scratch import materialize
 
 
-def country_performance(marts: Marts) -> DataFrame:
-    """Customer value, funnel measures and order value per country, the most revenue first."""
-    report = performance_by(marts.dim_customers, marts.fact_sessions, "main_country")
+def country_performance(marts: Marts, per_customer: bool = False) -> DataFrame:
+    """`performance_by` country, the most revenue first."""
+    report = performance_by(
+        marts.dim_customers, marts.fact_sessions, "main_country", per_customer=per_customer
+    )
     return report.orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("main_country"))
 
 

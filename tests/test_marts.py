@@ -113,3 +113,10 @@ def test_a_period_cuts_sessions_but_not_customers(spark):
     first_day = segments.for_period(marts.build_marts(events), events, 20240101, 20240101)
     sliced = segments.slice_metrics(first_day, ["ltv_segment"], {"main_country": ["Peru"]})
     assert_rows(sliced, [("Low", 1, 1, 0, 0, 0, 0.0, 0)])
+
+
+def test_average_value_weighs_sessions_unless_asked_otherwise(spark):
+    events = [event(0, revenue=30), event(1, session=2), event(2, user="u2", session=3)]
+    two_customers = marts.build_marts(stage_events(table(spark, events)))
+    assert markets.country_performance(two_customers).first().avg_ltv == 20
+    assert markets.country_performance(two_customers, per_customer=True).first().avg_ltv == 15
