@@ -19,7 +19,7 @@ STAGE_TOTALS = {
 
 
 def session_totals() -> list[Column]:
-    """Aggregates over session rows. The null-id row adds its flags and revenue but is no session."""
+    """Aggregates over session rows. The null-id row adds to the sums but is no session."""
     return [
         F.count("session_id").alias("total_sessions"),
         *[F.sum(flag).alias(name) for name, flag in STAGE_TOTALS.items()],

@@ -10,7 +10,7 @@ from clickmart.sources.scratch import materialize
 
 
 def linked_user_groups(events: DataFrame, customers: DataFrame) -> DataFrame:
-    """Every user who is linked to another through a chain of shared ids, with their group's figures.
+    """Every user whom a chain of shared ids links to another, with their group's figures.
 
     The users of an id are linked to its least user only, never pairwise. That user also stands for
     the id when a group's sessions are counted.

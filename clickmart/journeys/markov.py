@@ -1,8 +1,8 @@
 """Removal effects in a Markov chain of paths that end in success or failure.
 
-Let N[a, b] be the expected number of visits to state b on a path from a. A path from the start meets
-state m with chance N[start, m] / N[m, m], and then succeeds with chance N[m, success]. That product
-is the success which removing m takes away, so one matrix gives the effects of all states.
+Let N[a, b] be the expected number of visits to state b on a path from a. A path from the start
+meets state m with chance N[start, m] / N[m, m], and then succeeds with chance N[m, success]. That
+product is the success which removing m takes away, so one matrix gives the effects of all states.
 """
 
 import numpy as np
@@ -55,9 +55,9 @@ def _by_squaring(transitions: DataFrame) -> DataFrame:
         visits = _summed(visits.unionByName(_product_terms(visits, power)))
         power = _summed(_product_terms(power, power))
 
-    reached = visits.where(F.col("from_step") == START).selectExpr("to_step AS state", "x AS reached")
+    reached = visits.where(f"from_step = '{START}'").selectExpr("to_step AS state", "x AS reached")
     stays = visits.where("from_step = to_step").selectExpr("to_step AS state", "x AS stays")
-    wins = visits.where(F.col("to_step") == SUCCESS).selectExpr("from_step AS state", "x AS wins")
+    wins = visits.where(f"to_step = '{SUCCESS}'").selectExpr("from_step AS state", "x AS wins")
     states = stays.join(reached, "state", "left").join(wins, "state", "left")
     return states.selectExpr("state", "coalesce(reached / stays * wins, 0) AS lost")
 

@@ -52,8 +52,8 @@ def sessionize_by_inactivity(events: DataFrame, gap_minutes: int = 30) -> DataFr
         F.sum("events_without_id").alias("events_without_id"),
         money_sum("revenue").alias("revenue"),
     ]
-    # A session id is new to a visit unless it was last seen in one of the visit's own cells. Keeping
-    # that cell lets the ids be counted away here, with no join back to them.
+    # A session id is new to a visit unless it was last seen in one of the visit's own cells.
+    # Keeping that cell lets the ids be counted away here, with no join back to them.
     id_seen_in = F.lag("cell").over(Window.partitionBy(*VISIT).orderBy("cell"))
     cells = (
         id_cells.withColumn("id_seen_in", id_seen_in)

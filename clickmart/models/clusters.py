@@ -128,6 +128,7 @@ def _refine(points: DataFrame, means: np.ndarray, k: int) -> tuple[np.ndarray, l
 
     While there are fewer than `k` clusters, the outermost point of one starts another.
     """
+    outermost = F.max(F.struct("nearest.distance", "point"))
     for _ in range(MAX_PASSES):
         centres = means
         clusters = sorted(
@@ -136,7 +137,7 @@ def _refine(points: DataFrame, means: np.ndarray, k: int) -> tuple[np.ndarray, l
             .agg(
                 _mean_point(),
                 (F.sum("value") / F.sum("weight")).alias("value"),
-                F.when(F.count("*") > 1, F.max(F.struct("nearest.distance", "point"))).alias("outer"),
+                F.when(F.count("*") > 1, outermost).alias("outer"),
             )
             .collect()
         )

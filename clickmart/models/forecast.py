@@ -33,19 +33,23 @@ def customer_value_forecast(events: DataFrame, cut: date, horizon_days: int = 30
     chance times the mean spend of those who did. `actual_value` is there to judge it by.
     """
     horizon = timedelta(days=horizon_days)
+    earlier, now = _snapshot(cut - horizon, horizon), _snapshot(cut, horizon)
     users = materialize(
         user_events(events, "event_name", "purchase_revenue")
         .groupBy("customer_id")
-        .agg(_snapshot(cut - horizon, horizon).alias("earlier"), _snapshot(cut, horizon).alias("now"))
+        .agg(earlier.alias("earlier"), now.alias("now"))
         .where(F.isnotnull("now.idle_days"))
     )
     spent = F.col("actual_value") > 0
-    training = (
-        users.select("earlier.*").where(F.isnotnull("idle_days")).withColumn("label", spent.cast("int"))
+    known_earlier = users.select("earlier.*").where(F.isnotnull("idle_days"))
+    mean_spend = known_earlier.where(spent).agg(F.avg("actual_value")).first()[0] or 0
+    scored = with_probability(
+        known_earlier.withColumn("label", spent.cast("int")),
+        users.select("customer_id", "now.*"),
+        "label",
+        {name: F.log1p(name) for name in (*FUNNEL_STAGES, "idle_days")},
     )
-    mean_spend = training.where(spent).agg(F.avg("actual_value")).first()[0] or 0
-    numbers = {name: F.log1p(name) for name in (*FUNNEL_STAGES, "idle_days")}
-    return with_probability(training, users.select("customer_id", "now.*"), "label", numbers).select(
+    return scored.select(
         "customer_id",
         "past_value",
         "actual_value",

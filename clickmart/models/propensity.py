@@ -21,7 +21,7 @@ ACTIONS = FUNNEL_STAGES[1:]
 
 
 def visit_profiles(staged: DataFrame) -> DataFrame:
-    """Every visit with its start `at`, its context then, and what its user had done strictly before.
+    """Every visit with its start `at`, its context then, and what its user did strictly before.
 
     `first_purchase` is the only column that looks into the visit itself.
     """
@@ -67,7 +67,10 @@ def session_purchase_propensity(staged: DataFrame, cut: date) -> DataFrame:
         "open_cart": open_cart,
         **{f"log_{stage}": F.log1p(f"past_{stage}") for stage in FUNNEL_STAGES},
         # Rates per visit tell a keen shopper from a robot with large counts of everything.
-        **{f"rate_{name}": F.sqrt(F.log1p(F.col(f"past_{name}") / (starts + 1))) for name in ACTIONS},
+        **{
+            f"rate_{action}": F.sqrt(F.log1p(F.col(f"past_{action}") / (starts + 1)))
+            for action in ACTIONS
+        },
     }
     later = visits.where(F.col("at") >= cut_at)
     return with_probability(earlier, later, "label", numbers, CONTEXT, shrinkage=15).select(

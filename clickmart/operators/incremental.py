@@ -65,5 +65,5 @@ def changed_sessions(before: DataFrame, after: DataFrame) -> DataFrame:
     """The ids, null included, of the sessions whose events differ between two sets of events."""
     removed = before.select(*EVENT_COLUMNS, F.lit(-1).alias("copies"))
     added = after.select(*EVENT_COLUMNS, F.lit(1).alias("copies"))
-    balance = removed.unionByName(added).groupBy(*EVENT_COLUMNS).agg(F.sum("copies").alias("copies"))
+    balance = removed.union(added).groupBy(*EVENT_COLUMNS).agg(F.sum("copies").alias("copies"))
     return balance.where(F.col("copies") != 0).select("session_id").distinct()

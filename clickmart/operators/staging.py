@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # The tracker's placeholders, the columns they are cleared from, and what they become in channels.
 NOT_SET = "(not set)"

@@ -46,7 +46,7 @@ def sum_after(value: Column | str) -> Running:
 def max_before(value: Column | str) -> Running:
     """The greatest non-null value on earlier rows.
 
-    For a struct that begins with the order columns this is the latest such row: a lag or as-of join.
+    For a struct that begins with the order columns, that is the latest: a lag or an as-of join.
     """
     return Running(value, F.max, F.greatest)
 
@@ -140,7 +140,10 @@ def with_ntile(
     one, size = F.lit(1), F.col("_size")
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
     placed = SlicedWindow(rows, keys, order).running(rows, _before=sum_before(one))
-    placed = lookup_join(placed, sizes, keys) if keys else placed.withColumn("_size", sizes.scalar())
+    if keys:
+        placed = lookup_join(placed, sizes, keys)
+    else:
+        placed = placed.withColumn("_size", sizes.scalar())
     smaller, left_over = F.call_function("div", size, F.lit(tiles)), size % tiles
     ends = [smaller * tile + F.least(left_over, F.lit(tile)) for tile in range(1, tiles)]
     tile_no = sum(((F.col("_before") >= end).cast("int") for end in ends), one)

@@ -88,10 +88,9 @@ def load_extracts(
     """
     create_raw_table(spark, table, location)
     lines = read_extract_lines(spark, landing, line_end)
-    report = (
-        quarantine_bad_lines(lines, quarantine)
-        .groupBy("extract")
-        .agg(F.count("*").alias("bad_lines"), F.sort_array(F.collect_set("reason")).alias("reasons"))
+    bad_lines = quarantine_bad_lines(lines, quarantine)
+    report = bad_lines.groupBy("extract").agg(
+        F.count("*").alias("bad_lines"), F.sort_array(F.collect_set("reason")).alias("reasons")
     )
     refused = materialize_table(report, quarantine, "refused_extracts")
     accepted = lookup_join(lines, refused.select("extract"), ["extract"], "left_anti")

@@ -76,5 +76,5 @@ def refresh_dashboard(marts: Marts, target: str) -> dict[str, DataFrame]:
 
 
 def _for_each(marts: Marts, names: Mapping[str, object], job: Callable[[str], T]) -> dict[str, T]:
-    results = run_together(marts.fact_sessions.sparkSession, *[partial(job, name) for name in names])
-    return dict(zip(names, results))
+    spark = marts.fact_sessions.sparkSession
+    return dict(zip(names, run_together(spark, *[partial(job, name) for name in names])))

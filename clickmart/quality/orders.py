@@ -11,12 +11,14 @@ from clickmart.schemas import MONEY
 from clickmart.sources.scratch import materialize
 
 
-def reconcile_orders(events: DataFrame, orders: DataFrame, tolerance_minutes: int = 10) -> DataFrame:
+def reconcile_orders(
+    events: DataFrame, orders: DataFrame, tolerance_minutes: int = 10
+) -> DataFrame:
     """One row per order, and per tracked purchase that belongs to none, with a `finding`.
 
-    `orders` has a unique `order_id`, `customer_id`, `order_time` and `order_amount`. Events carry no
-    order id, so a purchase goes to its user's nearest order within the tolerance, the earlier of two
-    equally near ones. The findings are:
+    `orders` has a unique `order_id`, `customer_id`, `order_time` and `order_amount`. Events carry
+    no order id, so a purchase goes to its user's nearest order within the tolerance, the earlier
+    of two equally near ones. The findings are:
 
     - 'missing': the order was never tracked.
     - 'doubled': it was tracked more than once.
@@ -24,11 +26,12 @@ def reconcile_orders(events: DataFrame, orders: DataFrame, tolerance_minutes: in
     - 'matched': it was tracked once, with its amount.
     - 'unmatched': a purchase has no such order, or lacks the user or time to find it by.
 
-    `difference` is the tracked minus the ordered amount, and adds up to the gap between the systems.
+    `difference` is the tracked minus the ordered amount, and adds up to the systems' total gap.
     """
     purchases = (
         events.where(F.col("event_name") == "purchase")
-        .groupBy(F.col("user_pseudo_id").alias("customer_id"), F.unix_micros("event_time").alias("at"))
+        .withColumnRenamed("user_pseudo_id", "customer_id")
+        .groupBy("customer_id", F.unix_micros("event_time").alias("at"))
         .agg(F.count("*").alias("tracked_events"), money_sum("purchase_revenue").alias("tracked"))
     )
     booked = orders.select(
@@ -68,4 +71,5 @@ def _assign_orders(timeline: DataFrame, tolerance: int) -> DataFrame:
     since, until = at - F.col("earlier.at"), F.col("later.at") - at
     nearest = F.least(since, until)
     chosen = F.when(since == nearest, F.col("earlier.order_id")).otherwise(F.col("later.order_id"))
-    return placed.withColumn("order_id", F.coalesce("order_id", F.when(nearest <= tolerance, chosen)))
+    near_enough = F.when(nearest <= tolerance, chosen)
+    return placed.withColumn("order_id", F.coalesce("order_id", near_enough))

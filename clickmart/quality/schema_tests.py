@@ -127,4 +127,6 @@ def _suspect_rows(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> dic
     for rule in rules:
         if isinstance(rule, NotNull | AcceptedValues):
             offences.setdefault(rule.model, []).append(rule.offends())
-    return {name: models[name].where(reduce(operator.or_, tests)) for name, tests in offences.items()}
+    return {
+        name: models[name].where(reduce(operator.or_, tests)) for name, tests in offences.items()
+    }

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.operators.joins import lookup_join
@@ -26,13 +26,13 @@ def violations_not_null(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def violations_accepted_values(table: DataFrame, accepted: Mapping[str, Sequence]) -> DataFrame:
     """Each column's non-null values outside its list, as text, with their `occurrences`."""
-    offences = [
-        F.when(
-            ~F.col(name).isin(*values),
-            F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("bad_value")),
-        )
-        for name, values in accepted.items()
-    ]
+
+    def offence(name: str) -> Column:
+        value = F.col(name)
+        found = F.struct(F.lit(name).alias("column_name"), value.cast("string").alias("bad_value"))
+        return F.when(~value.isin(*accepted[name]), found)
+
+    offences = [offence(name) for name in accepted]
     return (
         table.where(F.coalesce(*offences).isNotNull())
         .select(F.inline(F.array_compact(F.array(*offences))))

@@ -22,7 +22,8 @@ def approx_funnel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rolling_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one sketch of users per day, and estimate daily, weekly and 30-day users from them."""
     sketches = estimates.daily_user_sketches(staged(spark, data_dir))
-    return estimates.rolling_users(materialize_table(sketches, scratch_folder(spark), "daily_users"))
+    stored = materialize_table(sketches, scratch_folder(spark), "daily_users")
+    return estimates.rolling_users(stored)
 
 
 def approx_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

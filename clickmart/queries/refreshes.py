@@ -121,13 +121,17 @@ def backfill_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
             warehouse.staging.read()
             .where(on_days(days))
             .groupBy("event_date")
-            .agg(F.count("*").alias(f"rows_{when}"), money_sum("purchase_revenue").alias(f"revenue_{when}"))
+            .agg(
+                F.count("*").alias(f"rows_{when}"),
+                money_sum("purchase_revenue").alias(f"revenue_{when}"),
+            )
         )
 
     refresh_marts(warehouse, admitted_log(spark, data_dir))
     before = staged_per_day("before")
     backfill_days(warehouse, inputs.whole_log(spark, data_dir), days)
-    refreshed = skipped.distinct().groupBy("event_date").agg(F.count("*").alias("sessions_refreshed"))
+    sessions = skipped.distinct().groupBy("event_date")
+    refreshed = sessions.agg(F.count("*").alias("sessions_refreshed"))
 
     figures = ("rows_before", "rows_after", "revenue_before", "revenue_after", "sessions_refreshed")
     per_day = stacked([before, staged_per_day("after"), refreshed]).groupBy("event_date")

@@ -43,7 +43,10 @@ SELECT
 FROM counts
 UNION ALL
 SELECT check_no, 'null_rate', table_name, if(rate <= highest, 'PASS', 'FAIL'), rate
-FROM (SELECT *, coalesce(round(100000 * (total - filled) // nullif(total, 0) / 10) / 100, 0) AS rate FROM nulls)
+FROM (
+    SELECT *, coalesce(round(100000 * (total - filled) // nullif(total, 0) / 10) / 100, 0) AS rate
+    FROM nulls
+)
 UNION ALL
 SELECT 24, 'event_coverage', 'raw_events', if(count(stage) = 5, 'PASS', 'FAIL'), count(*)
 FROM (SELECT DISTINCT event_name FROM raw_events) LEFT JOIN {stage_names} ON event_name = stage

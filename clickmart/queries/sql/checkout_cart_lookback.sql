@@ -10,5 +10,6 @@ FROM checkouts
 LEFT JOIN (SELECT * FROM events WHERE event_name = 'add_to_cart') AS carts
     ON carts.customer_id = checkouts.customer_id AND carts.event_time < checkout_time
 QUALIFY row_number() OVER (
-    PARTITION BY checkouts.customer_id, checkouts.session_id ORDER BY cart_time DESC, cart_session_id
+    PARTITION BY checkouts.customer_id, checkouts.session_id
+    ORDER BY cart_time DESC, cart_session_id
 ) = 1

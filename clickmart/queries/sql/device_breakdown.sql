@@ -15,6 +15,7 @@ SELECT
     *,
     round(100000 * purchases // nullif(sum(purchases) OVER (), 0) / 10) / 100 AS purchase_share_pct,
     round(
-        (10000000 * total_revenue)::HUGEINT // nullif((100 * sum(total_revenue) OVER ())::HUGEINT, 0) / 10
+        (10000000 * total_revenue)::HUGEINT
+        // nullif((100 * sum(total_revenue) OVER ())::HUGEINT, 0) / 10
     ) / 100 AS revenue_share_pct
 FROM devices

@@ -10,6 +10,7 @@ SELECT
     count(*) AS transitions,
     transitions / sum(transitions) OVER (PARTITION BY from_step) AS share
 FROM (
-    SELECT unnest(['(entry)'] || steps) AS from_step, unnest(steps || ['(exit)']) AS to_step FROM paths
+    SELECT unnest(['(entry)'] || steps) AS from_step, unnest(steps || ['(exit)']) AS to_step
+    FROM paths
 )
 GROUP BY from_step, to_step

@@ -17,7 +17,8 @@ SELECT
     load_no,
     count(*) FILTER (staged_in = run_no) AS admitted_events,
     count(DISTINCT session) FILTER (session_from = run_no) AS sessions_inserted,
-    count(DISTINCT session) FILTER (staged_in = run_no AND session_from < run_no) AS sessions_updated,
+    count(DISTINCT session) FILTER (staged_in = run_no AND session_from < run_no)
+        AS sessions_updated,
     max(event_time) AS high_water,
     count(staged_in) AS staged_rows,
     count(DISTINCT session) AS session_rows,

@@ -29,7 +29,8 @@ SELECT file_name, line_no, line_text, f, CASE
     WHEN length(f[10]) > 100 THEN 'traffic_source'
     WHEN length(f[11]) > 100 THEN 'traffic_medium'
     WHEN NOT regexp_full_match(f[12], '[+-]?(\d+\.?\d*|\.\d+)')
-        OR (f[12] IS NOT NULL AND coalesce(abs(try_cast(f[12] AS DECIMAL(38, 2))) >= 10000000000000000, true))
+        OR (f[12] IS NOT NULL AND try_cast(f[12] AS DECIMAL(38, 2)) IS NULL)
+        OR abs(try_cast(f[12] AS DECIMAL(38, 2))) >= 10000000000000000
         THEN 'purchase_revenue'
     WHEN NOT regexp_full_match(f[13], '[+-]?\d+')
         OR (f[13] IS NOT NULL AND try_cast(f[13] AS INTEGER) IS NULL) THEN 'total_item_quantity'

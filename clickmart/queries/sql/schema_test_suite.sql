@@ -19,7 +19,8 @@ WITH declared (model, test_name, column_names) AS (
     UNION ALL
     SELECT model, column_name, 'relationships', occurrences
     FROM counted
-    ANTI JOIN (SELECT column_name, cell FROM counted WHERE model LIKE 'dim%') USING (column_name, cell)
+    ANTI JOIN (SELECT column_name, cell FROM counted WHERE model LIKE 'dim%')
+        USING (column_name, cell)
     WHERE cell IS NOT NULL
 )
 SELECT

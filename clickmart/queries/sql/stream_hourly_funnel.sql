@@ -1,5 +1,6 @@
 SELECT
-    make_timestamptz(epoch_us(date_trunc('hour', make_timestamp(epoch_us(event_time))))) AS hour_start,
+    make_timestamptz(epoch_us(date_trunc('hour', make_timestamp(epoch_us(event_time)))))
+        AS hour_start,
     device_category,
     count(*) FILTER (event_name = 'session_start') AS session_starts,
     count(*) FILTER (event_name = 'view_item') AS view_item,

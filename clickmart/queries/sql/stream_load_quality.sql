@@ -9,7 +9,8 @@ SELECT
     count(*) FILTER (device_category NOT IN ('desktop', 'mobile', 'tablet', '(not set)'))
         AS unknown_devices,
     CASE
-        WHEN null_users + null_names + unknown_names + missing_stages + unknown_devices > 0 THEN 'FAIL'
+        WHEN null_users + null_names + unknown_names + missing_stages + unknown_devices > 0
+            THEN 'FAIL'
         WHEN null_sessions > 0 THEN 'WARN'
         ELSE 'PASS'
     END AS status

@@ -17,7 +17,8 @@ from clickmart.sources.warehouse import Warehouse
 
 
 def _stored_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return materialize_table(getattr(lazy_marts(spark, data_dir), name), scratch_folder(spark), name)
+    mart = getattr(lazy_marts(spark, data_dir), name)
+    return materialize_table(mart, scratch_folder(spark), name)
 
 
 def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,8 @@ def ltv_distribution(marts: Marts) -> DataFrame:
     )
     # One row per band is left, so the window needs no partitioning.
     all_value = F.sum("total_value").over(Window.partitionBy())
-    return bands.withColumn("value_share_pct", percent("total_value", all_value)).orderBy("ltv_sort")
+    share = percent("total_value", all_value)
+    return bands.withColumn("value_share_pct", share).orderBy("ltv_sort")
 
 
 def ltv_vs_orders(marts: Marts) -> DataFrame:

@@ -94,7 +94,7 @@ def daily_funnel_trend(staged: DataFrame, trailing_days: int = 7) -> DataFrame:
 
 
 def robot_impact(staged: DataFrame, one_in: int = 100) -> DataFrame:
-    """Funnel measures of the sessions of 'robots', of 'others' and of 'all', to show the distortion.
+    """Funnel measures of the sessions of 'robots', of 'others' and of 'all' visitors.
 
     A robot is a user with at least one in `one_in` events, so there are at most `one_in` of them.
     """

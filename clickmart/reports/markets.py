@@ -75,7 +75,7 @@ def repeat_purchase_by_country(events: DataFrame, customers: DataFrame) -> DataF
     """
     orders = (
         events.where(F.col("event_name") == "purchase")
-        .select(F.col("user_pseudo_id").alias("customer_id"), F.unix_micros("event_time").alias("at"))
+        .selectExpr("user_pseudo_id AS customer_id", "unix_micros(event_time) AS at")
         .dropna()
         .distinct()
     )

@@ -15,16 +15,23 @@ def local_session(cores: int | str = "*", memory: str = "4g", partitions: int =
 
     No result depends on these settings. On a cluster, use the session that `spark-submit` sets up.
     """
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("clickmart")
-        .config("spark.driver.memory", memory)
-        .config("spark.sql.shuffle.partitions", partitions)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", False)
-        .config("spark.ui.showConsoleProgress", False)
-        .getOrCreate()
-    )
+    settings = {
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": partitions,
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": False,
+        "spark.ui.showConsoleProgress": False,
+        # Small inputs should still be shared among all cores.
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        # Fixed costs that outweigh the work of small jobs on a local disk.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": 1000,
+        "spark.sql.codegen.cache.maxEntries": 2000,
+        "spark.sql.artifact.isolation.enabled": False,
+        "spark.python.sql.dataFrameDebugging.enabled": False,
+    }
+    builder = SparkSession.builder.master(f"local[{cores}]").appName("clickmart")
+    return builder.config(map=settings).getOrCreate()
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

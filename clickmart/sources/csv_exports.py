@@ -66,6 +66,5 @@ def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFra
 
     fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({CSV_FIELD}),"), 1)
     values = read_records(spark, folder).select(F.transform(fields, value).alias("values"))
-    return values.select(
-        *[F.get("values", n).cast(field.dataType).alias(field.name) for n, field in enumerate(schema)]
-    )
+    typed = [F.get("values", n).cast(field.dataType) for n, field in enumerate(schema)]
+    return values.select(*typed).toDF(*schema.names)

@@ -1,9 +1,9 @@
 """A live list of checkouts that no purchase followed.
 
 Matching checkouts to purchases is a range join per user, which would pair all of a robot's rows.
-Instead, time is divided into cells as long as the wait. A purchase follows a checkout exactly if the
-checkout is no later than the last purchase in its own cell, or within the wait before the first one
-in the next. So purchases are kept as one row per user and cell, and a checkout meets only that row.
+Instead, time is divided into cells as long as the wait. A purchase follows a checkout exactly if
+the checkout is no later than the last purchase in its own cell, or within the wait before the first
+one in the next. So purchases are kept as one row per user and cell, and a checkout meets only that.
 """
 
 from pyspark.sql import DataFrame

@@ -68,7 +68,8 @@ def watch_load_quality(loads: DataFrame, target: str) -> StreamJob:
 
 
 def _keep_current(aggregate: DataFrame, target: str, name: str, key: Sequence[str]) -> StreamJob:
-    table = KeyedTable(aggregate.sparkSession, f"{target}/{name}", aggregate.schema.toNullable(), key)
+    schema = aggregate.schema.toNullable()
+    table = KeyedTable(aggregate.sparkSession, f"{target}/{name}", schema, key)
 
     def store(changed: DataFrame, number: int) -> None:
         if number > table.last_number():

@@ -54,7 +54,7 @@ GOOD_FIELDS = {
     "purchase_revenue": ["1.005", "-1.005", "+3", "9999999999999999.994", "0.004", ""],
     "total_item_quantity": ["2147483647", "0", ""],
 }
-GOOD_TEXT = [*filter(None, ODD_TEXT), "", '""', '"a"', ",", "😀" * 50, " padded ", "a\rb", "a\nb", "#"]
+GOOD_TEXT = [*ODD_TEXT[1:], '""', '"a"', ",", "😀" * 50, " padded ", "a\rb", "a\nb", "#"]
 BAD_FIELDS = {
     "event_date": ["2020-11-05", " 1", "1.0", "2147483648", "٣", "+"],
     "event_time": [

@@ -72,8 +72,8 @@ def test_a_written_extract_loads_as_the_direct_route_would(spark, sample_dir, tm
     assert all(records[0] == flat.columns for records in files)
     assert sum(len(records) - 1 for records in files) == flat.count() > 0
 
-    awkward = [{"purchase_revenue": amount, "city": ' a "b", \\'} for amount in (1e-7, 12345678.905)]
-    flat = flat.where("length(traffic_source) <= 100").unionByName(table(spark, awkward, flat.schema))
+    awkward = [{"purchase_revenue": x, "city": ' a "b", \\'} for x in (1e-7, 12345678.905)]
+    flat = flat.where("length(traffic_source) <= 100").union(table(spark, awkward, flat.schema))
     write_extract(flat, f"{tmp_path}/landing", "purchases")
     ingest.load_extracts(
         spark, f"{tmp_path}/landing", "direct.events", f"{tmp_path}/bad", location=f"{tmp_path}/raw"
@@ -103,7 +103,8 @@ def test_exported_reports_keep_their_values_and_order(odd_marts, tmp_path):
     read_back = publish.export_analysis_reports(odd_marts, str(tmp_path))
     for name, report in publish.ANALYSIS_REPORTS.items():
         assert_same_rows(read_back[name], report(odd_marts))
-    written = [row[0] for records in parsed_files(f"{tmp_path}/top_customers") for row in records[1:]]
+    files = parsed_files(f"{tmp_path}/top_customers")
+    written = [row[0] for records in files for row in records[1:]]
     ranked = publish.ANALYSIS_REPORTS["top_customers"](odd_marts).fillna("NULL").collect()
     assert written == [row.customer_id for row in ranked]
 
@@ -115,7 +116,8 @@ def test_every_exported_file_has_one_header(spark, tmp_path, monkeypatch, kept):
     files = parsed_files(csv_exports.export_csv(rows, str(tmp_path), "numbers"))
     assert files
     assert all(records[:1] == [["id"]] and len(records) <= 5 for records in files)
-    assert [int(row[0]) for records in files for row in records[1:]] == [r.id for r in rows.collect()]
+    written = [int(row[0]) for records in files for row in records[1:]]
+    assert written == [row.id for row in rows.collect()]
 
 
 def test_the_dashboard_stores_what_its_reports_return(odd_marts, tmp_path):

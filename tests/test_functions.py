@@ -19,7 +19,8 @@ from tests.building import table
 def test_percentages_go_half_away_from_zero(spark):
     cases = [(23, 160, 14.38), (7, 224, 3.13), (-7, 224, -3.13), (7, -224, -3.13), (1, 0, None)]
     rows = table(spark, cases, "part long, whole long, expected double")
-    assert all(found == wanted for found, wanted in rows.select(percent("part", "whole"), "expected").collect())
+    for found, expected in rows.select(percent("part", "whole"), "expected").collect():
+        assert found == expected
 
 
 def test_ratios_are_exact_next_to_a_half_and_for_huge_amounts(spark):

@@ -107,9 +107,8 @@ def test_market_thresholds_are_parameters(shop):
 
 
 def test_a_period_cuts_sessions_but_not_customers(spark):
-    events = stage_events(
-        table(spark, [event(0, country="Chile"), event(1440, "purchase", revenue=9, country="Peru")])
-    )
+    two_days = [event(0, country="Chile"), event(1440, "purchase", revenue=9, country="Peru")]
+    events = stage_events(table(spark, two_days))
     first_day = segments.for_period(marts.build_marts(events), events, 20240101, 20240101)
     sliced = segments.slice_metrics(first_day, ["ltv_segment"], {"main_country": ["Peru"]})
     assert_rows(sliced, [("Low", 1, 1, 0, 0, 0, 0.0, 0)])

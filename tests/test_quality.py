@@ -58,9 +58,10 @@ def test_warnings_leave_the_gate_open(spark, sound, tmp_path):
 def test_a_damaged_fact_breaks_key_flag_and_relationship_rules(spark, sound):
     # Made up for the test: rows that no build would produce.
     damage = [(1, "ghost", None, "mobile", 2, 0, 0, 0, 0, Decimal(0))] * 2
-    tables = {**sound, "fact_sessions": sound["fact_sessions"].union(table(spark, damage, SESSIONS))}
+    tables = sound | {"fact_sessions": sound["fact_sessions"].union(table(spark, damage, SESSIONS))}
+    failed = schema_test_suite(tables).where("failures > 0")
     assert_rows(
-        schema_test_suite(tables).where("failures > 0").select("test_name", "column_name", "failures"),
+        failed.select("test_name", "column_name", "failures"),
         [
             ("unique", "session_id", 1),
             ("not_null", "traffic_sk", 2),

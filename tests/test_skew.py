@@ -29,7 +29,8 @@ def skewed(spark):
 
 
 def largest_task(rows) -> int:
-    return rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().agg(F.max("count")).first()[0]
+    tasks = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    return tasks.agg(F.max("count")).first()[0]
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -112,7 +113,12 @@ def test_only_a_small_lookup_is_broadcast(skewed, monkeypatch):
 
 @pytest.mark.parametrize(
     "name",
-    ["customers_with_sessions", "customer_kpis", "segment_mix", "incremental_stage_replace_sessions"],
+    [
+        "customers_with_sessions",
+        "customer_kpis",
+        "segment_mix",
+        "incremental_stage_replace_sessions",
+    ],
 )
 def test_results_stay_the_same_when_nothing_is_small(spark, odd_dir, configured, monkeypatch, name):
     configured("spark.sql.autoBroadcastJoinThreshold", -1)

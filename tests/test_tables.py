@@ -84,7 +84,8 @@ def test_a_clustered_table_is_replaced_and_splits_a_hot_key(spark, tmp_path, con
     configured("spark.sql.adaptive.coalescePartitions.enabled", False)
     namespace = f"clustered_{buckets}".lower()
     catalog.create_namespace(spark, namespace, str(tmp_path))
-    rows = spark.range(4000).selectExpr("id", "if(id < 3000, 'robot', nullif(string(id), '3000')) AS key")
+    key = "if(id < 3000, 'robot', nullif(string(id), '3000')) AS key"
+    rows = spark.range(4000).selectExpr("id", key)
     for version in (rows.limit(5), rows):
         stored = catalog.write_clustered(version, f"{namespace}.rows", ["key"], "id", buckets)
     assert_same_rows(stored, rows)
