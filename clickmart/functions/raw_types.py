@@ -9,12 +9,18 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickmart.schemas import AMOUNT, RAW_EVENTS, TEXT_LIMITS
+from clickmart.schemas import RAW_EVENTS, TEXT_LIMITS
 
-# The accepted spellings of an integer, an amount and a UTC time.
-_INTEGER = r"\A[+-]?\d+\z"
-_PLAIN_DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)\z"
-_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?( UTC)?\z"
+# The accepted spellings of each column that isn't text.
+TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?(?: UTC)?"
+_INTEGER = r"[+-]?\d+"
+_SPELLINGS = {
+    "event_date": _INTEGER,
+    "event_time": rf"(?!0000)\d\d\d\d-\d\d-\d\d {TIME_OF_DAY}",
+    "session_id": _INTEGER,
+    "purchase_revenue": r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)",
+    "total_item_quantity": _INTEGER,
+}
 
 
 def blank_to_null(text: Column) -> Column:
@@ -22,15 +28,21 @@ def blank_to_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def convert_field(name: str, text: Column) -> Column:
+    """Text that is known to fit the raw column `name`, as a value of it."""
+    text = blank_to_null(text)
+    if name == "event_time":
+        text = F.concat(F.substring_index(text, " UTC", 1), F.lit("Z"))
+    return text.try_cast(RAW_EVENTS[name].dataType)
+
+
 def parse_field(name: str, text: Column) -> Column:
-    """Text as a value of the raw column `name`; null if it is empty or doesn't fit."""
+    """Any text as a value of the raw column `name`; null if it is empty or doesn't fit."""
     if name in TEXT_LIMITS:
-        return F.when(F.length(text).between(1, TEXT_LIMITS[name]), text)
-    if name == "event_time":
-        zoned = F.concat(F.replace(text, F.lit(" UTC")), F.lit("Z"))
-        return F.when(text.rlike(_TIME), zoned.try_cast(RAW_EVENTS[name].dataType))
-    kind = RAW_EVENTS[name].dataType
-    return F.when(text.rlike(_PLAIN_DECIMAL if kind == AMOUNT else _INTEGER), text.try_cast(kind))
+        looks_right = F.length(text) <= TEXT_LIMITS[name]
+    else:
+        looks_right = text.rlike(rf"\A{_SPELLINGS[name]}\z")
+    return F.when(looks_right, convert_field(name, text))
 
 
 def first_misfit(given: Mapping[str, Column], typed: Mapping[str, Column]) -> Column:

@@ -133,11 +133,10 @@ def checkout_cart_lookback(events: DataFrame) -> DataFrame:
     )
     visits = marks.groupBy(*VISIT).agg(F.min("at").alias("at"), F.max("is_cart").alias("is_cart"))
     carts = marks.where("is_cart").groupBy("customer_id", "at", "is_cart")
-    timeline = visits.where("NOT is_cart").unionByName(
-        carts.agg(F.min("session_id").alias("session_id"))
-    )
+    carts = carts.agg(F.min("session_id").alias("session_id"))
+    timeline = materialize(visits.where("NOT is_cart").unionByName(carts))
     # At one instant checkouts sort first, so only a strictly earlier cart comes before them.
-    window = SlicedWindow(marks, ["customer_id"], ["at", "is_cart", "session_id"])
+    window = SlicedWindow(timeline, ["customer_id"], ["at", "is_cart", "session_id"])
     cart = F.when(F.col("is_cart"), F.struct("at", "session_id"))
     checkouts = window.running(timeline, cart=max_before(cart)).where("NOT is_cart")
     return checkouts.select(

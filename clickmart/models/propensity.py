@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions.keys import earliest
-from clickmart.functions.utc import midnight_micros
+from clickmart.functions.utc import MINUTE, midnight_micros, period_no
 from clickmart.journeys.visits import VISIT, visit_events
 from clickmart.models.logistic import with_probability
 from clickmart.operators.extract import filter_funnel_events
@@ -19,6 +19,9 @@ from clickmart.sources.scratch import materialize
 CONTEXT = ("device_category", "country", *CHANNEL)
 ACTIONS = FUNNEL_STAGES[1:]
 
+HISTORY_STEP = 30 * MINUTE
+"""Actions are totalled per step of this length and count from its end, to keep histories short."""
+
 
 def visit_profiles(staged: DataFrame) -> DataFrame:
     """Every visit with its start `at`, its context then, and what its user did strictly before.
@@ -33,18 +36,20 @@ def visit_profiles(staged: DataFrame) -> DataFrame:
         .select("*", *[f"first.{name}" for name in ("at", *CONTEXT)])
         .drop("first")
     )
+    known_at = (period_no(F.col("at"), HISTORY_STEP) + 1) * HISTORY_STEP - 1
     actions = (
         filter_funnel_events(events)
-        .groupBy("customer_id", "at", F.lit(True).alias("is_action"))
+        .groupBy("customer_id", known_at.alias("at"), F.lit(True).alias("is_action"))
         .agg(*[F.sum(stage_flag(stage)).alias(stage) for stage in FUNNEL_STAGES])
     )
 
     def last_time(action: str) -> Column:
         return F.when(F.col(action) > 0, F.col("at"))
 
+    timeline = materialize(stacked([visits, actions]))
     # At one instant visits sort before actions, so a visit sees only strictly earlier ones.
-    profiles = SlicedWindow(events, ["customer_id"], ["at", "is_action", "session_id"]).running(
-        stacked([visits, actions]),
+    profiles = SlicedWindow(timeline, ["customer_id"], ["at", "is_action", "session_id"]).running(
+        timeline,
         **{f"past_{stage}": sum_before(stage) for stage in FUNNEL_STAGES},
         last_cart=max_before(last_time("add_to_cart")),
         last_purchase=max_before(last_time("purchase")),

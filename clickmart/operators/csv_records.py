@@ -1,46 +1,78 @@
-"""Validation and typing of CSV extract lines.
+"""Validation and typing of CSV extract lines. Line 1 of a file is its header and is ignored.
 
 Spark's CSV reader skips blank lines and repairs broken quotes, which would let a damaged file load.
-So every line is first matched against the CSV grammar and only then parsed.
+So lines are judged one by one against the CSV grammar before any is parsed for loading.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.functions.raw_types import blank_to_null, first_misfit, parse_field
-from clickmart.schemas import EVENT_COLUMNS
+from clickmart.functions.raw_types import (
+    TIME_OF_DAY,
+    blank_to_null,
+    convert_field,
+    first_misfit,
+    parse_field,
+)
+from clickmart.schemas import EVENT_COLUMNS, TEXT_LIMITS
 
 # An RFC 4180 field: quoted with inner quotes doubled, or free of quotes and commas.
 CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
-_RECORD = rf"\A{CSV_FIELD}(?:,{CSV_FIELD}){{{len(EVENT_COLUMNS) - 1}}}\z"
-_FIELDS_AS_TEXT = ", ".join(f"{name} string" for name in EVENT_COLUMNS)
+# Values that fit their column beyond doubt: short numbers, days that every year has, simple text.
+_EVERY_YEAR = r"(?!02-29|02-30|0[2469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+_PLAIN_VALUES = {
+    "event_date": r"\d{8}",
+    "event_time": rf"2\d\d\d-{_EVERY_YEAR} {TIME_OF_DAY}",
+    "session_id": r"\d{1,18}",
+    "purchase_revenue": r"-?\d{1,15}(?:\.\d{1,9})?",
+    "total_item_quantity": r"\d{1,9}",
+    **{name: f'[^",]{{1,{limit}}}+' for name, limit in TEXT_LIMITS.items()},
+}
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
-    """Every line below a header, with the 13 typed event columns and a `reason`.
+def _is_record_of(fields: list[str]) -> Column:
+    return F.col("line_text").rlike(rf"\A{','.join(fields)}\z")
 
-    The reason is null for a good record, 'shape' for broken quoting or a wrong number of fields,
-    and otherwise the name of the leftmost column whose field doesn't fit.
-    """
-    options = {"escape": '"', "maxColumns": str(len(EVENT_COLUMNS) + 1)}
-    well_formed = F.when(F.col("line_text").rlike(_RECORD), F.col("line_text"))
-
-    def convert(fields: Column) -> Column:
-        typed = [parse_field(name, fields[name]).alias(name) for name in EVENT_COLUMNS]
-        return F.struct(fields.alias("given"), F.struct(*typed).alias("typed"))
-
-    # A line is parsed once behind a generator; a filter on plain columns would do it per field.
-    parsed = F.transform(F.array(F.from_csv(well_formed, _FIELDS_AS_TEXT, options)), convert)
-    records = lines.where(F.col("line_no") != 1).select("*", F.inline(parsed))
-    misfit = first_misfit(
-        {name: blank_to_null(F.col(f"given.{name}")) for name in EVENT_COLUMNS},
-        {name: F.col(f"typed.{name}") for name in EVENT_COLUMNS},
-    )
-    reason = F.when(F.isnull("given"), "shape").otherwise(misfit)
-    return records.select(*lines.columns, "typed.*", reason.alias("reason"))
+
+def _fields(line: Column | str) -> Column:
+    """A well-formed line as a struct of text."""
+    schema = ", ".join(f"{name} string" for name in EVENT_COLUMNS)
+    options = {
+        "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
+        "maxColumns": str(len(EVENT_COLUMNS) + 1),
+    }
+    return F.from_csv(line, schema, options)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The bad records, unchanged, each with its `reason`."""
-    return parse_records(lines).where(F.isnotnull("reason")).select(*lines.columns, "reason")
+    """The bad records, unchanged, each with its `reason`.
+
+    The reason is 'shape' for broken quoting or a wrong number of fields, and otherwise the name of
+    the leftmost column whose field doesn't fit. One pattern clears nearly all lines, at a fraction
+    of the cost of converting their fields; only the rest are examined.
+    """
+    values = [_PLAIN_VALUES[name] for name in EVENT_COLUMNS]
+    plainly_good = _is_record_of([f'(?:{value}|"(?:{value})?")?' for value in values])
+    well_formed = F.when(_is_record_of([CSV_FIELD] * len(EVENT_COLUMNS)), F.col("line_text"))
+
+    def reason(fields: Column) -> Column:
+        misfit = first_misfit(
+            {name: blank_to_null(fields[name]) for name in EVENT_COLUMNS},
+            {name: parse_field(name, fields[name]) for name in EVENT_COLUMNS},
+        )
+        return F.when(fields.isNull(), "shape").otherwise(misfit)
+
+    # As the argument of a lambda, the line is parsed once rather than once per field.
+    reasons = F.array_compact(F.transform(F.array(_fields(well_formed)), reason))
+    suspects = lines.where((F.col("line_no") != 1) & ~plainly_good)
+    return suspects.withColumn("reason", F.explode(reasons))
+
+
+def typed_records(lines: DataFrame) -> DataFrame:
+    """The events on lines among which there are no `rejected_lines`, in the raw table's types."""
+    records = lines.where(F.col("line_no") != 1).select(_fields("line_text").alias("fields"))
+    return records.select(
+        *[convert_field(name, F.col(f"fields.{name}")).alias(name) for name in EVENT_COLUMNS]
+    )

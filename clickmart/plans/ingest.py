@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.operators.csv_records import parse_records, rejected_lines
+from clickmart.operators.csv_records import rejected_lines, typed_records
 from clickmart.operators.extract import (
     ambiguous_events,
     filter_funnel_events,
@@ -14,7 +14,7 @@ from clickmart.operators.extract import (
     flatten_events,
 )
 from clickmart.operators.joins import lookup_join
-from clickmart.schemas import EVENT_COLUMNS, FUNNEL_STAGES
+from clickmart.schemas import FUNNEL_STAGES
 from clickmart.session import run_together
 from clickmart.sources.catalog import create_raw_table
 from clickmart.sources.csv_extracts import read_extract_lines, write_extract
@@ -94,6 +94,6 @@ def load_extracts(
     )
     refused = materialize_table(report, quarantine, "refused_extracts")
     accepted = lookup_join(lines, refused.select("extract"), ["extract"], "left_anti")
-    parse_records(accepted).select(*EVENT_COLUMNS).write.insertInto(table)
+    typed_records(accepted).write.insertInto(table)
     log.info("Loaded %s into %s; refusals are listed in %s", landing, table, quarantine)
     return refused

@@ -11,6 +11,8 @@ from clickmart.operators.joins import stacked
 
 PASS, WARN, FAIL, ERROR = "PASS", "WARN", "FAIL", "ERROR"
 
+RESULT_COLUMNS = ("check_no", "check_name", "table_name", "status", "value", "threshold", "note")
+
 
 @dataclass(frozen=True, eq=False)
 class Check:
@@ -49,15 +51,8 @@ def _evaluate(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
         else:
             verdict = F.col(passes)
             measures.append(check.passes.alias(passes))
-        results.append(
-            F.struct(
-                F.lit(number).alias("check_no"),
-                F.lit(check.name).alias("check_name"),
-                F.lit(check.table).alias("table_name"),
-                F.when(verdict, PASS).otherwise(check.severity).alias("status"),
-                F.col(value).cast("double").alias("value"),
-                F.lit(check.threshold).alias("threshold"),
-                F.col(note).alias("note"),
-            )
-        )
-    return rows.agg(*measures).select(F.inline(F.array(*results)))
+        status = F.when(verdict, PASS).otherwise(check.severity)
+        cells = [number, check.name, check.table, status, F.col(value).cast("double")]
+        cells += [check.threshold, F.col(note).cast("string")]
+        results.append(F.struct(*map(F.lit, cells)))
+    return rows.agg(*measures).select(F.inline(F.array(*results))).toDF(*RESULT_COLUMNS)

@@ -1,14 +1,18 @@
 """CSV on the way in and on the way out."""
 
 import csv
+import random
+from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
+from clickmart.operators.csv_records import rejected_lines, typed_records
 from clickmart.operators.extract import fit_raw_table
 from clickmart.plans import ingest, publish
 from clickmart.queries.layers import stored_marts
+from clickmart.schemas import EXTRACT_LINES
 from clickmart.sources import csv_exports, inputs
 from clickmart.sources.csv_extracts import read_extract_lines, write_extract
 from clickmart.sources.parquet import write_event_shards
@@ -124,3 +128,21 @@ def test_the_dashboard_stores_what_its_reports_return(odd_marts, tmp_path):
     stored = publish.refresh_dashboard(odd_marts, str(tmp_path))
     for name, entry in publish.DASHBOARD.items():
         assert_same_rows(stored[name], entry.report(odd_marts))
+
+
+def test_the_quick_pattern_clears_no_impossible_date(spark):
+    days = [f"{y}-{m:02}-{d:02}" for y in (2020, 2021) for m in range(14) for d in range(33)]
+    lines = [(day, 2, GOOD.replace("2020-11-05", day)) for day in days]
+    real = {str(date(2020, 1, 1) + timedelta(n)) for n in range(731)}
+    rejected = rejected_lines(table(spark, lines, EXTRACT_LINES)).select("file_name", "reason")
+    assert_rows(rejected, [(day, "event_time") for day in days if day not in real])
+
+
+def test_any_quoted_text_loads_unchanged(spark):
+    # Random text, made up for the test, of the characters that CSV parsers treat specially.
+    dice, alphabet = random.Random(0), '",\\ \t\r\n#a\x00\uffff😀'
+    texts = ["".join(dice.choices(alphabet, k=dice.randint(1, 5))) for _ in range(3000)]
+    lines = [("f", 2, ',,"{}",,,,,,,,,,'.format(text.replace('"', '""'))) for text in texts]
+    lines = table(spark, lines, EXTRACT_LINES)
+    assert rejected_lines(lines).isEmpty()
+    assert_rows(typed_records(lines).select("event_name"), zip(texts))
