@@ -60,7 +60,10 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load CSV extracts into the raw table, each wholly or not at all."""
-    ingest.load_extracts(spark, args.landing, args.table, args.target).show(truncate=False)
+    refused = ingest.load_extracts(
+        spark, args.landing, args.table, args.target, location=args.location
+    )
+    refused.show(truncate=False)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -99,6 +102,11 @@ def _rebuild(spark: SparkSession, args: Namespace) -> None:
     report.show(truncate=False)
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold the upserts of the session table into it, which speeds up reports after large loads."""
+    Warehouse(spark, args.warehouse).sessions.compact()
+
+
 def _superseded(spark: SparkSession, args: Namespace) -> None:
     """List the warehouse folders that are no longer needed."""
     for path in Warehouse(spark, args.warehouse).superseded():
@@ -147,7 +155,9 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     command("extract", _extract, "export", "first-day", "last-day", "target")
-    command("load", _load, "landing", "table", "target")
+
+    sub = command("load", _load, "landing", "table", "target")
+    sub.add_argument("--location", help="folder for the namespace; needed without a metastore")
 
     sub = command("refresh", _refresh, "raw", "warehouse")
     sub.add_argument("--load-no", type=int, help="number of this delivery, for the run log")
@@ -159,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     command("check", _check, "raw", "warehouse", "target")
     command("publish", _publish, "warehouse", "target")
     command("rebuild", _rebuild, "export", "first-day", "last-day", "target")
+    command("compact", _compact, "warehouse")
     command("superseded", _superseded, "warehouse")
 
     sub = command("stream", _stream, "landing", "target")

@@ -84,7 +84,7 @@ def load_extracts(
 
     One bad record keeps its whole extract out. Nothing is deduplicated, so loading a folder twice
     doubles its rows. Returns the refused extracts; that report and their bad lines are stored below
-    `quarantine`. A new namespace is put at `location`.
+    `quarantine`. For `location`, see `create_raw_table`.
     """
     create_raw_table(spark, table, location)
     lines = read_extract_lines(spark, landing, line_end)

@@ -42,8 +42,8 @@ def refresh_marts(
 def backfill_days(warehouse: Warehouse, raw_log: DataFrame, days: Sequence[int | None]) -> None:
     """One run that restages the given event dates from the whole raw log, late events included.
 
-    Only those days are rewritten, and only the sessions whose events changed are rebuilt. The log
-    must still hold what was staged from it: removing events takes a full refresh.
+    Only those days are rewritten, without load numbers, and only the sessions whose events changed
+    are rebuilt. The log must still hold what was staged: removing events takes a full refresh.
     """
     finish_runs(warehouse)
     warehouse.staging.replace_days(_cleaned(raw_log.where(on_days(days)), None))
@@ -98,7 +98,10 @@ def update_sessions(warehouse: Warehouse, batch: Batch) -> None:
 
 
 def finish_runs(warehouse: Warehouse) -> None:
-    """Write the marts, and then the log entry, for every staging batch that has no entry yet."""
+    """Write the marts, and then the log entry, for every staging batch that has no entry yet.
+
+    The entry takes its load number from the staged rows, so it has none if nothing was admitted.
+    """
     finished = warehouse.runs.last_number()
     for batch in warehouse.staging.batches():
         if batch.number > finished:

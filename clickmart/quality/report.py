@@ -1,12 +1,11 @@
 """Health checks on the raw table and the marts.
 
-Each `check_*` function describes a group of checks; `checks.run_checks` evaluates any selection.
+Each `check_*` function describes one or more checks; `checks.run_checks` evaluates any selection.
 Unlike the schema tests, these count a null key as a duplicate and a null foreign key as an orphan.
 """
 
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,8 @@ from clickmart.schemas import FUNNEL_STAGES
 
 Tables = Mapping[str, DataFrame]
 
+_FACT = "fact_sessions"
+
 CHECKED_TABLES = ("raw_events", "fact_sessions", "dim_customers", "dim_traffic")
 
 # The highest percentage of nulls that each column may have.
@@ -41,8 +42,10 @@ def quality_report(tables: Tables, run_at: datetime | None = None) -> DataFrame:
         *check_null_rates(tables),
         *check_pk_uniqueness(tables),
         *check_referential_integrity(tables),
-        *check_funnel_logic(tables),
-        *check_revenue_sanity(tables),
+        *check_purchase_without_checkout(tables),
+        *check_funnel_direction(tables),
+        *check_negative_revenue(tables),
+        *check_revenue_without_purchase(tables),
         *check_event_coverage(tables),
     ]
     stamp = (run_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%d %H:%M:%S")
@@ -94,39 +97,40 @@ def check_referential_integrity(tables: Tables) -> list[Check]:
 
     def orphans(dimension: str) -> Check:
         key = PRIMARY_KEYS[dimension]
-        used = tables["fact_sessions"].groupBy(key).count()
+        used = tables[_FACT].groupBy(key).count()
         unmatched = used.join(tables[dimension], key, "left_anti")
         note = f"sessions without a row in {dimension}"
-        return Check(
-            "referential_integrity", "fact_sessions", unmatched, count_sum("count"), note, WARN
-        )
+        return Check("referential_integrity", _FACT, unmatched, count_sum("count"), note, WARN)
 
     return [orphans("dim_customers"), orphans("dim_traffic")]
 
 
-def check_funnel_logic(tables: Tables) -> list[Check]:
-    """A purchase should come with a checkout, and purchases may not outnumber checkouts."""
-    check = partial(Check, "funnel_logic", "fact_sessions", tables["fact_sessions"])
-    checked_out, bought = F.col("is_begin_checkout") == 1, F.col("is_purchase") == 1
-    return [
-        check(F.count_if(bought & ~checked_out), "purchasing sessions without a checkout", WARN),
-        check(
-            F.count_if(checked_out) - F.count_if(bought),
-            "checkout sessions minus purchasing sessions",
-            threshold=">= 0",
-        ),
-    ]
+def check_purchase_without_checkout(tables: Tables) -> list[Check]:
+    """A purchase should come with a checkout."""
+    skipping = F.count_if((F.col("is_purchase") == 1) & (F.col("is_begin_checkout") == 0))
+    note = "purchasing sessions without a checkout"
+    return [Check("funnel_logic", _FACT, tables[_FACT], skipping, note, WARN)]
 
 
-def check_revenue_sanity(tables: Tables) -> list[Check]:
-    """A session's revenue may not be negative, and should come with a purchase."""
-    check = partial(Check, "revenue_sanity", "fact_sessions", tables["fact_sessions"])
-    revenue = F.col("session_revenue")
-    unexplained = (revenue > 0) & (F.col("is_purchase") == 0)
-    return [
-        check(F.count_if(revenue < 0), "sessions with negative revenue"),
-        check(F.count_if(unexplained), "sessions with revenue but no purchase", WARN),
-    ]
+def check_funnel_direction(tables: Tables) -> list[Check]:
+    """Purchases may not outnumber checkouts."""
+    surplus = count_sum("is_begin_checkout") - count_sum("is_purchase")
+    note = "checkout sessions minus purchasing sessions"
+    return [Check("funnel_logic", _FACT, tables[_FACT], surplus, note, threshold=">= 0")]
+
+
+def check_negative_revenue(tables: Tables) -> list[Check]:
+    """A session's revenue may not be negative."""
+    negative = F.count_if(F.col("session_revenue") < 0)
+    note = "sessions with negative revenue"
+    return [Check("revenue_sanity", _FACT, tables[_FACT], negative, note)]
+
+
+def check_revenue_without_purchase(tables: Tables) -> list[Check]:
+    """Revenue should come with a purchase."""
+    unexplained = F.count_if((F.col("session_revenue") > 0) & (F.col("is_purchase") == 0))
+    note = "sessions with revenue but no purchase"
+    return [Check("revenue_sanity", _FACT, tables[_FACT], unexplained, note, WARN)]
 
 
 def check_event_coverage(tables: Tables, stages: Sequence[str] = FUNNEL_STAGES) -> list[Check]:

@@ -6,28 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.schemas import RAW_EVENTS, TEXT_LIMITS
+from clickmart.sources.files import absolute
+
+
+def _create(spark: SparkSession, statement: str, name: str, location: str | None) -> None:
+    if location is None:
+        spark.sql(statement, {"name": name})
+    else:
+        spark.sql(f"{statement} LOCATION :at", {"name": name, "at": absolute(spark, location)})
 
 
 def create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
     """Create a namespace if it is missing, at `location` or in the catalog's own warehouse."""
-    statement, arguments = "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace}
-    if location is not None:
-        statement += " LOCATION :location"
-        arguments["location"] = location
-    spark.sql(statement, arguments)
+    _create(spark, "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", namespace, location)
 
 
 def create_raw_table(spark: SparkSession, table: str, location: str | None = None) -> None:
-    """Create the typed raw event table `namespace.name`, and its namespace, where missing."""
-    namespace, _, _ = table.rpartition(".")
+    """Create the typed raw event table `namespace.name`, and its namespace, where missing.
+
+    With a `location`, its files lie in `<location>/<name>`, and those already there are its rows.
+    That keeps the table between applications even without a metastore.
+    """
+    namespace, _, name = table.rpartition(".")
     if namespace:
         create_namespace(spark, namespace, location)
     types = {field.name: field.dataType.simpleString() for field in RAW_EVENTS}
-    types |= {name: f"varchar({limit})" for name, limit in TEXT_LIMITS.items()}
-    columns = ", ".join(f"{name} {kind}" for name, kind in types.items())
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet", {"name": table}
-    )
+    types |= {column: f"varchar({limit})" for column, limit in TEXT_LIMITS.items()}
+    columns = ", ".join(f"{column} {kind}" for column, kind in types.items())
+    statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet"
+    _create(spark, statement, table, location and f"{location}/{name}")
 
 
 def write_clustered(

@@ -27,6 +27,12 @@ def fill_empty_files(spark: SparkSession, pattern: str, text: str) -> None:
                 stream.write(text.encode())
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and all its parent folders."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def depth(spark: SparkSession, folder: str) -> int:
     """How many names the absolute path of a folder has."""
     file_system, location = locate(spark, folder)

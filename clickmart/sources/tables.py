@@ -25,7 +25,7 @@ from clickmart.sources.files import matching_paths
 FULL, APPEND, UPSERT = "full", "append", "upsert"
 
 MAX_OVERRIDES = 16
-"""After this many batches that override older rows, a table is written out in full again."""
+"""After this many batches that override older rows, a table is compacted."""
 
 _FINISHED_BATCH = re.compile(r"(.*/batch=(\d+)/kind=([^/]+))/_SUCCESS")
 
@@ -63,8 +63,8 @@ class BatchTable:
 
     def superseded(self, as_of: int | None = None) -> list[str]:
         """The folders that no read as of that batch, or a later one, needs."""
-        oldest_needed = min((batch.number for batch in self.batches(as_of)), default=-1)
-        return [batch.path for batch in self._finished() if batch.number < oldest_needed]
+        needed, finished = self.batches(as_of), self._finished()
+        return [batch.path for batch in finished[: finished.index(needed[0]) if needed else 0]]
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's rows, now or after the batch `as_of`; none if it was never written."""
@@ -82,16 +82,20 @@ class BatchTable:
         """Add `rows`, as batch `number` (by default the next)."""
         self._write(rows, APPEND, number)
 
+    def compact(self) -> None:
+        """Rewrite the same rows as one full batch under the last number: reads are plain scans."""
+        batches = self.batches()
+        if len(batches) > 1:
+            self._save(self._current_rows(batches), FULL, batches[-1].number)
+
     def _current_rows(self, batches: list[Batch]) -> DataFrame:
         return self._scan(batches)
 
-    def _is_due_for_rewrite(self) -> bool:
-        return sum(batch.kind not in (FULL, APPEND) for batch in self.batches()) >= MAX_OVERRIDES
-
     def _finished(self) -> list[Batch]:
         markers = matching_paths(self.spark, f"{self.folder}/batch=*/kind=*/_SUCCESS")
         found = map(_FINISHED_BATCH.fullmatch, markers)
-        return sorted(Batch(int(match[2]), match[3], match[1]) for match in found)
+        batches = [Batch(int(match[2]), match[3], match[1]) for match in found]
+        return sorted(batches, key=lambda batch: (batch.number, batch.kind == FULL))
 
     def _scan(self, batches: Sequence[Batch]) -> DataFrame:
         """Everything that the batches wrote, with the `batch` number of each row."""
@@ -111,6 +115,11 @@ class BatchTable:
             number = last + 1
         if number <= last:
             return
+        self._save(rows, kind, number)
+        if sum(batch.kind not in (FULL, APPEND) for batch in self.batches()) >= MAX_OVERRIDES:
+            self.compact()
+
+    def _save(self, rows: DataFrame, kind: str, number: int) -> None:
         if self.partition_by:
             # Few files per partition, while a very large one is still written by many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
@@ -133,11 +142,7 @@ class KeyedTable(BatchTable):
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Insert `rows`, which hold each key once, in place of the stored rows with their keys."""
-        if self._is_due_for_rewrite():
-            kept = null_safe_join(self.read(), rows.select(*self.key), self.key, "left_anti")
-            self.replace(kept.unionByName(rows.select(*self.schema.names)), number)
-        else:
-            self._write(rows, UPSERT, number)
+        self._write(rows, UPSERT, number)
 
     def merge(
         self,

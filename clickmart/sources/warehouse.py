@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, TimestampType
 
 from clickmart import schemas
-from clickmart.operators.incremental import latest_time, replace_by_key
+from clickmart.operators.incremental import latest_time
 from clickmart.operators.joins import lookup_join
 from clickmart.operators.marts import Marts
 from clickmart.sources.tables import APPEND, FULL, Batch, BatchTable, KeyedTable
@@ -61,10 +61,7 @@ class StagingTable(BatchTable):
 
     def replace_keys(self, rows: DataFrame, key: str) -> None:
         """Delete the rows whose `key` occurs in `rows` and insert `rows`. Null never matches."""
-        if self._is_due_for_rewrite():
-            self.replace(replace_by_key(self.read(), rows, key))
-        else:
-            self._write(rows, _BY_KEY + self.schema[key].name, None)
+        self._write(rows, _BY_KEY + self.schema[key].name, None)
 
     def _current_rows(self, batches: list[Batch]) -> DataFrame:
         rows = self._scan(batches)

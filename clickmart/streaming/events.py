@@ -48,4 +48,4 @@ def drop_resent_events(raw: DataFrame, target: str, history: DataFrame) -> Strea
         arrived = batch.select(*EVENT_COLUMNS).distinct()
         table.append(null_safe_join(arrived, known, EVENT_COLUMNS, "left_anti"), number)
 
-    return StreamJob([batch_sink(raw, target, store)], table.read)
+    return StreamJob([batch_sink(raw, target, store)], table.read, [table])

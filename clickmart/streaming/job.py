@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from clickmart.operators.incremental import distinct_values
+from clickmart.sources.tables import BatchTable
 
 
 @dataclass(frozen=True)
@@ -16,11 +17,12 @@ class StreamJob:
     """The writers of a job, ready to start, and a way to `read` what they have stored so far.
 
     A job keeps its progress and its tables below one target folder. Building it again for the same
-    folder resumes it, with no row lost or doubled.
+    folder resumes it, with no row lost or doubled. `tables` are there for upkeep between runs.
     """
 
     writers: Sequence[DataStreamWriter]
     read: Callable[[], DataFrame]
+    tables: Sequence[BatchTable] = ()
 
     def start(self, interval: str = "1 minute") -> list[StreamingQuery]:
         """Keep running, and look for new files at this interval."""

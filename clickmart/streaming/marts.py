@@ -49,4 +49,4 @@ def _maintain(
     def store(batch: DataFrame, number: int) -> None:
         table.merge(batch, merge, number)
 
-    return StreamJob([batch_sink(to_parts(stage_events(raw)), target, store)], table.read)
+    return StreamJob([batch_sink(to_parts(stage_events(raw)), target, store)], table.read, [table])

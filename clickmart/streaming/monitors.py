@@ -78,4 +78,4 @@ def _keep_current(aggregate: DataFrame, target: str, name: str, key: Sequence[st
             # Stored before a failure. Spark saves its state only if the batch is computed again.
             changed.write.format("noop").mode("append").save()
 
-    return StreamJob([batch_sink(aggregate, target, store)], table.read)
+    return StreamJob([batch_sink(aggregate, target, store)], table.read, [table])

@@ -21,12 +21,13 @@ def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
     assert run(f"check {whole_log} {warehouse} {target}") == 0
     assert run(f"backfill {whole_log} {warehouse} --days 20240101 null") == 0
     assert run(f"check {whole_log} {warehouse} {target}") == 1
+    assert run(f"compact {warehouse}") == 0
     assert run(f"publish {warehouse} {target}") == 0
     assert spark.read.parquet(f"{tmp_path}/out/dashboard/kpi_summary").first().total_revenue == 49.5
 
     capsys.readouterr()
     assert run(f"superseded {warehouse}") == 0
-    assert len(capsys.readouterr().out.split()) == 4
+    assert len(capsys.readouterr().out.split()) == 7
 
 
 def test_rebuilding_twice_doubles_nothing(spark, sample_dir, tmp_path, capsys):

@@ -52,6 +52,8 @@ def test_an_extract_loads_wholly_or_not_at_all(spark, tmp_path):
         )
         stored = spark.table("wholly.events").select("user_pseudo_id", "purchase_revenue")
         assert_rows(stored, [("1.20", Decimal("2.68"))] * loaded)
+        # The next application starts with an empty catalog, but finds the files.
+        spark.sql("DROP TABLE wholly.events")
     assert sorted(map(tuple, refused.collect())) == [
         ("blank_line.csv", 1, ["shape"]),
         ("parts", 1, ["event_time"]),

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from clickmart.operators.incremental import replace_by_key
 from clickmart.operators.marts import build_marts
 from clickmart.operators.staging import stage_events
 from clickmart.plans import refresh
@@ -52,8 +53,11 @@ def test_replacing_by_key_drops_earlier_events(
 ):
     monkeypatch.setattr(tables, "MAX_OVERRIDES", max_overrides)
     refresh.stage_load(warehouse.staging, table(spark, [*FIRST, event(0, user=None, session=None)]))
+    before = warehouse.staging.read()
     refresh.stage_load(warehouse.staging, table(spark, SHOP), 1, replace_key=key)
-    assert warehouse.staging.read().count() == survivors
+    after = warehouse.staging.read()
+    assert after.count() == survivors
+    assert_same_rows(after, replace_by_key(before, after.where("load_no = 1"), key))
 
 
 @pytest.mark.parametrize("failing", ["sessions", "customers", "runs"])

@@ -58,10 +58,14 @@ def test_many_upserts_are_folded_into_a_full_batch(spark, keyed, monkeypatch):
     monkeypatch.setattr(tables, "MAX_OVERRIDES", 2)
     for value in (2, 3, 4):
         keyed.upsert(table(spark, [(None, value), (str(value), value)], PAIRS))
-    assert [(batch.number, batch.kind) for batch in keyed.batches()] == [(3, tables.FULL)]
+    assert [batch[:2] for batch in keyed.batches()] == [(2, tables.FULL), (3, tables.UPSERT)]
     assert_rows(keyed.read(), [("a", 1), ("b", 1), (None, 4), ("2", 2), ("3", 3), ("4", 4)])
-    assert len(keyed.superseded()) == 3
-    assert keyed.superseded(as_of=2) == []
+    assert [path.rsplit("batch=")[-1] for path in keyed.superseded()] == [
+        "0/kind=full",
+        "1/kind=upsert",
+        "2/kind=upsert",
+    ]
+    assert keyed.superseded(as_of=1) == []
 
 
 def test_shards_outside_the_range_are_never_opened(spark, sample_dir, tmp_path, configured):
