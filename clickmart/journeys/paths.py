@@ -34,35 +34,40 @@ def ordered_funnel(events: DataFrame, stages: Sequence[str] = FUNNEL_STAGES) ->
     first_times = [F.min(F.when(F.col("stage_no") == n, F.col("at"))) for n in numbers]
     visits = materialize(steps.groupBy(*VISIT).agg(F.array(*first_times).alias("firsts")))
     in_turn = F.array_compact("firsts") == F.sort_array(F.array_compact("firsts"))
-
-    stage_no, first = F.col("stage_no"), F.col("first")
-    reached = in_turn & (F.array_size(F.array_compact(F.slice("firsts", 1, stage_no))) == stage_no)
-    settled = (
-        visits.select("firsts", F.posexplode("firsts").alias("index", "first"))
-        .where(first.isNotNull())
-        .withColumn("stage_no", F.col("index") + 1)
-        .withColumn("reached", reached)
-        .withColumn("wait", F.when(F.col("reached"), first - F.get("firsts", stage_no - 2)))
-    )
     strays = lookup_join(steps, visits.where(~in_turn).select(*VISIT), VISIT, "left_semi")
-    searched = _reach_in_order(materialize(strays.distinct()), numbers)
-    every_stage = events.sparkSession.range(1, numbers.stop).select(
-        F.col("id").cast("int").alias("stage_no")
-    )
+
+    stage_no = F.col("stage_no")
+    every_stage = events.sparkSession.range(1, numbers.stop).selectExpr("int(id) AS stage_no")
+    settled = _read_off_firsts(visits.withColumn("in_turn", in_turn))
+    searched = _search_steps(materialize(strays.distinct()), numbers)
     return (
-        stacked([every_stage, settled, searched.withColumn("reached", F.lit(True))])
+        stacked([every_stage, settled, searched])
         .groupBy(stage_no, F.element_at(F.lit(list(stages)), stage_no).alias("stage"))
         .agg(
             F.count_if("reached").alias("visits_in_order"),
-            F.count(first).alias("visits_any_order"),
+            F.count("first").alias("visits_any_order"),
             (F.avg("wait") / SECOND).alias("avg_seconds"),
         )
         .orderBy(stage_no)
     )
 
 
-def _reach_in_order(steps: DataFrame, numbers: Sequence[int]) -> DataFrame:
-    """One (stage_no, wait) row per visit and stage that it reaches.
+def _read_off_firsts(visits: DataFrame) -> DataFrame:
+    """One row per visit and stage that it has, `reached` if all stages up to it came `in_turn`."""
+    stage_no = F.col("index") + 1
+    none_missing = F.array_size(F.array_compact(F.slice("firsts", 1, stage_no))) == stage_no
+    wait = F.col("first") - F.get("firsts", F.col("index") - 1)
+    return (
+        visits.select("firsts", "in_turn", F.posexplode("firsts").alias("index", "first"))
+        .where(F.isnotnull("first"))
+        .withColumn("reached", F.col("in_turn") & none_missing)
+        .withColumns({"stage_no": stage_no, "wait": F.when(F.col("reached"), wait)})
+        .select("stage_no", "first", "reached", "wait")
+    )
+
+
+def _search_steps(steps: DataFrame, numbers: Sequence[int]) -> DataFrame:
+    """One row per visit and stage that it has `reached`, with the `wait` since the stage before.
 
     Each stage is one join and one minimum, so a stuck session is never sorted or gathered.
     """
@@ -78,7 +83,7 @@ def _reach_in_order(steps: DataFrame, numbers: Sequence[int]) -> DataFrame:
             F.min("at").alias("at"), F.min(F.col("at") - F.col("since")).alias("wait")
         )
         reached.append(materialize(arrivals))
-    return stacked(reached).select("stage_no", "wait")
+    return stacked(reached).select("stage_no", F.lit(True).alias("reached"), "wait")
 
 
 def funnel_transitions(events: DataFrame, stages: Sequence[str] = FUNNEL_STAGES) -> DataFrame:

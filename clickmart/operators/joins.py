@@ -36,15 +36,16 @@ def null_safe_join(
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", store: bool = True
 ) -> DataFrame:
     """Join many `rows` per key to a `lookup` with few, as in `null_safe_join`.
 
     A small lookup is broadcast, so `rows` isn't shuffled at all; a larger one goes through
-    `salted_join`. One that is computed from large tables is stored first, to learn its true size.
-    Filter out its null keys if they mustn't match.
+    `salted_join`. One that is computed from large tables is stored first, to learn its true size,
+    unless `store` is off, as it should be in a job that never ends. Filter out the lookup's null
+    keys if they mustn't match.
     """
-    if _planned_bytes(lookup) > BROADCAST_BYTES:
+    if store and _planned_bytes(lookup) > BROADCAST_BYTES:
         lookup = materialize(lookup)
     if _planned_bytes(lookup) > BROADCAST_BYTES:
         return salted_join(rows, lookup, keys, how)

@@ -73,13 +73,15 @@ class SlicedWindow:
             self._group.alias("group"),
             *[column.alias(f"by_{n}") for n, column in enumerate(self.order)],
         )
-        self._cuts, self._cut_groups = _choose_cuts(rows, self._position)
+        self.row_count = rows.count()
+        self._cuts, self._cut_groups = _choose_cuts(rows, self.row_count, self._position)
 
     def running(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add the named running aggregates to `rows`."""
         sliced = rows if "_slice" in rows.columns else self.sliced(rows)
         is_cut = self._group.isin(sorted(set(self._cut_groups)))
         part = [*self.keys, "_slice"]
+        # The inner aggregate totals a slice; the outer one runs over the group's other slices.
         carried = [
             spec.aggregate(spec.aggregate(spec.value))
             .over(_preceding(self.keys, [F.col("_slice")], spec.backwards))
@@ -119,11 +121,11 @@ def _preceding(keys: Sequence[str], order: Sequence[Column], backwards: bool) ->
     return Window.partitionBy(*keys).orderBy(*directed).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _choose_cuts(rows: DataFrame, position: Column) -> tuple[Column, list[int]]:
+def _choose_cuts(rows: DataFrame, row_count: int, position: Column) -> tuple[Column, list[int]]:
     """Ascending positions that part the rows evenly, as one array, and the group of each."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(MAX_SLICES, SLICES_PER_PARTITION * partitions)
-    rows_per_slice = max(1, math.ceil(rows.count() / slices))
+    rows_per_slice = max(1, math.ceil(row_count / slices))
     step = min(PROBES_PER_SLICE, rows_per_slice)
     ascending = F.sort_array(F.collect_list(position))
     probes = rows.sample(fraction=step / rows_per_slice, seed=0)
@@ -138,12 +140,13 @@ def with_ntile(
 ) -> DataFrame:
     """Add `ntile(tiles)` over a total `order`. Reads `rows` several times, so store them first."""
     one, size = F.lit(1), F.col("_size")
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    placed = SlicedWindow(rows, keys, order).running(rows, _before=sum_before(one))
+    window = SlicedWindow(rows, keys, order)
+    placed = window.running(rows, _before=sum_before(one))
     if keys:
-        placed = lookup_join(placed, sizes, keys)
+        placed = lookup_join(placed, rows.groupBy(*keys).agg(F.count("*").alias("_size")), keys)
     else:
-        placed = placed.withColumn("_size", sizes.scalar())
+        placed = placed.withColumn("_size", F.lit(window.row_count).cast("long"))
+    # The first `left_over` tiles hold one row more than the others.
     smaller, left_over = F.call_function("div", size, F.lit(tiles)), size % tiles
     ends = [smaller * tile + F.least(left_over, F.lit(tile)) for tile in range(1, tiles)]
     tile_no = sum(((F.col("_before") >= end).cast("int") for end in ends), one)
@@ -157,5 +160,6 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     placed = SlicedWindow(known, keys, [value]).running(
         levels, below=sum_before("count"), above=sum_after("count")
     )
+    # The one or two values with no more than half of the rows on either side.
     middle = placed.where(F.abs(F.col("below") - F.col("above")) <= F.col("count"))
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"))

@@ -39,20 +39,20 @@ def write_extract(flat: DataFrame, landing: str, name: str) -> None:
 def unpack_extracts(lines: DataFrame, landing: str) -> None:
     """Turn archived (file_name, line_no, line_text) rows back into extracts, with CRLF line ends.
 
-    A long extract is written as several parts by several tasks. Each part gets the standard header,
-    since the loader skips headers whatever they say.
+    A long extract is written as several parts by several tasks, each later one with a header too.
     """
     records = lines.select(
         F.url_encode("file_name").alias("extract"),
-        F.floor(F.col("line_no") / LINES_PER_PART).alias("part"),
+        F.floor((F.col("line_no") - 1) / LINES_PER_PART).alias("part"),
         "line_no",
         "line_text",
     )
-    header = F.lit(",".join(EVENT_COLUMNS))
-    headers = records.select("extract", "part").distinct().withColumn("line_text", header)
+    parts = records.groupBy("extract", "part").agg(F.min("line_no").alias("first_line"))
+    headers = parts.where(F.col("first_line") != 1).select(
+        "extract", "part", F.lit(",".join(EVENT_COLUMNS)).alias("line_text")
+    )
     (
-        records.where(F.col("line_no") != 1)
-        .unionByName(headers, allowMissingColumns=True)
+        records.unionByName(headers, allowMissingColumns=True)
         .repartition("extract", "part")
         .sortWithinPartitions("extract", "part", F.asc_nulls_first("line_no"))
         .drop("line_no")

@@ -13,7 +13,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType
 from clickmart.functions.utc import MINUTE, period_no
 from clickmart.journeys.visits import VISIT, visit_events
 from clickmart.operators.extract import filter_funnel_events
-from clickmart.operators.joins import null_safe_join, stacked
+from clickmart.operators.joins import lookup_join, stacked
 from clickmart.schemas import record
 from clickmart.sources.tables import KeyedTable
 from clickmart.streaming.job import StreamJob, batch_sink
@@ -49,13 +49,13 @@ def watch_abandoned_checkouts(raw: DataFrame, target: str, wait_minutes: int = 6
         begun = batch.where("event_name = 'begin_checkout'")
         touched_cells = new_covers.select(*USER_CELL).distinct()
         listed = checkouts.read().where("abandoned")
-        in_doubt = null_safe_join(listed, touched_cells, USER_CELL, "left_semi")
+        in_doubt = lookup_join(listed, touched_cells, USER_CELL, "left_semi", store=False)
         latest = (
             stacked([begun, checkouts.rows_for(begun), in_doubt])
             .groupBy(*VISIT)
             .agg(F.max("at").alias("at"), F.max("cell").alias("cell"))
         )
-        judged = null_safe_join(latest, covers.read(), USER_CELL, "left")
+        judged = lookup_join(latest, covers.read(), USER_CELL, "left", store=False)
         followed = (F.col("at") <= F.col("until")) | (F.col("at") >= F.col("since"))
         checkouts.upsert(judged.withColumn("abandoned", ~followed.eqNullSafe(True)), number)
 

@@ -1,7 +1,9 @@
 """Starting, draining and replaying streaming jobs."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,35 +13,48 @@ from pyspark.sql.types import StructType
 from clickmart.operators.incremental import distinct_values
 from clickmart.sources.tables import BatchTable
 
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """The writers of a job, ready to start, and a way to `read` what they have stored so far.
 
     A job keeps its progress and its tables below one target folder. Building it again for the same
-    folder resumes it, with no row lost or doubled. `tables` are there for upkeep between runs.
+    folder resumes it, with no row lost or doubled. `tables` are there for upkeep between runs, and
+    `settings` apply to the job's streams instead of the session's.
     """
 
     writers: Sequence[DataStreamWriter]
     read: Callable[[], DataFrame]
     tables: Sequence[BatchTable] = ()
+    settings: Mapping[str, object] = field(default_factory=dict)
 
     def start(self, interval: str = "1 minute") -> list[StreamingQuery]:
         """Keep running, and look for new files at this interval."""
-        return [writer.trigger(processingTime=interval).start() for writer in self.writers]
+        return [self._start(writer.trigger(processingTime=interval)) for writer in self.writers]
 
     def drain(self) -> None:
         """Process everything that has arrived, then stop."""
         queries = []
         try:
             for writer in self.writers:
-                queries.append(writer.trigger(availableNow=True).start())
+                queries.append(self._start(writer.trigger(availableNow=True)))
             for query in queries:
                 query.awaitTermination()
         finally:
             for query in queries:
                 query.stop()
 
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        # A stream copies the session's settings as it starts, so they can be put back at once.
+        conf = writer._spark.conf
+        with _starting, ExitStack() as restore:
+            for key, value in self.settings.items():
+                restore.callback(conf.set, key, conf.get(key))
+                conf.set(key, value)
+            return writer.start()
+
 
 def arrivals(
     spark: SparkSession, landing: str, schema: StructType, files_per_batch: int | None = None

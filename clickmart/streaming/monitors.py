@@ -1,5 +1,7 @@
-"""Live aggregates. Their state is one row per hour and device, or per load, so it needs no
-watermark and late rows always count. Changed rows are upserted into a stored table.
+"""Live aggregates, upserted into stored tables as they change.
+
+Their state is one row per hour and device, or per load. So it needs no watermark, and late rows
+always count.
 """
 
 from collections.abc import Sequence
@@ -16,6 +18,9 @@ from clickmart.schemas import DEVICES, FUNNEL_STAGES
 from clickmart.sources.tables import KeyedTable
 from clickmart.streaming.job import StreamJob, batch_sink
 
+STATE_PARTITIONS = 4
+"""Only partial totals reach the state, and each of its partitions costs files in every batch."""
+
 _STAGE_EVENTS = ("session_starts", "view_item", "add_to_cart", "begin_checkout", "purchases")
 
 
@@ -78,4 +83,5 @@ def _keep_current(aggregate: DataFrame, target: str, name: str, key: Sequence[st
             # Stored before a failure. Spark saves its state only if the batch is computed again.
             changed.write.format("noop").mode("append").save()
 
-    return StreamJob([batch_sink(aggregate, target, store)], table.read, [table])
+    settings = {"spark.sql.shuffle.partitions": STATE_PARTITIONS}
+    return StreamJob([batch_sink(aggregate, target, store)], table.read, [table], settings)

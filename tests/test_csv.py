@@ -11,13 +11,15 @@ import pytest
 from clickmart.operators.csv_records import rejected_lines, typed_records
 from clickmart.operators.extract import fit_raw_table
 from clickmart.plans import ingest, publish
+from clickmart.queries.definitions import sql_definition
+from clickmart.queries.ingestion import load_raw_csv
 from clickmart.queries.layers import stored_marts
 from clickmart.schemas import EXTRACT_LINES
-from clickmart.sources import csv_exports, inputs
+from clickmart.sources import csv_exports, csv_extracts, inputs
 from clickmart.sources.csv_extracts import read_extract_lines, write_extract
 from clickmart.sources.parquet import write_event_shards
 from tests.building import table
-from tests.comparing import assert_rows, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_rows, assert_same_rows
 
 # Made up for the tests: a record that loads, and one with an impossible date.
 GOOD = "20201105,2020-11-05 08:30:12.25 UTC,purchase,1.20,7,,,,,,,2.675,1"
@@ -69,6 +71,11 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path, c
     assert_rows(lines.select("line_no", "line_text"), [(n, str(n)) for n in range(1, 2001)])
 
 
+def test_extracts_unpacked_in_many_parts_load_the_same(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(csv_extracts, "LINES_PER_PART", 8)
+    assert_matches_sql(load_raw_csv(spark, odd_dir), sql_definition("load_raw_csv"), odd_dir)
+
+
 def test_a_written_extract_loads_as_the_direct_route_would(spark, sample_dir, tmp_path):
     write_event_shards(inputs.event_export(spark, sample_dir), f"{tmp_path}/export")
     flat = ingest.extract_to_csv(

@@ -118,6 +118,8 @@ def test_only_a_small_lookup_is_broadcast(skewed, monkeypatch):
         "customer_kpis",
         "segment_mix",
         "incremental_stage_replace_sessions",
+        "ordered_funnel",
+        "stream_abandoned_checkouts",
     ],
 )
 def test_results_stay_the_same_when_nothing_is_small(spark, odd_dir, configured, monkeypatch, name):

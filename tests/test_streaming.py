@@ -78,3 +78,11 @@ def test_the_abandoned_list_changes_as_events_arrive(spark, tmp_path):
             assert_rows(job.read().select("session_id"), listed)
     finally:
         query.stop()
+
+
+def test_small_state_has_few_partitions_whatever_the_session(spark, odd_dir, tmp_path, configured):
+    configured("spark.sql.shuffle.partitions", 500)
+    loads = inputs.raw_event_loads(spark, odd_dir)
+    replay(loads, "load_no", monitors.watch_load_quality, str(tmp_path))
+    assert len(list(tmp_path.glob("target/progress/state/0/[0-9]*"))) == monitors.STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
