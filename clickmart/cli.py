@@ -6,12 +6,14 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickmart.operators.joins import stacked
 from clickmart.plans import end_to_end, ingest, publish, refresh, verify
+from clickmart.quality.orders import reconcile_orders
 from clickmart.queries.registry import all_queries
-from clickmart.schemas import EVENT_EXPORT, LOADED_EVENTS, RAW_EVENTS
-from clickmart.sources.parquet import read_table
+from clickmart.schemas import EVENT_EXPORT, LOADED_EVENTS, ORDERS, RAW_EVENTS
+from clickmart.sources.parquet import materialize_table, read_table
 from clickmart.sources.warehouse import Warehouse
 from clickmart.streaming import checkouts, events, marts, monitors
 from clickmart.streaming.job import arrivals
@@ -38,6 +40,7 @@ _OPTIONS = {
     "landing": {"help": "folder in which files arrive"},
     "table": {"help": "raw table in the catalog, namespace.name"},
     "raw": {"nargs": "+", "help": "raw events: Parquet paths, or table:NAME for a catalog table"},
+    "orders": {"help": f"Parquet table of {', '.join(ORDERS.names)}"},
     "warehouse": {"help": "root folder of staging and the marts"},
     "target": {"help": "folder for the results"},
     "data": {"help": "folder of the input tables"},
@@ -86,6 +89,13 @@ def _check(spark: SparkSession, args: Namespace) -> None:
     verify.enforce_gate(results)
 
 
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Match tracked purchases to the shop's orders, and store a finding for each."""
+    findings = reconcile_orders(_raw(spark, args.raw), read_table(spark, args.orders, ORDERS))
+    stored = materialize_table(findings, args.target, "order_reconciliation")
+    stored.groupBy("finding").agg(F.count("*"), F.sum("difference")).show()
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Write the mart exports, standing reports and dashboard tables of the last finished run."""
     version = Warehouse(spark, args.warehouse).marts()
@@ -139,6 +149,11 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.write.parquet(args.output)
 
 
+def _query_catalogue() -> str:
+    summaries = {name: query.__doc__.splitlines()[0] for name, query in all_queries().items()}
+    return "queries:\n" + "\n".join(f"  {name}\n      {text}" for name, text in summaries.items())
+
+
 def _day(text: str) -> int | None:
     return None if text == "null" else int(text)
 
@@ -167,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--days", required=True, nargs="+", type=_day, help="yyyymmdd, or null")
 
     command("check", _check, "raw", "warehouse", "target")
+    command("reconcile", _reconcile, "raw", "orders", "target")
     command("publish", _publish, "warehouse", "target")
     command("rebuild", _rebuild, "export", "first-day", "last-day", "target")
     command("compact", _compact, "warehouse")
@@ -179,7 +195,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--files-per-batch", type=int, help="most files in one micro-batch")
 
     sub = command("query", _query, "data")
-    sub.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
+    sub.add_argument("name", choices=all_queries(), metavar="name", help="see below")
+    sub.epilog, sub.formatter_class = _query_catalogue(), argparse.RawDescriptionHelpFormatter
     sub.add_argument("--output", help="new Parquet folder for the result; else it is shown")
     return parser
 

@@ -95,5 +95,5 @@ def load_extracts(
     refused = materialize_table(report, quarantine, "refused_extracts")
     accepted = lookup_join(lines, refused.select("extract"), ["extract"], "left_anti")
     typed_records(accepted).write.insertInto(table)
-    log.info("Loaded %s into %s; refusals are listed in %s", landing, table, quarantine)
+    log.info("Loaded %s, but for %s extracts listed in %s", table, refused.count(), quarantine)
     return refused

@@ -1,18 +1,13 @@
-"""Estimates and learned models over the event history."""
-
-from datetime import date
+"""Sketch-based estimates over the event history."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmart.models import clusters, forecast, propensity
 from clickmart.operators.marts import dim_customers
 from clickmart.queries.layers import staged
 from clickmart.reports import estimates
 from clickmart.sources.parquet import materialize_table
 from clickmart.sources.scratch import scratch_folder
 
-TRAINING_CUT = date(2020, 11, 1)
-
 
 def approx_funnel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users and sessions per funnel stage and traffic medium."""
@@ -35,18 +30,3 @@ def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Robots and shared ids: the users with at least 0.01% of all events."""
     heavy = estimates.heavy_users(staged(spark, data_dir))
     return heavy.withColumnRenamed("events", "approx_events")
-
-
-def session_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of a purchase for every visit from November 2020 on, learned from before."""
-    return propensity.session_purchase_propensity(staged(spark, data_dir), TRAINING_CUT)
-
-
-def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revenue expected in November 2020 from every customer known by then."""
-    return forecast.customer_value_forecast(staged(spark, data_dir), TRAINING_CUT)
-
-
-def customer_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four customer segments learned from sessions, views, orders and value."""
-    return clusters.customer_behaviour_clusters(staged(spark, data_dir))

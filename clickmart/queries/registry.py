@@ -9,6 +9,7 @@ from clickmart.queries import (
     estimates,
     ingestion,
     journeys,
+    models,
     publishing,
     quality,
     refreshes,
@@ -28,6 +29,7 @@ _AREAS = (
     reports,
     journeys,
     estimates,
+    models,
     streams,
 )
 

@@ -1,9 +1,14 @@
 """The command line, driven as a scheduler would."""
 
+import pytest
+
 from clickmart.cli import main
+from clickmart.queries.registry import all_queries
+from clickmart.schemas import ORDERS
 from clickmart.sources import inputs
 from clickmart.sources.parquet import write_event_shards
-from tests.building import SHOP, event, table
+from tests.building import SHOP, at, event, table
+from tests.comparing import assert_rows
 
 
 def run(command: str) -> int:
@@ -48,3 +53,25 @@ def test_streams_and_queries(spark, sample_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/live/stage_events").count() == len(SHOP)
     assert run(f"query funnel_stages --data {sample_dir} --output {tmp_path}/stages") == 0
     assert spark.read.parquet(f"{tmp_path}/stages").count() == 5
+
+
+def test_from_export_to_reconciled_orders(spark, sample_dir, tmp_path):
+    export = inputs.event_export(spark, sample_dir).where("length(traffic_source.source) <= 100")
+    write_event_shards(export, f"{tmp_path}/export")
+    table(spark, [("made-up order", "nobody", at(0), 5)], ORDERS).write.parquet(f"{tmp_path}/book")
+    days, target = "--first-day 20201101 --last-day 20201130", f"--target {tmp_path}"
+    into_table = f"--table shell.events --location {tmp_path}/raw"
+
+    assert run(f"extract --export {tmp_path}/export {days} {target}") == 0
+    assert run(f"load --landing {tmp_path}/extracts {into_table} {target}") == 0
+    assert run(f"reconcile --raw {tmp_path}/raw/events --orders {tmp_path}/book {target}") == 0
+    purchases = spark.table("shell.events").where("event_name = 'purchase'").count()
+    findings = spark.read.parquet(f"{tmp_path}/order_reconciliation").groupBy("finding")
+    assert_rows(findings.sum("tracked_events"), [("missing", 0), ("unmatched", purchases)])
+
+
+def test_the_help_explains_every_query(capsys):
+    with pytest.raises(SystemExit):
+        run("query --help")
+    shown = capsys.readouterr().out
+    assert all(f"  {name}\n" in shown for name in all_queries())

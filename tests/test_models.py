@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.utc import DAY, midnight_micros
 from clickmart.models import clusters, forecast, propensity
-from clickmart.queries import estimates
+from clickmart.queries import models
 from clickmart.queries.definitions import sql_definition
 from clickmart.queries.layers import staged
 from tests.building import event, table
 from tests.comparing import assert_matches_sql, assert_rows, assert_same_rows
 
-CUT = estimates.TRAINING_CUT
+CUT = models.TRAINING_CUT
 CUT_AT = midnight_micros(CUT)
 
 
@@ -47,7 +47,7 @@ def with_a_different_future(events, since: int):
 
 
 def test_propensity_ranks_and_is_calibrated(spark, large_dir):
-    visits = estimates.session_purchase_propensity(spark, large_dir).toArrow().to_pandas()
+    visits = models.session_purchase_propensity(spark, large_dir).toArrow().to_pandas()
     assert visits.score.between(0, 1).all()
     assert area_under_curve(visits.score, visits.purchased == 1) >= 0.74
     assert visits.score.mean() == pytest.approx(visits.purchased.mean(), rel=0.2)
@@ -75,7 +75,7 @@ def test_propensity_scores_every_later_visit_without_looking_ahead(spark, odd_di
 
 
 def test_forecast_separates_spenders_and_gets_the_total_right(spark, large_dir):
-    users = estimates.customer_value_forecast(spark, large_dir).toArrow().to_pandas()
+    users = models.customer_value_forecast(spark, large_dir).toArrow().to_pandas()
     assert np.isfinite(users.predicted_value).all() and (users.predicted_value >= 0).all()
     assert area_under_curve(users.predicted_value, users.actual_value > 0) >= 0.85
     assert users.predicted_value.sum() == pytest.approx(float(users.actual_value.sum()), rel=0.5)
@@ -110,7 +110,7 @@ def test_propensity_with_next_to_nothing_to_learn_from(spark, names):
 @pytest.mark.parametrize("folder", ["odd_dir", "large_dir"])
 def test_clusters_are_tight_settled_and_numbered_by_value(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
-    result = estimates.customer_behaviour_clusters(spark, data_dir)
+    result = models.customer_behaviour_clusters(spark, data_dir)
     profiles = """
         SELECT
             user_pseudo_id AS customer_id,
