@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmart.operators.joins import lookup_join
+from clickmart.operators.joins import lookup_join, stacked
 from clickmart.schemas import EVENT_COLUMNS
 from clickmart.sources.scratch import materialize
 
@@ -43,6 +43,19 @@ def on_days(days: Sequence[int | None]) -> Column:
     return listed | F.isnull("event_date") if None in days else listed
 
 
+def possible_copies(rows: DataFrame, events: DataFrame, store: bool = True) -> DataFrame:
+    """Narrow `rows` to those that may equal one of `events`, before an exact comparison.
+
+    No copy is missed: only other days, and rows with another hash, are left out. `store` is as in
+    `lookup_join`.
+    """
+    same_days = rows.where(on_days(distinct_values(events, "event_date")))
+    fingerprint = F.xxhash64(*EVENT_COLUMNS).alias("fingerprint")
+    wanted = events.select(fingerprint).distinct()
+    marked = same_days.select("*", fingerprint)
+    return lookup_join(marked, wanted, ["fingerprint"], "left_semi", store).drop("fingerprint")
+
+
 def with_admission(history: DataFrame, loads: DataFrame) -> DataFrame:
     """Every delivered row with its load's `mark`, and whether that mark lets it be `admitted`.
 
@@ -62,8 +75,18 @@ def with_admission(history: DataFrame, loads: DataFrame) -> DataFrame:
 
 
 def changed_sessions(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The ids, null included, of the sessions whose events differ between two sets of events."""
-    removed = before.select(*EVENT_COLUMNS, F.lit(-1).alias("copies"))
-    added = after.select(*EVENT_COLUMNS, F.lit(1).alias("copies"))
-    balance = removed.union(added).groupBy(*EVENT_COLUMNS).agg(F.sum("copies").alias("copies"))
-    return balance.where(F.col("copies") != 0).select("session_id").distinct()
+    """The ids, null included, of the sessions whose events differ between two sets of events.
+
+    Added events show in a session's count, and corrected ones in the sum of its rows' hashes, so
+    the events themselves aren't shuffled.
+    """
+    # The null flags are hashed too, since the hash skips nulls and would miss a value that moved.
+    content = F.shiftright(F.xxhash64(*EVENT_COLUMNS, *map(F.isnull, EVENT_COLUMNS)), 16)
+    signed = stacked(
+        events.select("session_id", F.lit(sign).alias("rows"), (content * sign).alias("content"))
+        for events, sign in ((before, -1), (after, 1))
+    )
+    # A session so long that its sum overflows simply counts as changed.
+    differs = (F.sum("rows") != 0) | ~F.try_sum("content").eqNullSafe(0)
+    sessions = signed.groupBy("session_id").agg(differs.alias("differs"))
+    return sessions.where("differs").select("session_id")

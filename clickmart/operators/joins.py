@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 
 from clickmart.sources.scratch import materialize
 
-BROADCAST_BYTES = 10 * 1024 * 1024
-"""The largest lookup table, as stored, that is sent to every executor."""
-
 SALT_BUCKETS = 4096
 """Keys are weighed in this many hash buckets, which bounds the table of hot ones."""
 
@@ -40,14 +37,15 @@ def lookup_join(
 ) -> DataFrame:
     """Join many `rows` per key to a `lookup` with few, as in `null_safe_join`.
 
-    A small lookup is broadcast, so `rows` isn't shuffled at all; a larger one goes through
-    `salted_join`. One that is computed from large tables is stored first, to learn its true size,
-    unless `store` is off, as it should be in a job that never ends. Filter out the lookup's null
-    keys if they mustn't match.
+    A lookup within `spark.sql.autoBroadcastJoinThreshold` is broadcast, so `rows` isn't shuffled at
+    all; a larger one goes through `salted_join`. One that is computed from large tables is stored
+    first, to learn its true size, unless `store` is off, as it should be in a job that never ends.
+    Filter out the lookup's null keys if they mustn't match.
     """
-    if store and _planned_bytes(lookup) > BROADCAST_BYTES:
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if store and _planned_bytes(lookup) > limit > 0:
         lookup = materialize(lookup)
-    if _planned_bytes(lookup) > BROADCAST_BYTES:
+    if _planned_bytes(lookup) > limit:
         return salted_join(rows, lookup, keys, how)
     return null_safe_join(rows, F.broadcast(lookup), keys, how)
 

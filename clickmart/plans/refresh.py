@@ -40,13 +40,12 @@ def refresh_marts(
 
 
 def backfill_days(warehouse: Warehouse, raw_log: DataFrame, days: Sequence[int | None]) -> None:
-    """One run that restages the given event dates from the whole raw log, late events included.
+    """One run that takes in late events: `restage_days`, and then the marts.
 
-    Only those days are rewritten, without load numbers, and only the sessions whose events changed
-    are rebuilt. The log must still hold what was staged: removing events takes a full refresh.
+    Only the sessions whose events changed are rebuilt.
     """
     finish_runs(warehouse)
-    warehouse.staging.replace_days(_cleaned(raw_log.where(on_days(days)), None))
+    restage_days(warehouse.staging, raw_log, days)
     finish_runs(warehouse)
 
 
@@ -79,12 +78,23 @@ def stage_load(
         staging.replace_keys(admitted, replace_key)
 
 
-def update_sessions(warehouse: Warehouse, batch: Batch) -> None:
-    """Carry one staging batch into the session table. Doing it again changes nothing.
+def restage_days(staging: StagingTable, raw_log: DataFrame, days: Sequence[int | None]) -> None:
+    """Replace the given event dates, and no others, by all their events in the whole raw log.
+
+    The new rows have no load number. The log must still hold what was staged from it: removing
+    events takes a full refresh.
+    """
+    staging.replace_days(_cleaned(raw_log.where(on_days(days)), None))
+
+
+def update_sessions(warehouse: Warehouse, batch: Batch | None = None) -> None:
+    """Carry a staging batch, by default the newest, into the session table. Safe to repeat.
 
     Appended events are merged into the stored rows of their sessions, so older events aren't read.
+    After restaged days, the sessions that changed are rebuilt from all their staged events.
     """
     staging, sessions = warehouse.staging, warehouse.sessions
+    batch = batch or staging.batches()[-1]
     if batch.number <= sessions.last_number():
         return
     if batch.kind == APPEND:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.ratios import count_sum, money_sum, percent
 from clickmart.functions.utc import HOUR, period_no
-from clickmart.operators.incremental import distinct_values, on_days, with_admission
+from clickmart.operators.incremental import possible_copies, with_admission
 from clickmart.operators.joins import stacked
 from clickmart.schemas import EVENT_COLUMNS, SESSIONS
 
@@ -27,10 +27,8 @@ def skipped_late_events(history: DataFrame, loads: DataFrame) -> DataFrame:
         F.count_if(skipped & time.isNull()).alias("untimed"),
     )
 
-    days = distinct_values(judged.where(skipped), "event_date")
     deliveries = (
-        stacked([history, judged])
-        .where(on_days(days))
+        possible_copies(stacked([history, judged]), judged.where(skipped))
         .groupBy(*EVENT_COLUMNS, "load_no")
         .agg(F.count_if(skipped).alias("skipped"))
     )

@@ -7,9 +7,9 @@ from clickmart.functions.ratios import money_sum
 from clickmart.operators.incremental import distinct_values, on_days, with_admission
 from clickmart.operators.joins import lookup_join, stacked
 from clickmart.plans.refresh import (
-    backfill_days,
     each_load,
     refresh_marts,
+    restage_days,
     stage_load,
     update_sessions,
 )
@@ -75,7 +75,7 @@ def incremental_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _new_warehouse(spark)
     for load_no, events in _runs(spark, data_dir):
         stage_load(warehouse.staging, events, load_no)
-        update_sessions(warehouse, warehouse.staging.batches()[-1])
+        update_sessions(warehouse)
     return warehouse.sessions.read()
 
 
@@ -107,7 +107,7 @@ def resume_refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restage the days on which the daily runs skipped events, and show what each day gained.
 
-    The warehouse starts with exactly the events that those runs admit.
+    Staging and the session table start from exactly the events that those runs admit.
     """
     delivered = with_admission(
         inputs.raw_events(spark, data_dir), inputs.raw_event_loads(spark, data_dir)
@@ -127,12 +127,14 @@ def backfill_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
 
-    refresh_marts(warehouse, admitted_log(spark, data_dir))
+    stage_load(warehouse.staging, admitted_log(spark, data_dir))
+    update_sessions(warehouse)
     before = staged_per_day("before")
-    backfill_days(warehouse, inputs.whole_log(spark, data_dir), days)
+    restage_days(warehouse.staging, inputs.whole_log(spark, data_dir), days)
+    update_sessions(warehouse)
+
     sessions = skipped.distinct().groupBy("event_date")
     refreshed = sessions.agg(F.count("*").alias("sessions_refreshed"))
-
     figures = ("rows_before", "rows_after", "revenue_before", "revenue_after", "sessions_refreshed")
     per_day = stacked([before, staged_per_day("after"), refreshed]).groupBy("event_date")
     return per_day.agg(*[F.max(name).alias(name) for name in figures]).fillna(0, figures)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from clickmart.operators.extract import ambiguous_events, filter_funnel_events, flatten_events
-from clickmart.operators.incremental import distinct_values, on_days
+from clickmart.operators.incremental import possible_copies
 from clickmart.operators.joins import null_safe_join
 from clickmart.operators.staging import stage_events
 from clickmart.schemas import EVENT_COLUMNS, RAW_EVENTS
@@ -43,9 +43,9 @@ def drop_resent_events(raw: DataFrame, target: str, history: DataFrame) -> Strea
     table = BatchTable(raw.sparkSession, f"{target}/new_events", RAW_EVENTS, ["event_date"])
 
     def store(batch: DataFrame, number: int) -> None:
+        arrived = batch.select(*EVENT_COLUMNS)
         known = history.select(*EVENT_COLUMNS).unionByName(table.read())
-        known = known.where(on_days(distinct_values(batch, "event_date"))).distinct()
-        arrived = batch.select(*EVENT_COLUMNS).distinct()
-        table.append(null_safe_join(arrived, known, EVENT_COLUMNS, "left_anti"), number)
+        known = possible_copies(known, arrived, store=False).distinct()
+        table.append(null_safe_join(arrived.distinct(), known, EVENT_COLUMNS, "left_anti"), number)
 
     return StreamJob([batch_sink(raw, target, store)], table.read, [table])

@@ -107,6 +107,13 @@ def test_a_backfill_equals_a_full_build_and_keeps_the_mark(spark, warehouse):
     assert_built_from(warehouse, [*whole_log, newer])
 
 
+def test_a_backfill_takes_in_corrected_events(spark, warehouse):
+    refresh.refresh_marts(warehouse, table(spark, SHOP))
+    corrected = [*SHOP[:-1], event(9, "purchase", "u6", 6, "7.00")]
+    refresh.backfill_days(warehouse, table(spark, corrected), [20240101])
+    assert_built_from(warehouse, corrected)
+
+
 def test_an_unbuilt_warehouse_has_no_marts(warehouse):
     with pytest.raises(LookupError, match="refresh"):
         warehouse.marts()

@@ -104,10 +104,10 @@ def test_salted_join_spreads_a_hot_key(skewed, configured):
     assert largest_task(joins.salted_join(skewed, lookup, ["key"])) < ROWS / 10
 
 
-def test_only_a_small_lookup_is_broadcast(skewed, monkeypatch):
+def test_only_a_small_lookup_is_broadcast(skewed, configured):
     lookup = skewed.groupBy("key").count()
     assert "_salt" not in plan_of(joins.lookup_join(skewed, lookup, ["key"]))
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
+    configured("spark.sql.autoBroadcastJoinThreshold", 100)
     assert "_salt" in plan_of(joins.lookup_join(skewed, lookup, ["key"]))
 
 
@@ -119,12 +119,12 @@ def test_only_a_small_lookup_is_broadcast(skewed, monkeypatch):
         "segment_mix",
         "incremental_stage_replace_sessions",
         "ordered_funnel",
+        "skipped_late_events",
         "stream_abandoned_checkouts",
     ],
 )
-def test_results_stay_the_same_when_nothing_is_small(spark, odd_dir, configured, monkeypatch, name):
+def test_results_stay_the_same_when_nothing_is_small(spark, odd_dir, configured, name):
     configured("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     assert_matches_sql(all_queries()[name](spark, odd_dir), sql_definition(name), odd_dir)
 
 
