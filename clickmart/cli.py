@@ -130,7 +130,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     if args.job in STREAMS:
         job = STREAMS[args.job](rows, args.target)
     else:
-        no_events = spark.createDataFrame([], RAW_EVENTS)
+        no_events = spark.createDataFrame([], RAW_EVENTS).limit(0)
         history = _raw(spark, args.history) if args.history else no_events
         job = STREAMS_AFTER_HISTORY[args.job](rows, args.target, history)
     if args.every is None:

@@ -95,5 +95,6 @@ def load_extracts(
     refused = materialize_table(report, quarantine, "refused_extracts")
     accepted = lookup_join(lines, refused.select("extract"), ["extract"], "left_anti")
     typed_records(accepted).write.insertInto(table)
-    log.info("Loaded %s, but for %s extracts listed in %s", table, refused.count(), quarantine)
+    if refusals := refused.count():
+        log.warning("%s extracts were kept out of %s; see %s", refusals, table, quarantine)
     return refused

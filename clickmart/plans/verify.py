@@ -67,7 +67,7 @@ def list_findings(results: DataFrame) -> list[str]:
     """Log every warning and failure of `run_suites`, and return the failures."""
     findings = sorted(results.where(F.col("status") != PASS).collect())
     for finding in findings:
-        log.info("%s in %s: %s", finding.status, finding.suite, finding.subject)
+        log.warning("%s in %s: %s", finding.status, finding.suite, finding.subject)
     return [finding.subject for finding in findings if finding.status != WARN]
 
 

@@ -63,6 +63,7 @@ def approx_value_percentiles(
     """Percentiles of paying customers' lifetime value per country.
 
     The sketch holds whole cents rather than doubles, so each estimate is a value that occurs.
+    Only a value beyond 64-bit cents would be reported as the largest that fits.
     """
     payers = customers.where(F.isnotnull("customer_id") & (F.col("lifetime_value") > 0))
     cents = F.least(F.col("lifetime_value") * 100, F.lit(_MAX_CENTS)).cast("long")

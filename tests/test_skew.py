@@ -11,7 +11,7 @@ from clickmart.queries.definitions import sql_definition
 from clickmart.queries.registry import all_queries
 from clickmart.sources.scratch import materialize
 from tests.building import table
-from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
+from tests.comparing import assert_matches_sql, assert_rows, assert_same_rows, plan_of
 
 ROWS = 30_000
 
@@ -135,3 +135,18 @@ def test_components_of_a_long_chain_and_a_star(spark):
     labels = components.connected_components(table(spark, edges, "a int, b int"))
     groups = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(members for _, members in groups) == sorted(map(sorted, (chain, star, pair)))
+
+
+def test_results_survive_a_lost_executor(spark, skewed, configured):
+    """Half of the result is read before all shuffle output is lost, and half after."""
+    configured("spark.sql.adaptive.enabled", False)
+    configured("spark.sql.autoBroadcastJoinThreshold", -1)
+    window = windows.SlicedWindow(skewed, ["key"], ["id"])
+    placed = window.running(skewed, before=windows.sum_before("value"))
+    result = joins.salted_join(placed, skewed.groupBy("key").count(), ["key"])
+
+    context, tasks = spark.sparkContext, result.rdd
+    early = context.runJob(tasks, list, [0, 1])
+    executor = context._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_rows(result, map(tuple, early + context.runJob(tasks, list, [2, 3])))
