@@ -84,27 +84,31 @@ def restage_days(staging: StagingTable, raw_log: DataFrame, days: Sequence[int |
     The new rows have no load number. The log must still hold what was staged from it: removing
     events takes a full refresh.
     """
+    if not staging.batches():
+        raise LookupError(f"Nothing is staged in {staging.folder}; refresh the warehouse first.")
     staging.replace_days(_cleaned(raw_log.where(on_days(days)), None))
 
 
-def update_sessions(warehouse: Warehouse, batch: Batch | None = None) -> None:
-    """Carry a staging batch, by default the newest, into the session table. Safe to repeat.
+def update_sessions(warehouse: Warehouse, as_of: int | None = None) -> None:
+    """Carry the staging batches up to `as_of`, or all, into the session table. Safe to repeat.
 
     Appended events are merged into the stored rows of their sessions, so older events aren't read.
     After restaged days, the sessions that changed are rebuilt from all their staged events.
     """
     staging, sessions = warehouse.staging, warehouse.sessions
-    batch = batch or staging.batches()[-1]
-    if batch.number <= sessions.last_number():
-        return
-    if batch.kind == APPEND:
-        sessions.merge(_tracked_parts(staging.read_batch(batch)), _merge_tracked, batch.number)
-    elif batch.kind == DAYS:
-        touched = _touched_sessions(staging, batch)
-        events = lookup_join(staging.read(batch.number), touched, ["session_id"], "left_semi")
-        sessions.upsert(_merge_tracked(_tracked_parts(events)), batch.number)
-    else:
-        sessions.replace(_merge_tracked(_tracked_parts(staging.read(batch.number))), batch.number)
+    carried = sessions.last_number()
+    for batch in staging.batches(as_of):
+        number = batch.number
+        if number <= carried:
+            continue
+        if batch.kind == APPEND:
+            sessions.merge(_tracked_parts(staging.read_batch(batch)), _merge_tracked, number)
+        elif batch.kind == DAYS:
+            touched = _touched_sessions(staging, batch)
+            events = lookup_join(staging.read(number), touched, ["session_id"], "left_semi")
+            sessions.upsert(_merge_tracked(_tracked_parts(events)), number)
+        else:
+            sessions.replace(_merge_tracked(_tracked_parts(staging.read(number))), number)
 
 
 def finish_runs(warehouse: Warehouse) -> None:
@@ -124,7 +128,7 @@ def _finish_run(warehouse: Warehouse, batch: Batch, load_no: int | None) -> None
     high_water, *_ = run_together(
         warehouse.spark,
         lambda: warehouse.staging.high_water(batch.number),
-        lambda: update_sessions(warehouse, batch),
+        lambda: update_sessions(warehouse, batch.number),
         lambda: warehouse.customers.replace(marts.dim_customers(staged), batch.number),
         lambda: warehouse.traffic.replace(marts.dim_traffic(staged), batch.number),
     )

@@ -114,6 +114,18 @@ def test_a_backfill_takes_in_corrected_events(spark, warehouse):
     assert_built_from(warehouse, corrected)
 
 
-def test_an_unbuilt_warehouse_has_no_marts(warehouse):
+def test_sessions_catch_up_with_several_staged_loads(spark, warehouse):
+    for load_no, load in enumerate([SHOP[:1], FIRST, SHOP]):
+        refresh.stage_load(warehouse.staging, table(spark, load), load_no)
+    for _ in range(2):
+        refresh.update_sessions(warehouse)
+    expected = build_marts(warehouse.staging.read()).fact_sessions
+    assert_same_rows(warehouse.sessions.read().drop("last_load_no"), expected)
+
+
+def test_an_unbuilt_warehouse_has_no_marts_and_takes_no_backfill(spark, warehouse):
     with pytest.raises(LookupError, match="refresh"):
         warehouse.marts()
+    with pytest.raises(LookupError, match="refresh"):
+        refresh.backfill_days(warehouse, table(spark, SHOP), [20240101])
+    assert not warehouse.staging.batches()
