@@ -65,7 +65,7 @@ def watch_abandoned_checkouts(raw: DataFrame, target: str, wait_minutes: int = 6
 
     events = visit_events(filter_funnel_events(raw, ["begin_checkout", "purchase"]), "event_name")
     events = events.withColumn("cell", period_no(F.col("at"), wait))
-    return StreamJob([batch_sink(events, target, store)], read, [covers, checkouts])
+    return StreamJob([batch_sink(events, target, "checkouts", store)], read, [covers, checkouts])
 
 
 def _cover_parts(purchases: DataFrame, wait: int) -> DataFrame:

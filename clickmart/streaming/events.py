@@ -48,4 +48,4 @@ def drop_resent_events(raw: DataFrame, target: str, history: DataFrame) -> Strea
         known = possible_copies(known, arrived, store=False).distinct()
         table.append(null_safe_join(arrived.distinct(), known, EVENT_COLUMNS, "left_anti"), number)
 
-    return StreamJob([batch_sink(raw, target, store)], table.read, [table])
+    return StreamJob([batch_sink(raw, target, "new_events", store)], table.read, [table])

@@ -74,16 +74,16 @@ def file_sink(rows: DataFrame, target: str, name: str) -> DataStreamWriter:
 
 
 def batch_sink(
-    rows: DataFrame, target: str, store: Callable[[DataFrame, int], None]
+    rows: DataFrame, target: str, name: str, store: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     """Hand each micro-batch to `store` with a number from 1, leaving 0 for a table's first rows.
 
     After a failure Spark repeats a micro-batch under the same number, which a `BatchTable` ignores
-    if it has that batch already.
+    if it has that batch already. Progress is kept under `name`, so jobs can share a `target`.
     """
     return (
         rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{target}/progress")
+        .option("checkpointLocation", f"{target}/progress/{name}")
         .foreachBatch(lambda batch, batch_id: store(batch, batch_id + 1))
     )
 

@@ -24,7 +24,7 @@ LIVE_CUSTOMERS = extended(CUSTOMERS, last_seen=TimestampType())
 def maintain_sessions(raw: DataFrame, target: str, history: DataFrame) -> StreamJob:
     """The session fact over `history` and every event that arrives."""
     table = KeyedTable(raw.sparkSession, f"{target}/fact_sessions", SESSIONS, ["session_id"])
-    return _maintain(table, raw, target, history, session_parts, merge_sessions)
+    return _maintain(table, raw, history, session_parts, merge_sessions)
 
 
 def maintain_customers(raw: DataFrame, target: str, history: DataFrame) -> StreamJob:
@@ -37,11 +37,11 @@ def maintain_customers(raw: DataFrame, target: str, history: DataFrame) -> Strea
         return merge_customers(parts, F.max("last_seen").alias("last_seen"))
 
     table = KeyedTable(raw.sparkSession, f"{target}/dim_customers", LIVE_CUSTOMERS, ["customer_id"])
-    return _maintain(table, raw, target, history, to_parts, merge)
+    return _maintain(table, raw, history, to_parts, merge)
 
 
 def _maintain(
-    table: KeyedTable, raw: DataFrame, target: str, history: DataFrame, to_parts: Step, merge: Step
+    table: KeyedTable, raw: DataFrame, history: DataFrame, to_parts: Step, merge: Step
 ) -> StreamJob:
     if not table.batches():
         table.replace(merge(to_parts(stage_events(history))), number=0)
@@ -49,4 +49,6 @@ def _maintain(
     def store(batch: DataFrame, number: int) -> None:
         table.merge(batch, merge, number)
 
-    return StreamJob([batch_sink(to_parts(stage_events(raw)), target, store)], table.read, [table])
+    target, name = table.folder.rsplit("/", 1)
+    writer = batch_sink(to_parts(stage_events(raw)), target, name, store)
+    return StreamJob([writer], table.read, [table])

@@ -84,4 +84,4 @@ def _keep_current(aggregate: DataFrame, target: str, name: str, key: Sequence[st
             changed.write.format("noop").mode("append").save()
 
     settings = {"spark.sql.shuffle.partitions": STATE_PARTITIONS}
-    return StreamJob([batch_sink(aggregate, target, store)], table.read, [table], settings)
+    return StreamJob([batch_sink(aggregate, target, name, store)], table.read, [table], settings)

@@ -12,7 +12,7 @@ from clickmart.sources import inputs
 from clickmart.sources.tables import BatchTable
 from clickmart.streaming import checkouts, events, marts, monitors
 from clickmart.streaming.job import arrivals, replay
-from tests.building import event, table
+from tests.building import SHOP, event, table
 from tests.comparing import assert_matches_sql, assert_rows
 
 
@@ -84,5 +84,15 @@ def test_small_state_has_few_partitions_whatever_the_session(spark, odd_dir, tmp
     configured("spark.sql.shuffle.partitions", 500)
     loads = inputs.raw_event_loads(spark, odd_dir)
     replay(loads, "load_no", monitors.watch_load_quality, str(tmp_path))
-    assert len(list(tmp_path.glob("target/progress/state/0/[0-9]*"))) == monitors.STATE_PARTITIONS
+    stores = tmp_path.glob("target/progress/load_quality/state/0/[0-9]*")
+    assert len(list(stores)) == monitors.STATE_PARTITIONS
     assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
+def test_jobs_can_share_a_target(spark, tmp_path):
+    table(spark, SHOP).write.parquet(f"{tmp_path}/landing")
+    stream = arrivals(spark, f"{tmp_path}/landing", RAW_EVENTS)
+    for maintain in (marts.maintain_sessions, marts.maintain_customers):
+        job = maintain(stream, f"{tmp_path}/live", history=table(spark, []))
+        job.drain()
+        assert job.read().count() == 6
