@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.operators.joins import lookup_join
-from clickmart.sources.scratch import materialize
+from clickmart.sources.scratch import WorkingTables, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,18 +14,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     That about halves even a long chain, so the passes grow with the logarithm of the largest
     component (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    edges = materialize(edges.select("a", "b"))
-    merges = []
-    while True:
-        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
-        if edges.isEmpty():
-            break
-    labels = merges.pop().withColumnRenamed("target", "component")
-    for merged in reversed(merges):
-        later = lookup_join(merged, labels.withColumnRenamed("node", "target"), ["target"], "left")
-        labels = later.select("node", F.coalesce("component", "target").alias("component"))
-    return labels
+    with WorkingTables(edges.sparkSession) as working:
+        edges = working.store(edges.select("a", "b"))
+        merges = []
+        while not merges or not edges.isEmpty():
+            merges.append(working.store(_merge_targets(edges, seed=len(merges))))
+            spent, edges = edges, working.store(_contract(edges, merges[-1]))
+            working.drop(spent)
+        labels = merges.pop().withColumnRenamed("target", "component")
+        for merged in reversed(merges):
+            later = working.store(labels.withColumnRenamed("node", "target"))
+            labels = lookup_join(merged, later, ["target"], "left", store=False)
+            labels = labels.select("node", F.coalesce("component", "target").alias("component"))
+        return materialize(labels)
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
@@ -38,7 +39,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     """The distinct edges that are left between the merged nodes."""
     for end in "ab":
-        renamed = lookup_join(edges, merged.withColumnRenamed("node", end), [end])
+        renamed = lookup_join(edges, merged.withColumnRenamed("node", end), [end], store=False)
         edges = renamed.withColumn(end, F.col("target")).drop("target")
     between = edges.where(F.col("a") != F.col("b"))
     return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -5,6 +5,7 @@ They lie in the session's checkpoint folder, so what is written there survives l
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,7 +37,48 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike `checkpoint`, Parquet keeps column pruning and tells the planner the true size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    return _stored_in(scratch_folder(rows.sparkSession), rows)
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+class WorkingTables:
+    """Intermediate results of one job, which are removed when its `with` block ends.
+
+    Whatever outlives the block must go through `materialize` first.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.drop(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """As `materialize`, into a new folder that this object owns."""
+        folder = scratch_folder(self._spark)
+        table = _stored_in(folder, rows)
+        self._folders[table] = folder
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Remove results of `store` that nothing will read again."""
+        for table in tables:
+            file_system, location = locate(self._spark, self._folders.pop(table))
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of finished steps before a large next step begins.
+
+    Spark notices that they are unused only in a garbage collection, by default every half hour.
+    """
+    spark._jvm.System.gc()
