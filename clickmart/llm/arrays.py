@@ -68,6 +68,11 @@ def bounded_slices(offsets: np.ndarray, limit: int) -> Iterator[slice]:
         first = end
 
 
+def byte_windows(data: bytes) -> np.ndarray:
+    """The eight bytes from each position on, and from the end, as little-endian integers."""
+    return np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
+
+
 def binary_array(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The pieces of a buffer as an Arrow array, without copying them."""
     buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)]

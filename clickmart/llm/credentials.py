@@ -12,7 +12,7 @@ import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
-from clickmart.llm.patterns import Found, Rule, scan_text
+from clickmart.llm.patterns import Found, Rule, outside_of, scan_text
 from clickmart.llm.spans import replace_spans
 
 REDACTION = "[REDACTED]"
@@ -99,7 +99,7 @@ def find_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
 
 def _link(text: str, found: list[Found], reach: int) -> list[tuple]:
     """The strong matches and the linked weak ones."""
-    parts = _without_echoes(found)
+    parts = outside_of(_STRONG_KINDS, found)
     roles = [ROLES.get(part.kind, "secret") for part in parts]
     starts, ends = np.array([(part.start, part.end) for part in parts]).T
     # Moving the scopes out of each other's reach makes one join serve them all.
@@ -121,18 +121,6 @@ def _link(text: str, found: list[Found], reach: int) -> list[tuple]:
     return spans
 
 
-def _without_echoes(found: list[Found]) -> list[Found]:
-    """Drop the weak matches that lie inside a strong one."""
-    kept, covered = [], 0
-    for part in found:
-        if part.kind in _STRONG_KINDS:
-            covered = max(covered, part.end)
-        elif part.end <= covered:
-            continue
-        kept.append(part)
-    return kept
-
-
 def _any_between(points: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
     """A sort-based interval semi-join: which closed intervals hold one of the points."""
     points = np.sort(points)

@@ -1,6 +1,7 @@
 """What all operators assume of a table of documents, and how they add their results to it."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,11 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/benchmark.parquet")
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with the value computed once, not anew for each element that a lambda visits."""
+    return F.transform(F.array(value), lambda own: body(own))[0]
+
+
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Append the fields of a struct as columns, in place of any columns with their names."""
     holder = f"fields_{uuid.uuid4().hex}"

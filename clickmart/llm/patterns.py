@@ -1,7 +1,7 @@
 """Scanning texts for many patterns, most of which match almost nowhere."""
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Container, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,6 +59,18 @@ def scan_text(
     return block_column(scan, result_type, utf8())
 
 
+def outside_of(kinds: Container[str], found: list[Found]) -> list[Found]:
+    """The matches of these kinds, whose rules must come first, and the others not inside one."""
+    kept, covered = [], 0
+    for match in found:
+        if match.kind in kinds:
+            covered = max(covered, match.end)
+        elif match.end <= covered:
+            continue
+        kept.append(match)
+    return kept
+
+
 def _matches(block: TextBlock, rules: Sequence[Rule]) -> Iterator[tuple[int, str, list[Found]]]:
     texts = binary_array(block.data, block.offsets).view(pa.large_string())
     promising = defaultdict(list)

@@ -8,17 +8,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.llm import credentials
+from clickmart.llm import credentials, labelers
 from clickmart.llm.bpe import decode_ids, encode_texts
 from clickmart.llm.decontamination import find_contamination
 from clickmart.llm.documents import read_benchmark, read_documents
+from clickmart.llm.exact_repeats import remove_repeats
+from clickmart.llm.passages import find_repeated_passages
 from clickmart.llm.patterns import Rule
+from clickmart.llm.personal_data import find_personal_data, train_span_classifier
+from clickmart.llm.quality import judge_quality
 from clickmart.llm.records import read_token_records, write_token_records
+from clickmart.llm.scoring import score_documents
+from clickmart.llm.simhash import near_duplicate_groups
 from clickmart.llm.spans import span_list
 from clickmart.llm.tokens import tokenizer_file
 from clickmart.sources.scratch import scratch_folder
 
 END_OF_DOCUMENT_ID = 0
+FOLDS, HELD_OUT_FOLD = 7, 2
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +42,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and the least id in its group of near duplicates."""
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
 def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token records, and report each document as the files give it back."""
     folder = scratch_folder(spark)
@@ -44,12 +57,26 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under models that are learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT_FOLD
+    scores = score_documents(read_documents(spark, data_dir), learn=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.drop("doc_id").columns)
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets and linked credential parts of each document."""
     scanned = credentials.find_secrets(read_documents(spark, data_dir))
     return scanned.select("doc_id", *_span_report("secrets", credentials.BASE_RULES))
 
 
+def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data of each document, by a classifier that is trained on the same corpus."""
+    docs = read_documents(spark, data_dir)
+    scanned = find_personal_data(docs, train_span_classifier(docs))
+    return scanned.select("doc_id", *_span_report("personal_data", labelers.BASE_RULES))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again."""
     encoded = encode_texts(read_documents(spark, data_dir), tokenizer_file())
@@ -61,6 +88,30 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, its distance from others of its kind, and whether it is kept."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = judge_quality(read_documents(spark, data_dir))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages of 50 words or more that an earlier document has, at least to 80%."""
+    return find_repeated_passages(read_documents(spark, data_dir))
+
+
+def exact_repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that the corpus had before."""
+    removed = F.aggregate("spans", F.lit(0), lambda total, span: total + (span.end - span.start))
+    return remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        removed.cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def _span_report(spans: str, base_rules: Sequence[Rule]) -> list[Column]:
     """A count for each base kind, a digest of the base spans, and all spans as text."""
 
