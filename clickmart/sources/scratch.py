@@ -5,12 +5,16 @@ They lie in the session's checkpoint folder, so what is written there survives l
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.sources.files import locate
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -76,6 +80,23 @@ class WorkingTables:
             file_system.cancelDeleteOnExit(location)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove the shuffle files of each action in the block as soon as it ends.
+
+    They would otherwise wait for a garbage collection, and a job of several large steps would need
+    disk for all of them. The setting holds for the whole session meanwhile, but changes no result.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP).lower() == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, False)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark free the shuffle files of finished steps before a large next step begins.
 
