@@ -14,7 +14,7 @@ from clickmart.llm.documents import DOCUMENT_COLUMNS, read_benchmark, read_docum
 from clickmart.llm.quality import judge_quality
 from clickmart.llm.simhash import drop_near_duplicates
 from clickmart.llm.tokens import tokenizer_file
-from clickmart.sources.scratch import WorkingTables, materialize, release_shuffles
+from clickmart.sources.scratch import WorkingTables, materialize, releasing_shuffles
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,10 +63,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, each one's result written as Parquet and read again."""
     *earlier, (_, last) = STAGES
     docs, spent = read_documents(spark, sf_dir), []
-    with WorkingTables(spark) as working:
+    with releasing_shuffles(spark), WorkingTables(spark) as working:
         for _, stage in earlier:
             docs = working.store(stage(spark, docs, sf_dir))
             working.drop(*spent)
-            release_shuffles(spark)
             spent = [docs]
         return materialize(last(spark, docs, sf_dir))
