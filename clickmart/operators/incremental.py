@@ -9,6 +9,9 @@ from clickmart.operators.joins import lookup_join, stacked
 from clickmart.schemas import EVENT_COLUMNS
 from clickmart.sources.scratch import materialize
 
+MAX_LISTED_VALUES = 100_000
+_DAY_BUCKETS = 4096
+
 
 def latest_time(events: DataFrame) -> int | None:
     """The greatest `event_time` in epoch microseconds; None if no event has a time."""
@@ -25,15 +28,18 @@ def newer_than(events: DataFrame, mark: int | None) -> DataFrame:
 def replace_by_key(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """`target` without the rows whose key occurs in `batch`, plus the batch. Null never matches."""
     keys = batch.select(key).dropna().distinct()
-    return lookup_join(target, keys, [key], "left_anti").unionByName(batch)
+    return lookup_join(target, keys, [key], "left_anti", selective=True).unionByName(batch)
 
 
 def distinct_values(rows: DataFrame, column: str) -> list:
     """The values of a column that names days or deliveries, ascending with null first.
 
-    Only for columns with one value per storage folder or job run, which Spark lists anyway.
+    Only for columns with one value per storage folder or job run, which Spark lists anyway. More
+    than `MAX_LISTED_VALUES` mean that the column holds something else, and raise.
     """
-    values = [row[0] for row in rows.select(column).distinct().collect()]
+    values = [row[0] for row in rows.select(column).distinct().take(MAX_LISTED_VALUES + 1)]
+    if len(values) > MAX_LISTED_VALUES:
+        raise ValueError(f"{column} has more than {MAX_LISTED_VALUES} distinct values.")
     return sorted(values, key=lambda value: (value is not None, value))
 
 
@@ -43,13 +49,30 @@ def on_days(days: Sequence[int | None]) -> Column:
     return listed | F.isnull("event_date") if None in days else listed
 
 
+def maybe_on_days_of(rows: DataFrame, day: str) -> Column:
+    """A filter on the integer column `day` that prunes most days which `rows` lack, and no other.
+
+    It names their range and their remainders, so its size is bounded whatever the values are.
+    """
+    remainder = F.pmod(F.col(day), F.lit(_DAY_BUCKETS))
+    summary = rows.agg(F.min(day), F.max(day), F.collect_set(remainder), F.bool_or(F.isnull(day)))
+    first, last, remainders, undated = summary.first()
+    dated = F.col(day).between(first, last) & remainder.isin(remainders)
+    return dated | F.isnull(day) if undated else dated
+
+
+def events_of_sessions(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The events whose id, null included, is one of relatively few distinct `session_id`s."""
+    return lookup_join(events, sessions, ["session_id"], "left_semi", selective=True)
+
+
 def possible_copies(rows: DataFrame, events: DataFrame, store: bool = True) -> DataFrame:
     """Narrow `rows` to those that may equal one of `events`, before an exact comparison.
 
     No copy is missed: only other days, and rows with another hash, are left out. `store` is as in
     `lookup_join`.
     """
-    same_days = rows.where(on_days(distinct_values(events, "event_date")))
+    same_days = rows.where(maybe_on_days_of(events, "event_date"))
     fingerprint = F.xxhash64(*EVENT_COLUMNS).alias("fingerprint")
     wanted = events.select(fingerprint).distinct()
     marked = same_days.select("*", fingerprint)

@@ -11,6 +11,9 @@ from clickmart.sources.scratch import materialize
 SALT_BUCKETS = 4096
 """Keys are weighed in this many hash buckets, which bounds the table of hot ones."""
 
+SUMMARY_WORDS = 1 << 22
+"""A summary of keys has at most this many longs, which suits up to some 50 million keys."""
+
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null."""
@@ -33,21 +36,48 @@ def null_safe_join(
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", store: bool = True
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    store: bool = True,
+    selective: bool = False,
 ) -> DataFrame:
     """Join many `rows` per key to a `lookup` with few, as in `null_safe_join`.
 
     A lookup within `spark.sql.autoBroadcastJoinThreshold` is broadcast, so `rows` isn't shuffled at
     all; a larger one goes through `salted_join`. One that is computed from large tables is stored
     first, to learn its true size, unless `store` is off, as it should be in a job that never ends.
+    Where few rows will match, `selective` keeps all but the `possible_matches` out of the shuffle.
     Filter out the lookup's null keys if they mustn't match.
     """
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     if store and _planned_bytes(lookup) > limit > 0:
         lookup = materialize(lookup)
-    if _planned_bytes(lookup) > limit:
+    if _planned_bytes(lookup) <= limit:
+        return null_safe_join(rows, F.broadcast(lookup), keys, how)
+    if not selective:
         return salted_join(rows, lookup, keys, how)
-    return null_safe_join(rows, F.broadcast(lookup), keys, how)
+    candidates, others = possible_matches(rows, lookup, keys)
+    joined = salted_join(candidates, lookup, keys, how)
+    return stacked([joined, others]) if how in ("left", "left_anti") else joined
+
+
+def possible_matches(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Split `rows`, without a shuffle, into those whose keys may be in `lookup` and all others.
+
+    Each key sets three bits in one word of a broadcast Bloom filter. A very large lookup makes the
+    filter less sharp, but never larger or wrong. The keys must have the same types on both sides.
+    """
+    hashed = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    word = f"pmod({hashed}, {SUMMARY_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (32, 40, 48))
+    words = lookup.selectExpr(f"{word} AS _word", f"{bits} AS _bits").groupBy("_word")
+    summary = F.broadcast(words.agg(F.bit_or("_bits").alias("_bits")))
+    is_set = F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0")
+    return rows.join(summary, is_set, "left_semi"), rows.join(summary, is_set, "left_anti")
 
 
 def _planned_bytes(rows: DataFrame) -> int:

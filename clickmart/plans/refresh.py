@@ -5,17 +5,25 @@ everything else from that stored batch, so any later run can complete one that s
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions.ratios import money_sum
 from clickmart.operators import marts
-from clickmart.operators.incremental import changed_sessions, distinct_values, newer_than, on_days
-from clickmart.operators.joins import lookup_join, side_by_side
+from clickmart.operators.incremental import (
+    changed_sessions,
+    distinct_values,
+    events_of_sessions,
+    newer_than,
+    on_days,
+)
+from clickmart.operators.joins import side_by_side
 from clickmart.operators.staging import stage_events
 from clickmart.session import run_together
+from clickmart.sources.scratch import WorkingTables
 from clickmart.sources.tables import APPEND, FULL, Batch
 from clickmart.sources.warehouse import DAYS, StagingTable, Warehouse
 
@@ -36,7 +44,7 @@ def refresh_marts(
             log.info("Load %s is in %s already", load_no, warehouse.root)
             return
     stage_load(warehouse.staging, raw, load_no, full_refresh=full_refresh)
-    _finish_run(warehouse, warehouse.staging.batches()[-1], load_no)
+    _finish_run(warehouse, warehouse.staging.changes()[-1], load_no)
 
 
 def backfill_days(warehouse: Warehouse, raw_log: DataFrame, days: Sequence[int | None]) -> None:
@@ -93,31 +101,47 @@ def update_sessions(warehouse: Warehouse, as_of: int | None = None) -> None:
     """Carry the staging batches up to `as_of`, or all, into the session table. Safe to repeat.
 
     Appended events are merged into the stored rows of their sessions, so older events aren't read.
-    After restaged days, the sessions that changed are rebuilt from all their staged events.
+    After restaged days, the sessions that changed are rebuilt from all their staged events, or
+    deleted if they have none left.
     """
     staging, sessions = warehouse.staging, warehouse.sessions
     carried = sessions.last_number()
-    for batch in staging.batches(as_of):
+    for batch in staging.changes(as_of):
         number = batch.number
         if number <= carried:
             continue
         if batch.kind == APPEND:
             sessions.merge(_tracked_parts(staging.read_batch(batch)), _merge_tracked, number)
         elif batch.kind == DAYS:
-            touched = _touched_sessions(staging, batch)
-            events = lookup_join(staging.read(number), touched, ["session_id"], "left_semi")
-            sessions.upsert(_merge_tracked(_tracked_parts(events)), number)
+            with WorkingTables(warehouse.spark) as working:
+                touched = working.store(_touched_sessions(staging, batch))
+                events = events_of_sessions(staging.read(number), touched)
+                sessions.upsert(_merge_tracked(_tracked_parts(events)), number, replacing=touched)
         else:
             sessions.replace(_merge_tracked(_tracked_parts(staging.read(number))), number)
 
 
+def catch_up_sessions(warehouse: Warehouse, loads: Iterable[tuple[int | None, DataFrame]]) -> None:
+    """`stage_load` and `update_sessions` for each numbered load in turn.
+
+    The two write different tables, so a load is staged while the one before it is upserted.
+    """
+    for load_no, raw in loads:
+        run_together(
+            warehouse.spark,
+            partial(update_sessions, warehouse, warehouse.staging.last_number()),
+            partial(stage_load, warehouse.staging, raw, load_no),
+        )
+    update_sessions(warehouse)
+
+
 def finish_runs(warehouse: Warehouse) -> None:
     """Write the marts, and then the log entry, for every staging batch that has no entry yet.
 
     The entry takes its load number from the staged rows, so it has none if nothing was admitted.
     """
     finished = warehouse.runs.last_number()
-    for batch in warehouse.staging.batches():
+    for batch in warehouse.staging.changes():
         if batch.number > finished:
             staged_row = warehouse.staging.read_batch(batch).select("load_no").first()
             _finish_run(warehouse, batch, staged_row and staged_row.load_no)
@@ -175,9 +199,10 @@ def _run_figures(warehouse: Warehouse, batch: Batch, staged: DataFrame) -> DataF
 
 def _is_done(warehouse: Warehouse, load_no: int) -> bool:
     """Whether a run since the last full build has logged this load."""
-    since = min((batch.number for batch in warehouse.staging.batches()), default=0)
-    logged = (F.col("run_no") >= since) & (F.col("load_no") == load_no)
-    return not warehouse.runs.read().where(logged).isEmpty()
+    is_load, is_build = F.col("load_no") == load_no, F.expr("admitted_events = staged_rows")
+    last_runs = [F.max(F.when(logged, F.col("run_no"))) for logged in (is_load, is_build)]
+    loaded, built = warehouse.runs.read().agg(*last_runs).first()
+    return loaded is not None and loaded >= built
 
 
 def _cleaned(raw: DataFrame, load_no: int | None) -> DataFrame:
@@ -189,7 +214,7 @@ def _touched_sessions(staging: StagingTable, batch: Batch) -> DataFrame:
     written = staging.read_batch(batch)
     if batch.kind != DAYS:
         return written.select("session_id").distinct()
-    replaced = staging.read(batch.number - 1).where(on_days(distinct_values(written, "event_date")))
+    replaced = staging.read(batch.number - 1).where(on_days(staging.days(batch)))
     return changed_sessions(replaced, written)
 
 

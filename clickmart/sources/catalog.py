@@ -1,9 +1,12 @@
 """Named tables in the session's catalog."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickmart.schemas import RAW_EVENTS, TEXT_LIMITS
 from clickmart.sources.files import absolute
@@ -58,3 +61,36 @@ def write_clustered(
         writer = writer.sortBy(*keys)
     writer.saveAsTable(table, format="parquet", mode="overwrite")
     return rows.sparkSession.table(table)
+
+
+@contextmanager
+def _passing_name(spark: SparkSession) -> Iterator[str]:
+    """A table name for one step, since Spark knows buckets only of tables. The files outlast it."""
+    name = f"clickmart_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def save_buckets(
+    spark: SparkSession, writer: DataFrameWriter, folder: str, key: Sequence[str], buckets: int
+) -> None:
+    """Have `writer` fill a folder with Parquet files that are bucketed and sorted on `key`."""
+    with _passing_name(spark) as name:
+        bucketed = writer.bucketBy(buckets, *key).sortBy(*key)
+        bucketed.saveAsTable(name, format="parquet", path=absolute(spark, folder))
+
+
+def read_buckets(
+    spark: SparkSession, schema: StructType, folder: str, key: Sequence[str], buckets: int
+) -> DataFrame:
+    """The rows of `save_buckets`, which a join on the whole `key` doesn't shuffle."""
+    columns = ", ".join(f"`{column}`" for column in key)
+    statement = (
+        f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING parquet "
+        f"CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {buckets} BUCKETS"
+    )
+    with _passing_name(spark) as name:
+        _create(spark, statement, name, folder)
+        return spark.table(name)

@@ -27,6 +27,18 @@ def fill_empty_files(spark: SparkSession, pattern: str, text: str) -> None:
                 stream.write(text.encode())
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    file_system, location = locate(spark, path)
+    file_system.create(location).close()
+
+
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """A path with its scheme and all its parent folders."""
     file_system, location = locate(spark, path)

@@ -14,19 +14,30 @@ from collections.abc import Callable, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructType
 
-from clickmart.operators.joins import null_safe_join
+from clickmart.operators.joins import null_safe_join, possible_matches, stacked
 from clickmart.schemas import extended
-from clickmart.sources.files import matching_paths
+from clickmart.sources.catalog import read_buckets, save_buckets
+from clickmart.sources.files import create_marker, matching_paths, stored_bytes
 
 FULL, APPEND, UPSERT = "full", "append", "upsert"
 
-MAX_OVERRIDES = 16
-"""After this many batches that override older rows, a table is compacted."""
+COMPACTED = "compacted"
+"""The kind of a batch that holds all rows, like a full one, but changed none of them."""
 
+MIN_OVERRIDES = 16
+MIN_OVERRIDE_SHARE = 0.2
+"""A table is compacted once so many batches override older rows, with this share of its bytes.
+
+The cost of compacting thus follows the size of the changes, however large the table is.
+"""
+
+_WHOLE = (FULL, COMPACTED)
+_BUCKETS_MARKER = "_BUCKETS_"
+_UNFILTERED_BYTES = 64 << 20
 _FINISHED_BATCH = re.compile(r"(.*/batch=(\d+)/kind=([^/]+))/_SUCCESS")
 
 
@@ -48,14 +59,17 @@ class BatchTable:
         self.folder = folder
         self.schema = schema
         self.partition_by = list(partition_by)
+        self._stored_schema = schema
         # Batches never change, so the large full one needn't be listed again for every read.
         self._open = lru_cache(maxsize=8)(self._open_folders)
 
     def batches(self, as_of: int | None = None) -> list[Batch]:
-        """The batches that make up the table, oldest first: the last full one and all after it."""
-        batches = [batch for batch in self._finished() if as_of is None or batch.number <= as_of]
-        start = max((n for n, batch in enumerate(batches) if batch.kind == FULL), default=0)
-        return batches[start:]
+        """The batches that a read needs, oldest first: the last whole one and all after it."""
+        return self._since_last(_WHOLE, as_of)
+
+    def changes(self, as_of: int | None = None) -> list[Batch]:
+        """The batches that writers gave the table, from its last full one; compaction adds none."""
+        return [batch for batch in self._since_last([FULL], as_of) if batch.kind != COMPACTED]
 
     def last_number(self) -> int:
         """The number of the newest batch; -1 if the table was never written."""
@@ -83,10 +97,10 @@ class BatchTable:
         self._write(rows, APPEND, number)
 
     def compact(self) -> None:
-        """Rewrite the same rows as one full batch under the last number: reads are plain scans."""
+        """Rewrite the same rows as one batch under the last number, so reads are plain scans."""
         batches = self.batches()
         if len(batches) > 1:
-            self._save(self._current_rows(batches), FULL, batches[-1].number)
+            self._save(self._current_rows(batches), COMPACTED, batches[-1].number)
 
     def _current_rows(self, batches: list[Batch]) -> DataFrame:
         return self._scan(batches)
@@ -95,16 +109,22 @@ class BatchTable:
         markers = matching_paths(self.spark, f"{self.folder}/batch=*/kind=*/_SUCCESS")
         found = map(_FINISHED_BATCH.fullmatch, markers)
         batches = [Batch(int(match[2]), match[3], match[1]) for match in found]
-        return sorted(batches, key=lambda batch: (batch.number, batch.kind == FULL))
+        return sorted(batches, key=lambda batch: (batch.number, batch.kind in _WHOLE))
+
+    def _since_last(self, kinds: Sequence[str], as_of: int | None) -> list[Batch]:
+        batches = [batch for batch in self._finished() if as_of is None or batch.number <= as_of]
+        start = max((n for n, batch in enumerate(batches) if batch.kind in kinds), default=0)
+        return batches[start:]
 
     def _scan(self, batches: Sequence[Batch]) -> DataFrame:
         """Everything that the batches wrote, with the `batch` number of each row."""
-        if len(batches) > 1 and batches[0].kind == FULL:
+        if len(batches) > 1 and batches[0].kind in _WHOLE:
             return self._scan(batches[:1]).unionByName(self._scan(batches[1:]))
         return self._open(*[batch.path for batch in batches])
 
     def _open_folders(self, *paths: str) -> DataFrame:
-        reader = self.spark.read.schema(extended(self.schema, batch=LongType(), kind=StringType()))
+        schema = extended(self._stored_schema, batch=LongType(), kind=StringType())
+        reader = self.spark.read.schema(schema)
         if paths:
             reader = reader.option("basePath", self.folder)
         return reader.parquet(*paths)
@@ -116,32 +136,68 @@ class BatchTable:
         if number <= last:
             return
         self._save(rows, kind, number)
-        if sum(batch.kind not in (FULL, APPEND) for batch in self.batches()) >= MAX_OVERRIDES:
+        if self._is_worth_compacting():
             self.compact()
 
+    def _is_worth_compacting(self) -> bool:
+        batches = self.batches()
+        overriding = [batch for batch in batches if batch.kind not in (*_WHOLE, APPEND)]
+        if len(overriding) < MIN_OVERRIDES:
+            return False
+        sizes = {batch: stored_bytes(self.spark, batch.path) for batch in batches}
+        return sum(map(sizes.get, overriding)) >= MIN_OVERRIDE_SHARE * sum(sizes.values())
+
     def _save(self, rows: DataFrame, kind: str, number: int) -> None:
         if self.partition_by:
             # Few files per partition, while a very large one is still written by many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
+        self._writer(rows).parquet(self._path(kind, number), partitionBy=self.partition_by)
+
+    def _path(self, kind: str, number: int) -> str:
+        return f"{self.folder}/batch={number}/kind={kind}"
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Overwriting only ever meets the leftovers of an attempt that did not finish.
-        (
-            rows.to(self.schema)
+        return (
+            rows.to(self._stored_schema)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.folder}/batch={number}/kind={kind}", partitionBy=self.partition_by)
         )
 
 
 class KeyedTable(BatchTable):
-    """A table with one row per key, changed by upserts. Null is a key like any other."""
+    """A table with one row per key, changed by upserts. Null is a key like any other.
+
+    A whole batch is bucketed and sorted on the key, so neither a merge nor a read shuffles it; only
+    the keys that it is joined to move. The few rows with null in their key go with the changes,
+    since buckets serve plain equality alone. A partitioned table is pruned instead of bucketed.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str]):
-        super().__init__(spark, folder, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        key: Sequence[str],
+        partition_by: Sequence[str] = (),
+    ):
+        super().__init__(spark, folder, schema, partition_by)
         self.key = list(key)
+        self._stored_schema = extended(schema, _deleted=BooleanType())
+        self._has_null_key = F.expr(" OR ".join(f"`{name}` IS NULL" for name in key))
+        self._open_buckets = lru_cache(maxsize=2)(self._read_buckets)
+
+    def upsert(
+        self, rows: DataFrame, number: int | None = None, replacing: DataFrame | None = None
+    ) -> None:
+        """Insert `rows`, which hold each key once, in place of the stored rows with their keys.
 
-    def upsert(self, rows: DataFrame, number: int | None = None) -> None:
-        """Insert `rows`, which hold each key once, in place of the stored rows with their keys."""
+        Those of the distinct keys in `replacing` that get no new row are deleted.
+        """
+        if replacing is not None:
+            gone = replacing.selectExpr(*self.key, "true AS _deleted", "0 AS batch")
+            rows = self._newest(stacked([rows.withColumn("batch", F.lit(1)), gone]))
         self._write(rows, UPSERT, number)
 
     def merge(
@@ -149,23 +205,72 @@ class KeyedTable(BatchTable):
         parts: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         number: int | None = None,
+        within: Column | None = None,
     ) -> None:
-        """Upsert what the aggregation `combine` makes of `parts` and the stored rows they touch."""
-        self.upsert(combine(self.rows_for(parts).unionByName(parts)), number)
-
-    def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in `wanted`."""
-        keys = wanted.select(*self.key).distinct()
-        versions = null_safe_join(self._scan(self.batches()), keys, self.key, "left_semi")
-        return self._newest(versions)
+        """Upsert what the aggregation `combine` makes of `parts` and their `rows_for`."""
+        self.upsert(combine(self.rows_for(parts, within).unionByName(parts)), number)
+
+    def versions(self) -> DataFrame:
+        """A plain scan of the current rows and of outdated ones, for finding keys by value."""
+        return self._scan(self.batches()).select(*self.schema.names)
+
+    def rows_for(self, wanted: DataFrame, within: Column | None = None) -> DataFrame:
+        """The current rows whose key occurs in `wanted`.
+
+        `within` prunes the scan, and must hold for every version of those rows.
+        """
+        keys, batches = wanted.select(*self.key).distinct(), self.batches()
+        in_buckets, others = self._join_buckets(batches, keys, "left_semi")
+        if within is not None:
+            others = others.where(within)
+        loose = batches[len(in_buckets) :]
+        if sum(stored_bytes(self.spark, batch.path) for batch in loose) > _UNFILTERED_BYTES:
+            typed_keys = keys.to(StructType([self.schema[name] for name in self.key]))
+            others, _ = possible_matches(others, typed_keys, self.key)
+        others = null_safe_join(others, keys, self.key, "left_semi")
+        return self._live(stacked([others, *in_buckets]))
 
     def _current_rows(self, batches: list[Batch]) -> DataFrame:
         if len(batches) <= 1:
-            return self._scan(batches)
-        base, changes = self.read_batch(batches[0]), self._scan(batches[1:])
-        kept = null_safe_join(base, changes.select(*self.key), self.key, "left_anti")
-        return kept.unionByName(self._newest(changes))
+            return self._scan(batches).where("_deleted IS NULL")
+        changed = self._scan(batches[1:]).select(*self.key)
+        unchanged, others = self._join_buckets(batches, changed, "left_anti")
+        return stacked([self._live(others), *unchanged]).select(*self.schema.names)
+
+    def _join_buckets(
+        self, batches: list[Batch], keys: DataFrame, how: str
+    ) -> tuple[list[DataFrame], DataFrame]:
+        """The join of the bucketed rows, if there are any, with `keys`; and all other versions."""
+        markers = batches and matching_paths(self.spark, f"{batches[0].path}/{_BUCKETS_MARKER}*")
+        if not markers:
+            return [], self._scan(batches)
+        buckets = int(markers[0].rpartition(_BUCKETS_MARKER)[2])
+        if buckets != self._new_buckets():
+            keys = keys.repartition(buckets, *self.key)
+        joined = self._open_buckets(batches[0], buckets).join(keys, self.key, how)
+        null_keyed = self._scan(batches[:1]).where(self._has_null_key)
+        return [joined], null_keyed.union(self._scan(batches[1:]))
+
+    def _read_buckets(self, batch: Batch, buckets: int) -> DataFrame:
+        rows = read_buckets(self.spark, self.schema, batch.path, self.key, buckets)
+        return rows.where(~self._has_null_key).withColumn("batch", F.lit(batch.number).cast("long"))
+
+    def _new_buckets(self) -> int:
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _save(self, rows: DataFrame, kind: str, number: int) -> None:
+        if kind not in _WHOLE or self.partition_by:
+            super()._save(rows, kind, number)
+            return
+        path, buckets = self._path(kind, number), self._new_buckets()
+        writer = self._writer(rows.repartition(buckets, *self.key))
+        save_buckets(self.spark, writer, path, self.key, buckets)
+        # Should a stop come before this marker, the batch is simply read without its buckets.
+        create_marker(self.spark, f"{path}/{_BUCKETS_MARKER}{buckets}")
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*self.schema.names), "batch").alias("newest")
+        newest = F.max_by(F.struct(*self._stored_schema.names), "batch").alias("newest")
         return versions.groupBy(*self.key).agg(newest).select("newest.*")
+
+    def _live(self, versions: DataFrame) -> DataFrame:
+        return self._newest(versions).where("_deleted IS NULL").drop("_deleted")

@@ -6,19 +6,28 @@ marts of one finished run even while the next is under way or has stopped half-w
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, TimestampType
+from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
 
 from clickmart import schemas
-from clickmart.operators.incremental import latest_time
+from clickmart.operators.incremental import latest_time, on_days
 from clickmart.operators.joins import lookup_join
 from clickmart.operators.marts import Marts
-from clickmart.sources.tables import APPEND, FULL, Batch, BatchTable, KeyedTable
+from clickmart.sources.files import matching_paths
+from clickmart.sources.tables import Batch, BatchTable, KeyedTable
 
 DAYS = "days"
 _BY_KEY = "by-"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 TRACKED_SESSIONS = schemas.extended(schemas.SESSIONS, last_load_no=IntegerType())
 
+CUSTOMER_HISTORY = schemas.record(
+    customer_id=StringType(),
+    valid_from_run=IntegerType(),
+    valid_to_run=IntegerType(),
+    **{field.name: field.dataType for field in schemas.CUSTOMERS[1:]},
+)
+
 RUN_LOG = schemas.record(
     run_no=IntegerType(),
     load_no=IntegerType(),
@@ -63,15 +72,24 @@ class StagingTable(BatchTable):
         """Delete the rows whose `key` occurs in `rows` and insert `rows`. Null never matches."""
         self._write(rows, _BY_KEY + self.schema[key].name, None)
 
+    def days(self, batch: Batch) -> list[int | None]:
+        """The event dates that a batch wrote, by the names of its folders."""
+        folders = matching_paths(self.spark, f"{batch.path}/event_date=*")
+        names = (folder.rpartition("=")[2] for folder in folders)
+        return [None if name == _NULL_PARTITION else int(name) for name in names]
+
     def _current_rows(self, batches: list[Batch]) -> DataFrame:
+        """Replaced days are never opened, and only rows that may have lost their key are joined."""
         rows = self._scan(batches)
-        for kind in sorted({batch.kind for batch in batches} - {FULL, APPEND}):
-            key = "event_date" if kind == DAYS else kind.removeprefix(_BY_KEY)
+        for batch in batches:
+            if batch.kind == DAYS:
+                replaced = (F.col("batch") < batch.number) & on_days(self.days(batch))
+                rows = rows.where(~replaced.eqNullSafe(True))
+        for kind in sorted({batch.kind for batch in batches if batch.kind.startswith(_BY_KEY)}):
+            key = kind.removeprefix(_BY_KEY)
             written = self._scan([batch for batch in batches if batch.kind == kind])
-            if kind != DAYS:
-                written = written.where(F.isnotnull(key))
-            newest = written.groupBy(key).agg(F.max("batch").alias("valid_from"))
-            rows = lookup_join(rows, newest, [key], "left")
+            newest = written.dropna(subset=key).groupBy(key).agg(F.max("batch").alias("valid_from"))
+            rows = lookup_join(rows, newest, [key], "left", store=False, selective=True)
             rows = rows.where("valid_from IS NULL OR batch >= valid_from").drop("valid_from")
         return rows
 
@@ -87,6 +105,9 @@ class Warehouse:
         self.customers = BatchTable(spark, f"{root}/dim_customers", schemas.CUSTOMERS)
         self.traffic = BatchTable(spark, f"{root}/dim_traffic", schemas.TRAFFIC)
         self.runs = BatchTable(spark, f"{root}/runs", RUN_LOG)
+        self.customer_history = KeyedTable(
+            spark, f"{root}/customer_history", CUSTOMER_HISTORY, ["customer_id", "valid_from_run"]
+        )
 
     def finished_run(self) -> int:
         """The number of the last run that wrote all its tables."""

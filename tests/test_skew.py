@@ -95,6 +95,17 @@ def test_salted_join_equals_a_plain_join(spark, skewed, how):
     )
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_selective_join_is_exact_even_with_a_blunt_summary(skewed, configured, monkeypatch, how):
+    configured("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(joins, "SUMMARY_WORDS", 4)
+    lookup = skewed.where("id < 300").groupBy("key").count()
+    assert_same_rows(
+        joins.lookup_join(skewed, lookup, ["key"], how, selective=True),
+        joins.null_safe_join(skewed, lookup, ["key"], how),
+    )
+
+
 def test_salted_join_spreads_a_hot_key(skewed, configured):
     configured("spark.sql.autoBroadcastJoinThreshold", -1)
     configured("spark.sql.adaptive.enabled", False)

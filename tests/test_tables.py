@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from clickmart.operators.extract import filter_funnel_events, flatten_events
 from clickmart.sources import catalog, inputs, parquet, scratch, tables
 from tests.building import table
-from tests.comparing import assert_rows, assert_same_rows, plan_of
+from tests.comparing import assert_rows, assert_same_rows, plan_of, rows_shuffled
 
 PAIRS = "key string, value int"
 
@@ -54,11 +54,11 @@ def test_files_without_a_marker_are_neither_read_nor_kept(spark, keyed):
     assert_rows(keyed.read().where("value > 1"), [("c", 2)])
 
 
-def test_many_upserts_are_folded_into_a_full_batch(spark, keyed, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_OVERRIDES", 2)
+def test_many_upserts_are_folded_into_one_batch(spark, keyed, monkeypatch):
+    monkeypatch.setattr(tables, "MIN_OVERRIDES", 2)
     for value in (2, 3, 4):
         keyed.upsert(table(spark, [(None, value), (str(value), value)], PAIRS))
-    assert [batch[:2] for batch in keyed.batches()] == [(2, tables.FULL), (3, tables.UPSERT)]
+    assert [batch[:2] for batch in keyed.batches()] == [(2, tables.COMPACTED), (3, tables.UPSERT)]
     assert_rows(keyed.read(), [("a", 1), ("b", 1), (None, 4), ("2", 2), ("3", 3), ("4", 4)])
     assert [path.rsplit("batch=")[-1] for path in keyed.superseded()] == [
         "0/kind=full",
@@ -68,6 +68,46 @@ def test_many_upserts_are_folded_into_a_full_batch(spark, keyed, monkeypatch):
     assert keyed.superseded(as_of=1) == []
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, keyed, monkeypatch):
+    monkeypatch.setattr(tables, "MIN_OVERRIDES", 1)
+    keyed.replace(spark.range(20_000).selectExpr("md5(string(id)) AS key", "1 AS value"))
+    keyed.upsert(table(spark, [("a", 2)], PAIRS))
+    assert [batch.kind for batch in keyed.batches()] == [tables.FULL, tables.UPSERT]
+
+
+def test_a_replaced_key_without_a_new_row_is_deleted(spark, keyed):
+    keys = table(spark, [("a",), ("b",), (None,)], "key string")
+    keyed.upsert(table(spark, [("a", 2)], PAIRS), replacing=keys)
+    assert_rows(keyed.read(), [("a", 2)])
+    assert_rows(keyed.rows_for(keys), [("a", 2)])
+    keyed.upsert(table(spark, [("b", 3)], PAIRS))
+    keyed.compact()
+    assert_rows(keyed.read(), [("a", 2), ("b", 3)])
+
+
+@pytest.mark.parametrize("partitions", [2, 4, 9])
+def test_a_merge_and_a_read_shuffle_only_the_load(spark, tmp_path, configured, partitions):
+    def summed(parts):
+        return parts.groupBy("key").agg(F.sum("value").cast("int").alias("value"))
+
+    def rows(count):
+        return spark.range(0, count, 1, 2).selectExpr("nullif(string(id), '0') key", "1 value")
+
+    configured("spark.sql.autoBroadcastJoinThreshold", -1)
+    shuffled = []
+    for size in (5_000, 50_000):
+        stored = tables.KeyedTable(spark, f"{tmp_path}/{size}", StructType.fromDDL(PAIRS), ["key"])
+        configured("spark.sql.shuffle.partitions", 4)
+        stored.replace(rows(size))
+        configured("spark.sql.shuffle.partitions", partitions)
+        with rows_shuffled(spark) as count:
+            stored.merge(rows(100), summed)
+            stored.merge(rows(100), summed)
+            assert stored.read().agg(F.count("*"), F.sum("value")).first() == (size, size + 200)
+        shuffled.append(count())
+    assert 0 < shuffled[0] == shuffled[1] < 5_000 / 2
+
+
 def test_shards_outside_the_range_are_never_opened(spark, sample_dir, tmp_path, configured):
     configured("spark.sql.maxMetadataStringLength", 2000)
     export, shards = inputs.event_export(spark, sample_dir), tmp_path / "shards"
