@@ -4,23 +4,28 @@ Matching checkouts to purchases is a range join per user, which would pair all o
 Instead, time is divided into cells as long as the wait. A purchase follows a checkout exactly if
 the checkout is no later than the last purchase in its own cell, or within the wait before the first
 one in the next. So purchases are kept as one row per user and cell, and a checkout meets only that.
+Both tables are partitioned by the day of the cell, so a micro-batch finds its cells by pruning.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType
 
-from clickmart.functions.utc import MINUTE, period_no
+from clickmart.functions.utc import DAY, MINUTE, period_no
 from clickmart.journeys.visits import VISIT, visit_events
 from clickmart.operators.extract import filter_funnel_events
+from clickmart.operators.incremental import maybe_on_days_of
 from clickmart.operators.joins import lookup_join, stacked
 from clickmart.schemas import record
+from clickmart.sources.scratch import WorkingTables
 from clickmart.sources.tables import KeyedTable
 from clickmart.streaming.job import StreamJob, batch_sink
 
 USER_CELL = ("customer_id", "cell")
 
-COVERS = record(customer_id=StringType(), cell=LongType(), until=LongType(), since=LongType())
+COVERS = record(
+    customer_id=StringType(), cell=LongType(), until=LongType(), since=LongType(), day=LongType()
+)
 """A purchase follows the cell's checkouts up to the time `until`, and those from `since` on."""
 
 CHECKOUTS = record(
@@ -29,6 +34,7 @@ CHECKOUTS = record(
     at=LongType(),
     cell=LongType(),
     abandoned=BooleanType(),
+    day=LongType(),
 )
 
 
@@ -38,26 +44,35 @@ def watch_abandoned_checkouts(raw: DataFrame, target: str, wait_minutes: int = 6
     A late purchase withdraws an entry, and a later checkout in the same visit can bring it back.
     The wait must stay the same for the life of `target`.
     """
-    wait = wait_minutes * MINUTE
-    covers = KeyedTable(raw.sparkSession, f"{target}/purchase_covers", COVERS, USER_CELL)
-    checkouts = KeyedTable(raw.sparkSession, f"{target}/checkouts", CHECKOUTS, VISIT)
+    spark, wait = raw.sparkSession, wait_minutes * MINUTE
+    covers = KeyedTable(spark, f"{target}/purchase_covers", COVERS, USER_CELL, ["day"])
+    checkouts = KeyedTable(spark, f"{target}/checkouts", CHECKOUTS, VISIT, ["day"])
+    day = period_no(F.col("cell") * wait, DAY).alias("day")
 
     def store(batch: DataFrame, number: int) -> None:
-        new_covers = _cover_parts(batch.where("event_name = 'purchase'"), wait)
-        covers.merge(new_covers, _merge_covers, number)
+        new_covers = _cover_parts(batch.where("event_name = 'purchase'"), wait).select("*", day)
+        begun = batch.where("event_name = 'begin_checkout'").select("*", day)
+        on_touched_days = maybe_on_days_of(stacked([new_covers, begun]), "day")
+        covers.merge(new_covers, _merge_covers, number, on_touched_days)
 
-        begun = batch.where("event_name = 'begin_checkout'")
         touched_cells = new_covers.select(*USER_CELL).distinct()
-        listed = checkouts.read().where("abandoned")
-        in_doubt = lookup_join(listed, touched_cells, USER_CELL, "left_semi", store=False)
+        once_listed = checkouts.versions().where(on_touched_days).where("abandoned")
+        in_doubt = lookup_join(
+            once_listed, touched_cells, USER_CELL, "left_semi", store=False, selective=True
+        )
+        # A visit whose latest checkout lies on another day keeps its verdict.
         latest = (
-            stacked([begun, checkouts.rows_for(begun), in_doubt])
+            stacked([begun, checkouts.rows_for(stacked([begun, in_doubt]))])
             .groupBy(*VISIT)
-            .agg(F.max("at").alias("at"), F.max("cell").alias("cell"))
+            .agg(*[F.max(name).alias(name) for name in ("at", "cell", "day")])
+            .where(on_touched_days)
         )
-        judged = lookup_join(latest, covers.read(), USER_CELL, "left", store=False)
-        followed = (F.col("at") <= F.col("until")) | (F.col("at") >= F.col("since"))
-        checkouts.upsert(judged.withColumn("abandoned", ~followed.eqNullSafe(True)), number)
+        with WorkingTables(spark) as working:
+            latest = working.store(latest)
+            own_covers = covers.rows_for(latest, on_touched_days)
+            judged = lookup_join(latest, own_covers.drop("day"), USER_CELL, "left", store=False)
+            followed = (F.col("at") <= F.col("until")) | (F.col("at") >= F.col("since"))
+            checkouts.upsert(judged.withColumn("abandoned", ~followed.eqNullSafe(True)), number)
 
     def read() -> DataFrame:
         listed = checkouts.read().where("abandoned")
@@ -75,5 +90,5 @@ def _cover_parts(purchases: DataFrame, wait: int) -> DataFrame:
 
 
 def _merge_covers(parts: DataFrame) -> DataFrame:
-    cells = parts.groupBy(*USER_CELL)
+    cells = parts.groupBy(*USER_CELL, "day")
     return cells.agg(F.max("until").alias("until"), F.min("since").alias("since"))

@@ -59,8 +59,14 @@ class StreamJob:
 def arrivals(
     spark: SparkSession, landing: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder, as a stream."""
-    reader = spark.readStream.schema(schema)
+    """The rows of the Parquet files that arrive in a folder, as a stream.
+
+    It gets a session of its own with the same settings, so a job's `settings` reach no other query.
+    """
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    reader = own.readStream.schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing)

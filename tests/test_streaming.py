@@ -96,3 +96,24 @@ def test_jobs_can_share_a_target(spark, tmp_path):
         job = maintain(stream, f"{tmp_path}/live", history=table(spark, []))
         job.drain()
         assert job.read().count() == 6
+
+
+def test_covers_of_other_days_are_never_opened(spark, tmp_path, configured):
+    configured("spark.sql.autoBroadcastJoinThreshold", -1)
+    for arriving in ([event(0, "purchase")], [event(7200, "begin_checkout")]):
+        for day in tmp_path.glob("target/purchase_covers/*/*/day=*"):
+            # A corrupt file, made up for the test.
+            (day / "broken.parquet").write_text("not Parquet")
+        table(spark, arriving).write.mode("append").parquet(f"{tmp_path}/landing")
+        stream = arrivals(spark, f"{tmp_path}/landing", RAW_EVENTS)
+        job = checkouts.watch_abandoned_checkouts(stream, f"{tmp_path}/target")
+        job.drain()
+    assert list(tmp_path.rglob("broken.parquet"))
+    assert_rows(job.read().select("session_id"), [(1,)])
+
+
+def test_a_stream_has_its_own_session_with_the_same_settings(spark, tmp_path):
+    own = arrivals(spark, str(tmp_path), RAW_EVENTS).sparkSession
+    assert own.conf.get("spark.sql.session.timeZone") == "Pacific/Chatham"
+    own.conf.set("spark.sql.shuffle.partitions", 77)
+    assert spark.conf.get("spark.sql.shuffle.partitions") != "77"
