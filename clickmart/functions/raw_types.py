@@ -5,10 +5,12 @@ match a pattern before it is cast.
 """
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clickmart.functions.utc import DAY, midnight_micros
 from clickmart.schemas import RAW_EVENTS, TEXT_LIMITS
 
 # The accepted spellings of each column that isn't text.
@@ -28,6 +30,14 @@ def blank_to_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def has_four_digit_year(time: Column | str) -> Column:
+    """Whether a time is null or lies in the UTC years 1 to 9999, which an extract can spell."""
+    spellable = F.unix_micros(time).between(
+        midnight_micros(date.min), midnight_micros(date.max) + DAY - 1
+    )
+    return F.coalesce(spellable, F.lit(True))
+
+
 def convert_field(name: str, text: Column) -> Column:
     """Text that is known to fit the raw column `name`, as a value of it."""
     text = blank_to_null(text)

@@ -1,4 +1,4 @@
-"""Validation and typing of CSV extract lines. Line 1 of a file is its header and is ignored.
+"""Validation and typing of the records of CSV extracts, each given as its `line_text`.
 
 Spark's CSV reader skips blank lines and repairs broken quotes, which would let a damaged file load.
 So lines are judged one by one against the CSV grammar before any is parsed for loading.
@@ -47,6 +47,11 @@ def _fields(line: Column | str) -> Column:
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The `rejected_records` among numbered lines, of which line 1 is a header and never bad."""
+    return rejected_records(lines.where(F.col("line_no") != 1))
+
+
+def rejected_records(records: DataFrame) -> DataFrame:
     """The bad records, unchanged, each with its `reason`.
 
     The reason is 'shape' for broken quoting or a wrong number of fields, and otherwise the name of
@@ -66,13 +71,11 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
     # As the argument of a lambda, the line is parsed once rather than once per field.
     reasons = F.array_compact(F.transform(F.array(_fields(well_formed)), reason))
-    suspects = lines.where((F.col("line_no") != 1) & ~plainly_good)
-    return suspects.withColumn("reason", F.explode(reasons))
+    return records.where(~plainly_good).withColumn("reason", F.explode(reasons))
 
 
-def typed_records(lines: DataFrame) -> DataFrame:
-    """The events on lines among which there are no `rejected_lines`, in the raw table's types."""
-    records = lines.where(F.col("line_no") != 1).select(_fields("line_text").alias("fields"))
-    return records.select(
+def typed_records(records: DataFrame) -> DataFrame:
+    """Records among which there are no `rejected_records`, as events in the raw table's types."""
+    return records.select(_fields("line_text").alias("fields")).select(
         *[convert_field(name, F.col(f"fields.{name}")).alias(name) for name in EVENT_COLUMNS]
     )

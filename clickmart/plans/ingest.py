@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.operators.csv_records import rejected_lines, typed_records
+from clickmart.functions.raw_types import has_four_digit_year
+from clickmart.operators.csv_records import rejected_lines, rejected_records, typed_records
 from clickmart.operators.extract import (
     ambiguous_events,
     filter_funnel_events,
@@ -17,8 +18,9 @@ from clickmart.operators.joins import lookup_join
 from clickmart.schemas import FUNNEL_STAGES
 from clickmart.session import run_together
 from clickmart.sources.catalog import create_raw_table
-from clickmart.sources.csv_extracts import read_extract_lines, write_extract
+from clickmart.sources.csv_extracts import LandedExtracts, write_extract
 from clickmart.sources.parquet import materialize_table, scan_event_shards
+from clickmart.sources.scratch import WorkingTables
 
 log = logging.getLogger(__name__)
 
@@ -84,17 +86,44 @@ def load_extracts(
 
     One bad record keeps its whole extract out. Nothing is deduplicated, so loading a folder twice
     doubles its rows. Returns the refused extracts; that report and their bad lines are stored below
-    `quarantine`. For `location`, see `create_raw_table`.
+    `quarantine`. For `location`, see `create_raw_table`, and for `line_end`, `LandedExtracts`.
     """
     create_raw_table(spark, table, location)
-    lines = read_extract_lines(spark, landing, line_end)
-    bad_lines = quarantine_bad_lines(lines, quarantine)
-    report = bad_lines.groupBy("extract").agg(
-        F.count("*").alias("bad_lines"), F.sort_array(F.collect_set("reason")).alias("reasons")
-    )
-    refused = materialize_table(report, quarantine, "refused_extracts")
-    accepted = lookup_join(lines, refused.select("extract"), ["extract"], "left_anti")
-    typed_records(accepted).write.insertInto(table)
+    with WorkingTables(spark) as working:
+        extracts = LandedExtracts(spark, landing, working, line_end)
+        records = extracts.records()
+        bad_lines = extracts.numbered(rejected_records(records))
+        by_extract = materialize_table(bad_lines, quarantine, "rejected_lines").groupBy("extract")
+        report = by_extract.agg(
+            F.count("*").alias("bad_lines"), F.sort_array(F.collect_set("reason")).alias("reasons")
+        )
+        refused = materialize_table(report, quarantine, "refused_extracts")
+        accepted = lookup_join(records, refused, ["extract"], "left_anti", selective=True)
+        typed_records(accepted).write.insertInto(table)
     if refusals := refused.count():
         log.warning("%s extracts were kept out of %s; see %s", refusals, table, quarantine)
     return refused
+
+
+def hand_over_as_csv(
+    export: DataFrame, first_day: str, last_day: str, target: str, table: str
+) -> DataFrame:
+    """Append the funnel events of a range of days to the raw `table` by way of CSV files.
+
+    An event that the load would refuse is set aside beforehand, so it can't keep the others out.
+    The folder `<first_day>-<last_day>` below `target` gets the `extracts` and the quarantine
+    tables, and a new `table` lies in `raw`. Returns the table as stored.
+    """
+    spark, folder = export.sparkSession, f"{target}/{first_day}-{last_day}"
+    events = filter_funnel_events(export.where(F.col("event_date").between(first_day, last_day)))
+    flat, spellable = flatten_events(events), has_four_digit_year("event_time")
+    fitting, misfits = fit_raw_table(flat.where(spellable))
+    misfits = misfits.unionByName(flat.where(~spellable).withColumn("reason", F.lit("event_time")))
+    run_together(
+        spark,
+        lambda: write_extract(fitting, f"{folder}/extracts", "events"),
+        lambda: materialize_table(ambiguous_events(events), folder, "ambiguous_events"),
+        lambda: materialize_table(misfits, folder, "misfit_events"),
+    )
+    load_extracts(spark, f"{folder}/extracts", table, folder, location=f"{target}/raw")
+    return spark.table(table)

@@ -8,7 +8,7 @@ from clickmart.functions.params import SESSION_PARAM, Param
 from clickmart.operators import extract
 from clickmart.plans import end_to_end, ingest
 from clickmart.sources import inputs, parquet
-from clickmart.sources.csv_extracts import CRLF, unpack_extracts
+from clickmart.sources.csv_extracts import unpack_extracts
 from clickmart.sources.scratch import scratch_folder
 
 FIRST_DAY, LAST_DAY = "20201101", "20201130"
@@ -49,9 +49,9 @@ def load_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the archived CSV extracts and load the flawless ones into a new raw table."""
     folder = scratch_folder(spark)
     landing, table = f"{folder}/landing", f"raw_{uuid.uuid4().hex}.events"
-    unpack_extracts(inputs.extract_lines(spark, data_dir), landing)
+    line_end = unpack_extracts(inputs.extract_lines(spark, data_dir), landing)
     ingest.load_extracts(
-        spark, landing, table, f"{folder}/quarantine", location=f"{folder}/raw", line_end=CRLF
+        spark, landing, table, f"{folder}/quarantine", location=f"{folder}/raw", line_end=line_end
     )
     return spark.table(table)
 

@@ -4,16 +4,23 @@ An extract is one entry of a landing folder: a CSV file, or a folder of CSV part
 them. Every file begins with a header.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickmart.schemas import EVENT_COLUMNS
+from clickmart.operators.joins import lookup_join
+from clickmart.schemas import EVENT_COLUMNS, TEXT_LIMITS
 from clickmart.sources.files import depth
-from clickmart.sources.scratch import materialize
+from clickmart.sources.scratch import WorkingTables
 
-CRLF = "\r\n"
 LINES_PER_PART = 500_000
 
+MAX_RECORD_LINES = sum(TEXT_LIMITS.values()) + 1
+"""No valid record has more lines. If a quote stays open for longer, each is judged alone."""
+
+_SPLIT = ["file_name", "split"]
+
 
 def _plain_decimal(amount: Column) -> Column:
     """A double as text without an exponent, which the loader would refuse."""
@@ -36,13 +43,22 @@ def write_extract(flat: DataFrame, landing: str, name: str) -> None:
     )
 
 
-def unpack_extracts(lines: DataFrame, landing: str) -> None:
-    """Turn archived (file_name, line_no, line_text) rows back into extracts, with CRLF line ends.
+def unpacked_name(file_name: Column | str) -> Column:
+    """A name for an archived file that is unique, short and safe on any storage."""
+    legible = F.left(F.regexp_replace(file_name, "[^A-Za-z0-9.-]", "_"), F.lit(64))
+    return F.concat_ws("-", legible, F.md5(file_name))
+
 
-    A long extract is written as several parts by several tasks, each later one with a header too.
+def unpack_extracts(lines: DataFrame, landing: str) -> str:
+    """Turn archived (file_name, line_no, line_text) rows into folders `extract=<unpacked_name>`.
+
+    A row is one record whatever it holds, line breaks and broken quotes included. So records end
+    with a random mark, which is returned as the `line_end` to read them by. A long extract is
+    written as several parts by several tasks, each later one with a header too.
     """
+    line_end = f"\x1e{secrets.token_urlsafe(9)}\n"
     records = lines.select(
-        F.url_encode("file_name").alias("extract"),
+        unpacked_name("file_name").alias("extract"),
         F.floor((F.col("line_no") - 1) / LINES_PER_PART).alias("part"),
         "line_no",
         "line_text",
@@ -58,33 +74,83 @@ def unpack_extracts(lines: DataFrame, landing: str) -> None:
         .drop("line_no")
         .write.option("maxRecordsPerFile", 0)
         .partitionBy("extract", "part")
-        .text(landing, lineSep=CRLF)
+        .text(landing, lineSep=line_end)
     )
+    return line_end
 
 
-def read_extract_lines(spark: SparkSession, landing: str, line_end: str | None = None) -> DataFrame:
-    """Every line below `landing` as (extract, file_name, line_no, line_text).
+class LandedExtracts:
+    """A copy of the lines below `landing`, so that what is loaded is what was validated.
 
-    Large files are read in splits and numbered without sorting: a line's number is its place in
-    its split plus the size of the splits before. By default any usual line end is accepted.
+    Large files are read in splits. With a `line_end`, each line is a record. Without one, files are
+    RFC 4180: lines end with LF or CRLF, and a record goes on while a quote is open.
     """
-    path = F.regexp_replace("_metadata.file_path", r"^[^/]*(//[^/]*)?/", "")
-    text = spark.read.text(landing, lineSep=line_end, recursiveFileLookup=True)
-    # Stored, so that both uses below see the same splits and the same row ids.
-    lines = materialize(
-        text.select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.split_part(path, F.lit("/"), F.lit(depth(spark, landing) + 1)).alias("extract"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line_text"),
+
+    def __init__(
+        self, spark: SparkSession, landing: str, working: WorkingTables, line_end: str | None = None
+    ):
+        path = F.regexp_replace("_metadata.file_path", r"^[^/]*(//[^/]*)?/", "")
+        text = spark.read.text(landing, lineSep=line_end or "\n", recursiveFileLookup=True)
+        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+        self._spans_lines = line_end is None
+        self._lines = working.store(
+            text.select(
+                F.split_part(path, F.lit("/"), F.lit(depth(spark, landing) + 1)).alias("extract"),
+                F.col("_metadata.file_path").alias("file_name"),
+                F.col("_metadata.file_block_start").alias("split"),
+                F.monotonically_increasing_id().alias("row_id"),
+                F.col("value").alias("line_text"),
+                (quotes % 2 if self._spans_lines else F.lit(0)).alias("toggles"),
+            )
         )
-    )
-    splits = lines.groupBy("file_name", "split").agg(
-        F.max("row_id").alias("last_id"), F.count("*").alias("lines")
-    )
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
-    shifts = splits.select("file_name", "split", (last_line_no - F.col("last_id")).alias("shift"))
-    return lines.join(shifts, ["file_name", "split"]).select(
-        "extract", "file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line_text"
+        sizes = [F.min("row_id").alias("first_id"), F.count("*").alias("lines")]
+        self._splits = working.store(self._lines.groupBy(_SPLIT).agg(*sizes))
+        self._working = working
+
+    def records(self) -> DataFrame:
+        """Every record but the headers, with its `extract`, `file_name` and `line_text`."""
+        headers = self._splits.where("split = 0").selectExpr("first_id AS row_id")
+        lines = lookup_join(self._lines, headers, ["row_id"], "left_anti", selective=True)
+        if not self._spans_lines:
+            return lines.drop("toggles")
+        per_split = lines.groupBy(_SPLIT).agg(F.sum("toggles").alias("own"))
+        whole_file = Window.partitionBy("file_name")
+        earlier = F.sum("own").over(whole_file.orderBy("split")) - F.col("own")
+        broken = per_split.select(
+            *_SPLIT, F.when(F.sum("own").over(whole_file) > 0, earlier).alias("earlier")
+        )
+        broken = self._working.store(broken.dropna())
+        records = lines.drop("toggles")
+        if not broken.isEmpty():
+            joined = self._working.store(_join_lines(lookup_join(lines, broken, _SPLIT)))
+            plain = lookup_join(records, broken, _SPLIT, "left_anti", selective=True)
+            records = plain.unionByName(joined)
+        return records.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+
+    def numbered(self, records: DataFrame) -> DataFrame:
+        """Some of the `records` with the `line_no` on which each begins, found without sorting."""
+        so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
+        shift = (so_far - F.col("lines") - F.col("first_id") + 1).alias("shift")
+        placed = records.join(self._splits.select(*_SPLIT, shift), _SPLIT)
+        others = records.drop("extract", *_SPLIT, "row_id").columns
+        return placed.selectExpr("extract", "file_name", "row_id + shift AS line_no", *others)
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines between two that toggle the quoting, given the toggles in `earlier` splits."""
+    so_far = F.sum("toggles").over(Window.partitionBy(_SPLIT).orderBy("row_id"))
+    before = F.col("earlier") + so_far - F.col("toggles")
+    quoted = (before % 2 == 1) | (F.col("toggles") == 1)
+    marked = lines.withColumn("stretch", F.when(quoted, F.shiftright(before, 1)))
+    fits = F.count("*").over(Window.partitionBy(*_SPLIT, "stretch")) <= MAX_RECORD_LINES
+    marked = marked.withColumn("stretch", F.when(fits, F.col("stretch")))
+    alone = F.when(F.isnull("stretch"), F.col("row_id"))
+    parts = F.sort_array(F.collect_list(F.struct("split", "row_id", "line_text"))).alias("parts")
+    records = marked.groupBy("extract", "file_name", "stretch", alone).agg(parts)
+    return records.selectExpr(
+        "extract",
+        "file_name",
+        "parts[0].split AS split",
+        "parts[0].row_id AS row_id",
+        r"array_join(parts.line_text, '\n') AS line_text",
     )

@@ -7,25 +7,31 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from clickmart.operators.csv_records import rejected_lines, typed_records
+from clickmart.operators.csv_records import rejected_lines, rejected_records, typed_records
 from clickmart.operators.extract import fit_raw_table
 from clickmart.plans import ingest, publish
 from clickmart.queries.definitions import sql_definition
 from clickmart.queries.ingestion import load_raw_csv
 from clickmart.queries.layers import stored_marts
-from clickmart.schemas import EXTRACT_LINES
+from clickmart.schemas import EVENT_EXPORT, EXTRACT_LINES
 from clickmart.sources import csv_exports, csv_extracts, inputs
-from clickmart.sources.csv_extracts import read_extract_lines, write_extract
+from clickmart.sources.csv_extracts import LandedExtracts, write_extract
 from clickmart.sources.parquet import write_event_shards
+from clickmart.sources.scratch import WorkingTables
 from tests.building import table
-from tests.comparing import assert_matches_sql, assert_rows, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_rows, assert_same_rows, rows_shuffled
 
 # Made up for the tests: a record that loads, and one with an impossible date.
 GOOD = "20201105,2020-11-05 08:30:12.25 UTC,purchase,1.20,7,,,,,,,2.675,1"
 BAD = GOOD.replace("11-05", "11-31")
 
 
+def with_city(city: str) -> str:
+    return GOOD.replace("7,,,,", '7,,,,"{}"'.format(city.replace('"', '""')), 1)
+
+
 def parsed_files(folder: str) -> list[list[list[str]]]:
     files = []
     for path in sorted(Path(folder).glob("part-*")):
@@ -67,8 +73,68 @@ def test_an_extract_loads_wholly_or_not_at_all(spark, tmp_path):
 def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path, configured):
     configured("spark.sql.files.maxPartitionBytes", 1000)
     (tmp_path / "large.csv").write_text("".join(f"{n}\n" for n in range(1, 2001)))
-    lines = read_extract_lines(spark, str(tmp_path))
-    assert_rows(lines.select("line_no", "line_text"), [(n, str(n)) for n in range(1, 2001)])
+    with WorkingTables(spark) as working:
+        extracts = LandedExtracts(spark, str(tmp_path), working)
+        lines = extracts.numbered(extracts.records())
+        assert_rows(lines.select("line_no", "line_text"), [(n, str(n)) for n in range(2, 2001)])
+
+
+def test_quoted_line_breaks_load_across_splits(spark, tmp_path, configured):
+    configured("spark.sql.files.maxPartitionBytes", 700)
+    dice, landing = random.Random(1), tmp_path / "landing"
+    cities = ["".join(dice.choices('a",\r\n\n', k=dice.randint(1, 9))) for _ in range(200)]
+    landing.mkdir()
+    for name, line_end in (("unix", "\n"), ("windows", "\r\n")):
+        text = line_end.join(['an "odd header', *map(with_city, cities), ""])
+        (landing / name).write_bytes(text.encode())
+    (landing / "plain").write_text(f"header\n{with_city('Lima')}\n")
+    ingest.load_extracts(
+        spark, str(landing), "breaks.events", str(tmp_path), location=str(tmp_path)
+    )
+    assert_rows(spark.table("breaks.events").select("city"), zip([*cities, *cities, "Lima"]))
+
+
+def test_an_unclosed_quote_does_not_gather_the_rest_of_a_file(spark, tmp_path):
+    (tmp_path / "open.csv").write_text("\n".join(["header", GOOD, '"open', *[GOOD] * 1000]))
+    with WorkingTables(spark) as working:
+        extracts = LandedExtracts(spark, str(tmp_path), working)
+        bad = extracts.numbered(rejected_records(extracts.records()))
+        assert_rows(bad.select("line_no", "line_text", "reason"), [(3, '"open', "shape")])
+
+
+def test_archived_rows_stay_records_and_good_ones_are_not_shuffled(spark, tmp_path, configured):
+    configured("spark.sql.autoBroadcastJoinThreshold", -1)
+    files = {
+        "break.csv": [with_city("a\r\nb")],
+        "two in one.csv": [f"{GOOD}\r\n{GOOD}"],
+        "one in two.csv": with_city("a\nb").split("\n"),
+        "売上" * 100: [with_city("京都")] * 5000,
+    }
+    rows = [(name, *own) for name, lines in files.items() for own in enumerate(["h", *lines], 1)]
+    archive, landing = table(spark, rows, EXTRACT_LINES), f"{tmp_path}/landing"
+    line_end = csv_extracts.unpack_extracts(archive, landing)
+    with rows_shuffled(spark) as count:
+        refused = ingest.load_extracts(
+            spark, landing, "kept.events", str(tmp_path), location=str(tmp_path), line_end=line_end
+        )
+    assert count() < 200
+    assert_rows(spark.table("kept.events").groupBy("city").count(), [("a\r\nb", 1), ("京都", 5000)])
+    named = F.concat(F.lit("extract="), csv_extracts.unpacked_name("file_name")).alias("extract")
+    assert_same_rows(refused.select("extract"), rejected_lines(archive).select(named).distinct())
+    assert refused.count() == 2
+
+
+def test_a_hand_over_sets_misfits_aside_one_by_one(spark, tmp_path):
+    first, last = -62_135_596_800 * 10**6, 253_402_300_800 * 10**6 - 1
+    loading = [(first, "a\r"), (last, '\n"\r\n'), (None, " \\"), (-(2**55), None)]
+    misfits = [(first - 1, "b"), (last + 1, "c"), (0, "\n" * 101)]
+    shared = {"event_date": "20240101", "event_name": "purchase"}
+    rows = [{"event_timestamp": time, "geo": {"city": city}} for time, city in loading + misfits]
+    export = table(spark, [shared | row for row in rows], EVENT_EXPORT)
+    raw = ingest.hand_over_as_csv(export, "20240101", "20240131", str(tmp_path), "handed.events")
+    assert_rows(raw.selectExpr("unix_micros(event_time)", "city"), loading)
+    reasons = spark.read.parquet(f"{tmp_path}/20240101-20240131/misfit_events").select("reason")
+    assert_rows(reasons, zip(["event_time", "event_time", "city"]))
 
 
 def test_extracts_unpacked_in_many_parts_load_the_same(spark, odd_dir, monkeypatch):
