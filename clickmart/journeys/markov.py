@@ -1,72 +1,110 @@
 """Removal effects in a Markov chain of paths that end in success or failure.
 
-Let N[a, b] be the expected number of visits to state b on a path from a. A path from the start
-meets state m with chance N[start, m] / N[m, m], and then succeeds with chance N[m, success]. That
-product is the success which removing m takes away, so one matrix gives the effects of all states.
+Let N[a, b] be the expected number of visits to state b on a path from a, per transition out of b. A
+path from the start meets state m with chance N[start, m] / N[m, m], and then succeeds with chance
+N[m, success]. That product is the success which removing m takes away.
+
+Only the needed entries of N are computed (Erisman and Tinney, 1975). Each pass bypasses all states
+that have fewer links than their neighbours: a long tail of rare states goes at once, and hubs go
+last, when few links are left. Going back through the passes then gives their entries. The result is
+exact; the passes are about as many as the states that all lead to each other directly.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions.ratios import fraction
-from clickmart.sources.scratch import materialize
+from clickmart.operators.joins import lookup_join
+from clickmart.sources.scratch import WorkingTables, materialize
 
 START, SUCCESS, FAILURE = "start", "success", "failure"
 
-MAX_DENSE_STATES = 4096
-"""Up to this many states, the counts are fetched and N is found by one matrix inversion."""
+_LINK = ["from_step", "to_step"]
 
-_NEGLIGIBLE = 1e-15
 
-
-def removal_effects(transitions: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
-    """The `removal_effect` of each `state` of stored (from_step, to_step, transitions) counts.
+def removal_effects(transitions: DataFrame) -> DataFrame:
+    """The `removal_effect` of each inner `state` of stored (from_step, to_step, transitions) rows.
 
     The effects are null if no path succeeds.
     """
-    states = transitions.select("from_step").distinct().count()
-    lost = _by_inversion(transitions) if states <= max_dense_states else _by_squaring(transitions)
-    # Removing the start loses every success.
-    all_success = lost.where(F.col("state") == START).agg(F.max("lost")).scalar()
-    return lost.select("state", fraction("lost", all_success).alias("removal_effect"))
-
-
-def _by_inversion(transitions: DataFrame) -> DataFrame:
-    edges = transitions.toArrow().to_pydict()
-    states = sorted({*edges["from_step"], START, SUCCESS, FAILURE})
-    index = {state: n for n, state in enumerate(states)}
-    counts = np.zeros((len(states), len(states)))
-    for origin, goal, count in zip(edges["from_step"], edges["to_step"], edges["transitions"]):
-        counts[index[origin], index[goal]] = count
-    chances = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    visits = np.linalg.inv(np.eye(len(states)) - chances)
-    lost = visits[index[START]] / visits.diagonal() * visits[:, index[SUCCESS]]
-    return transitions.sparkSession.createDataFrame(pa.table({"state": states, "lost": lost}))
-
-
-def _by_squaring(transitions: DataFrame) -> DataFrame:
-    """The same for a chain too large for one machine: N = (I + Q)(I + Q^2)(I + Q^4)... in Spark."""
-    leaving = F.sum("transitions").over(Window.partitionBy("from_step"))
-    power = transitions.select("from_step", "to_step", (F.col("transitions") / leaving).alias("x"))
-    visits = transitions.selectExpr("from_step", "from_step AS to_step", "1D AS x").distinct()
-    while not power.where(F.col("x") > _NEGLIGIBLE).isEmpty():
-        visits = _summed(visits.unionByName(_product_terms(visits, power)))
-        power = _summed(_product_terms(power, power))
-
-    reached = visits.where(f"from_step = '{START}'").selectExpr("to_step AS state", "x AS reached")
-    stays = visits.where("from_step = to_step").selectExpr("to_step AS state", "x AS stays")
-    wins = visits.where(f"to_step = '{SUCCESS}'").selectExpr("from_step AS state", "x AS wins")
-    states = stays.join(reached, "state", "left").join(wins, "state", "left")
-    return states.selectExpr("state", "coalesce(reached / stays * wins, 0) AS lost")
-
-
-def _product_terms(left: DataFrame, right: DataFrame) -> DataFrame:
-    onward = right.toDF("via", "to_step", "y")
-    paths = left.toDF("from_step", "via", "x").join(onward, "via")
-    return paths.selectExpr("from_step", "to_step", "x * y AS x")
+    # N is found opposite each link, so links of no weight ask for the entries of start and success.
+    weighted = transitions.selectExpr(
+        f"""stack(3, from_step, to_step, double(transitions),
+            from_step, '{START}', 0D, '{SUCCESS}', from_step, 0D) AS (from_step, to_step, x)"""
+    )
+    with WorkingTables(transitions.sparkSession) as working:
+        links, passes = working.store(_summed(weighted)), []
+        while not links.where(_is_inner("from_step")).isEmpty():
+            passes.append(working.store(_detours(links, seed=len(passes))))
+            spent, links = links, working.store(_bypassed(links, passes[-1]))
+            working.drop(spent)
+
+        ends = dict(links.where(F.col("from_step") == START).select("to_step", "x").collect())
+        paths = sum(ends.values()) or 1.0
+        success = ends.get(SUCCESS, 0.0) / paths
+        known = {(START, START): 1 / paths, (START, SUCCESS): success, (SUCCESS, SUCCESS): 1.0}
+        rows = ", ".join(f"('{a}', '{b}', {x!r}D)" for (a, b), x in known.items())
+        visits = working.store(links.sparkSession.sql(f"VALUES {rows}").toDF(*_LINK, "x"))
+        for detours in reversed(passes):
+            spent, visits = visits, working.store(_with_bypassed(visits, detours))
+            working.drop(spent, detours)
+        return materialize(_effects(visits, success))
+
+
+def _is_inner(state: str) -> Column:
+    return ~F.col(state).isin(START, SUCCESS, FAILURE)
 
 
 def _summed(terms: DataFrame) -> DataFrame:
-    return materialize(terms.groupBy("from_step", "to_step").agg(F.sum("x").alias("x")))
+    return terms.groupBy(_LINK).agg(F.sum("x").alias("x"))
+
+
+def _detours(links: DataFrame, seed: int) -> DataFrame:
+    """Every way into and out of each state (`via`) that has fewer links than all its neighbours."""
+    links = links.where("from_step <> to_step")
+    ends = links.select(F.explode(F.array(*_LINK)).alias("via")).where(_is_inner("via"))
+    ranks = ends.groupBy("via").agg(
+        F.struct(F.count("*"), F.xxhash64("via", F.lit(seed)), "via").alias("rank")
+    )
+    ranked = links
+    for end in _LINK:
+        ranked = lookup_join(ranked, ranks.toDF(end, f"{end}_rank"), [end])
+    busier = ranked.select(F.greatest("from_step_rank", "to_step_rank")["via"].alias("via"))
+    leaving = links.toDF("via", "to_step", "leaving").where(_is_inner("via"))
+    chosen = ranks.select("via").join(busier.distinct(), "via", "left_anti")
+    total = F.sum("leaving").over(Window.partitionBy("via"))
+    leaving = lookup_join(leaving, chosen, ["via"], "left_semi").withColumn("total", total)
+    return lookup_join(links.toDF("from_step", "via", "entering"), leaving, ["via"])
+
+
+def _once_per_state() -> Column:
+    return (F.col("from_step") == SUCCESS) & (F.col("to_step") == START)
+
+
+def _bypassed(links: DataFrame, detours: DataFrame) -> DataFrame:
+    """The chain with direct links in place of the detours."""
+    gone = detours.where(_once_per_state()).select("via")
+    for end in _LINK:
+        links = lookup_join(links, gone.toDF(end), [end], "left_anti")
+    return _summed(links.union(detours.selectExpr(*_LINK, "entering * leaving / total")))
+
+
+def _with_bypassed(visits: DataFrame, detours: DataFrame) -> DataFrame:
+    """Extend N to the states of the detours, from the entries that lead back round each one."""
+    back = detours.join(visits.toDF("to_step", "from_step", "x"), _LINK, "left").fillna(0.0, "x")
+    terms = back.withColumn("own", _once_per_state().cast("double")).selectExpr(
+        """stack(3, via, from_step, leaving * x / total, to_step, via, x * entering / total,
+            via, via, (own + leaving * x * entering / total) / total)"""
+    )
+    return _summed(visits.union(terms))
+
+
+def _effects(visits: DataFrame, success: float) -> DataFrame:
+    def entry(condition: str) -> Column:
+        return F.sum(F.when(F.expr(condition), F.col("x")))
+
+    state = F.when(F.col("from_step") == START, F.col("to_step")).otherwise(F.col("from_step"))
+    states = visits.withColumn("state", state).where(_is_inner("state")).groupBy("state")
+    met = entry(f"from_step = '{START}'") / entry("from_step = to_step")
+    lost = met * entry(f"to_step = '{SUCCESS}'")
+    return states.agg(fraction(lost, F.lit(success)).alias("removal_effect"))

@@ -2,11 +2,14 @@
 
 Most customers lie on a handful of points, so the work is done on the distinct points with their
 weights. MLlib's seeding ignores weights and takes no given centres, which on such data often ends
-in a poor optimum. Here many starts are tried on a coarse grid summary, and the best is refined on
-all points in Spark.
+in a poor optimum. Here many k-means++ starts are seeded and refined side by side, each pass over
+all points in Spark. Only their centres are ever fetched.
 """
 
-import numpy as np
+import json
+import math
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -16,15 +19,24 @@ from clickmart.sources.scratch import materialize
 
 FIGURES = ("sessions", "views", "total_orders", "lifetime_value")
 
-GRID_STEP = 0.1
-"""The side of a grid cell, in standard deviations."""
-
-SEED_CELLS = 5000
-"""The starts are tried on this many of the fullest cells; all points take part after that."""
-
 STARTS = 30
-MAX_PASSES = 100
+MAX_MISPLACED = 0.01
 TOLERANCE = 1e-4
+"""A start has settled once no more than `MAX_MISPLACED` of the customers are nearer to another
+cluster's mean than to their own, and a pass lowers its cost by no more than this share."""
+
+Centres = list[list[float]]
+
+
+@dataclass
+class _Start:
+    """A split of the points by the nearest of `centres`, and the `means` that it leads to."""
+
+    means: Centres = field(default_factory=list)
+    centres: Centres = field(default_factory=list)
+    clusters: list[Row] = field(default_factory=list)
+    cost: float = math.inf
+    settled: bool = False
 
 
 def customer_profiles(events: DataFrame) -> DataFrame:
@@ -53,13 +65,14 @@ def customer_behaviour_clusters(events: DataFrame, k: int = 4) -> DataFrame:
             F.count("*").alias("weight"), F.sum("lifetime_value").cast("double").alias("value")
         )
     )
-    cells = _grid_summary(points)
-    if not cells:
+    k = min(k, points.count())
+    if not k:
         return profiles.withColumn("cluster_no", F.lit(None).cast("int"))
-    centres, clusters = _refine(points, _best_start(cells, k), k)
-    by_value = sorted(clusters, key=lambda cluster: (cluster.value, cluster.mean))
+    best = _best_split(points, k)
+    by_value = sorted(best.clusters, key=lambda cluster: (cluster.value, cluster.mean))
     order = F.lit([cluster.cluster for cluster in by_value])
-    cluster_no = F.array_position(order, _nearest(centres)["cluster"]).cast("int")
+    cluster_no = F.array_position(order, _nearest("centres", k)[1]).cast("int")
+    located = located.withColumn("centres", _constant(best.centres, "array<array<double>>"))
     return located.select(*profiles.columns, cluster_no.alias("cluster_no"))
 
 
@@ -79,72 +92,79 @@ def _mean_point() -> Column:
     return F.array(*[total / F.sum("weight") for total in weighted]).alias("mean")
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    """A struct of the squared `distance` to the closest centre and its index, `cluster`."""
-
-    def option(index: int, centre: list[float]) -> str:
-        distance = " + ".join(f"pow(point[{n}] - {x!r}D, 2)" for n, x in enumerate(centre))
-        return f"struct({distance} AS distance, {index} AS cluster)"
-
-    options = ", ".join(option(*numbered) for numbered in enumerate(centres.tolist()))
-    return F.expr(f"array_min(array({options}))")
-
-
-def _grid_summary(points: DataFrame) -> list[Row]:
-    cell = F.transform("point", lambda x: F.floor(x / GRID_STEP)).alias("cell")
-    cells = points.groupBy(cell).agg(_mean_point(), F.sum("weight").alias("size"))
-    return cells.orderBy(F.desc("size"), "cell").limit(SEED_CELLS).collect()
-
-
-def _best_start(cells: list[Row], k: int) -> np.ndarray:
-    """The centres of the best of several weighted k-means++ runs on the grid cells."""
-    points = np.array([cell.mean for cell in cells])
-    weights = np.array([cell.size for cell in cells], dtype=float)
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres[None]) ** 2).sum(axis=2)
-
-    def one_run() -> np.ndarray:
-        chosen, odds = [], weights
-        while len(chosen) < k and odds.sum() > 0:
-            chosen.append(random.choice(len(points), p=odds / odds.sum()))
-            odds = weights * distances(points[chosen]).min(axis=1)
-        centres, previous = points[chosen], None
-        for _ in range(MAX_PASSES):
-            labels = distances(centres).argmin(axis=1)
-            if np.array_equal(labels, previous):
-                break
-            shares = (labels == np.unique(labels)[:, None]) * weights
-            centres, previous = shares @ points / shares.sum(axis=1, keepdims=True), labels
-        return centres
-
-    runs = (one_run() for _ in range(STARTS))
-    return min(runs, key=lambda centres: weights @ distances(centres).min(axis=1))
-
-
-def _refine(points: DataFrame, means: np.ndarray, k: int) -> tuple[np.ndarray, list[Row]]:
-    """Lloyd's iteration on all points. Returns the centres and one summary row per cluster.
-
-    While there are fewer than `k` clusters, the outermost point of one starts another.
-    """
-    outermost = F.max(F.struct("nearest.distance", "point"))
-    for _ in range(MAX_PASSES):
-        centres = means
-        clusters = sorted(
-            points.select("*", _nearest(centres).alias("nearest"))
-            .groupBy("nearest.cluster")
-            .agg(
-                _mean_point(),
-                (F.sum("value") / F.sum("weight")).alias("value"),
-                F.when(F.count("*") > 1, outermost).alias("outer"),
-            )
-            .collect()
+def _constant(value: object, kind: str) -> Column:
+    """A nested value as one literal, so that every pass reuses the same generated code."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def _nearest(centres: str, k: int) -> tuple[Column, Column]:
+    """The squared distance to the closest of up to `k` centres in a column, and its index."""
+    axes = range(len(FIGURES))
+    distances = [
+        " + ".join(f"pow(point[{n}] - get({centres}, {index})[{n}], 2)" for n in axes)
+        for index in range(k)
+    ]
+    listed = f"array({', '.join(distances)})"
+    return F.expr(f"array_min({listed})"), F.expr(f"array_position({listed}, array_min({listed}))")
+
+
+def _per_start(points: DataFrame, starts: list[_Start]) -> DataFrame:
+    """Each point once per `start`, with that one's `centres` and `means`."""
+    states = [{"centres": start.centres, "means": start.means} for start in starts]
+    kind = "array<struct<centres: array<array<double>>, means: array<array<double>>>>"
+    numbered = F.posexplode(_constant(states, kind)).alias("start", "state")
+    return points.select("*", numbered).select(*points.columns, "start", "state.*")
+
+
+def _best_split(points: DataFrame, k: int) -> _Start:
+    """Lloyd's iteration, which lowers the cost in every pass and so ends without a limit."""
+    starts = [_Start() for _ in range(STARTS)]
+    while moving := [start for start in starts if not start.settled]:
+        if short := [start for start in moving if len(start.means) < k]:
+            _add_centre(points, short, k)
+        else:
+            _reassign(points, moving, k)
+    return min(starts, key=lambda start: round(start.cost, 6))
+
+
+def _add_centre(points: DataFrame, starts: list[_Start], k: int) -> None:
+    """Draw a point for each start, with odds of its weight times its squared distance."""
+    odds = F.col("weight") * F.coalesce(_nearest("means", k)[0], F.lit(1.0))
+    random_bits = F.shiftrightunsigned(F.xxhash64("point", "start", F.size("means")), 12)
+    winner = F.max_by("point", odds / -F.ln((random_bits + 0.5) / 2**52))
+    drawn = _per_start(points, starts).groupBy("start").agg(winner)
+    for number, point in drawn.collect():
+        starts[number].means.append(point)
+
+
+def _reassign(points: DataFrame, starts: list[_Start], k: int) -> None:
+    """Move every point to its nearest mean, unless that shows a start to have settled."""
+    distance, cluster = _nearest("means", k)
+    weight = F.col("weight")
+    summaries = (
+        _per_start(points, starts)
+        .withColumns({"distance": distance, "cluster": cluster, "was": _nearest("centres", k)[1]})
+        .groupBy("start", "cluster")
+        .agg(
+            _mean_point(),
+            (F.sum("value") / F.sum(weight)).alias("value"),
+            F.sum(weight * F.col("distance")).alias("cost"),
+            F.sum(weight).alias("customers"),
+            F.sum(F.when(F.col("was") == F.col("cluster"), 0).otherwise(weight)).alias("moved"),
+        )
+        .collect()
+    )
+    for number, start in enumerate(starts):
+        clusters = sorted(row for row in summaries if row.start == number)
+        cost, customers, moved = (
+            sum(row[name] for row in clusters) for name in ("cost", "customers", "moved")
+        )
+        start.settled = (
+            len(start.clusters) == k
+            and moved <= MAX_MISPLACED * customers
+            and (not moved or start.cost - cost <= TOLERANCE * cost)
         )
-        means = np.array([cluster.mean for cluster in clusters])
-        outer = [cluster.outer for cluster in clusters if cluster.outer]
-        if len(clusters) < k and outer:
-            means = np.vstack([means, max(outer).point])
-        elif means.shape == centres.shape and np.abs(means - centres).max() <= TOLERANCE:
-            break
-    return centres, clusters
+        start.cost = cost
+        if not start.settled:
+            start.centres, start.clusters = start.means, clusters
+            start.means = [row.mean for row in clusters]

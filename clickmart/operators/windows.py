@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickmart.operators.joins import lookup_join, null_safe_join
+from clickmart.sources.scratch import materialize
 
 MAX_SLICES = 8192
 SLICES_PER_PARTITION = 4
@@ -138,19 +139,39 @@ def _choose_cuts(rows: DataFrame, row_count: int, position: Column) -> tuple[Col
 def with_ntile(
     rows: DataFrame, name: str, tiles: int, order: Sequence[Column | str], keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Add `ntile(tiles)` over a total `order`. Reads `rows` several times, so store them first."""
-    one, size = F.lit(1), F.col("_size")
-    window = SlicedWindow(rows, keys, order)
-    placed = window.running(rows, _before=sum_before(one))
+    """Add `ntile(tiles)` over a total `order`. Reads `rows` several times, so store them first.
+
+    Only the slices in which a tile begins are sorted, to find its first row. Every row then gets
+    its tile by comparison with those.
+    """
+    window, part = SlicedWindow(rows, keys, order), [*keys, "_slice"]
+    sliced, group = window.sliced(rows), Window.partitionBy(*keys)
+    totals = {
+        "_size": F.sum("count").over(group),
+        "_before": F.sum("count").over(group.orderBy("_slice")) - F.col("count"),
+    }
+    # The first `_size % tiles` tiles hold one row more than the others.
+    places = ", ".join(
+        f"_size DIV {tiles} * {n} + least(_size % {tiles}, {n}) - _before" for n in range(tiles)
+    )
+    inside = f"filter(array({places}), place -> place >= 0 AND place < count) AS _firsts"
+    opening = sliced.groupBy(part).count().withColumns(totals).selectExpr(*part, inside)
+    position = F.struct(*[column.alias(f"by_{n}") for n, column in enumerate(window.order)])
+    place = F.row_number().over(Window.partitionBy(part).orderBy(*window.order)) - 1
+    firsts = (
+        lookup_join(sliced, opening.where("size(_firsts) > 0"), part)
+        .withColumn("_place", place.cast("long"))
+        .where("array_contains(_firsts, _place)")
+        .groupBy(*keys)
+        .agg(F.collect_list(position).alias("_bounds"))
+    )
     if keys:
-        placed = lookup_join(placed, rows.groupBy(*keys).agg(F.count("*").alias("_size")), keys)
+        bounded = lookup_join(rows, materialize(firsts), keys)
     else:
-        placed = placed.withColumn("_size", F.lit(window.row_count).cast("long"))
-    # The first `left_over` tiles hold one row more than the others.
-    smaller, left_over = F.call_function("div", size, F.lit(tiles)), size % tiles
-    ends = [smaller * tile + F.least(left_over, F.lit(tile)) for tile in range(1, tiles)]
-    tile_no = sum(((F.col("_before") >= end).cast("int") for end in ends), one)
-    return placed.select(*rows.columns, tile_no.alias(name))
+        bounds = rows.sparkSession.createDataFrame(firsts.toArrow())
+        bounded = rows.withColumn("_bounds", bounds.scalar())
+    passed = (F.when(F.get("_bounds", n) <= position, 1).otherwise(0) for n in range(tiles))
+    return bounded.select(*rows.columns, sum(passed).alias(name))
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.utc import utc_day
 from clickmart.operators.extract import filter_funnel_events
+from clickmart.operators.joins import lookup_join
 from clickmart.schemas import MONEY
+from clickmart.sources.scratch import materialize
 
 HLL_PRECISION = 14
 """2**14 registers: 8 KB per sketch and a standard error of 0.8%."""
@@ -15,8 +17,6 @@ HLL_PRECISION = 14
 KLL_SIZE = 2048
 """Quantile sketches of this size misplace a rank by about 0.15% of the rows at most."""
 
-_MAX_CENTS = 2**63 - 1
-
 
 def _distinct_sketch(column: str) -> Column:
     # Hashed first, because the sketch would ignore empty text.
@@ -62,20 +62,29 @@ def approx_value_percentiles(
 ) -> DataFrame:
     """Percentiles of paying customers' lifetime value per country.
 
-    The sketch holds whole cents rather than doubles, so each estimate is a value that occurs.
-    Only a value beyond 64-bit cents would be reported as the largest that fits.
+    Each estimate is a value that occurs. Sketches hold doubles, which blur the cents of huge
+    values, so a second pass sketches the offsets from the first estimate; near it, those are exact.
     """
     payers = customers.where(F.isnotnull("customer_id") & (F.col("lifetime_value") > 0))
-    cents = F.least(F.col("lifetime_value") * 100, F.lit(_MAX_CENTS)).cast("long")
-    countries = payers.groupBy("main_country").agg(
-        F.count("*").alias("customers"), F.kll_sketch_agg_bigint(cents, KLL_SIZE).alias("sketch")
+    value = F.col("lifetime_value")
+    payers = materialize(payers.select("main_country", value))
+
+    def sketched(amount: Column, percentile: int) -> Column:
+        sketch = F.kll_sketch_agg_double(amount.cast("double"), KLL_SIZE)
+        return F.kll_sketch_get_quantile_double(sketch, F.lit(percentile / 100))
+
+    def snapped(percentile: int) -> Column:
+        blurred = F.col(f"p{percentile}")
+        base, alike = blurred.cast("decimal(30,2)"), F.when(value.cast("double") == blurred, value)
+        refined = F.max(base) + sketched(value - base, percentile).cast("decimal(31,2)")
+        within = F.least(F.greatest(refined, F.min(alike)), F.max(alike))
+        return within.cast(MONEY).alias(f"p{percentile}")
+
+    rough = payers.groupBy("main_country").agg(
+        *[sketched(value, percentile).alias(f"p{percentile}") for percentile in percentiles]
     )
-
-    def estimate(percentile: int) -> Column:
-        found = F.kll_sketch_get_quantile_bigint("sketch", F.lit(percentile / 100))
-        return (found.cast(MONEY) / 100).cast(MONEY).alias(f"p{percentile}")
-
-    return countries.select("main_country", "customers", *map(estimate, percentiles))
+    countries = lookup_join(payers, materialize(rough), ["main_country"]).groupBy("main_country")
+    return countries.agg(F.count("*").alias("customers"), *map(snapped, percentiles))
 
 
 def heavy_users(events: DataFrame, one_in: int = 10_000) -> DataFrame:

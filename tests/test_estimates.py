@@ -1,6 +1,7 @@
 """Sketches and the Markov model against exact, brute-force answers."""
 
 from collections import Counter
+from decimal import Decimal
 from itertools import groupby
 
 import numpy as np
@@ -10,8 +11,10 @@ from clickmart.journeys import markov
 from clickmart.journeys.attribution import channel_removal_effect
 from clickmart.queries import estimates, journeys
 from clickmart.queries.definitions import sql_definition
+from clickmart.reports.estimates import approx_value_percentiles
+from clickmart.schemas import CUSTOMERS
 from tests.building import event, table
-from tests.comparing import assert_rows, assert_same_rows, run_sql
+from tests.comparing import assert_rows, run_sql
 
 
 @pytest.fixture(params=["odd_dir", "large_dir"])
@@ -127,19 +130,36 @@ def test_without_a_purchase_no_medium_has_an_effect(spark):
     assert_rows(channel_removal_effect(events), [("cpc", 1, None, None)])
 
 
-def test_a_chain_too_large_to_fetch_is_solved_in_spark(spark):
-    edges = [
-        (markov.START, "a", 90),
-        (markov.START, "dead end", 10),
-        ("a", "b", 3),
-        ("b", "a", 1),
-        ("a", markov.SUCCESS, 8),
-        ("a", markov.FAILURE, 80),
-        ("b", markov.SUCCESS, 2),
-        ("dead end", markov.FAILURE, 10),
-    ]
+def solved(spark, moves: Counter) -> dict[str, float]:
+    names = {("start",): markov.START, ("success",): markov.SUCCESS, ("failure",): markov.FAILURE}
+    edges = [(names.get(a, a), names.get(b, b), count) for (a, b), count in moves.items()]
     transitions = table(spark, edges, "from_step string, to_step string, transitions long")
-    assert_same_rows(
-        markov.removal_effects(transitions, max_dense_states=0).where("removal_effect > 0"),
-        markov.removal_effects(transitions).where("removal_effect > 0 AND state <> 'success'"),
-    )
+    return dict(markov.removal_effects(transitions).collect())
+
+
+def test_a_chain_with_a_dead_end_and_a_loop_that_is_hardly_ever_left(spark):
+    moves = Counter({(("start",), "a"): 90, (("start",), "dead end"): 10, ("a", "a"): 7})
+    moves.update({("a", "b"): 10**6 + 2, ("b", "a"): 10**6, ("b", ("success",)): 2})
+    moves.update({("a", ("success",)): 8, ("a", ("failure",)): 80, ("dead end", ("failure",)): 10})
+    effects = {
+        state: 1 - chance_of_success(moves, state) / chance_of_success(moves)
+        for state in ("a", "b", "dead end")
+    }
+    assert solved(spark, moves) == pytest.approx(effects, abs=1e-9)
+
+
+def test_a_long_tail_of_states_around_one_hub(spark):
+    """Paths begin at the hub, and each time go on through a rare state or end, at even odds."""
+    rare = [f"rare {number}" for number in range(5000)]
+    moves = Counter({(("start",), "hub"): 5000, ("hub", ("success",)): 5000})
+    moves.update(link for state in rare for link in (("hub", state), (state, "hub")))
+    assert solved(spark, moves) == pytest.approx({"hub": 1} | dict.fromkeys(rare, 1 / 5001))
+
+
+def test_percentiles_of_values_that_a_double_cannot_tell_apart(spark):
+    huge = Decimal("99999999999999999.90")
+    rows = [(str(cents), "B", huge + Decimal(cents) / 100, 1) for cents in range(1, 101)]
+    rows.append(("sole", "A", huge, 1))
+    steps = [huge + Decimal(percentile) / 100 for percentile in (25, 50, 75, 90, 99)]
+    found = approx_value_percentiles(table(spark, rows, CUSTOMERS))
+    assert_rows(found, [("A", 1, *[huge] * 5), ("B", 100, *steps)])

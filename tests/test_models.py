@@ -121,7 +121,30 @@ def test_clusters_are_tight_settled_and_numbered_by_value(request, spark, folder
         FROM raw_events WHERE user_pseudo_id IS NOT NULL GROUP BY ALL
     """
     assert_matches_sql(result.drop("cluster_no"), profiles, data_dir)
+    assert_sound_clusters(result)
+
+
+def test_a_rare_valuable_group_among_very_many_distinct_points(spark):
+    """Some 10,000 scattered points of two customers each, and 60 big buyers on points of one."""
+    rng = np.random.default_rng(0)
+    figures = np.expm1(rng.uniform(0, 1, (12_000, 4)) * [3, 4, 2, 5]).astype(int) + [1, 0, 0, 0]
+    figures = np.vstack([figures, figures, [[1, 0, 3000, 10**15 + n] for n in range(60)]])
+    users = spark.createDataFrame(pd.DataFrame(figures, columns=clusters.FIGURES).reset_index())
+    events = users.selectExpr(
+        "*", "explode(sequence(0, greatest(sessions, views + total_orders) - 1)) AS n"
+    ).selectExpr(
+        "string(index) AS user_pseudo_id",
+        "n % sessions AS session_id",
+        "CASE WHEN n < views THEN 'view_item' WHEN n < views + total_orders THEN 'purchase' END"
+        " AS event_name",
+        "CAST(if(n = 0, lifetime_value, 0) AS decimal(18,2)) AS purchase_revenue",
+    )
+    result = clusters.customer_behaviour_clusters(events)
+    assert result.where("total_orders = 3000").select("cluster_no").distinct().collect() == [(4,)]
+    assert_sound_clusters(result, slack=1.02)
+
 
+def assert_sound_clusters(result, slack=1.001):
     users = result.toArrow().to_pandas()
     figures = users[list(clusters.FIGURES)].astype(float)
     points = np.log1p(figures.clip(lower=0))
@@ -136,7 +159,7 @@ def test_clusters_are_tight_settled_and_numbered_by_value(request, spark, folder
     if own.sum() > goal:
         best = tightest_split(points.values)
         assert best > goal, "a split within the goal exists but was missed"
-        assert own.sum() <= 1.001 * best
+        assert own.sum() <= slack * best
 
 
 def test_there_are_no_more_clusters_than_distinct_points(spark):
@@ -145,7 +168,7 @@ def test_there_are_no_more_clusters_than_distinct_points(spark):
     assert_rows(found.select("customer_id", "cluster_no"), [("a", 1), ("b", 1), ("c", 2)])
 
 
-def test_points_in_one_grid_cell_still_get_clusters_of_their_own(spark):
+def test_very_close_points_still_get_clusters_of_their_own(spark):
     amounts = ["0", "100.00", "100.01", "100.02"]
     events = table(spark, [event(0, "purchase", amount, revenue=amount) for amount in amounts])
     found = clusters.customer_behaviour_clusters(events)
