@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from clickmart.functions.ratios import money_sum
 from clickmart.operators.incremental import distinct_values, on_days, with_admission
 from clickmart.operators.joins import lookup_join, stacked
+from clickmart.operators.marts import dim_customers
+from clickmart.plans.history import record_customers
 from clickmart.plans.refresh import (
+    backfill_days,
+    catch_up_sessions,
     each_load,
     refresh_marts,
-    restage_days,
     stage_load,
-    update_sessions,
 )
-from clickmart.queries.layers import admitted_log
 from clickmart.schemas import MONEY
 from clickmart.sources import inputs
 from clickmart.sources.scratch import scratch_folder
@@ -30,6 +31,13 @@ def _runs(spark: SparkSession, data_dir: str) -> list[tuple[int | None, DataFram
     return [(None, inputs.raw_events(spark, data_dir)), *deliveries]
 
 
+def _after_daily_runs(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = _new_warehouse(spark)
+    for load_no, events in _runs(spark, data_dir):
+        refresh_marts(warehouse, events, load_no)
+    return warehouse
+
+
 def full_refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all four tables from the whole log, and describe each as stored."""
     warehouse = _new_warehouse(spark)
@@ -73,18 +81,22 @@ def incremental_stage_replace_sessions(spark: SparkSession, data_dir: str) -> Da
 def incremental_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session table after an upsert per delivery, with the last load to touch each row."""
     warehouse = _new_warehouse(spark)
-    for load_no, events in _runs(spark, data_dir):
-        stage_load(warehouse.staging, events, load_no)
-        update_sessions(warehouse)
+    catch_up_sessions(warehouse, _runs(spark, data_dir))
     return warehouse.sessions.read()
 
 
 def incremental_refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of a first build and of one daily run per delivery."""
+    return _after_daily_runs(spark, data_dir).runs.read().orderBy("run_no")
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each customer's country, value and order count across the daily runs."""
     warehouse = _new_warehouse(spark)
-    for load_no, events in _runs(spark, data_dir):
-        refresh_marts(warehouse, events, load_no)
-    return warehouse.runs.read().orderBy("run_no")
+    for run_no, (load_no, events) in enumerate(_runs(spark, data_dir)):
+        stage_load(warehouse.staging, events, load_no)
+        record_customers(warehouse, dim_customers(warehouse.staging.read()), run_no)
+    return warehouse.customer_history.read()
 
 
 def resume_refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,16 +117,13 @@ def resume_refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restage the days on which the daily runs skipped events, and show what each day gained.
-
-    Staging and the session table start from exactly the events that those runs admit.
-    """
+    """Do the daily runs, backfill the days on which they skipped events, and show the gains."""
     delivered = with_admission(
         inputs.raw_events(spark, data_dir), inputs.raw_event_loads(spark, data_dir)
     )
     skipped = delivered.where("NOT admitted").select("event_date", "session_id")
     days = distinct_values(skipped, "event_date")
-    warehouse = _new_warehouse(spark)
+    warehouse = _after_daily_runs(spark, data_dir)
 
     def staged_per_day(when: str) -> DataFrame:
         return (
@@ -127,11 +136,8 @@ def backfill_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
 
-    stage_load(warehouse.staging, admitted_log(spark, data_dir))
-    update_sessions(warehouse)
     before = staged_per_day("before")
-    restage_days(warehouse.staging, inputs.whole_log(spark, data_dir), days)
-    update_sessions(warehouse)
+    backfill_days(warehouse, inputs.whole_log(spark, data_dir), days)
 
     sessions = skipped.distinct().groupBy("event_date")
     refreshed = sessions.agg(F.count("*").alias("sessions_refreshed"))

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from clickmart.operators.incremental import replace_by_key
 from clickmart.operators.marts import build_marts
 from clickmart.operators.staging import stage_events
-from clickmart.plans import refresh
+from clickmart.plans import history, refresh
+from clickmart.quality.lateness import incremental_session_drift
 from clickmart.sources import tables
+from clickmart.sources.scratch import materialize
 from clickmart.sources.warehouse import Warehouse
 from tests.building import SHOP, at, event, table
-from tests.comparing import assert_rows, assert_same_rows
+from tests.comparing import assert_rows, assert_same_rows, rows_shuffled
 
 FIRST = [row for row in SHOP if row["event_time"] <= at(5)]
 LATE = [event(4, "purchase", "u2", 2, "8.00"), event(11, session=7), event(None, event_date=None)]
@@ -46,12 +48,12 @@ def test_without_a_mark_the_whole_load_is_admitted(spark, warehouse, first):
     assert warehouse.staging.read().count() == len(first) + len(LATE)
 
 
-@pytest.mark.parametrize("max_overrides", [0, 16])
+@pytest.mark.parametrize("min_overrides", [0, 16])
 @pytest.mark.parametrize(("key", "survivors"), [("session_id", 9), ("user_pseudo_id", 10)])
 def test_replacing_by_key_drops_earlier_events(
-    spark, warehouse, monkeypatch, key, survivors, max_overrides
+    spark, warehouse, monkeypatch, key, survivors, min_overrides
 ):
-    monkeypatch.setattr(tables, "MAX_OVERRIDES", max_overrides)
+    monkeypatch.setattr(tables, "MIN_OVERRIDES", min_overrides)
     refresh.stage_load(warehouse.staging, table(spark, [*FIRST, event(0, user=None, session=None)]))
     before = warehouse.staging.read()
     refresh.stage_load(warehouse.staging, table(spark, SHOP), 1, replace_key=key)
@@ -114,6 +116,69 @@ def test_a_backfill_takes_in_corrected_events(spark, warehouse):
     assert_built_from(warehouse, corrected)
 
 
+def test_a_corrected_session_id_leaves_no_stale_row(spark, warehouse):
+    refresh.refresh_marts(warehouse, table(spark, SHOP))
+    corrected = [*SHOP[:-1], SHOP[-1] | {"session_id": 66}]
+    refresh.backfill_days(warehouse, table(spark, corrected), [20240101])
+    assert_built_from(warehouse, corrected)
+
+
+@pytest.mark.parametrize("min_overrides", [1, 16])
+def test_backfills_after_daily_runs_log_the_same_with_and_without_compaction(
+    spark, warehouse, monkeypatch, min_overrides
+):
+    monkeypatch.setattr(tables, "MIN_OVERRIDES", min_overrides)
+    refresh.refresh_marts(warehouse, table(spark, FIRST))
+    refresh.refresh_marts(warehouse, table(spark, SHOP + LATE), load_no=1)
+    for _ in range(2):
+        refresh.backfill_days(warehouse, table(spark, SHOP + LATE), [20240101, None])
+        assert_built_from(warehouse, SHOP + LATE)
+    refresh.refresh_marts(warehouse, table(spark, SHOP + LATE), load_no=1)
+    assert (warehouse.staging.batches()[0].kind == tables.COMPACTED) == (min_overrides == 1)
+    changes = ["run_no", "load_no", "admitted_events", "sessions_inserted", "sessions_updated"]
+    assert_rows(
+        warehouse.runs.read().select(*changes),
+        [(0, None, 7, 3, 0), (1, 1, 7, 4, 2), (2, None, 2, 0, 2), (3, None, 0, 0, 0)],
+    )
+
+
+def test_small_changes_shuffle_little_of_a_large_staging_table(spark, warehouse, configured):
+    configured("spark.sql.autoBroadcastJoinThreshold", -1)
+    sessions = F.explode(F.sequence(F.lit(100).cast("long"), F.lit(20_099)))
+    old = materialize(table(spark, [event(-1440)]).withColumn("session_id", sessions))
+    late, new = (table(spark, [event(minute, session=100)]) for minute in (-2880, 0))
+    refresh.catch_up_sessions(warehouse, [(None, old)])
+    with rows_shuffled(spark) as count:
+        refresh.restage_days(warehouse.staging, old.union(late), [20231230])
+        refresh.update_sessions(warehouse)
+        refresh.stage_load(warehouse.staging, new, 1, replace_key="session_id")
+        assert warehouse.staging.read().count() == 20_000
+        assert incremental_session_drift(old, late.withColumn("load_no", F.lit(1))).isEmpty()
+    assert count() < 500
+
+
+def test_customer_versions_open_only_on_a_change(spark, warehouse):
+    loads = [
+        [event(0), event(0, user=None)],
+        [event(1), event(1, "purchase", None, revenue=5), event(1, user="u2")],
+        [event(0, "purchase", revenue=9), event(2, country="Peru")],
+    ]
+    for load_no, load in enumerate(loads):
+        refresh.refresh_marts(warehouse, table(spark, load), load_no)
+    history.record_finished_runs(warehouse)
+    history.record_customers(warehouse, warehouse.customers.read(0), 2)
+    assert_rows(
+        warehouse.customer_history.read(),
+        [
+            ("u1", 0, 2, None, 0, 0),
+            ("u1", 2, None, "Peru", 0, 0),
+            (None, 0, 1, None, 0, 0),
+            (None, 1, None, None, 5, 1),
+            ("u2", 1, None, None, 0, 0),
+        ],
+    )
+
+
 def test_sessions_catch_up_with_several_staged_loads(spark, warehouse):
     for load_no, load in enumerate([SHOP[:1], FIRST, SHOP]):
         refresh.stage_load(warehouse.staging, table(spark, load), load_no)
