@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.ratios import count_sum, money_sum, percent
 from clickmart.functions.utc import HOUR, period_no
-from clickmart.operators.incremental import possible_copies, with_admission
+from clickmart.operators.incremental import events_of_sessions, possible_copies, with_admission
 from clickmart.operators.joins import stacked
+from clickmart.operators.marts import fact_sessions
+from clickmart.operators.staging import stage_events
 from clickmart.schemas import EVENT_COLUMNS, SESSIONS
+from clickmart.sources.scratch import materialize
 
 
 def skipped_late_events(history: DataFrame, loads: DataFrame) -> DataFrame:
@@ -26,35 +29,44 @@ def skipped_late_events(history: DataFrame, loads: DataFrame) -> DataFrame:
         F.count_if(time == mark).alias("at_mark"),
         F.count_if(skipped & time.isNull()).alias("untimed"),
     )
+    losses = _skipped_deliveries(history, judged).groupBy("load_no").agg(
+        count_sum("resent").alias("resent"), money_sum("revenue").alias("lost_revenue")
+    )
+    return outcomes.join(losses, "load_no", "left").fillna(0, ["resent", "lost_revenue"])
+
 
+def _skipped_deliveries(history: DataFrame, judged: DataFrame) -> DataFrame:
+    """Per skipped event and load: its `new` or `resent` copies, and the `revenue` of new ones."""
+    skipped = ~F.col("admitted")
     deliveries = (
         possible_copies(stacked([history, judged]), judged.where(skipped))
-        .groupBy(*EVENT_COLUMNS, "load_no")
+        .groupBy(*EVENT_COLUMNS, "load_no", "mark")
         .agg(F.count_if(skipped).alias("skipped"))
     )
     # One row per event and delivery; the history's null load number comes first.
     by_arrival = Window.partitionBy(*EVENT_COLUMNS).orderBy(F.asc_nulls_first("load_no"))
-    deliveries = deliveries.withColumn("is_new", F.row_number().over(by_arrival) == 1)
-    is_new, copies = F.col("is_new"), F.col("skipped")
-    losses = deliveries.groupBy("load_no").agg(
-        count_sum(F.when(~is_new, copies)).alias("resent"),
-        money_sum(F.when(is_new, copies * F.col("purchase_revenue"))).alias("lost_revenue"),
-    )
-    return outcomes.join(losses, "load_no", "left").fillna(0, ["resent", "lost_revenue"])
+    new = F.when(F.row_number().over(by_arrival) == 1, F.col("skipped")).otherwise(0)
+    counted = deliveries.withColumn("new", new).where("skipped > 0")
+    return counted.selectExpr("*", "skipped - new AS resent", "new * purchase_revenue AS revenue")
 
 
 def late_arrival_profile(history: DataFrame, loads: DataFrame) -> DataFrame:
     """How far behind their load's mark the skipped events are, in whole hours.
 
-    A filter that looked `lookback_hours` behind the mark would take in that row's events and those
-    of all rows before it: `recovered_pct` of the skipped events that have a time.
+    A filter that looked `lookback_hours` behind the mark would take in that row's new events and
+    those of all rows before it: `recovered_pct` of the new skipped events that have a time. It
+    would also double the `resent_events`, which were delivered before.
     """
     behind = F.unix_micros("mark") - F.unix_micros("event_time")
     hours = (
-        with_admission(history, loads)
+        _skipped_deliveries(history, with_admission(history, loads))
         .where(behind >= 0)
         .groupBy((period_no(behind, HOUR) + 1).alias("lookback_hours"))
-        .agg(F.count("*").alias("event_count"), money_sum("purchase_revenue").alias("revenue"))
+        .agg(
+            count_sum("new").alias("event_count"),
+            money_sum("revenue").alias("revenue"),
+            count_sum("resent").alias("resent_events"),
+        )
     )
     # One row per hour is left, so the window needs no partitioning.
     so_far = Window.orderBy("lookback_hours")
@@ -63,6 +75,19 @@ def late_arrival_profile(history: DataFrame, loads: DataFrame) -> DataFrame:
     return hours.withColumn("recovered_pct", percent(events.over(so_far), events.over(whole)))
 
 
+def incremental_session_drift(history: DataFrame, loads: DataFrame) -> DataFrame:
+    """The `session_drift` that one incremental run per load leaves.
+
+    Only a session with a skipped event can differ, so no other is built.
+    """
+    judged = with_admission(history, loads)
+    affected = judged.where("NOT admitted").select("session_id").distinct()
+    whole_log = stacked([history.withColumn("admitted", F.lit(True)), judged])
+    events = materialize(events_of_sessions(whole_log.select(*EVENT_COLUMNS, "admitted"), affected))
+    staged = stage_events(events)
+    return session_drift(fact_sessions(staged.where("admitted")), fact_sessions(staged))
+
+
 def session_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The sessions in which a maintained fact table differs from a full rebuild.
 

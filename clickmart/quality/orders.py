@@ -6,19 +6,20 @@ from pyspark.sql import functions as F
 from clickmart.functions.ratios import count_sum, money_sum
 from clickmart.functions.utc import MINUTE
 from clickmart.operators.joins import stacked
-from clickmart.operators.windows import SlicedWindow, max_before, min_after
+from clickmart.operators.windows import SlicedWindow, max_before, min_after, sum_before
 from clickmart.schemas import MONEY
-from clickmart.sources.scratch import materialize
+from clickmart.sources.scratch import WorkingTables, materialize
 
 
 def reconcile_orders(
-    events: DataFrame, orders: DataFrame, tolerance_minutes: int = 10
+    events: DataFrame, orders: DataFrame, tolerance_minutes: int = 30
 ) -> DataFrame:
     """One row per order, and per tracked purchase that belongs to none, with a `finding`.
 
     `orders` has a unique `order_id`, `customer_id`, `order_time` and `order_amount`. Events carry
-    no order id, so a purchase goes to its user's nearest order within the tolerance, the earlier
-    of two equally near ones. The findings are:
+    no order id, so purchases and orders of one user are paired within the tolerance: first those of
+    equal amount, then those that are still free. A purchase that is left repeats the nearest order
+    of its amount, as do its exact copies. The findings are:
 
     - 'missing': the order was never tracked.
     - 'doubled': it was tracked more than once.
@@ -31,20 +32,20 @@ def reconcile_orders(
     purchases = (
         events.where(F.col("event_name") == "purchase")
         .withColumnRenamed("user_pseudo_id", "customer_id")
-        .groupBy("customer_id", F.unix_micros("event_time").alias("at"))
+        .withColumn("amount", F.col("purchase_revenue"))
+        .groupBy("customer_id", F.unix_micros("event_time").alias("at"), "amount")
         .agg(F.count("*").alias("tracked_events"), money_sum("purchase_revenue").alias("tracked"))
     )
-    booked = orders.select(
-        "customer_id", F.unix_micros("order_time").alias("at"), "order_id", "order_amount"
+    booked = orders.selectExpr(
+        "customer_id", "unix_micros(order_time) AS at", "order_amount AS amount", "order_id"
     )
-    timeline = materialize(stacked([booked, purchases]))
-    cases = _assign_orders(timeline, tolerance_minutes * MINUTE)
+    cases = _assign_orders(stacked([booked, purchases]), tolerance_minutes * MINUTE)
 
     is_order = F.isnull("tracked_events")
     unmatched_at = F.when(F.isnull("order_id"), F.col("at")).alias("unmatched_at")
     totals = cases.groupBy("order_id", "customer_id", unmatched_at).agg(
         F.timestamp_micros(F.max(F.when(is_order, F.col("at")))).alias("order_time"),
-        F.max("order_amount").cast(MONEY).alias("order_amount"),
+        F.max(F.when(is_order, F.col("amount"))).cast(MONEY).alias("order_amount"),
         F.timestamp_micros(F.min(F.when(~is_order, F.col("at")))).alias("tracked_time"),
         count_sum("tracked_events").alias("tracked_events"),
         money_sum("tracked").alias("tracked_revenue"),
@@ -61,12 +62,60 @@ def reconcile_orders(
 
 
 def _assign_orders(timeline: DataFrame, tolerance: int) -> DataFrame:
-    """Fill in each purchase's `order_id` from the orders next to it in its user's time line."""
-    at, is_purchase = F.col("at"), F.isnotnull("tracked_events")
-    findable = ~is_purchase & F.isnotnull("customer_id") & at.isNotNull()
-    order = F.when(findable, F.struct("at", "order_id"))
-    placed = SlicedWindow(timeline, ["customer_id"], [at, is_purchase, "order_id"]).running(
-        timeline, earlier=max_before(order), later=min_after(order)
+    """Fill in the `order_id` of each purchase that belongs to an order."""
+    with WorkingTables(timeline.sparkSession) as working:
+        timeline = working.store(timeline.withColumn("is_purchase", F.isnotnull("tracked_events")))
+        findable = F.isnotnull("customer_id") & F.isnotnull("at")
+        free, settled = timeline.where(findable), []
+        for keys in (["customer_id", "amount"], ["customer_id"]):
+            tried = _pair(free, keys, tolerance, working)
+            free = tried.where("NOT paired").select(timeline.columns)
+            settled.append(tried.where("paired").select(timeline.columns))
+        repeats = _to_nearest_order(stacked([*settled, free]), tolerance)
+        return materialize(repeats.select(timeline.columns).union(timeline.where(~findable)))
+
+
+def _pair(rows: DataFrame, keys: list[str], tolerance: int, working: WorkingTables) -> DataFrame:
+    """Pair orders and purchases one to one within `keys`, and mark both as `paired`.
+
+    Orders open and purchases close like brackets, so partners are neighbours at one depth however
+    many orders are open. A purchase takes the order before it, or else a free one after it.
+    """
+    at, is_purchase = F.col("at"), F.col("is_purchase")
+    order = ["at", "is_purchase", "order_id", "amount"]
+    opened = SlicedWindow(rows, keys, order).running(
+        rows, depth=sum_before(F.when(is_purchase, -1).otherwise(1))
+    )
+    nested = working.store(opened.withColumn("depth", F.col("depth") - is_purchase.cast("int")))
+    window = SlicedWindow(nested, [*keys, "depth"], order)
+
+    own = F.struct(*order)
+    placed = window.running(window.sliced(nested), before=max_before(own), after=min_after(own))
+    since, until = at - F.col("before.at"), F.col("after.at") - at
+    in_turn = F.coalesce(F.when(is_purchase, since).otherwise(until) <= tolerance, F.lit(False))
+
+    own = F.struct(*order, "in_turn")
+    placed = window.running(
+        placed.withColumn("in_turn", in_turn), earlier=max_before(own), later=min_after(own)
+    )
+    free_gap = F.when(is_purchase & ~F.col("later.in_turn"), until).when(
+        ~is_purchase & ~F.col("earlier.in_turn"), since
+    )
+    out_of_turn = F.coalesce(free_gap <= tolerance, F.lit(False))
+    partner = F.when(F.col("in_turn"), F.col("before")).when(out_of_turn, F.col("after"))
+    pairing = {
+        "order_id": F.coalesce("order_id", partner["order_id"]),
+        "paired": F.col("in_turn") | out_of_turn,
+    }
+    return working.store(placed.withColumns(pairing).select(*rows.columns, "paired"))
+
+
+def _to_nearest_order(rows: DataFrame, tolerance: int) -> DataFrame:
+    """Give each purchase without an order the nearest one of its amount; the earlier wins ties."""
+    at = F.col("at")
+    order = F.when(~F.col("is_purchase"), F.struct("at", "order_id"))
+    placed = SlicedWindow(rows, ["customer_id", "amount"], [at, "is_purchase", "order_id"]).running(
+        rows, earlier=max_before(order), later=min_after(order)
     )
     since, until = at - F.col("earlier.at"), F.col("later.at") - at
     nearest = F.least(since, until)

@@ -1,8 +1,19 @@
 WITH robots AS (
     SELECT customer_id FROM {approx_heavy_users} WHERE 100 * approx_events >= total_events
+), events AS (
+    SELECT *, unnest(['all', if(user_pseudo_id IN (FROM robots), 'robots', 'others')]) AS visitors
+    FROM {stage_events}
 ), sessions AS (
-    SELECT *, unnest(['all', if(customer_id IN (FROM robots), 'robots', 'others')]) AS visitors
-    FROM {fact_sessions}
+    SELECT
+        visitors,
+        session_id,
+        max(if(event_name = 'view_item', 1, 0)) AS is_view_item,
+        max(if(event_name = 'add_to_cart', 1, 0)) AS is_add_to_cart,
+        max(if(event_name = 'begin_checkout', 1, 0)) AS is_begin_checkout,
+        max(if(event_name = 'purchase', 1, 0)) AS is_purchase,
+        sum(purchase_revenue) AS session_revenue
+    FROM events
+    GROUP BY ALL
 )
 SELECT
     visitors,

@@ -1,13 +1,3 @@
-WITH delivered AS (
-    SELECT *, to_json(row(*COLUMNS(* EXCLUDE (load_no, mark, is_admitted)))) AS content
-    FROM {judged_loads}
-), history AS (
-    SELECT to_json(row(*COLUMNS(*))) AS content FROM raw_events
-), compared AS (
-    SELECT *, content IN (SELECT content FROM history)
-        OR load_no > min(load_no) OVER (PARTITION BY content) AS seen_before
-    FROM delivered
-)
 SELECT
     load_no,
     mark,
@@ -18,5 +8,5 @@ SELECT
     count(*) FILTER (NOT is_admitted AND event_time IS NULL) AS untimed,
     count(*) FILTER (NOT is_admitted AND seen_before) AS resent,
     coalesce(sum(purchase_revenue) FILTER (NOT is_admitted AND NOT seen_before), 0) AS lost_revenue
-FROM compared
+FROM {compared_loads}
 GROUP BY ALL

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.measures import STAGE_TOTALS, funnel_measures, session_totals
 from clickmart.functions.ratios import money_sum, percent, rounded_ratio
-from clickmart.operators.marts import Marts, dated_sessions, fact_sessions
+from clickmart.operators.marts import Marts, dated_sessions, merge_sessions, session_parts
 from clickmart.reports.estimates import heavy_users
 from clickmart.schemas import FUNNEL_STAGES, STAGE_FLAGS
 
@@ -97,14 +97,13 @@ def robot_impact(staged: DataFrame, one_in: int = 100) -> DataFrame:
     """Funnel measures of the sessions of 'robots', of 'others' and of 'all' visitors.
 
     A robot is a user with at least one in `one_in` events, so there are at most `one_in` of them.
+    Each row's sessions are built from its own events, so 'others' is the funnel as if the robots
+    had never come. An id that both sides use counts on each, and once under 'all'.
     """
-    robots = F.broadcast(heavy_users(staged, one_in).select("customer_id", "events"))
-    visitors = F.when(F.isnotnull("events"), "robots").otherwise("others")
-    return (
-        fact_sessions(staged)
-        .join(robots, "customer_id", "left")
-        .withColumn("visitors", visitors)
-        .rollup("visitors")
-        .agg(*session_totals())
-        .select(F.coalesce("visitors", F.lit("all")).alias("visitors"), *funnel_measures())
-    )
+    robots = heavy_users(staged, one_in).selectExpr("customer_id AS user_pseudo_id", "events")
+    sides = F.array(F.lit("all"), F.when(F.isnotnull("events"), "robots").otherwise("others"))
+    flagged = staged.join(F.broadcast(robots), "user_pseudo_id", "left")
+    parts = session_parts(flagged, F.explode(sides).alias("visitors"))
+    sessions = merge_sessions(parts, key=("visitors", "session_id"))
+    totals = sessions.groupBy("visitors").agg(*session_totals())
+    return totals.select("visitors", *funnel_measures())

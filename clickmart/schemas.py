@@ -85,7 +85,7 @@ EVENT_EXPORT = record(
 EXTRACT_LINES = record(file_name=StringType(), line_no=LongType(), line_text=StringType())
 
 ORDERS = record(
-    order_id=StringType(), customer_id=StringType(), order_time=TimestampType(), order_amount=AMOUNT
+    order_id=LongType(), customer_id=StringType(), order_time=TimestampType(), order_amount=AMOUNT
 )
 
 SESSIONS = record(

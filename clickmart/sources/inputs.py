@@ -1,4 +1,4 @@
-"""The four input tables of a data folder, each stored as `<name>.parquet`."""
+"""The input tables of a data folder, each stored as `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,3 +30,8 @@ def event_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """An archive of CSV extracts, one row per line."""
     return read_table(spark, f"{data_dir}/extract_lines.parquet", schemas.EXTRACT_LINES)
+
+
+def shop_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that the shop's own system took."""
+    return read_table(spark, f"{data_dir}/shop_orders.parquet", schemas.ORDERS)
