@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.operators.joins import stacked
-from clickmart.plans import end_to_end, ingest, publish, refresh, verify
+from clickmart.plans import end_to_end, history, ingest, publish, refresh, release, verify
 from clickmart.quality.orders import reconcile_orders
 from clickmart.queries.registry import all_queries
 from clickmart.schemas import EVENT_EXPORT, LOADED_EVENTS, ORDERS, RAW_EVENTS
@@ -81,6 +81,23 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     refresh.backfill_days(Warehouse(spark, args.warehouse), _raw(spark, args.raw), args.days)
 
 
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Add the customers' changes in the runs since the last call to their stored history."""
+    history.record_finished_runs(Warehouse(spark, args.warehouse))
+
+
+def _release(spark: SparkSession, args: Namespace) -> None:
+    """Build and test the marts, and publish them if they pass; else exit with status 1."""
+    if not release.publish_tested_marts(_raw(spark, args.raw), args.target, not args.keep_flawed):
+        raise verify.QualityGateClosed("the marts were not published")
+
+
+def _hand_over(spark: SparkSession, args: Namespace) -> None:
+    """Take a range of export days through CSV into the raw table, setting misfits aside."""
+    export = read_table(spark, args.export, EVENT_EXPORT)
+    ingest.hand_over_as_csv(export, args.first_day, args.last_day, args.target, args.table)
+
+
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Run the schema tests and quality checks; exit with status 1 if any fails."""
     tables = {"raw_events": _raw(spark, args.raw), **Warehouse(spark, args.warehouse).models()}
@@ -91,7 +108,7 @@ def _check(spark: SparkSession, args: Namespace) -> None:
 
 def _reconcile(spark: SparkSession, args: Namespace) -> None:
     """Match tracked purchases to the shop's orders, and store a finding for each."""
-    findings = reconcile_orders(_raw(spark, args.raw), read_table(spark, args.orders, ORDERS))
+    findings = reconcile_orders(_raw(spark, args.raw), spark.read.parquet(args.orders))
     stored = materialize_table(findings, args.target, "order_reconciliation")
     stored.groupBy("finding").agg(F.count("*"), F.sum("difference")).show()
 
@@ -131,8 +148,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         job = STREAMS[args.job](rows, args.target)
     else:
         no_events = spark.createDataFrame([], RAW_EVENTS).limit(0)
-        history = _raw(spark, args.history) if args.history else no_events
-        job = STREAMS_AFTER_HISTORY[args.job](rows, args.target, history)
+        earlier = _raw(spark, args.history) if args.history else no_events
+        job = STREAMS_AFTER_HISTORY[args.job](rows, args.target, earlier)
     if args.every is None:
         job.drain()
     else:
@@ -181,6 +198,11 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("backfill", _backfill, "raw", "warehouse")
     sub.add_argument("--days", required=True, nargs="+", type=_day, help="yyyymmdd, or null")
 
+    sub = command("release", _release, "raw", "target")
+    sub.add_argument("--keep-flawed", action="store_true", help="quarantine no events")
+
+    command("hand-over", _hand_over, "export", "first-day", "last-day", "target", "table")
+    command("history", _history, "warehouse")
     command("check", _check, "raw", "warehouse", "target")
     command("reconcile", _reconcile, "raw", "orders", "target")
     command("publish", _publish, "warehouse", "target")

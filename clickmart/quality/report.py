@@ -70,7 +70,11 @@ def check_null_rates(
             name,
             tables[name],
             F.coalesce(percent(F.count_if(F.isnull(column)), F.count("*")), F.lit(0)),
-            f"percent of rows without {column}",
+            F.format_string(
+                f"percent of rows without {column}: %d of %d",
+                F.count_if(F.isnull(column)),
+                F.count("*"),
+            ),
             threshold=f"<= {limit}",
         )
         for name, columns in limits.items()

@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmart.operators.incremental import with_admission
 from clickmart.operators.marts import Marts, build_marts
 from clickmart.operators.staging import stage_events
 from clickmart.session import run_together
@@ -17,13 +16,6 @@ def staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_events(inputs.raw_events(spark, data_dir))
 
 
-def admitted_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history and the delivered events that one incremental run per delivery takes in."""
-    history = inputs.raw_events(spark, data_dir)
-    delivered = with_admission(history, inputs.raw_event_loads(spark, data_dir))
-    return history.unionByName(delivered.where("admitted").select(*history.columns))
-
-
 def lazy_marts(spark: SparkSession, data_dir: str) -> Marts:
     """Marts for a single use: Spark computes only the tables and columns that it needs."""
     return build_marts(staged(spark, data_dir))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.ratios import count_sum, money_sum
 from clickmart.operators.joins import stacked
-from clickmart.plans import publish
+from clickmart.plans import publish, release
 from clickmart.queries.layers import lazy_marts, stored_marts
 from clickmart.schemas import MONEY
+from clickmart.sources import inputs
 from clickmart.sources.csv_exports import read_records
 from clickmart.sources.scratch import scratch_folder
 
@@ -53,3 +54,15 @@ def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
     tables = publish.refresh_dashboard(stored_marts(spark, data_dir), scratch_folder(spark))
     return stacked(describe(name, rows) for name, rows in tables.items())
+
+
+def publish_tested_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of three gated builds, which shows what the dashboard sees after each.
+
+    They take the history, the whole log as it is, and the whole log less its flawed events.
+    """
+    target, whole_log = scratch_folder(spark), inputs.whole_log(spark, data_dir)
+    release.publish_tested_marts(inputs.raw_events(spark, data_dir), target)
+    release.publish_tested_marts(whole_log, target, quarantine=False)
+    release.publish_tested_marts(whole_log, target)
+    return release.Releases(spark, target).runs.read().orderBy("run_no")

@@ -8,8 +8,10 @@ from clickmart.operators.marts import fact_sessions
 from clickmart.operators.staging import stage_events
 from clickmart.plans import verify
 from clickmart.quality import audits, lateness, schema_tests, violations
+from clickmart.quality.orders import reconcile_orders
+from clickmart.quality.profile import column_profile
 from clickmart.quality.schema_tests import RULES, AcceptedValues, NotNull, Relationship, Unique
-from clickmart.queries.layers import admitted_log, all_layers, lazy_marts, staged, stored_marts
+from clickmart.queries.layers import all_layers, lazy_marts, staged, stored_marts
 from clickmart.sources import inputs
 from clickmart.sources.scratch import materialize, scratch_folder
 
@@ -35,6 +37,11 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return verify.quality_summary(results)
 
 
+def warehouse_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls and distinct values of every column in every layer, against the unrounded limits."""
+    return column_profile(all_layers(spark, data_dir, lazy_marts(spark, data_dir)))
+
+
 def violations_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated values of each mart's key, and of the key by which staging can be replaced."""
     models = all_layers(spark, data_dir, lazy_marts(spark, data_dir))
@@ -109,12 +116,16 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_session_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that the daily runs leave missing or different from a full refresh."""
-    return lateness.session_drift(
-        fact_sessions(stage_events(admitted_log(spark, data_dir))),
-        fact_sessions(stage_events(inputs.whole_log(spark, data_dir))),
+    return lateness.incremental_session_drift(
+        inputs.raw_events(spark, data_dir), inputs.raw_event_loads(spark, data_dir)
     )
 
 
+def order_backend_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop's orders that tracking missed, doubled or misvalued, and purchases without one."""
+    return reconcile_orders(inputs.raw_events(spark, data_dir), inputs.shop_orders(spark, data_dir))
+
+
 def shared_session_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session ids used by several users, and the revenue credited to the wrong one."""
     return audits.shared_session_ids(inputs.raw_events(spark, data_dir))

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickmart.queries.ingestion import event_param_lookup
 from clickmart.queries.layers import lazy_marts, staged
-from clickmart.reports import channels, customers, funnel, markets, segments
+from clickmart.reports import channels, customers, funnel, markets, pages, segments
 
 
 def funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,6 +162,30 @@ def slice_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.slice_metrics(november, ["main_country", "traffic_source"], slicers)
 
 
+def slice_customer_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer page for unpaid or unknown channels, in two markets and the unknown one."""
+    slicers = {
+        "main_country": ["Veldovia", "North Pellavia", None],
+        "traffic_medium": ["organic", "referral", None],
+    }
+    return segments.customer_page(lazy_marts(spark, data_dir), slicers)
+
+
+def market_funnel_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At which funnel step each market falls behind, given its mix of channels and devices."""
+    return markets.market_funnel_gaps(lazy_marts(spark, data_dir))
+
+
+def landing_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing page, the visits that go no further, view a product, check out and buy."""
+    return pages.landing_page_performance(event_param_lookup(spark, data_dir))
+
+
+def products_viewed_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product page, the ten others that its viewers are most likely to have seen."""
+    return pages.products_viewed_together(event_param_lookup(spark, data_dir), marker="/goods/")
+
+
 def acquisition_channel_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which channels first bring the customers who buy, buy again and are worth most."""
     return segments.acquisition_channel_value(staged(spark, data_dir))

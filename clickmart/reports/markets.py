@@ -98,3 +98,37 @@ def repeat_purchase_by_country(events: DataFrame, customers: DataFrame) -> DataF
         fraction(fraction("one_time_buyers", "buyers"), usual_share).alias("one_time_index"),
         (F.col("median") / DAY).alias("median_days_to_second"),
     )
+
+
+def market_funnel_gaps(marts: Marts) -> DataFrame:
+    """Per country and funnel step: the sessions that took it, against those expected to.
+
+    A session is expected to take a step as often as all eligible ones with its channel and device.
+    Every session may view an item, viewers may check out, and those may buy; carts are too poorly
+    tracked to count. A very negative `z_score` marks the step at which a market needs an audit.
+    """
+    mix, counts = ["traffic_sk", "device_category", "step"], ["eligible", "reached"]
+    sums = [F.sum(name).alias(name) for name in counts]
+    steps = marts.fact_sessions.where(F.isnotnull("session_id")).selectExpr(
+        "*",
+        """stack(3, 'view_item', 1, is_view_item,
+            'begin_checkout', is_view_item, is_begin_checkout,
+            'purchase', is_begin_checkout, is_purchase) AS (step, eligible, reached)""",
+    )
+    per_customer = steps.where("eligible = 1").groupBy("customer_id", *mix).agg(*sums)
+    located = per_customer.join(marts.dim_customers, "customer_id")
+    cells = located.groupBy("main_country", *mix).agg(*sums)
+    # A partition has one row per country.
+    reached, eligible = (F.sum(name).over(Window.partitionBy(mix)) for name in reversed(counts))
+    expected = F.col("eligible") * F.col("chance")
+    spread = F.sqrt(F.sum(expected * (1 - F.col("chance"))))
+    return (
+        cells.withColumn("chance", reached / eligible)
+        .groupBy("main_country", "step")
+        .agg(
+            F.sum("eligible").alias("eligible_sessions"),
+            F.sum("reached").alias("reached_sessions"),
+            F.sum(expected).alias("expected_sessions"),
+            F.try_divide(F.sum("reached") - F.sum(expected), spread).alias("z_score"),
+        )
+    )

@@ -13,12 +13,16 @@ from clickmart.functions.keys import earliest
 from clickmart.functions.measures import funnel_measures, session_totals, summed_totals
 from clickmart.functions.ratios import fraction, money_sum, percent
 from clickmart.operators.bands import LTV_BANDS, with_ltv_band
-from clickmart.operators.joins import lookup_join
+from clickmart.operators.joins import lookup_join, stacked
 from clickmart.operators.marts import Marts, customer_parts, fact_sessions, merge_customers
 from clickmart.schemas import CHANNEL
+from clickmart.sources.scratch import materialize
 
 SLICERS = ("traffic_source", "device_category", "main_country", "ltv_segment")
 
+Slicers = Mapping[str, Sequence[str | None]]
+"""The selected members of some dimensions, where None selects null."""
+
 
 def _customer_cells(marts: Marts) -> DataFrame:
     """Session totals per customer, channel key and device, with the customer's country and band."""
@@ -41,19 +45,66 @@ def for_period(marts: Marts, staged: DataFrame, first_day: int, last_day: int) -
     return marts._replace(fact_sessions=fact_sessions(period))
 
 
-def slice_metrics(
-    marts: Marts, by: Sequence[str], slicers: Mapping[str, Sequence[str]] | None = None
-) -> DataFrame:
+def slice_metrics(marts: Marts, by: Sequence[str], slicers: Slicers | None = None) -> DataFrame:
     """Funnel measures grouped `by` any dimensions, for the values that the `slicers` select.
 
     Both may name the `SLICERS` and `traffic_medium`. Use `for_period` to slice by time.
     """
-    cells = _cells(marts)
-    for column, values in (slicers or {}).items():
-        cells = cells.where(F.col(column).isin(*values))
+    cells = _selected(_cells(marts), slicers or {})
     return cells.groupBy(*by).agg(*summed_totals()).select(*by, *funnel_measures())
 
 
+def _selected(rows: DataFrame, slicers: Slicers) -> DataFrame:
+    for column, members in slicers.items():
+        listed = F.col(column).isin([member for member in members if member is not None])
+        rows = rows.where(listed | F.isnull(column) if None in members else listed)
+    return rows
+
+
+def select_customers(marts: Marts, slicers: Slicers) -> DataFrame:
+    """The customers whom the slicers of `slice_metrics` select, with their band among all.
+
+    Slicers on channel and device select those with a session that meets all of them.
+    """
+    if unknown := set(slicers) - {*SLICERS, *CHANNEL}:
+        raise ValueError(f"There is no slicer on {', '.join(sorted(unknown))}.")
+
+    def on(*columns: str) -> Slicers:
+        return {column: slicers[column] for column in columns if column in slicers}
+
+    customers = _selected(with_ltv_band(marts.dim_customers), on("main_country", "ltv_segment"))
+    sessions = _selected(marts.fact_sessions, on("device_category"))
+    if on(*CHANNEL):
+        channels = _selected(marts.dim_traffic, on(*CHANNEL)).select("traffic_sk").dropna()
+        sessions = lookup_join(sessions, channels, ["traffic_sk"], "left_semi")
+    if not on("device_category", *CHANNEL):
+        return customers
+    return customers.join(sessions.select("customer_id").distinct(), "customer_id", "left_semi")
+
+
+def customer_page(marts: Marts, slicers: Slicers | None = None, top: int = 200) -> DataFrame:
+    """The three visuals of the dashboard's customer page, for the same `select_customers`.
+
+    'distribution' has a row per band, 'scatter' one per order count and value, and 'top' one for
+    each of the most valuable customers. Every row counts its `customers` and their `total_value`.
+    """
+    customers = materialize(select_customers(marts, slicers or {}))
+    totals = [F.count("*").alias("customers"), money_sum("lifetime_value").alias("total_value")]
+    by_value = [F.desc("lifetime_value"), F.asc_nulls_last("customer_id")]
+    # Only `top` rows are left for the window.
+    rank = F.row_number().over(Window.orderBy(*by_value))
+    ranked = customers.orderBy(*by_value).limit(top).withColumn("top_rank", rank)
+    point = ["total_orders", "lifetime_value"]
+    details = ["ltv_segment", *point, "top_rank", "customer_id", "main_country"]
+    visuals = {
+        "distribution": customers.groupBy("ltv_segment"),
+        "scatter": customers.groupBy(point),
+        "top": ranked.groupBy(details),
+    }
+    page = stacked(own.agg(F.lit(name).alias("visual"), *totals) for name, own in visuals.items())
+    return page.select("visual", *details, "customers", "total_value")
+
+
 def slicer_cube(marts: Marts, slicers: Sequence[str] = SLICERS) -> DataFrame:
     """Funnel measures for every combination of slicer values, with all subtotals.
 

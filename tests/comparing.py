@@ -1,14 +1,16 @@
 """Comparing Spark results with each other and with DuckDB."""
 
+import uuid
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-INPUT_TABLES = ("raw_events", "raw_event_loads", "event_export", "extract_lines")
+INPUT_TABLES = ("raw_events", "raw_event_loads", "event_export", "extract_lines", "shop_orders")
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -62,3 +64,24 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text; the adaptive one once the result has been collected."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def rows_shuffled(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Yields a function that counts the rows shuffled by this thread's jobs in the block."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+
+    def count() -> int:
+        tracker, inner = context.statusTracker(), context._jsc.sc()
+        inner.listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        # Spark soon forgets the stages that it skipped.
+        known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+        stages = map(inner.statusStore().lastStageAttempt, known)
+        return sum(stage.shuffleWriteRecords() for stage in stages)
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield count
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)

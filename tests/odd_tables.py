@@ -75,7 +75,7 @@ BAD_FIELDS = {
 
 
 def write(folder: Path, seed: int, events: int) -> str:
-    """Write the four input tables, with about `events` rows of history, and return the folder."""
+    """Write the input tables, with about `events` rows of history, and return the folder."""
     dice = random.Random(seed)
     history = _events(dice, events, days=[-18600, -45, -20, -1, 0, 3, 29])
     tables = {
@@ -83,6 +83,7 @@ def write(folder: Path, seed: int, events: int) -> str:
         "raw_event_loads": (_loads(dice, history), schemas.LOADED_EVENTS),
         "event_export": ([_nested(dice, event) for event in history], schemas.EVENT_EXPORT),
         "extract_lines": (_lines(dice, files=events // 25), schemas.EXTRACT_LINES),
+        "shop_orders": (_orders(dice, history), schemas.ORDERS),
     }
     for name, (rows, schema) in tables.items():
         table = pa.Table.from_pylist(rows, to_arrow_schema(schema))
@@ -144,6 +145,21 @@ def _loads(dice: random.Random, history: list[dict]) -> list[dict]:
     return rows
 
 
+def _orders(dice: random.Random, history: list[dict]) -> list[dict]:
+    """Orders around the purchases: some have none, some two, and some another amount."""
+    purchases = [row for row in history if row["event_name"] == "purchase"]
+    leads = [0, 1, MINUTE, -MINUTE, 30 * MINUTE, 30 * MINUTE + 1]
+    return [
+        {
+            "order_id": 2**40 + number,
+            "customer_id": row["user_pseudo_id"],
+            "order_time": row["event_time"] and row["event_time"] - dice.choice(leads),
+            "order_amount": dice.choice([row["purchase_revenue"]] * 4 + [None, Decimal(7)]),
+        }
+        for number, row in enumerate(dice.choices(purchases, k=len(purchases) // 2))
+    ]
+
+
 def _nested(dice: random.Random, event: dict) -> dict:
     def entry(key: str | None, **value) -> dict:
         return {"key": key, "value": value or None}
@@ -159,6 +175,8 @@ def _nested(dice: random.Random, event: dict) -> dict:
         entry("GA_SESSION_ID", int_value=2),
         entry("page_location", string_value=""),
         entry("page_location", string_value="/cart", int_value=3),
+        entry("page_location", string_value=f"/goods/{event['operating_system']}?{event['city']}"),
+        entry("page_location", string_value=f"/goods/{event['country']}#top?"),
         entry("engagement_time_msec", string_value="7"),
         entry("engagement_time_msec", int_value=7),
         entry("value", double_value=1.5),

@@ -26,6 +26,8 @@ def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
     assert run(f"check {whole_log} {warehouse} {target}") == 0
     assert run(f"backfill {whole_log} {warehouse} --days 20240101 null") == 0
     assert run(f"check {whole_log} {warehouse} {target}") == 1
+    assert run(f"release {whole_log} --keep-flawed {target}/releases") == 1
+    assert run(f"history {warehouse}") == 0
     assert run(f"compact {warehouse}") == 0
     assert run(f"publish {warehouse} {target}") == 0
     assert spark.read.parquet(f"{tmp_path}/out/dashboard/kpi_summary").first().total_revenue == 49.5
@@ -58,12 +60,15 @@ def test_streams_and_queries(spark, sample_dir, tmp_path):
 def test_from_export_to_reconciled_orders(spark, sample_dir, tmp_path):
     export = inputs.event_export(spark, sample_dir).where("length(traffic_source.source) <= 100")
     write_event_shards(export, f"{tmp_path}/export")
-    table(spark, [("made-up order", "nobody", at(0), 5)], ORDERS).write.parquet(f"{tmp_path}/book")
+    table(spark, [(1, "nobody", at(0), 5)], ORDERS).write.parquet(f"{tmp_path}/book")
     days, target = "--first-day 20201101 --last-day 20201130", f"--target {tmp_path}"
     into_table = f"--table shell.events --location {tmp_path}/raw"
 
     assert run(f"extract --export {tmp_path}/export {days} {target}") == 0
     assert run(f"load --landing {tmp_path}/extracts {into_table} {target}") == 0
+    at_once = f"hand-over --export {tmp_path}/export {days} {target}/both --table both.events"
+    assert run(at_once) == 0
+    assert spark.table("both.events").count() == spark.table("shell.events").count()
     assert run(f"reconcile --raw {tmp_path}/raw/events --orders {tmp_path}/book {target}") == 0
     purchases = spark.table("shell.events").where("event_name = 'purchase'").count()
     findings = spark.read.parquet(f"{tmp_path}/order_reconciliation").groupBy("finding")

@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 
 from clickmart.operators.marts import build_marts
 from clickmart.operators.staging import stage_events
-from clickmart.plans import verify
+from clickmart.plans import release, verify
 from clickmart.quality.checks import WARN
 from clickmart.quality.orders import reconcile_orders
+from clickmart.quality.profile import column_profile
 from clickmart.quality.report import quality_report
 from clickmart.quality.schema_tests import AcceptedValues, schema_test_suite
 from clickmart.quality.violations import violations_relationship
+from clickmart.queries.quality import order_backend_reconciliation
 from clickmart.schemas import SESSIONS
 from clickmart.sources.scratch import materialize
 from tests.building import SHOP, at, event, table
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
+
+SAME_KEY = [("a-b", "c"), ("a", "b-c")]
 
 
 def layers(spark, events):
@@ -89,16 +93,55 @@ def test_null_and_repeated_parents_neither_hide_nor_multiply_orphans(spark):
     assert_rows(violations_relationship(child, "parent_id", parent, "id"), [(2,), (2,)])
 
 
-def test_purchases_are_matched_to_the_nearest_order(spark):
+def test_null_rates_give_their_counts_and_the_profile_what_rounding_hides(spark, sound):
+    raw = table(spark, [event(0, user=None), *[event(0)] * 29_999])
+    report = quality_report(sound | {"raw_events": raw}).where("check_no = 13")
+    note = "percent of rows without user_pseudo_id: 1 of 30000"
+    assert_rows(report.select("status", "value", "note"), [("PASS", 0.0, note)])
+    limits = {"raw": {"user_pseudo_id": 0, "city": 99.5}}
+    assert_rows(
+        column_profile({"raw": raw.select("user_pseudo_id", "city", "event_time")}, limits),
+        [
+            ("raw", "user_pseudo_id", 30_000, 1, 1, 0.0, 0.0, True, True),
+            ("raw", "city", 30_000, 30_000, 0, 100.0, 99.5, True, False),
+            ("raw", "event_time", 30_000, 0, 1, 0.0, None, None, None),
+        ],
+    )
+
+
+def test_only_a_run_that_passes_goes_live(spark, tmp_path):
+    alike = [event(0, traffic_source=a, traffic_medium=b) for a, b in SAME_KEY]
+    runs = [(SHOP, False), (SHOP[:6], True), (SHOP, False), (SHOP + alike, True)]
+    for events, quarantine in runs:
+        release.publish_tested_marts(table(spark, events), str(tmp_path), quarantine)
+    releases = release.Releases(spark, str(tmp_path))
+    assert_rows(
+        releases.runs.read(),
+        [
+            (1, 13, 0, 0, 2, 5, False, None, 0, 0, 0),
+            (2, 6, 0, 0, 0, 0, True, 2, 1, 1, 50.5),
+            (3, 13, 0, 0, 2, 5, False, 2, 1, 1, 50.5),
+            (4, 11, 4, -7, 0, 0, True, 4, 4, 5, 155.5),
+        ],
+    )
+    quarantined = spark.read.parquet(f"{releases.folder(4)}/quarantined_events")
+    expected = ["not_null session_id", "negative purchase_revenue", *["unique traffic_sk"] * 2]
+    assert_rows(quarantined.select(F.explode("reasons")), zip(expected))
+
+
+def test_purchases_are_paired_with_orders(spark):
     ten = Decimal(10)
     orders = [
         ("exact", "u1", at(0), ten),
         ("twice", "u1", at(100), ten),
-        ("equally near", "u1", at(110), ten),
+        ("out of reach", "u1", at(115.01), ten),
         ("booked later", "u1", at(210), ten),
         ("too far", "u1", at(300), ten),
         ("guest", None, at(0), ten),
         ("untimed", "u2", None, ten),
+        ("first of two", "u3", at(0), ten),
+        ("a minute later", "u3", at(1), Decimal(25)),
+        *[(f"burst {n}", "u4", at(minute), ten) for n, minute in enumerate((0, 0, 1, 5))],
     ]
     purchases = [
         event(0, "purchase", revenue=10),
@@ -109,16 +152,35 @@ def test_purchases_are_matched_to_the_nearest_order(spark):
         event(0, "purchase", user=None, revenue=3),
         event(None, "purchase", user="u2", revenue=2),
         event(300, "view_item", revenue=10),
+        event(0.75, "purchase", "u3", revenue=10),
+        event(1.75, "purchase", "u3", revenue=25),
+        *[event(minute, "purchase", "u4", revenue=10) for minute in (2, 2.5, 3, 4)],
     ]
     book = "order_id string, customer_id string, order_time timestamp, order_amount decimal(18,2)"
-    findings = reconcile_orders(table(spark, purchases), table(spark, orders, book))
+    findings = reconcile_orders(table(spark, purchases), table(spark, orders, book), 10)
     assert_rows(
         findings.select("order_id", "finding", "difference"),
         [
-            ("exact", "matched", 0),
+            *[(order[0], "matched", 0) for order in (orders[0], *orders[7:])],
             ("twice", "doubled", 10),
             ("booked later", "misvalued", -6),
-            *[(name, "missing", -10) for name in ("equally near", "too far", "guest", "untimed")],
+            *[(name, "missing", -10) for name in ("out of reach", "too far", "guest", "untimed")],
             *[(None, "unmatched", amount) for amount in (10, 3, 2)],
         ],
     )
+
+
+def test_every_order_and_every_purchase_is_in_one_finding(spark, odd_dir):
+    totals = order_backend_reconciliation(spark, odd_dir).selectExpr(
+        "count(order_id) AS orders",
+        "sum(tracked_events) AS purchases",
+        "sum(difference) AS gap",
+        "count(DISTINCT finding) AS findings",
+    )
+    expected = """
+        SELECT (SELECT count(*) FROM shop_orders) AS orders, count(*) AS purchases,
+            sum(purchase_revenue) - (SELECT sum(order_amount) FROM shop_orders) AS gap,
+            5 AS findings
+        FROM raw_events WHERE event_name = 'purchase'
+    """
+    assert_matches_sql(totals, expected, odd_dir)

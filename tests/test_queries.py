@@ -1,6 +1,8 @@
 """Every ready-made query against its SQL definition, on ordinary, awkward and empty tables."""
 
+import tomllib
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -10,17 +12,18 @@ from clickmart.queries.registry import all_queries
 from tests.comparing import assert_same_rows, plan_of, run_sql
 
 QUERIES = all_queries()
+SHAPES = tomllib.loads(Path(__file__).with_name("result_shapes.toml").read_text())
 FOLDERS = ("sample_dir", "odd_dir", "empty_dir")
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """The rows and plan of each selected case. Small jobs mostly wait, so several run at once."""
+    """The rows, columns and plan of each case. Small jobs mostly wait, so several run at once."""
 
-    def run(name: str, data_dir: str) -> tuple[pa.Table, str]:
+    def run(name: str, data_dir: str) -> tuple[pa.Table, str, str]:
         result = QUERIES[name](spark, data_dir)
-        return result.toArrow(), plan_of(result)
+        return result.toArrow(), ", ".join(map(" ".join, result.dtypes)), plan_of(result)
 
     cases = [item.callspec.params for item in request.session.items if item.function is test_query]
     with ThreadPoolExecutor(6) as pool:
@@ -36,7 +39,10 @@ def results(request, spark):
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(request, results, name, folder):
-    rows, plan = results[name, folder].result()
+    rows, columns, plan = results[name, folder].result()
+    assert columns.split() == SHAPES[name]["columns"].split()
+    if key := SHAPES[name].get("key"):
+        assert rows.group_by(key).aggregate([]).num_rows == rows.num_rows
     assert not [operator for operator in UNSCALABLE if operator in plan]
     if name == "quality_report":
         name, rows = "check_results", rows.drop_columns(["threshold", "note", "run_at"])
