@@ -1,4 +1,4 @@
-"""Running vectorised code over the texts of a DataFrame, a bounded block of whole texts at a time."""
+"""Running vectorised code over the texts of a DataFrame, in bounded blocks of whole texts."""
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass

@@ -116,7 +116,7 @@ class RankArrayEncoder:
         return words
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """The packed ids of distinct words, which are collected at the start of each one's bytes."""
+        """The packed ids of distinct words, each collected in the place of its bytes."""
         data, offsets = binary_parts(words)
         parts, merged = self._byte_ids[data], np.full(len(data), _NO_PART)
         starts, lengths = offsets[:-1], np.diff(offsets)

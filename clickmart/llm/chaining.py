@@ -108,7 +108,7 @@ class Aligner:
         self._min_words, self._min_similarity = min_words, min_similarity
 
     def passages(self, chains: Sequence[Sequence[Match]]) -> list[Passage]:
-        """The long and similar passages along the chains; what lies within one is not tried again."""
+        """The long and similar passages along the chains, but for chains within a passage."""
         found = []
         for chain in chains:
             chain = [match for match in chain if self._is_exact(*match)]
@@ -180,6 +180,7 @@ def wavefronts(own: Sequence, source: Sequence) -> Iterator[dict[int, int]]:
         yield front
         moves, front = front.items(), {}
         for surplus, reach in moves:
-            for moved, further in ((surplus, reach + 1), (surplus - 1, reach + 1), (surplus + 1, reach)):
+            steps = ((surplus, reach + 1), (surplus - 1, reach + 1), (surplus + 1, reach))
+            for moved, further in steps:
                 if front.get(moved, -1) < further <= size and further + moved <= source_size:
                     front[moved] = further

@@ -4,8 +4,9 @@ A byte is eight binary decisions, and each of the 255 possible decisions has a t
 before it. A node mixes, half and half, its own Krichevsky-Trofimov estimate and the product of its
 children. Estimates depend on counts alone, so the whole model follows from a count of byte grams.
 
-The trees are cut at the two nearest bytes. One task weighs each of the at most 65,536 branches below
-the cut, and one each of the 255 crowns above it. The alphabet and the depth bound their sizes.
+The trees are cut at the two nearest bytes. One task weighs each of the at most 65,536 branches
+below the cut, and one each of the 255 crowns above it. The alphabet and the depth bound their
+sizes.
 """
 
 import math

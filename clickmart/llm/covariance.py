@@ -36,7 +36,10 @@ def chi_square_quantile(dimensions: int, share: float) -> float:
     low, high = 0.0, 200.0 + 4 * dimensions
     while high - low > 1e-9:
         middle = (low + high) / 2
-        low, high = (middle, high) if chi_square_share(dimensions, middle) < share else (low, middle)
+        if chi_square_share(dimensions, middle) < share:
+            low = middle
+        else:
+            high = middle
     return high
 
 

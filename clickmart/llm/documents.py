@@ -23,7 +23,7 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with the value computed once, not anew for each element that a lambda visits."""
+    """`body(value)` with the value computed once, not for each element that a lambda visits."""
     return F.transform(F.array(value), lambda own: body(own))[0]
 
 

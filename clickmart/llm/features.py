@@ -33,7 +33,7 @@ class Features:
 
 
 def count_features(texts: DataFrame, features: Features) -> DataFrame:
-    """Per `key`: its `occurrences` in all texts, and how many are `learned`, where `learn` holds."""
+    """Per `key`: its `occurrences` in all texts, and as `learned` those where `learn` holds."""
 
     def count(blocks: Iterator[TextBlock]) -> Iterator[pa.RecordBatch]:
         for block in blocks:

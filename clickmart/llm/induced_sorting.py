@@ -90,7 +90,7 @@ def _induce_all(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) ->
 
 
 def _induce(text: np.ndarray, wanted: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """One scan: the sorted `seeds`, with the `wanted` suffixes in order ahead of them in each bucket.
+    """One scan, which sorts the `wanted` suffixes ahead of the sorted `seeds` of each bucket.
 
     Each scanned suffix puts the one before it at the head of that one's bucket. All slots up to the
     first empty one are final, so such a stretch is handled at once.

@@ -53,7 +53,8 @@ LOOSE_RULES = (
     Rule("birth_date", r"\b(?:[0-9]{4}(?:-[0-9]{2}){2}|(?:[0-9]{1,2}[./]){2}[0-9]{4})\b"),
     Rule(
         "masked_email",
-        rf"\b{_MAILBOX}{{1,64}}\x20?[\[(]at[\])]\x20?[\w-]+(?:(?:\x20?[\[(]dot[\])]\x20?|\.)[\w-]+)+",
+        rf"\b{_MAILBOX}{{1,64}}\x20?[\[(]at[\])]\x20?"
+        r"[\w-]+(?:(?:\x20?[\[(]dot[\])]\x20?|\.)[\w-]+)+",
         r"[\[(]at[\])]",
     ),
     Rule("address", rf"\b[0-9]{{1,5}}(?:\x20{_CAPITALISED}){{2,3}}"),
@@ -74,8 +75,8 @@ GIVEN_NAMES = """ahmed alice ana anna barbara camille carlos carmen charles dani
     sabine sarah sofia sophie stefan susan thomas wei william wolfgang"""
 SURNAMES = """ali anderson becker bernard brown chen davis dubois durand fernández fischer garcia
     garcía gonzález johnson jones khan kim kumar lee lopez lópez martin martinez martínez meyer
-    miller moreau müller nguyen patel petit rodriguez rodríguez schmidt schneider singh smith sánchez
-    taylor wagner wang weber williams wilson zhang"""
+    miller moreau müller nguyen patel petit rodriguez rodríguez schmidt schneider singh smith
+    sánchez taylor wagner wang weber williams wilson zhang"""
 MAIL_PROVIDERS = "aol gmail gmx hotmail icloud outlook proton yahoo"
 STREET_TYPES = "ave avenue boulevard court drive lane place rd road square st street way"
 ROLE_MAILBOXES = "abuse admin contact help info noreply office postmaster press sales support"

@@ -171,7 +171,7 @@ def _entries(
     unread = iter(histograms)
     models = [_CostModel(bits, unread, max_distance) for bits in partitions]
 
-    def entries(part: int, prints: np.ndarray, flips: int, probes: bool) -> Iterator[pa.RecordBatch]:
+    def keyed(part: int, prints: np.ndarray, flips: int, probes: bool) -> Iterator[pa.RecordBatch]:
         bits = partitions[part]
         masks = _masks(bits, flips)
         for some in np.array_split(prints, len(prints) * len(masks) // _ROWS_AT_ONCE + 1):
@@ -184,9 +184,9 @@ def _entries(
         prints = batch[0].to_numpy()
         allocated = allocate_thresholds(np.stack([model.costs(prints) for model in models]))
         for part, thresholds in enumerate(allocated):
-            yield from entries(part, prints, 0, probes=False)
+            yield from keyed(part, prints, 0, probes=False)
             for flips in range(thresholds.max(initial=-1) + 1):
-                yield from entries(part, prints[thresholds >= flips], flips, probes=True)
+                yield from keyed(part, prints[thresholds >= flips], flips, probes=True)
 
 
 def _tiles(entries: DataFrame, tile_size: int) -> DataFrame:
@@ -220,7 +220,8 @@ def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         sizes = batch["members"].value_lengths().to_numpy()
         firsts, counts = offsets_of(sizes)[tile], sizes[tile]
         for some in bounded_slices(offsets_of(counts), _ROWS_AT_ONCE):
-            a, b = np.repeat(probes[some], counts[some]), members[ranges(firsts[some], counts[some])]
+            a = np.repeat(probes[some], counts[some])
+            b = members[ranges(firsts[some], counts[some])]
             close = (np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance) & (a > b)
             links = np.hstack([links, _stars(np.stack([a[close], b[close]]))])
             if links.shape[1] > _ROWS_AT_ONCE:

@@ -69,7 +69,8 @@ def judge_quality(
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= limit)
     added = [*counted.select("counts.*").columns, "base_failed", "distance", "kept"]
     others = [f"carried.`{name}`" for name in carry if name.lower() not in added]
-    return measured.withColumn("distance", distance).withColumn("kept", kept).select(*others, *added)
+    judged = measured.withColumn("distance", distance).withColumn("kept", kept)
+    return judged.select(*others, *added)
 
 
 def _strata() -> Column:

@@ -1,4 +1,4 @@
-"""Language-model scores of documents: context-tree weighting, and a word model to compare it with."""
+"""Language-model scores of documents: context-tree weighting, and a word model as its baseline."""
 
 import math
 

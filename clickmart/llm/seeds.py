@@ -59,8 +59,8 @@ def minimizer_runs(
 ) -> Runs:
     """Divide all windows that lie within a text into runs of at most `longest`.
 
-    `hashes` are the `run_hashes` of a block. Periodic text keeps its minimizer although the place of
-    it moves on. Such a run is cut at the first move, so that a run which repeats one of its own
+    `hashes` are the `run_hashes` of a block. Periodic text keeps its minimizer although the place
+    of it moves on. Such a run is cut at the first move, so that a run which repeats one of its own
     windows always has an unequal partner with the same minimizer.
     """
     least = _fold(hashes, window - seed_length + 1, np.minimum)

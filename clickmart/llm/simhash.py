@@ -59,9 +59,8 @@ def near_duplicate_groups(
         named.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     )
     with WorkingTables(docs.sparkSession) as working:
-        classes = working.store(
-            prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
-        )
+        equal = prints.groupBy("fingerprint")
+        classes = working.store(equal.agg(F.min("doc_id").alias("least"), F.count("*").alias("n")))
         labels = connected_components(spanning_links(classes, max_distance))
         labelled = classes.join(labels, F.col("fingerprint") == F.col("node"), "left")
         shared = working.store(

@@ -70,7 +70,7 @@ def test_round_trip_of_odd_rows(spark, library):
 def test_broken_sequences_decode_as_in_the_library(spark, library):
     rng = random.Random(3)
     sequences = [[], [50256, 60000, 0], *(rng.choices(range(300), k=9) for _ in range(200))]
-    rows = [(number, np.array(ids, "<u4").tobytes() or None) for number, ids in enumerate(sequences)]
+    rows = list(enumerate(np.array(ids, "<u4").tobytes() or None for ids in sequences))
     stored = spark.createDataFrame(rows, "doc_id long, token_ids binary")
     for number, row in by_id(decode_ids(stored, tokenizer_file())).items():
         assert row.decoded == library.decode(sequences[number], skip_special_tokens=False)

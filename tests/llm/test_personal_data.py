@@ -1,4 +1,4 @@
-"""Personal data by weak supervision. Every name, number and address here is made up for the test."""
+"""Personal data by weak supervision. All names, numbers and addresses are made up for the test."""
 
 import hashlib
 import random
@@ -69,7 +69,8 @@ def test_accuracies_are_recovered_without_labels():
     rng, true = np.random.default_rng(1), np.array([0.95, 0.85, 0.7, 0.55])
     classes = rng.choice([-1, 1], (50_000, 1))
     votes = np.where(rng.random((50_000, 4)) < true, classes, -classes)
-    patterns, counts = np.unique(votes * (rng.random(votes.shape) < 0.6), axis=0, return_counts=True)
+    votes *= rng.random(votes.shape) < 0.6
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
     assert estimate_accuracies(patterns, counts, np.full(4, 0.7)) == pytest.approx(true, abs=0.03)
 
 
@@ -95,7 +96,8 @@ def test_base_spans_equal_plain_matching_on_odd_rows(spark):
 
 def test_very_long_runs_are_scanned_to_their_end(spark, classifier):
     runs = [unit * 300_000 for unit in ("a", "1", "1 ", "a.", "+1", "Aa ")]
-    found = by_id(find_personal_data(documents(spark, [f"{run}😀 x@y.zz" for run in runs]), classifier))
+    docs = documents(spark, [f"{run}😀 x@y.zz" for run in runs])
+    found = by_id(find_personal_data(docs, classifier))
     assert all(found[at].masked_text == f"{run}😀 [PERSONAL]" for at, run in enumerate(runs))
 
 

@@ -1,4 +1,4 @@
-"""The stages of the corpus pipeline, alone and together. The secret here is made up for the test."""
+"""The stages of the corpus pipeline, alone and together. The secret is made up for the test."""
 
 import random
 
@@ -32,7 +32,8 @@ def test_every_decision_takes_effect(spark, data_dir):
     pq.write_table(table([*clean, leaky, *dropped]), f"{data_dir}/documents.parquet")
     found = by_id(corpus_pipeline.run(spark, data_dir))
     decode = Tokenizer.from_file(tokenizer_file()).decode
-    texts = {key: decode(np.frombuffer(row.token_ids, "<u4").tolist()) for key, row in found.items()}
+    ids = {doc_id: np.frombuffer(row.token_ids, "<u4") for doc_id, row in found.items()}
+    texts = {doc_id: decode(own.tolist()) for doc_id, own in ids.items()}
     assert texts == dict(enumerate([*clean, leaky.replace(SECRET, "[REDACTED]")]))
     assert all(row.round_trips for row in found.values())
 

@@ -23,7 +23,7 @@ def plain_statistics(text):
     lines = [line for line in text.split("\n") if re.search(word, line)]
     triples = list(zip(words, words[1:], words[2:]))
     counts = Counter(triples)
-    repeated = {at + shift for at, own in enumerate(triples) if counts[own] > 1 for shift in range(3)}
+    repeated = {at + n for at, own in enumerate(triples) if counts[own] > 1 for n in range(3)}
     return (
         len(words),
         sum(map(len, words)),

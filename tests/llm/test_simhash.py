@@ -51,7 +51,8 @@ def test_correlated_bits_share_a_partition_and_large_corpora_get_wide_ones():
 
 
 @pytest.mark.parametrize(
-    "distance, partitions, probe_cost", [(3, 4, 50), (3, 4, 0.01), (3, 2, 50), (5, 3, 1), (0, 1, 50)]
+    "distance, partitions, probe_cost",
+    [(3, 4, 50), (3, 4, 0.01), (3, 2, 50), (5, 3, 1), (0, 1, 50)],
 )
 def test_links_span_the_close_pairs_in_any_layout(
     spark, monkeypatch, distance, partitions, probe_cost
