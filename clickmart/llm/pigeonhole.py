@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clickmart.llm.arrays import bounded_slices, offsets_of, owners, ranges
 from clickmart.operators.joins import lookup_join
+from clickmart.sources.scratch import materialize
 
 BITS = 64
 PROBE_COST = 50
@@ -46,7 +47,8 @@ def spanning_links(prints: DataFrame, max_distance: int, tile_size: int = 1024)
         "part long, key long, probes boolean, fingerprint long",
     )
     tiles = _tiles(entries, tile_size)
-    return tiles.mapInArrow(partial(_verify, max_distance), "a long, b long").distinct()
+    # A repeated task may choose other edges, so each task's edges are stored whole, not shuffled.
+    return materialize(tiles.mapInArrow(partial(_verify, max_distance), "a long, b long"))
 
 
 def partition_count(fingerprints: int, max_distance: int) -> int:

@@ -99,7 +99,9 @@ def recurring_seeds(
         if gathered:
             yield from _number_copies(gathered)
 
-    seeds = map_blocks(texts, numbered, f"{schema}, copy int", block_bytes)
+    # In a fixed order, so that a repeated task deals its rows as the lost one did.
+    ordered = texts.sortWithinPartitions("doc_id")
+    seeds = map_blocks(ordered, numbered, f"{schema}, copy int", block_bytes)
     # A seed that is alone in its batch has a null number, and goes with the first copies.
     peers = F.count("*").over(Window.partitionBy("seed", F.coalesce("copy", F.lit(0))))
     recurs = F.col("copy").isNotNull() | (peers > 1)
