@@ -1,7 +1,7 @@
 """Counting the features of all texts, and summing a weight per feature over each text.
 
 A language model is such a table of weights, and it grows with the corpus. So only its most frequent
-part is broadcast; the other features, which are rare and thus free of skew, are joined.
+part is broadcast; the rare and the long features are joined.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from clickmart.llm.arrays import lists_by_row, owners
 from clickmart.llm.blocks import TextBlock, map_blocks
+from clickmart.operators.joins import lookup_join
 from clickmart.sources.scratch import materialize
 
 HEAD_SIZE = 1 << 20
@@ -72,8 +73,8 @@ def sum_weights(
     started = materialize(map_blocks(texts.select("doc_id", "text"), weigh, schema))
     head.unpersist()
     rare = started.select("doc_id", F.explode("rare").alias("key"))
-    rest = rare.join(table.where(~frequent).select(weighted), "key").drop("key")
-    both = started.drop("rare").unionByName(rest)
+    rest = lookup_join(rare, table.where(~frequent).select(weighted), ["key"], store=False)
+    both = started.drop("rare").unionByName(rest.drop("key"))
     return both.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in weights])
 
 

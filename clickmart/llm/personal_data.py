@@ -45,8 +45,9 @@ def train_span_classifier(docs: DataFrame, max_examples: int = 20_000) -> SpanCl
         # At most one row per kind and subset of the labelers, whatever the corpus.
         patterns = working.store(examples.groupBy("kind", "votes").count())
         distinct = examples.distinct().join(F.broadcast(patterns), ["kind", "votes"])
-        priority = F.abs(F.hash("features").cast("double")) * F.col("count")
-        sample = distinct.orderBy(priority, "features").limit(max_examples).toArrow()
+        place_in_pattern = F.abs(F.hash("features") / 2**31) * F.col("count")
+        foremost = distinct.where(place_in_pattern < max_examples)
+        sample = foremost.orderBy(place_in_pattern, "features").limit(max_examples).toArrow()
         seen = patterns.toArrow()
     beliefs = np.array([labeler.belief for labeler in LABELERS])
     accuracies, weights = beliefs, np.zeros(FEATURE_BUCKETS)
