@@ -31,7 +31,7 @@ FEATURES = {
 def judge_quality(
     docs: DataFrame,
     carry: Sequence[str] = ("doc_id",),
-    tail: float = 1e-6,
+    tail: float = 1e-9,
     min_stratum: int = 50,
 ) -> DataFrame:
     """One row per row of `docs`: the columns in `carry`, the `text_statistics`, and a verdict.

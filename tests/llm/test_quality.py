@@ -92,7 +92,7 @@ def test_an_empty_table(spark):
     assert judge_quality(documents(spark, [])).collect() == []
 
 
-def test_the_query_agrees_with_labels_that_it_never_sees(spark, large_dir):
+def test_the_query_agrees_with_the_quality_labels(spark, large_dir):
     found, texts = by_id(queries.quality_verdicts(spark, large_dir)), stored_texts(large_dir)
     kept = {0: [], 1: []}
     for label in pq.read_table(f"{large_dir}/labels.parquet").to_pylist():
