@@ -25,7 +25,7 @@ from clickmart.llm.seeds import (
     run_hashes,
 )
 from clickmart.operators.joins import lookup_join, stacked
-from clickmart.sources.scratch import WorkingTables, materialize, release_shuffles
+from clickmart.sources.scratch import WorkingTables, materialize, releasing_shuffles
 
 SEED_SHARES = (0.32, 0.72, 1.0)
 """How much of a window its seed covers at each attempt to deal it into a shard that is not overfull.
@@ -66,9 +66,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = 2 << 2
 def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """The `spans` of the documents that have any: suspect windows, less the first occurrences."""
     spark = texts.sparkSession
-    with WorkingTables(spark) as working:
+    with releasing_shuffles(spark), WorkingTables(spark) as working:
         regions = working.store(_suspect_regions(texts, length))
-        release_shuffles(spark)
         firsts = _first_occurrences(regions, length, shard_bytes, working)
         holes = firsts.select("doc_id", F.col("end").alias("start"), F.col("start").alias("end"))
         repeats = _joined_ranges(regions.select(holes.columns).union(holes))
@@ -83,9 +82,7 @@ def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFram
             lambda start, end: F.struct(start.alias("start"), (end + length - 1).alias("end")),
         )
         found = repeats.select("doc_id", spans.alias("spans"))
-        found = materialize(found).where(F.size("spans") > 0)
-    release_shuffles(spark)
-    return found
+        return materialize(found).where(F.size("spans") > 0)
 
 
 def _joined_ranges(pieces: DataFrame) -> DataFrame:
