@@ -28,7 +28,7 @@ from clickmart.operators.joins import lookup_join, stacked
 from clickmart.sources.scratch import WorkingTables, materialize, releasing_shuffles
 
 SEED_SHARES = (0.32, 0.72, 1.0)
-"""How much of a window its seed covers at each attempt to deal it into a shard that is not overfull.
+"""How much of a window its seed covers at each attempt to find it a shard that is not overfull.
 
 A longer seed tells more windows apart, but makes shorter segments, which overlap more.
 """
@@ -40,9 +40,9 @@ _RANGES = "doc_id long, start int, end int"
 def remove_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = 2 << 20) -> DataFrame:
     """Remove each byte within a string of `length` bytes that also starts earlier in the input.
 
-    Earlier means in a document with a smaller id, or further left in the same one. Returns `doc_id`,
-    `n_bytes`, the maximal removed `spans` in bytes of UTF-8, the `kept` bytes, and those as
-    `clean_text`, where a character that was cut through becomes U+FFFD.
+    Earlier means in a document with a smaller id, or further left in the same one. Returns
+    `doc_id`, `n_bytes`, the maximal removed `spans` in bytes of UTF-8, the `kept` bytes, and those
+    as `clean_text`, where a character that was cut through becomes U+FFFD.
 
     `shard_bytes` changes no result; a task needs about a hundred times as much memory.
 
@@ -110,7 +110,7 @@ def _runs(block: TextBlock, length: int, share: float) -> Runs:
 
 
 def _described(block: TextBlock, runs: Runs, origins: np.ndarray | int) -> pa.RecordBatch:
-    """Each run's seed and its range of window starts, in a document whose piece begins at `origins`."""
+    """Each run's seed and range of window starts; texts begin at `origins` of their documents."""
     starts = runs.starts + (origins - block.offsets[:-1])[runs.rows]
     edges = [edge.astype(np.int32) for edge in (starts, starts + runs.counts)]
     columns = [runs.seeds, block.column("doc_id")[runs.rows], *edges]
@@ -126,7 +126,8 @@ def _suspect_regions(texts: DataFrame, length: int) -> DataFrame:
     runs = recurring_seeds(texts, seeds, f"seed long, {_RANGES}", HASHING_BLOCK_BYTES)
     suspects = texts.join(_joined_ranges(runs), "doc_id")
     regions = suspects.select("doc_id", "text", F.inline(F.arrays_zip("start", "end")))
-    return regions.withColumn("text", F.expr(f"substr(text, start + 1, end - start + {length - 1})"))
+    covered = F.expr(f"substr(text, start + 1, end - start + {length - 1})")
+    return regions.withColumn("text", covered)
 
 
 def _first_occurrences(
@@ -137,23 +138,23 @@ def _first_occurrences(
     A frequent passage overfills its shard. The segments of such a shard are reduced to one of each
     and dealt again by a longer seed. The last seed is the whole window, which nothing can overfill.
     """
-    found = []
+    dealt = []
     for share in SEED_SHARES:
         segments = _segments(pieces, length, share, shard_bytes)
         if share == SEED_SHARES[-1]:
-            found.append(_earliest_copies(segments))
+            dealt.append(_earliest_copies(segments))
             break
         sizes = segments.groupBy("shard").agg(F.sum(F.length("text")).alias("size"))
         overfull = working.store(sizes.where(F.col("size") > 2 * shard_bytes).select("shard"))
         if overfull.isEmpty():
-            found.append(segments)
+            dealt.append(segments)
             break
-        found.append(lookup_join(segments, overfull, ["shard"], "left_anti", store=False))
+        dealt.append(lookup_join(segments, overfull, ["shard"], "left_anti", store=False))
         surplus = lookup_join(segments, overfull, ["shard"], "left_semi", store=False)
         pieces = working.store(_earliest_copies(surplus))
-    search = partial(_firsts_in_shard, length)
     return stacked(
-        shards.groupBy("shard").applyInArrow(lambda shard: search(shard), _RANGES) for shards in found
+        segments.groupBy("shard").applyInArrow(lambda own: _firsts_in_shard(length, own), _RANGES)
+        for segments in dealt
     )
 
 
