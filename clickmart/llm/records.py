@@ -9,7 +9,7 @@ storage that both Spark and `pyarrow.fs` reach.
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -105,15 +105,42 @@ class _Shards:
         return f"{self.folder}/shard-{shard:07d}.tfrecord"
 
 
-def _encode_chunks(tokenizer: Tokenizer, chunks: list[str]) -> pa.Array:
-    """The packed ids of each chunk; as pre-split words, many of them share one call."""
-    ids, counts = [], []
-    for first in range(0, len(chunks), _CHUNKS_PER_CALL):
-        part = chunks[first : first + _CHUNKS_PER_CALL]
-        encoded = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoded.ids, ID_TYPE))
-        counts.append(np.bincount(encoded.word_ids, minlength=len(part)))
-    return binary_array(np.concatenate(ids), ID_TYPE.itemsize * offsets_of(np.concatenate(counts)))
+class _LibraryEncoder:
+    """Encodes chunks with the tokenizers library, which is fastest on long texts."""
+
+    def __init__(self, settings: str):
+        self._tokenizer = Tokenizer.from_str(settings)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self.added_tokens = [token.content for token in added]
+        ids = self._tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(ids.values()) + 1, np.int64)
+        self.token_bytes[list(ids.values())] = list(map(len, ids))
+        for token in self.added_tokens:
+            self.token_bytes[ids[token]] = len(token.encode())
+
+    def encode(self, chunks: list[str]) -> pa.Array:
+        """The packed ids of each chunk.
+
+        White space and a word get the same ids whatever precedes them, so such chunks are strung
+        together, and their ids told apart again by the bytes that they stand for.
+        """
+        added = tuple(self.added_tokens)
+        cuts = [
+            at
+            for at, chunk in enumerate(chunks)
+            if at % _CHUNKS_PER_CALL == 0
+            or not (chunk[0] in " \n" and chunk[1:2].isalnum())
+            or chunk.startswith(added, 1)
+        ]
+        ids = []
+        for first, end in pairwise([*cuts, len(chunks)]):
+            text = ["".join(chunks[first:end])]
+            ids += self._tokenizer.encode_batch_fast(text, add_special_tokens=False)[0].ids
+        ids, (_, chunk_offsets) = np.array(ids, ID_TYPE), binary_parts(pa.array(chunks))
+        offsets = np.searchsorted(offsets_of(self.token_bytes[ids]), chunk_offsets)
+        return binary_array(ids, ID_TYPE.itemsize * offsets)
 
 
 def _write_shard(
@@ -122,12 +149,9 @@ def _write_shard(
     """Write a task's texts to its shard, and yield their index entries."""
     if (first := next(blocks, None)) is None:
         return
-    tokenizer = Tokenizer.from_str(settings.value)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    encoder = ChunkEncoder(partial(_encode_chunks, tokenizer), added)
-    width = 2 if max(*tokenizer.get_vocab().values(), end_id) < 1 << 16 else 4
+    library = _LibraryEncoder(settings.value)
+    encoder = ChunkEncoder(library.encode, library.added_tokens)
+    width = 2 if max(len(library.token_bytes) - 1, end_id) < 1 << 16 else 4
     shards, shard = _Shards(folder), TaskContext.get().partitionId()
     shards.files.create_dir(shards.folder)
     attempt = f"{shards.folder}/.attempt-{uuid.uuid4().hex}"

@@ -23,6 +23,9 @@ MAX_TOKENIZER_BYTES = 64 << 20
 """A tokenizer file is broadcast, so a larger one is refused."""
 
 CACHE_BYTES = 64 << 20
+_LASTING_SHARE = 0.8
+"""A full cache keeps this much of its oldest entries, since frequent words are met first."""
+
 _CACHE_ENTRY_BYTES = 120
 _WHITE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 """The first bytes of all white space beyond ASCII."""
@@ -81,7 +84,7 @@ class ChunkEncoder:
     def __init__(self, encode_chunks: Callable[[list[str]], pa.Array], added_tokens: list[str]):
         self._encode_chunks = encode_chunks
         self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known_bytes, self._lasting = 0, (0, 0)
         self._marks = set(string.punctuation.encode()) - set("".join(added_tokens).encode())
         # White space ahead of an added token is not split, just as at the end of a text.
         token_leads = {token.encode()[0] for token in added_tokens}
@@ -95,9 +98,13 @@ class ChunkEncoder:
         return binary_array(ids, offsets[np.searchsorted(cuts, block.offsets)])
 
     def _ids(self, chunks: list[bytes]) -> pa.Array:
-        if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
         known = self._known
+        if self._known_bytes <= CACHE_BYTES * _LASTING_SHARE:
+            self._lasting = len(known), self._known_bytes
+        elif self._known_bytes > CACHE_BYTES:
+            lasting, self._known_bytes = self._lasting
+            for _ in range(len(known) - lasting):
+                known.popitem()
         if new := [chunk for chunk in chunks if chunk not in known]:
             ids = self._encode_chunks([chunk.decode(errors="replace") for chunk in new])
             known.update(zip(new, as_list(ids)))

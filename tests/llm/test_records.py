@@ -58,6 +58,8 @@ def test_every_flipped_byte_of_a_frame_is_noticed():
 def test_odd_rows_come_back_in_order_and_shuffled(spark, tmp_path):
     rng, folder = random.Random(1), str(tmp_path / "my records")
     texts = [*ODD_TEXTS, "a<|endoftext|>b", *(prose(rng, 40) for _ in range(30)), "é\n" * 600_000]
+    pieces = [*" \n\n\t\u00a0.!'1aé", " the", "'s", "<|endoftext|>"]
+    texts += ["".join(rng.choices(pieces, k=200)) for _ in range(100)]
     named = dict(zip(rng.sample(range(-(2**40), 2**40), len(texts)), texts)) | {7: "z"}
     docs = documents(spark, [*named.values(), "z", "a", "nameless"], ids=[*named, 7, 7, None])
     write_token_records(with_clashing_columns(docs), folder, tokenizer_file(), 0, 200_000)
