@@ -6,8 +6,10 @@ Times are epoch microseconds in a column called `at` throughout this package.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmart.functions.ratios import count_sum, money_sum
+from clickmart.functions.ratios import money_sum
 from clickmart.functions.utc import MINUTE, period_no
+from clickmart.operators.joins import lookup_join
+from clickmart.sources.scratch import materialize
 
 VISIT = ("customer_id", "session_id")
 
@@ -34,7 +36,7 @@ def sessionize_by_inactivity(events: DataFrame, gap_minutes: int = 30) -> DataFr
     aggregated per cell first, and the windows grow with the calendar, not with a robot's events.
     """
     gap = gap_minutes * MINUTE
-    id_cells = (
+    id_cells = materialize(
         user_events(events, "session_id", "purchase_revenue")
         .groupBy(*VISIT, period_no(F.col("at"), gap).alias("cell"))
         .agg(
@@ -52,26 +54,18 @@ def sessionize_by_inactivity(events: DataFrame, gap_minutes: int = 30) -> DataFr
         F.sum("events_without_id").alias("events_without_id"),
         money_sum("revenue").alias("revenue"),
     ]
-    # A session id is new to a visit unless it was last seen in one of the visit's own cells.
-    # Keeping that cell lets the ids be counted away here, with no join back to them.
-    id_seen_in = F.lag("cell").over(Window.partitionBy(*VISIT).orderBy("cell"))
-    cells = (
-        id_cells.withColumn("id_seen_in", id_seen_in)
-        .groupBy("customer_id", "cell", "id_seen_in")
-        .agg(*totals, F.count("session_id").alias("ids"))
-    )
-
     by_cell = Window.partitionBy("customer_id").orderBy("cell")
-    pause = F.min("first_at").over(by_cell.rangeBetween(0, 0)) - F.max("last_at").over(
-        by_cell.rangeBetween(Window.unboundedPreceding, -1)
-    )
-    opening_cell = F.when(F.coalesce(pause > gap, F.lit(True)), F.col("cell"))
-    placed = cells.withColumn("opening_cell", opening_cell).withColumn(
-        "opening_cell", F.max("opening_cell").over(by_cell)
+    pause = F.col("first_at") - F.lag("last_at").over(by_cell)
+    openings = (
+        id_cells.groupBy("customer_id", "cell")
+        .agg(*totals)
+        .withColumn("opens", F.when(F.coalesce(pause > gap, F.lit(True)), F.col("cell")))
+        .select("customer_id", "cell", F.max("opens").over(by_cell).alias("opening_cell"))
     )
-    is_new = F.isnull("id_seen_in") | (F.col("id_seen_in") < F.col("opening_cell"))
-    visits = placed.groupBy("customer_id", "opening_cell").agg(
-        *totals, count_sum(F.when(is_new, F.col("ids"))).alias("session_ids")
+    visits = (
+        lookup_join(id_cells, openings, ["customer_id", "cell"])
+        .groupBy("customer_id", "opening_cell")
+        .agg(*totals, F.count_distinct("session_id").alias("session_ids"))
     )
     visit_no = F.row_number().over(Window.partitionBy("customer_id").orderBy("opening_cell"))
     return visits.select(
