@@ -90,7 +90,7 @@ def _bypassed(links: DataFrame, detours: DataFrame) -> DataFrame:
 
 
 def _with_bypassed(visits: DataFrame, detours: DataFrame) -> DataFrame:
-    """Extend N to the states of the detours, from the entries that lead back round each one."""
+    """Extend N to the states of the detours, from the entries that lead back to their start."""
     back = detours.join(visits.toDF("to_step", "from_step", "x"), _LINK, "left").fillna(0.0, "x")
     terms = back.withColumn("own", _once_per_state().cast("double")).selectExpr(
         """stack(3, via, from_step, leaving * x / total, to_step, via, x * entering / total,

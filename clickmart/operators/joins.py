@@ -1,5 +1,6 @@
 """Ways to combine tables that stay balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -51,7 +52,7 @@ def lookup_join(
     Where few rows will match, `selective` keeps all but the `possible_matches` out of the shuffle.
     Filter out the lookup's null keys if they mustn't match.
     """
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    limit = _byte_count(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
     if store and _planned_bytes(lookup) > limit > 0:
         lookup = materialize(lookup)
     if _planned_bytes(lookup) <= limit:
@@ -80,6 +81,12 @@ def possible_matches(
     return rows.join(summary, is_set, "left_semi"), rows.join(summary, is_set, "left_anti")
 
 
+def _byte_count(setting: str) -> int:
+    """A size as Spark's settings spell it, such as '-1', '256k' or '10MB'."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)
+
+
 def _planned_bytes(rows: DataFrame) -> int:
     """The size that Spark derives from the files behind `rows`, counting no filter in."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -4,6 +4,8 @@ A customer's session revenue may differ from their lifetime value, because a ses
 users share is credited to one of them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,19 +38,19 @@ def performance_by(
     In the averages a customer weighs once per session, and once if they have none, which favours
     frequent visitors. With `per_customer`, every customer weighs the same.
     """
+    return _performance(with_session_totals(customers, sessions), by, per_customer)
+
+
+def _performance(totalled: DataFrame, by: Sequence[str], per_customer: bool) -> DataFrame:
     weight = F.lit(1) if per_customer else F.coalesce("session_rows", F.lit(1))
 
     def average(column: str) -> Column:
         return rounded_ratio(F.sum(F.col(column).cast(MONEY) * weight), F.sum(weight))
 
-    groups = (
-        with_session_totals(customers, sessions)
-        .groupBy(*by)
-        .agg(
-            average("lifetime_value").alias("avg_ltv"),
-            average("total_orders").alias("avg_total_orders"),
-            *summed_totals(),
-        )
+    groups = totalled.groupBy(*by).agg(
+        average("lifetime_value").alias("avg_ltv"),
+        average("total_orders").alias("avg_total_orders"),
+        *summed_totals(),
     )
     order_value = rounded_ratio("total_revenue", "purchases").alias("avg_order_value")
     return groups.select(*by, "avg_ltv", "avg_total_orders", *funnel_measures(), order_value)
@@ -61,11 +63,10 @@ def ltv_segments(marts: Marts) -> DataFrame:
 
 def ltv_segment_performance(marts: Marts, per_customer: bool = False) -> DataFrame:
     """`performance_by` lifetime-value band, in band order."""
-    banded = with_ltv_band(marts.dim_customers.drop("main_country"))
-    report = performance_by(
-        banded, marts.fact_sessions, "ltv_segment", "ltv_sort", per_customer=per_customer
-    )
-    return report.orderBy("ltv_sort")
+    # Joined before the bands are stored, the customers are still partitioned by their id.
+    totalled = with_session_totals(marts.dim_customers.drop("main_country"), marts.fact_sessions)
+    report = _performance(with_ltv_band(totalled), ["ltv_segment", "ltv_sort"], per_customer)
+    return report.coalesce(1).sortWithinPartitions("ltv_sort")
 
 
 def ltv_distribution(marts: Marts) -> DataFrame:

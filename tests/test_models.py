@@ -125,9 +125,11 @@ def test_clusters_are_tight_settled_and_numbered_by_value(request, spark, folder
 
 
 def test_a_rare_valuable_group_among_very_many_distinct_points(spark):
-    """Some 10,000 scattered points of two customers each, and 60 big buyers on points of one."""
+    """Thousands of points with two customers or more, and 60 big buyers on points of their own."""
     rng = np.random.default_rng(0)
-    figures = np.expm1(rng.uniform(0, 1, (12_000, 4)) * [3, 4, 2, 5]).astype(int) + [1, 0, 0, 0]
+    activity = rng.integers(0, 3, (12_000, 1)) + rng.uniform(0.5, 1.7, (12_000, 4))
+    figures = np.expm1(activity * [1, 1, 0.9, 3]).astype(int) + [1, 0, 0, 0]
+    assert len(np.unique(figures, axis=0)) > 8000
     figures = np.vstack([figures, figures, [[1, 0, 3000, 10**15 + n] for n in range(60)]])
     users = spark.createDataFrame(pd.DataFrame(figures, columns=clusters.FIGURES).reset_index())
     events = users.selectExpr(
@@ -141,10 +143,10 @@ def test_a_rare_valuable_group_among_very_many_distinct_points(spark):
     )
     result = clusters.customer_behaviour_clusters(events)
     assert result.where("total_orders = 3000").select("cluster_no").distinct().collect() == [(4,)]
-    assert_sound_clusters(result, slack=1.02)
+    assert_sound_clusters(result)
 
 
-def assert_sound_clusters(result, slack=1.001):
+def assert_sound_clusters(result):
     users = result.toArrow().to_pandas()
     figures = users[list(clusters.FIGURES)].astype(float)
     points = np.log1p(figures.clip(lower=0))
@@ -159,7 +161,7 @@ def assert_sound_clusters(result, slack=1.001):
     if own.sum() > goal:
         best = tightest_split(points.values)
         assert best > goal, "a split within the goal exists but was missed"
-        assert own.sum() <= slack * best
+        assert own.sum() <= 1.001 * best
 
 
 def test_there_are_no_more_clusters_than_distinct_points(spark):
