@@ -81,7 +81,7 @@ def _name_substrings(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray)
 def _induce_all(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
     """Induce the larger suffixes from the leftmost-smaller ones, and from those the smaller ones.
 
-    The second scan is the first with the alphabet turned round.
+    The second scan is the first with the alphabet reversed.
     """
     larger = _induce(text, ~smaller, leftmost)
     larger = larger.compress(~smaller[larger])

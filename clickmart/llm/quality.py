@@ -1,6 +1,6 @@
 """Rejecting documents whose statistics are outliers for their language and source.
 
-Only built-in functions run on the executors, and texts are never shuffled.
+Only built-in functions run on the executors. Texts are read once; the fit needs only their counts.
 """
 
 from collections.abc import Sequence
