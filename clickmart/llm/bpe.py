@@ -14,7 +14,7 @@ from tokenizers import Regex, pre_tokenizers
 
 from clickmart.llm.arrays import as_list, binary_array, binary_parts, offsets_of
 from clickmart.llm.blocks import TextBlock, block_column, utf8
-from clickmart.llm.tokens import ID_TYPE, ChunkEncoder, read_tokenizer
+from clickmart.llm.tokens import ENCODING_BLOCK_BYTES, ID_TYPE, SharedTokenizer, read_tokenizer
 
 # How byte-level tokenizers split a text into the words that they merge.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -32,14 +32,14 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     is spelled out in a text gets its id. Null and empty texts have no ids. Every row is encoded on
     its own, whatever its id, and other columns stay unless they have the name of an added one.
     """
-    tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path, RankArrayEncoder)
 
     def encode(blocks: Iterator[TextBlock]) -> Iterator[pa.Array]:
-        merger = RankArrayEncoder(json.loads(tokenizer.value))
-        encoder = ChunkEncoder(merger.encode, list(merger.added_ids))
-        return (encoder.encode(block).cast(pa.binary()) for block in blocks)
+        return (tokenizer.encoder().encode(block).cast(pa.binary()) for block in blocks)
 
-    encoded = docs.withColumn("token_ids", block_column(encode, "binary", utf8()))
+    valid = utf8(F.make_valid_utf8("text"))
+    ids = block_column(encode, "binary", valid, block_bytes=ENCODING_BLOCK_BYTES)
+    encoded = docs.withColumn("token_ids", ids)
     return encoded.withColumn("n_tokens", F.expr(f"length(token_ids) DIV {ID_TYPE.itemsize}"))
 
 
@@ -84,7 +84,8 @@ def _spellings(settings: dict) -> pa.Array:
 class RankArrayEncoder:
     """Merges words by holding their parts, and the rank of each boundary, in contiguous arrays."""
 
-    def __init__(self, settings: dict):
+    def __init__(self, content: str):
+        settings = json.loads(content)
         ids = settings["model"]["vocab"]
         merges = settings["model"]["merges"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
@@ -94,13 +95,13 @@ class RankArrayEncoder:
         self._byte_ids = np.array([ids[letter] for letter in _byte_letters()])
         # Regex engines differ in their Unicode version, and so in what they take for a letter.
         self._splitter = pre_tokenizers.Split(Regex(WORD_PATTERN), "isolated")
-        self.added_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        longest_first = map(re.escape, sorted(self.added_ids, key=len, reverse=True))
+        self.added_tokens = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        longest_first = map(re.escape, sorted(self.added_tokens, key=len, reverse=True))
         self._added = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
 
-    def encode(self, texts: list[str]) -> pa.Array:
+    def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
-        lists = pa.array(list(map(self._split, texts)), pa.list_(pa.large_string()))
+        lists = pa.array(list(map(self._split, as_list(texts))), pa.list_(pa.large_string()))
         words = lists.values.dictionary_encode()
         ids, offsets = binary_parts(self._encode_words(words.dictionary).take(words.indices))
         return binary_array(ids, offsets[lists.offsets.to_numpy()])
@@ -109,7 +110,7 @@ class RankArrayEncoder:
         """The words of a text that may hold added tokens, each of which is a word."""
         words = []
         for piece in self._added.split(text):
-            if piece in self.added_ids:
+            if piece in self.added_tokens:
                 words.append(piece)
             else:
                 words += [word for word, _ in self._splitter.pre_tokenize_str(piece)]
@@ -120,7 +121,7 @@ class RankArrayEncoder:
         data, offsets = binary_parts(words)
         parts, merged = self._byte_ids[data], np.full(len(data), _NO_PART)
         starts, lengths = offsets[:-1], np.diff(offsets)
-        for token, number in self.added_ids.items():
+        for token, number in self.added_tokens.items():
             if (word := words.index(token).as_py()) >= 0:
                 merged[starts[word]], lengths[word] = number, 0
         self._merge_short(parts, starts, lengths, merged)

@@ -1,20 +1,20 @@
 """Token ids as files of length-delimited records, with an offset index for shuffled reads.
 
-A dataset is a folder with `records/shard-NNNNNNN.tfrecord` and the Parquet table `index`. A record's
-payload is the document's id (8 bytes, signed), the bytes per token id (1), and the ids (unsigned, 2
-bytes each if the vocabulary allows and else 4), all little-endian. The folder may lie on any
-storage that both Spark and `pyarrow.fs` reach.
+A dataset is a folder with `records/shard-NNNNNNN.tfrecord` and the Parquet table `index`. A
+record's payload is the document's id (8 bytes, signed), the bytes per token id (1), and the ids
+(unsigned, 2 bytes each if the vocabulary allows and else 4), all little-endian. The folder may lie
+on any storage that both Spark and `pyarrow.fs` reach.
 """
 
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,10 +27,10 @@ from clickmart.llm.arrays import (
     offsets_of,
     run_offsets,
 )
-from clickmart.llm.blocks import BLOCK_BYTES, TextBlock, map_blocks, utf8
+from clickmart.llm.blocks import BLOCK_BYTES, WHITE_SPACE, TextBlock, map_blocks, utf8
 from clickmart.llm.documents import one_row_per_id
 from clickmart.llm.framing import frame, split_frames, unframe
-from clickmart.llm.tokens import ID_TYPE, ChunkEncoder, read_tokenizer
+from clickmart.llm.tokens import ENCODING_BLOCK_BYTES, ID_TYPE, SharedTokenizer, word_leads
 from clickmart.sources.files import absolute, matching_paths
 
 _PAYLOAD_HEAD = np.dtype([("doc_id", "<i8"), ("width", "u1")])
@@ -44,8 +44,8 @@ def write_token_records(
 ) -> None:
     """Encode each whole `text`, append `end_id`, and write one record per document.
 
-    Shards hold about `shard_bytes` of text and follow each other in ascending `doc_id`. A shard gets
-    its name only once it is whole, so a task can be repeated; the index is committed last.
+    Shards hold about `shard_bytes` of text and follow each other in ascending `doc_id`. A shard
+    gets its name only once it is whole, so a task can be repeated; the index is committed last.
     `folder` must be new or empty.
 
     A null or empty text is the end id alone. Rows without an id are left out, and rows that share
@@ -55,13 +55,14 @@ def write_token_records(
     spark = docs.sparkSession
     if matching_paths(spark, f"{folder}/*"):
         raise FileExistsError(f"{folder} is not empty.")
-    tokenizer = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
-    texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), utf8().alias("text")))
-    total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    tokenizer = SharedTokenizer(spark, tokenizer_path, _LibraryEncoder)
+    texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(-(-total // shard_bytes), spark.sparkContext.defaultParallelism)
     ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
     write = partial(_write_shard, absolute(spark, folder), tokenizer, end_id)
-    map_blocks(ordered, write, _INDEX).write.parquet(f"{folder}/index")
+    valid = ordered.withColumn("text", utf8(F.make_valid_utf8("text")))
+    map_blocks(valid, write, _INDEX, ENCODING_BLOCK_BYTES).write.parquet(f"{folder}/index")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,38 +121,34 @@ class _LibraryEncoder:
         for token in self.added_tokens:
             self.token_bytes[ids[token]] = len(token.encode())
 
-    def encode(self, chunks: list[str]) -> pa.Array:
-        """The packed ids of each chunk.
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text, none of which is empty.
 
-        White space and a word get the same ids whatever precedes them, so such chunks are strung
+        White space and a word get the same ids whatever precedes them, so such texts are strung
         together, and their ids told apart again by the bytes that they stand for.
         """
-        added = tuple(self.added_tokens)
-        cuts = [
-            at
-            for at, chunk in enumerate(chunks)
-            if at % _CHUNKS_PER_CALL == 0
-            or not (chunk[0] in " \n" and chunk[1:2].isalnum())
-            or chunk.startswith(added, 1)
-        ]
+        data, offsets = binary_parts(texts)
+        first, second = (data.take(offsets[:-1] + shift, mode="clip") for shift in (0, 1))
+        joins = np.isin(first, [*WHITE_SPACE]) & np.isin(second, [*word_leads(self.added_tokens)])
+        joins &= np.diff(offsets) > 1
+        joins[::_CHUNKS_PER_CALL] = False
         ids = []
-        for first, end in pairwise([*cuts, len(chunks)]):
-            text = ["".join(chunks[first:end])]
-            ids += self._tokenizer.encode_batch_fast(text, add_special_tokens=False)[0].ids
-        ids, (_, chunk_offsets) = np.array(ids, ID_TYPE), binary_parts(pa.array(chunks))
-        offsets = np.searchsorted(offsets_of(self.token_bytes[ids]), chunk_offsets)
-        return binary_array(ids, ID_TYPE.itemsize * offsets)
+        for strung in as_list(binary_array(data, offsets[np.append(~joins, True)])):
+            batch = [strung.decode()]
+            ids += self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)[0].ids
+        ids = np.array(ids, ID_TYPE)
+        cuts = np.searchsorted(offsets_of(self.token_bytes[ids]), offsets)
+        return binary_array(ids, ID_TYPE.itemsize * cuts)
 
 
 def _write_shard(
-    folder: str, settings: Broadcast, end_id: int, blocks: Iterator[TextBlock]
+    folder: str, tokenizer: SharedTokenizer, end_id: int, blocks: Iterator[TextBlock]
 ) -> Iterator[pa.RecordBatch]:
     """Write a task's texts to its shard, and yield their index entries."""
     if (first := next(blocks, None)) is None:
         return
-    library = _LibraryEncoder(settings.value)
-    encoder = ChunkEncoder(library.encode, library.added_tokens)
-    width = 2 if max(len(library.token_bytes) - 1, end_id) < 1 << 16 else 4
+    encoder = tokenizer.encoder()
+    width = 2 if max(len(encoder.words.token_bytes) - 1, end_id) < 1 << 16 else 4
     shards, shard = _Shards(folder), TaskContext.get().partitionId()
     shards.files.create_dir(shards.folder)
     attempt = f"{shards.folder}/.attempt-{uuid.uuid4().hex}"

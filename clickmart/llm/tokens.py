@@ -7,26 +7,30 @@ moves far faster than an array.
 import json
 import os
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterable
 from pathlib import Path
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import pyarrow.compute as pc
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.llm.arrays import as_list, binary_array, binary_parts
+from clickmart.llm.arrays import binary_array, binary_parts, stable_order
 from clickmart.llm.blocks import WHITE_SPACE, TextBlock
 
 ID_TYPE = np.dtype("<u4")
+ENCODING_BLOCK_BYTES = 4 << 20
+"""Each block costs a pass over the cache, so blocks are larger than elsewhere."""
+
 MAX_TOKENIZER_BYTES = 64 << 20
 """A tokenizer file is broadcast, so a larger one is refused."""
 
-CACHE_BYTES = 64 << 20
+CACHE_BYTES = 32 << 20
 _LASTING_SHARE = 0.8
 """A full cache keeps this much of its oldest entries, since frequent words are met first."""
 
-_CACHE_ENTRY_BYTES = 120
 _WHITE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 """The first bytes of all white space beyond ASCII."""
 
@@ -73,43 +77,73 @@ def id_array(packed: Column | str) -> Column:
     return unpack(packed)
 
 
+def word_leads(added_tokens: Iterable[str]) -> set[int]:
+    """The bytes that surely begin a word, and so take along the white space character before them.
+
+    Those of added tokens don't: white space ahead of one is split as at the end of a text.
+    """
+    token_leads = {token.encode()[0] for token in added_tokens}
+    return set(range(ord("!"), 256)) - set(_WHITE_SPACE_LEADS) - token_leads
+
+
+class WordEncoder(Protocol):
+    """Gives the packed ids of each of an array of short texts."""
+
+    added_tokens: Collection[str]
+
+    def encode(self, texts: pa.Array) -> pa.Array: ...
+
+
+class SharedTokenizer:
+    """A broadcast tokenizer file, of which each Python worker makes one `ChunkEncoder`."""
+
+    def __init__(self, spark: SparkSession, path: str, load: Callable[[str], WordEncoder]):
+        self._held = spark.sparkContext.broadcast({"settings": read_tokenizer(path)})
+        self._load = load
+
+    def encoder(self) -> "ChunkEncoder":
+        """It stays with the worker's copy of the broadcast, so later tasks find its cache warm."""
+        held = self._held.value
+        if "encoder" not in held:
+            held["encoder"] = ChunkEncoder(self._load(held["settings"]))
+        return held["encoder"]
+
+
 class ChunkEncoder:
-    """Encodes texts as chunks of about a word, and remembers the ids of the chunks it has seen.
+    """Encodes valid UTF-8 as chunks of about a word, and remembers the ids of those it has seen.
 
     It cuts only where the byte-level split pattern is sure to begin a piece: before the last white
     space ahead of a word, and between a letter or digit and a punctuation mark. The ids are thus
-    those of the whole text. `encode_chunks` gives the packed ids of each of a list of chunks.
+    those of the whole text.
     """
 
-    def __init__(self, encode_chunks: Callable[[list[str]], pa.Array], added_tokens: list[str]):
-        self._encode_chunks = encode_chunks
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes, self._lasting = 0, (0, 0)
-        self._marks = set(string.punctuation.encode()) - set("".join(added_tokens).encode())
-        # White space ahead of an added token is not split, just as at the end of a text.
-        token_leads = {token.encode()[0] for token in added_tokens}
-        self._word_leads = set(range(ord("!"), 256)) - set(_WHITE_SPACE_LEADS) - token_leads
+    def __init__(self, words: WordEncoder):
+        self.words = words
+        self._known = pa.table(dict.fromkeys(("chunk", "ids"), pa.array([], pa.large_binary())))
+        self._marks = set(string.punctuation.encode()) - set("".join(words.added_tokens).encode())
+        self._word_leads = word_leads(words.added_tokens)
 
     def encode(self, block: TextBlock) -> pa.Array:
         """The packed ids of each text."""
         cuts = self._cuts(block)
         chunks = binary_array(block.data, cuts).dictionary_encode()
-        ids, offsets = binary_parts(self._ids(as_list(chunks.dictionary)).take(chunks.indices))
+        ids, offsets = binary_parts(self._ids(chunks.dictionary).take(chunks.indices))
         return binary_array(ids, offsets[np.searchsorted(cuts, block.offsets)])
 
-    def _ids(self, chunks: list[bytes]) -> pa.Array:
+    def _ids(self, chunks: pa.Array) -> pa.Array:
         known = self._known
-        if self._known_bytes <= CACHE_BYTES * _LASTING_SHARE:
-            self._lasting = len(known), self._known_bytes
-        elif self._known_bytes > CACHE_BYTES:
-            lasting, self._known_bytes = self._lasting
-            for _ in range(len(known) - lasting):
-                known.popitem()
-        if new := [chunk for chunk in chunks if chunk not in known]:
-            ids = self._encode_chunks([chunk.decode(errors="replace") for chunk in new])
-            known.update(zip(new, as_list(ids)))
-            self._known_bytes += sum(map(len, new)) + ids.nbytes + _CACHE_ENTRY_BYTES * len(new)
-        return pa.array([known[chunk] for chunk in chunks], pa.large_binary())
+        if known.nbytes > CACHE_BYTES:
+            known = known[: int(len(known) * _LASTING_SHARE * CACHE_BYTES / known.nbytes)]
+        places = pc.index_in(known["chunk"], chunks)
+        ids, places = known["ids"].filter(places.is_valid()).chunks, places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(chunks)), places)
+        if len(new):
+            fresh = chunks.take(new)
+            ids.append(self.words.encode(fresh.view(pa.large_string())))
+            known = pa.concat_tables([known, pa.table([fresh, ids[-1]], known.column_names)])
+        self._known = known.combine_chunks()
+        in_order = stable_order(np.append(places, new))
+        return pa.chunked_array(ids, pa.large_binary()).combine_chunks().take(in_order)
 
     def _cuts(self, block: TextBlock) -> np.ndarray:
         raw = block.data.tobytes()

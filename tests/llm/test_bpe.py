@@ -1,7 +1,6 @@
 """BPE encoding and decoding, against the tokenizers library."""
 
 import hashlib
-import json
 import random
 
 import numpy as np
@@ -29,8 +28,7 @@ def library():
 
 @pytest.fixture(scope="module")
 def encoder():
-    merger = RankArrayEncoder(json.loads(read_tokenizer(tokenizer_file())))
-    return ChunkEncoder(merger.encode, list(merger.added_ids))
+    return ChunkEncoder(RankArrayEncoder(read_tokenizer(tokenizer_file())))
 
 
 def packed(library, text):
