@@ -15,13 +15,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from clickmart.llm.arrays import as_list, changes, merge_intervals, offsets_of, owners, struct_of
+from clickmart.llm.arrays import (
+    as_list,
+    changes,
+    lists_by_row,
+    merge_intervals,
+    offsets_of,
+    owners,
+    ranges,
+    struct_of,
+)
 from clickmart.llm.blocks import BLOCK_BYTES, TextBlock, block_column, map_blocks, utf8
 from clickmart.llm.chaining import Aligner, collinear_chains
 from clickmart.llm.documents import one_row_per_id
 from clickmart.llm.seeds import minimizer_runs, recurring_seeds, run_hashes
 from clickmart.llm.spans import replace_spans
-from clickmart.operators.joins import lookup_join, salted_join
+from clickmart.operators.joins import lookup_join, salted_join, stacked
 from clickmart.sources.scratch import WorkingTables, materialize, releasing_shuffles
 
 _PAIR = ["doc_id", "source_doc_id"]
@@ -38,27 +47,29 @@ def find_repeated_passages(
     """One row per passage of `doc_id` that resembles a passage of the smaller `source_doc_id`.
 
     Words end at ASCII white space and have A-Z in lower case. A row has the passage's `start` and
-    `end` in code points, its `first_word` and `n_words` (at least `min_words`), the same two for the
-    source, and their `similarity`: one less the word edits per word of the longer side.
+    `end` in code points, its `first_word` and `n_words` (at least `min_words`), the same two for
+    the source, and their `similarity`: one less the word edits per word of the longer side.
 
     Seeds are runs of `seed_words` words, chosen by content and at most `seed_spacing` apart. Two
     seeds that first occur in the same document lead to an alignment with it. Each seed is also
-    joined together with the words around it, and then suffices alone: an exact repeat of `min_words`
-    is always aligned with the first document that has its middle part, 41 words by default,
-    however common its phrases are elsewhere. Repeats within one document are not reported.
+    joined together with the words around it, and then suffices alone. So an exact repeat of
+    `min_words` is always aligned with a document that has all of it, however common its parts are
+    elsewhere. Repeats within one document are not reported.
 
     Null and empty texts have no passages. Rows without an id are left out, and rows that share one
     count once, with their greatest text. Other columns are ignored, and an empty table gives an
     empty result.
     """
     margin = (min_words - seed_words - seed_spacing + 1) // 2
-    if min(seed_words, seed_spacing) < 1 or 2 * margin < seed_words or not 0.5 < min_similarity <= 1:
-        raise ValueError("A passage needs room for two spaced seeds, and a similarity above a half.")
+    if min(seed_words, seed_spacing) < 1 or 2 * margin < seed_words:
+        raise ValueError("A passage needs room for two seeds and their spacing.")
+    if not 0.5 < min_similarity <= 1:
+        raise ValueError("The similarity must lie above a half, and at most at 1.")
     spark = docs.sparkSession
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), utf8().alias("text")))
     with releasing_shuffles(spark), WorkingTables(spark) as working:
-        extract = partial(_seeds, seed_words, seed_spacing, margin)
-        schema = "seed long, doc_id long, word int, context int"
+        extract = partial(_seeds, seed_words, seed_spacing, margin, min_words)
+        schema = "seed long, doc_id long, word int, context int, windows array<int>"
         seeds = working.store(recurring_seeds(texts, extract, schema, BLOCK_BYTES))
         anchors = _anchors(seeds, seed_words, margin, working)
         chains = materialize(_chains(anchors, 2 * seed_words))
@@ -80,8 +91,14 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return marked.withColumn("clean_text", replace_spans("text", "spans", ""))
 
 
-def _seeds(seed_words: int, spacing: int, margin: int, block: TextBlock) -> pa.RecordBatch:
-    """The minimizers of a block, each with a hash of its `context` if the text has all of that."""
+def _seeds(
+    seed_words: int, spacing: int, margin: int, min_words: int, block: TextBlock
+) -> pa.RecordBatch:
+    """The minimizers of a block.
+
+    Each has a hash of its `context`, if the text has `margin` words on both sides, and hashes of
+    the `windows` of `min_words` that have it as their middle seed.
+    """
     words = block.words()
     encoded = words.values.dictionary_encode()
     distinct = np.fromiter(map(xxh64_intdigest, as_list(encoded.dictionary)), np.uint64)
@@ -92,30 +109,50 @@ def _seeds(seed_words: int, spacing: int, margin: int, block: TextBlock) -> pa.R
     contexts = run_hashes(np.pad(word_hashes, margin), seed_words + 2 * margin)[places]
     word, room = places - words.offsets[runs.rows], words.offsets[runs.rows + 1] - places
     cut_off = (word < margin) | (room < seed_words + margin)
+    firsts, seed_of = ranges(runs.starts - margin, runs.counts), owners(offsets_of(runs.counts))
+    text_start, text_end = (words.offsets[runs.rows + side][seed_of] for side in (0, 1))
+    whole = (firsts >= text_start) & (firsts + min_words <= text_end)
+    windows = run_hashes(word_hashes, min_words)[firsts[whole]].astype(np.int32)
     columns = {
         "seed": runs.seeds,
         "doc_id": block.column("doc_id")[runs.rows],
         "word": word.astype(np.int32),
         "context": pa.array(contexts.astype(np.int32), mask=cut_off),
+        "windows": lists_by_row(seed_of[whole], len(places), pa.array(windows)),
     }
     return pa.record_batch(columns)
 
 
 def _anchors(seeds: DataFrame, seed_words: int, margin: int, working: WorkingTables) -> DataFrame:
-    """Join each seed, alone and in its context, to its first occurrence in an earlier document."""
+    """Join each seed, alone and in its context, to its first occurrence in an earlier document.
+
+    Near the ends of a repeat, that occurrence may lack some of the seed's windows. Those few are
+    joined to their own first occurrences.
+    """
     keyed = seeds.selectExpr(
         "doc_id",
-        f"""stack(2, seed, word, {seed_words},
+        f"""stack(2, seed, word, {seed_words}, NULL,
             if(context IS NULL, NULL, xxhash64(seed, context)),
-            word - {margin}, {seed_words + 2 * margin}) AS (key, start, length)""",
-    ).where("key IS NOT NULL")
-    first = F.min(F.struct("doc_id", "start")).alias("first")
+            word - {margin}, {seed_words + 2 * margin}, windows
+        ) AS (key, start, length, windows)""",
+    )
+    linked = _with_first(keyed.where("key IS NOT NULL"), working)
+    unshared = linked.withColumn("windows", F.array_except("windows", "source_windows"))
+    linked = working.store(unshared.drop("source_windows"))
+    lacking = linked.select(*keyed.columns, F.explode("windows").alias("window"))
+    rekeyed = lacking.withColumn("key", F.xxhash64("key", "window"))
+    return stacked([linked, _with_first(rekeyed, working)]).where("source_doc_id < doc_id")
+
+
+def _with_first(keyed: DataFrame, working: WorkingTables) -> DataFrame:
+    """The rows whose `key` is in several documents, each with its first occurrence as source."""
+    fields = ("doc_id", "start", "windows")
+    first = F.min(F.struct(*fields)).alias("first")
     spread = keyed.groupBy("key").agg(first, F.max("doc_id").alias("last_doc_id"))
     sources = spread.where("first.doc_id < last_doc_id").selectExpr(
-        "key", "first.doc_id AS source_doc_id", "first.start AS source_start"
+        "key", *(f"first.{name} AS source_{name}" for name in fields)
     )
-    joined = lookup_join(keyed, working.store(sources), ["key"], store=False)
-    return joined.where("source_doc_id < doc_id")
+    return lookup_join(keyed, working.store(sources), ["key"], store=False)
 
 
 def _chains(anchors: DataFrame, min_matched: int) -> DataFrame:

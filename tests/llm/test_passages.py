@@ -87,10 +87,11 @@ def test_planted_passages_among_odd_rows(spark):
     assert {doc_id: cleaned[doc_id].clean_text for doc_id in expected} == expected
 
 
-def test_a_frequent_passage_whose_phrases_all_occur_earlier_elsewhere(spark):
+def test_a_frequent_passage_whose_parts_all_occur_earlier_elsewhere(spark):
     rng = random.Random(2)
     passage = words(rng, 50)
-    scraps = [joined(words(rng, 20), passage[at : at + 9], words(rng, 20)) for at in range(42)] * 3
+    parts = [passage[at : at + size] for size in (9, 41, 49) for at in range(51 - size)]
+    scraps = [joined([f"c{at}"] * 9, part, [f"d{at}"] * 9) for at, part in enumerate(parts)]
     copies = [joined([f"a{at}"] * 9, passage, [f"b{at}"] * 9) for at in range(100)]
     rows = find_repeated_passages(documents(spark, scraps + copies)).collect()
     links = sorted((row.doc_id - len(scraps), row.source_doc_id, row.n_words) for row in rows)
