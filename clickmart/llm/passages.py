@@ -54,7 +54,8 @@ def find_repeated_passages(
     seeds that first occur in the same document lead to an alignment with it. Each seed is also
     joined together with the words around it, and then suffices alone. So an exact repeat of
     `min_words` is always aligned with a document that has all of it, however common its parts are
-    elsewhere. Repeats within one document are not reported.
+    elsewhere. A long run of one word aligns in many ways, and may be covered only in part. Repeats
+    within one document are not reported.
 
     Null and empty texts have no passages. Rows without an id are left out, and rows that share one
     count once, with their greatest text. Other columns are ignored, and an empty table gives an
