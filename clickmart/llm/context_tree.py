@@ -4,9 +4,8 @@ A byte is eight binary decisions, and each of the 255 possible decisions has a t
 before it. A node mixes, half and half, its own Krichevsky-Trofimov estimate and the product of its
 children. Estimates depend on counts alone, so the whole model follows from a count of byte grams.
 
-The trees are cut at the two nearest bytes. One task weighs each of the at most 65,536 branches
-below the cut, and one each of the 255 crowns above it. The alphabet and the depth bound their
-sizes.
+The trees are weighed upwards one byte at a time, and then predict downwards. Each step groups only
+siblings, which the alphabet limits to 65,536 rows, so no common context makes a task large.
 """
 
 import math
@@ -15,18 +14,23 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clickmart.llm.arrays import as_list, byte_windows, ranges
 from clickmart.llm.blocks import TextBlock
 from clickmart.llm.features import Features
+from clickmart.sources.scratch import WorkingTables, materialize
 
 END = b"\xff"
 """Follows each text and fills the context before it. UTF-8 has no such byte."""
 
 CROWN_DEPTH, MAX_DEPTH = 2, 6
-_BRANCHES = 256**CROWN_DEPTH
+"""The top levels of a tree have few enough nodes to be weighed in one step."""
+
+_GRAMS_PER_GROUP = 20_000
+_NODES = "node long, zeros double, ones double, log_weighted double"
+_FROM_ABOVE = "node long, zero double, one double, rest double"
 
 
 def byte_grams(depth: int) -> Features:
@@ -34,8 +38,8 @@ def byte_grams(depth: int) -> Features:
 
     The nearer a byte of context, the higher it lies; the predicted byte lies above them all.
     """
-    if not CROWN_DEPTH <= depth <= MAX_DEPTH:
-        raise ValueError(f"The depth must lie between {CROWN_DEPTH} and {MAX_DEPTH}.")
+    if not CROWN_DEPTH < depth <= MAX_DEPTH:
+        raise ValueError(f"The depth must lie between {CROWN_DEPTH + 1} and {MAX_DEPTH}.")
 
     def extract(block: TextBlock) -> tuple[pa.Array, np.ndarray]:
         padded = (END * depth).join([b"", *as_list(block.texts), b""]).lower()
@@ -53,21 +57,29 @@ def gram_probabilities(counts: DataFrame, depth: int) -> DataFrame:
 
     That is the product of its eight decisions under the trees, given all `learned` counts.
     """
-    branch = F.shiftright("key", 8 * (depth - CROWN_DEPTH)) % _BRANCHES
-    branches = counts.withColumn("branch", branch).groupBy("branch")
-    roots = branches.applyInArrow(
-        lambda grams: _weigh_branch(grams, depth),
-        "node long, zeros double, ones double, log_weighted double",
-    )
-    decision = F.shiftright("node", 8 * CROWN_DEPTH)
-    crowns = roots.withColumn("decision", decision).groupBy("decision")
-    above = crowns.applyInArrow(_weigh_crown, "node long, zero double, one double, rest double")
-    return branches.cogroup(
-        above.withColumn("branch", F.col("node") % _BRANCHES).groupBy("branch")
-    ).applyInArrow(
-        lambda grams, crown: _predict(grams, crown, depth),
-        "key long, occurrences long, log10_probability double",
-    )
+    spark = counts.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = max(counts.count() // _GRAMS_PER_GROUP, 4 * partitions)
+
+    def grouped(rows: DataFrame, key: Column, context_bytes: int) -> GroupedData:
+        group = F.pmod(F.xxhash64(key % 256**context_bytes), F.lit(groups))
+        return rows.withColumn("group", group).groupBy("group")
+
+    with WorkingTables(spark) as working:
+        nodes, key, steps = counts, "key", []
+        for own_depth in range(depth, CROWN_DEPTH, -1):
+            siblings = grouped(nodes, F.shiftright(key, 8), own_depth - 1)
+            steps.append((siblings, own_depth))
+            parents = siblings.applyInArrow(lambda rows: _weigh_parents(rows, depth), _NODES)
+            nodes, key = working.store(parents), "node"
+        trees = nodes.withColumn("tree", F.shiftright("node", 8 * CROWN_DEPTH)).groupBy("tree")
+        above = trees.applyInArrow(_weigh_crown, _FROM_ABOVE)
+        for siblings, own_depth in reversed(steps):
+            families = siblings.cogroup(grouped(above, F.col("node"), own_depth - 1))
+            if own_depth < depth:
+                above = families.applyInArrow(_hand_down, _FROM_ABOVE)
+        schema = "key long, occurrences long, log10_probability double"
+        return materialize(families.applyInArrow(lambda own, up: _predict(own, up, depth), schema))
 
 
 @dataclass(frozen=True)
@@ -122,7 +134,7 @@ def _climb(level: _Level, steps: int) -> _Ancestors:
 
 
 def _leaves(grams: pa.Table, depth: int) -> tuple[_Level, np.ndarray]:
-    """The deepest nodes of a branch, and where each gram's decisions lie in their flat counts."""
+    """The deepest nodes of some grams, and where each gram's decisions lie in their flat counts."""
     predicted, context = np.divmod(grams["key"].to_numpy()[:, None], 256**depth)
     decided = (predicted | 256) >> np.arange(7, -1, -1)
     keys, leaves = np.unique(decided >> 1 << 8 * depth | context, return_inverse=True)
@@ -132,24 +144,44 @@ def _leaves(grams: pa.Table, depth: int) -> tuple[_Level, np.ndarray]:
     return _Level(keys, counts, _log_estimate(counts)), cells
 
 
-def _weigh_branch(grams: pa.Table, depth: int) -> pa.Table:
-    roots = _climb(_leaves(grams, depth)[0], depth - CROWN_DEPTH).level
-    columns = [roots.keys, *roots.counts.T, roots.log_weighted]
+def _level(nodes: pa.Table) -> _Level:
+    counts = np.column_stack([nodes["zeros"], nodes["ones"]])
+    return _Level(nodes["node"].to_numpy(), counts, nodes["log_weighted"].to_numpy())
+
+
+def _weigh_parents(rows: pa.Table, depth: int) -> pa.Table:
+    """The parents of some nodes, or of the leaves of some grams."""
+    children = _level(rows) if "node" in rows.column_names else _leaves(rows, depth)[0]
+    parents = _climb(children, 1).level
+    columns = [parents.keys, *parents.counts.T, parents.log_weighted]
     return pa.table(columns, ["node", "zeros", "ones", "log_weighted"])
 
 
-def _weigh_crown(roots: pa.Table) -> pa.Table:
-    counts = np.column_stack([roots["zeros"], roots["ones"]])
-    level = _Level(roots["node"].to_numpy(), counts, roots["log_weighted"].to_numpy())
-    above = _climb(level, CROWN_DEPTH)
-    return pa.table([level.keys, *above.mixed.T, above.rest[:, 0]], ["node", "zero", "one", "rest"])
+def _from_above(level: _Level, mixed: np.ndarray, rest: np.ndarray) -> pa.Table:
+    return pa.table([level.keys, *mixed.T, rest[:, 0]], ["node", "zero", "one", "rest"])
+
+
+def _weigh_crown(nodes: pa.Table) -> pa.Table:
+    root = _climb(level := _level(nodes), CROWN_DEPTH)
+    return _from_above(level, root.mixed, root.rest)
+
+
+def _through_parents(level: _Level, above: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The `mixed` and `rest` of the root for each node, from those for its parent."""
+    parents = _climb(level, 1)
+    above = above.sort_by("node").take(parents.of_node)
+    mixed, rest = np.column_stack([above["zero"], above["one"]]), np.c_[above["rest"]]
+    return mixed + rest * parents.mixed, rest * parents.rest
+
+
+def _hand_down(nodes: pa.Table, above: pa.Table) -> pa.Table:
+    level = _level(nodes)
+    return _from_above(level, *_through_parents(level, above))
 
 
-def _predict(grams: pa.Table, crown: pa.Table, depth: int) -> pa.Table:
+def _predict(grams: pa.Table, above: pa.Table, depth: int) -> pa.Table:
     leaves, cells = _leaves(grams, depth)
-    branch = _climb(leaves, depth - CROWN_DEPTH)
-    above = crown.sort_by("node").take(branch.of_node)
-    at_cut = branch.mixed + branch.rest * _next_bit(leaves.counts)
-    at_root = np.column_stack([above["zero"], above["one"]]) + np.c_[above["rest"]] * at_cut
+    mixed, rest = _through_parents(leaves, above)
+    at_root = mixed + rest * _next_bit(leaves.counts)
     probabilities = pa.array(np.log10(at_root).ravel()[cells].sum(axis=1))
     return grams.select(["key", "occurrences"]).append_column("log10_probability", probabilities)

@@ -40,7 +40,7 @@ def score_documents(
 def _byte_scores(texts: DataFrame, depth: int, head_size: int) -> DataFrame:
     grams = byte_grams(depth)
     with WorkingTables(texts.sparkSession) as working:
-        model = materialize(gram_probabilities(working.store(count_features(texts, grams)), depth))
+        model = gram_probabilities(working.store(count_features(texts, grams)), depth)
     weights = {"score": F.col("log10_probability"), "n_bytes": F.lit(1)}
     return sum_weights(texts, grams, model, weights, head_size).select(
         "doc_id",

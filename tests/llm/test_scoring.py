@@ -58,7 +58,7 @@ def assert_word_scores(found, texts, learned):
         assert row.base_score == pytest.approx(sum(map(math.log10, shares)), rel=1e-10)
 
 
-@pytest.mark.parametrize("depth, head_size", [(2, 1000), (4, 6)])
+@pytest.mark.parametrize("depth, head_size", [(3, 1000), (5, 6)])
 def test_scores_follow_the_definition(spark, depth, head_size):
     texts = ["abab Abab abc", "abc é ab", None, "ABAB abd", "zé?", ""]
     found = by_id(score_documents(documents(spark, texts), F.col("doc_id") < 3, depth, head_size))
