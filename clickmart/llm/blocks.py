@@ -2,16 +2,19 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.llm.arrays import binary_array, binary_parts, bounded_slices, offsets_of
+from clickmart.llm.arrays import binary_array, binary_parts, offsets_of
 
 BLOCK_BYTES = 2 << 20
-"""Text per block. A task's working memory is a multiple of this, or of its longest text."""
+"""The usual size of a block. A task's memory is a multiple of it, or of the longest text."""
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -71,10 +74,33 @@ def utf8(text: Column | str = "text") -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python small batches, unless the session names a size of its own.
+
+    Both sides hold several copies of a batch, which by default would outweigh all other memory.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BLOCK_BYTES)
+
+
 def _blocks(batches: Iterable[pa.StructArray], block_bytes: int) -> Iterator[TextBlock]:
+    """Join small batches, and cut large ones evenly."""
+    waiting, size = [], 0
     for rows in batches:
-        for part in bounded_slices(TextBlock(rows).offsets, block_bytes):
-            yield TextBlock(rows[part])
+        waiting.append(rows)
+        size += rows.nbytes
+        if size >= 0.75 * block_bytes:
+            yield from _cut(pa.concat_arrays(waiting), block_bytes)
+            waiting, size = [], 0
+    if waiting:
+        yield from _cut(pa.concat_arrays(waiting), block_bytes)
+
+
+def _cut(rows: pa.StructArray, block_bytes: int) -> Iterator[TextBlock]:
+    offsets = TextBlock(rows).offsets
+    marks = np.linspace(0, offsets[-1], max(round(offsets[-1] / block_bytes), 1), endpoint=False)
+    for first, end in pairwise(sorted({*np.searchsorted(offsets, marks).tolist(), len(rows)})):
+        yield TextBlock(rows[first:end])
 
 
 def block_column(
@@ -89,6 +115,7 @@ def block_column(
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from work(_blocks(batches, block_bytes))
 
+    _limit_batches(SparkSession.active())
     # Otherwise the optimizer would copy the call into each filter on its result.
     once = F.arrow_udf(evaluate, result_type).asNondeterministic()
     return once(F.struct(content.alias("text"), *others))
@@ -105,4 +132,5 @@ def map_blocks(
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from work(_blocks((batch.to_struct_array() for batch in batches), block_bytes))
 
+    _limit_batches(rows.sparkSession)
     return rows.mapInArrow(evaluate, schema)

@@ -53,7 +53,7 @@ def find_contamination(
     - `clean_text`: the text without those spans.
 
     The benchmark is broadcast in batches of at most `batch_bytes`, or one item; each further batch
-    takes another pass. A shard holds `shard_bytes` of whole texts, or a single longer one.
+    takes another pass. A shard holds whole texts, about `shard_bytes` of them.
 
     Every row is judged on its own, also with a null or repeated id. Null and empty texts have no
     words, on either side. An item with a null id hits words but is not listed. An empty benchmark
