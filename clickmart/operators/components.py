@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from clickmart.operators.joins import lookup_join
 from clickmart.sources.scratch import WorkingTables, materialize
 
+_PASSES_BY_VALUE = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the edges (`a`, `b`) with one member of its `component`.
 
     In each pass, every node merges into whichever of itself and its neighbours has the least hash.
     That about halves even a long chain, so the passes grow with the logarithm of the largest
-    component (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    component (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The
+    first passes go by the least node instead, which collapses a star around such a node at once.
     """
     with WorkingTables(edges.sparkSession) as working:
         edges = working.store(edges.select("a", "b"))
@@ -31,7 +34,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """The `target` that each `node` merges into."""
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("target")) for end in "ab"]
+    hashed = F.lit(seed >= _PASSES_BY_VALUE)
+    ranked = [
+        F.struct(F.when(hashed, F.xxhash64(F.lit(seed), end)), F.col(end).alias("target"))
+        for end in "ab"
+    ]
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
     return ends.groupBy("node").agg(F.min("best")["target"].alias("target"))
 
