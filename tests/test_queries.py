@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from clickmart.queries.definitions import has_sql_definition, sql_definition
 from clickmart.queries.registry import all_queries
@@ -17,16 +18,28 @@ FOLDERS = ("sample_dir", "odd_dir", "empty_dir")
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 
 
+def assert_scalable(plan: str) -> None:
+    assert not [operator for operator in UNSCALABLE if operator in plan]
+
+
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """The rows, columns and plan of each case. Small jobs mostly wait, so several run at once."""
+    """The rows, columns and plan of each case. Small jobs mostly wait, so several run at once.
+
+    The plan of everything that a query stores on its way is checked too.
+    """
 
     def run(name: str, data_dir: str) -> tuple[pa.Table, str, str]:
         result = QUERIES[name](spark, data_dir)
         return result.toArrow(), ", ".join(map(" ".join, result.dtypes)), plan_of(result)
 
+    def checked_write(rows: DataFrame) -> DataFrameWriter:
+        assert_scalable(plan_of(rows))
+        return DataFrameWriter(rows)
+
     cases = [item.callspec.params for item in request.session.items if item.function is test_query]
-    with ThreadPoolExecutor(6) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        patch.setattr(type(spark.range(0)), "write", property(checked_write))
         yield {
             (case["name"], case["folder"]): pool.submit(
                 run, case["name"], request.getfixturevalue(case["folder"])
@@ -43,7 +56,7 @@ def test_query(request, results, name, folder):
     assert columns.split() == SHAPES[name]["columns"].split()
     if key := SHAPES[name].get("key"):
         assert rows.group_by(key).aggregate([]).num_rows == rows.num_rows
-    assert not [operator for operator in UNSCALABLE if operator in plan]
+    assert_scalable(plan)
     if name == "quality_report":
         name, rows = "check_results", rows.drop_columns(["threshold", "note", "run_at"])
     if has_sql_definition(name):
