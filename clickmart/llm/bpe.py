@@ -8,13 +8,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
-from clickmart.llm.arrays import as_list, binary_array, binary_parts, offsets_of
+from clickmart.llm.arrays import as_list, binary_array, binary_parts, offsets_of, struct_of
 from clickmart.llm.blocks import TextBlock, block_column, utf8
-from clickmart.llm.tokens import ENCODING_BLOCK_BYTES, ID_TYPE, SharedTokenizer, read_tokenizer
+from clickmart.llm.documents import with_fields
+from clickmart.llm.tokens import ID_TYPE, SharedTokenizer, read_tokenizer
 
 # How byte-level tokenizers split a text into the words that they merge.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -37,10 +39,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def encode(blocks: Iterator[TextBlock]) -> Iterator[pa.Array]:
         return (tokenizer.encoder().encode(block).cast(pa.binary()) for block in blocks)
 
-    valid = utf8(F.make_valid_utf8("text"))
-    ids = block_column(encode, "binary", valid, block_bytes=ENCODING_BLOCK_BYTES)
-    encoded = docs.withColumn("token_ids", ids)
-    return encoded.withColumn("n_tokens", F.expr(f"length(token_ids) DIV {ID_TYPE.itemsize}"))
+    return _counted(docs.withColumn("token_ids", block_column(encode, "binary", _valid_text())))
 
 
 def decode_ids(rows: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -49,21 +48,48 @@ def decode_ids(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     Special tokens are spelled out, unknown ids are skipped, bytes that form no character become
     U+FFFD, and null gives the empty text.
     """
-    spellings = rows.sparkSession.sparkContext.broadcast(
-        _spellings(json.loads(read_tokenizer(tokenizer_path)))
-    )
+    spellings = _shared_spellings(rows.sparkSession, tokenizer_path)
 
     def decode(blocks: Iterator[TextBlock]) -> Iterator[pa.Array]:
-        for block in blocks:
-            ids = np.minimum(block.data.view(ID_TYPE), len(spellings.value) - 1)
-            data, offsets = binary_parts(spellings.value.take(ids))
-            texts = as_list(binary_array(data, offsets[block.offsets // ID_TYPE.itemsize]))
-            yield pa.array([text.decode(errors="replace") for text in texts], pa.string())
+        return (_decode(spellings.value, block.texts) for block in blocks)
 
     packed = F.coalesce("token_ids", F.lit(b""))
     return rows.withColumn("decoded", block_column(decode, "string", packed))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """`encode_texts` and then `decode_ids`, with one Python worker per task instead of two."""
+    tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path, RankArrayEncoder)
+    spellings = _shared_spellings(docs.sparkSession, tokenizer_path)
+
+    def both(blocks: Iterator[TextBlock]) -> Iterator[pa.Array]:
+        for ids in map(tokenizer.encoder().encode, blocks):
+            yield struct_of(token_ids=ids.cast(pa.binary()), decoded=_decode(spellings.value, ids))
+
+    fields = block_column(both, "token_ids binary, decoded string", _valid_text())
+    return _counted(with_fields(docs, fields))
+
+
+def _valid_text() -> Column:
+    return utf8(F.make_valid_utf8("text"))
+
+
+def _counted(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", F.expr(f"length(token_ids) DIV {ID_TYPE.itemsize}"))
+
+
+def _shared_spellings(spark: SparkSession, tokenizer_path: str) -> Broadcast:
+    return spark.sparkContext.broadcast(_spellings(json.loads(read_tokenizer(tokenizer_path))))
+
+
+def _decode(spellings: pa.Array, sequences: pa.Array) -> pa.Array:
+    packed, cuts = binary_parts(sequences)
+    ids = np.minimum(packed.view(ID_TYPE), len(spellings) - 1)
+    data, offsets = binary_parts(spellings.take(ids))
+    texts = as_list(binary_array(data, offsets[cuts // ID_TYPE.itemsize]))
+    return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
+
 def _byte_letters() -> list[str]:
     """How a vocabulary writes each byte: a visible one as itself, the others from U+0100 on."""
     spare = map(chr, range(256, 512))

@@ -11,9 +11,11 @@ from collections import Counter
 import numpy as np
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from clickmart.llm.documents import with_fields
 from clickmart.llm.patterns import Found, Rule, outside_of, scan_text
-from clickmart.llm.spans import replace_spans
+from clickmart.llm.spans import replaced
 
 REDACTION = "[REDACTED]"
 MIN_ENTROPY_BITS = 3.7
@@ -91,10 +93,16 @@ def find_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
     Null and empty texts have no secrets and stay as they are. Every row is scanned on its own,
     whatever its id, and other columns stay unless they have the name of an added one.
     """
-    rules = (*STRONG_RULES, *WEAK_RULES)
-    secrets = scan_text(rules, lambda text, found: _link(text, found, reach), _SPAN)
-    scanned = docs.withColumn("secrets", secrets)
-    return scanned.withColumn("redacted_text", replace_spans("text", "secrets", REDACTION))
+
+    def describe(text: str, found: list[Found]) -> tuple[list[tuple], str | None]:
+        spans = _link(text, found, reach)
+        edges = [(start, end) for _, start, end, *_ in spans]
+        return spans, replaced(text, edges, REDACTION) if spans else None
+
+    result_type = f"secrets array<{_SPAN}>, redacted_text string"
+    findings = scan_text((*STRONG_RULES, *WEAK_RULES), describe, result_type, ([], None))
+    scanned = with_fields(docs, findings)
+    return scanned.withColumn("redacted_text", F.coalesce("redacted_text", "text"))
 
 
 def _link(text: str, found: list[Found], reach: int) -> list[tuple]:

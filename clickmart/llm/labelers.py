@@ -123,7 +123,7 @@ def candidates() -> Column:
         ]
 
     fields = "kind: string, start: long, end: long, value: string, before: string, after: string"
-    return scan_text((*BASE_RULES, *LOOSE_RULES), describe, f"struct<{fields}>")
+    return scan_text((*BASE_RULES, *LOOSE_RULES), describe, f"array<struct<{fields}>>", [])
 
 
 def words_of(text: Column) -> Column:

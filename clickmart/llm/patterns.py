@@ -40,21 +40,23 @@ class Found:
 
 
 def scan_text(
-    rules: Sequence[Rule], describe: Callable[[str, list[Found]], list[tuple]], span_type: str
+    rules: Sequence[Rule],
+    describe: Callable[[str, list[Found]], object],
+    result_type: str,
+    nothing: object,
 ) -> Column:
-    """For each `text`, the array of `span_type` that `describe` makes of it and its matches.
+    """For each `text`, what `describe` makes of it and its matches, or `nothing` if it has none.
 
-    Matches come by start, and then in the order of the rules. Without any, the array is empty.
+    Matches come by start, and then in the order of the rules.
     """
-    result_type = f"array<{span_type}>"
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def scan(blocks: Iterator[TextBlock]) -> Iterator[pa.Array]:
         for block in blocks:
-            spans = [[]] * len(block)
+            results = [nothing] * len(block)
             for row, text, found in _matches(block, rules):
-                spans[row] = describe(text, found)
-            yield pa.array(spans, arrow_type)
+                results[row] = describe(text, found)
+            yield pa.array(results, arrow_type)
 
     return block_column(scan, result_type, utf8())
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.llm import credentials, labelers
-from clickmart.llm.bpe import decode_ids, encode_texts
+from clickmart.llm.bpe import encode_and_decode
 from clickmart.llm.decontamination import find_contamination
 from clickmart.llm.documents import read_benchmark, read_documents
 from clickmart.llm.exact_repeats import remove_repeats
@@ -79,8 +79,7 @@ def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again."""
-    encoded = encode_texts(read_documents(spark, data_dir), tokenizer_file())
-    return decode_ids(encoded, tokenizer_file()).select(
+    return encode_and_decode(read_documents(spark, data_dir), tokenizer_file()).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -1,10 +1,22 @@
 """Working with arrays of spans: structs whose `start` and exclusive `end` count code points."""
 
+from collections.abc import Iterable
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def replaced(text: str, edges: Iterable[tuple[int, int]], replacement: str) -> str:
+    """`replace_spans` for one text, inside a task."""
+    kept, position = [], 0
+    for start, end in sorted(edges):
+        if start >= position:
+            kept.append(text[position:start])
+        position = max(position, end)
+    return replacement.join([*kept, text[position:]])
+
+
 def replace_spans(text: Column | str, spans: Column | str, replacement: str) -> Column:
     """The text with `replacement` in place of each run of overlapping spans.
 
@@ -12,12 +24,8 @@ def replace_spans(text: Column | str, spans: Column | str, replacement: str) ->
     """
 
     def replace(raw: bytes, found: list[dict]) -> str:
-        whole, kept, position = raw.decode(errors="replace"), [], 0
-        for start, end in sorted((span["start"], span["end"]) for span in found):
-            if start >= position:
-                kept.append(whole[position:start])
-            position = max(position, end)
-        return replacement.join([*kept, whole[position:]])
+        edges = ((span["start"], span["end"]) for span in found)
+        return replaced(raw.decode(errors="replace"), edges, replacement)
 
     @F.arrow_udf("string")
     def replace_all(texts: pa.Array, lists: pa.Array) -> pa.Array:

@@ -125,6 +125,8 @@ class ChunkEncoder:
 
     def encode(self, block: TextBlock) -> pa.Array:
         """The packed ids of each text."""
+        # Arrow would hold on to the memory of the cache's earlier copies.
+        pa.default_memory_pool().release_unused()
         cuts = self._cuts(block)
         chunks = binary_array(block.data, cuts).dictionary_encode()
         ids, offsets = binary_parts(self._ids(chunks.dictionary).take(chunks.indices))

@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.llm.bpe import decode_ids, encode_texts
+from clickmart.llm.bpe import encode_and_decode
 from clickmart.llm.credentials import find_secrets
 from clickmart.llm.decontamination import find_contamination
 from clickmart.llm.documents import DOCUMENT_COLUMNS, read_benchmark, read_documents
@@ -49,7 +49,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its packed `token_ids`, none for null, and say if they decode to its text."""
-    both = decode_ids(encode_texts(docs, tokenizer_file()), tokenizer_file())
+    both = encode_and_decode(docs, tokenizer_file())
     round_trips = (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trips")
     return both.select("doc_id", "lang", "source", "n_tokens", "token_ids", round_trips)
 
