@@ -10,8 +10,10 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 
-def local_session(cores: int | str = "*", memory: str = "4g", partitions: int = 8) -> SparkSession:
-    """A single-machine session for development and tests.
+def local_session(
+    cores: int | str = "*", memory: str = "4g", partitions: int = 8, attempts: int = 1
+) -> SparkSession:
+    """A single-machine session for development and tests, which tries a task `attempts` times.
 
     No result depends on these settings. On a cluster, use the session that `spark-submit` sets up.
     """
@@ -30,7 +32,7 @@ def local_session(cores: int | str = "*", memory: str = "4g", partitions: int =
         "spark.sql.artifact.isolation.enabled": False,
         "spark.python.sql.dataFrameDebugging.enabled": False,
     }
-    builder = SparkSession.builder.master(f"local[{cores}]").appName("clickmart")
+    builder = SparkSession.builder.master(f"local[{cores},{attempts}]").appName("clickmart")
     return builder.config(map=settings).getOrCreate()
 
 

@@ -10,7 +10,7 @@ from tests import odd_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(partitions=4)
+    session = local_session(partitions=4, attempts=2)
     session.sparkContext.setLogLevel("ERROR")
     # Far from UTC and off the full hour, so that any reliance on the session's zone shows.
     session.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
