@@ -100,6 +100,31 @@ def _gap(earlier: Match, later: Match) -> int:
     return max(later[0] - earlier[0], later[1] - earlier[1]) - earlier[2]
 
 
+def regions(chains: list[list[Match]], max_distance: int) -> list[list[list[Match]]]:
+    """The chains, in their order, in groups with no gap of over `max_distance` in either text."""
+    whole, pending = [], [chains] if chains else []
+    while pending:
+        group = pending.pop()
+        parts = max((_cut_at_gaps(group, side, max_distance) for side in (0, 1)), key=len)
+        if len(parts) > 1:
+            pending += parts
+        else:
+            whole.append(group)
+    return whole
+
+
+def _cut_at_gaps(chains: list[list[Match]], side: int, widest: int) -> list[list[list[Match]]]:
+    cuts, covered = [], -math.inf
+    for start, end in sorted((chain[0][side], chain[-1][side] + chain[-1][2]) for chain in chains):
+        if start > covered + widest:
+            cuts.append(start)
+        covered = max(covered, end)
+    parts = [[] for _ in cuts]
+    for chain in chains:
+        parts[bisect_right(cuts, chain[0][side]) - 1].append(chain)
+    return parts
+
+
 class Aligner:
     """Turns chains between two sequences of words into passages."""
 

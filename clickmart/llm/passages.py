@@ -17,6 +17,7 @@ from xxhash import xxh64_intdigest
 
 from clickmart.llm.arrays import (
     as_list,
+    bounded_slices,
     changes,
     lists_by_row,
     merge_intervals,
@@ -25,14 +26,17 @@ from clickmart.llm.arrays import (
     ranges,
     struct_of,
 )
-from clickmart.llm.blocks import BLOCK_BYTES, TextBlock, block_column, map_blocks, utf8
-from clickmart.llm.chaining import Aligner, collinear_chains
+from clickmart.llm.blocks import BLOCK_BYTES, TextBlock, map_blocks, utf8
+from clickmart.llm.chaining import Aligner, collinear_chains, regions
 from clickmart.llm.documents import one_row_per_id
 from clickmart.llm.seeds import minimizer_runs, recurring_seeds, run_hashes
 from clickmart.llm.spans import replace_spans
-from clickmart.operators.joins import lookup_join, salted_join, stacked
+from clickmart.operators.joins import lookup_join, stacked
 from clickmart.sources.scratch import WorkingTables, materialize, releasing_shuffles
 
+REQUESTS_PER_BUNDLE = 1024
+"""How many excerpts are cut from one copy of a text. It changes no result."""
+
 _PAIR = ["doc_id", "source_doc_id"]
 _PASSAGE = [*_PAIR, "start", "end", "first_word", "n_words", "source_first_word", "source_n_words"]
 
@@ -66,17 +70,17 @@ def find_repeated_passages(
         raise ValueError("A passage needs room for two seeds and their spacing.")
     if not 0.5 < min_similarity <= 1:
         raise ValueError("The similarity must lie above a half, and at most at 1.")
-    spark = docs.sparkSession
+    spark, reach = docs.sparkSession, 2 * min_words
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), utf8().alias("text")))
     with releasing_shuffles(spark), WorkingTables(spark) as working:
         extract = partial(_seeds, seed_words, seed_spacing, margin, min_words)
         schema = "seed long, doc_id long, word int, context int, windows array<int>"
         seeds = working.store(recurring_seeds(texts, extract, schema, BLOCK_BYTES))
         anchors = _anchors(seeds, seed_words, margin, working)
-        chains = materialize(_chains(anchors, 2 * seed_words))
+        chains = materialize(_chains(anchors, 2 * seed_words, 10 * reach))
     align = partial(map, partial(_align, min_words, min_similarity))
     schema = ", ".join([*(f"{name} long" for name in _PASSAGE), "similarity double"])
-    return map_blocks(_with_excerpts(chains, texts, 2 * min_words), align, schema)
+    return map_blocks(_with_excerpts(chains, texts, reach), align, schema)
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -156,21 +160,24 @@ def _with_first(keyed: DataFrame, working: WorkingTables) -> DataFrame:
     return lookup_join(keyed, working.store(sources), ["key"], store=False)
 
 
-def _chains(anchors: DataFrame, min_matched: int) -> DataFrame:
-    """The pairs of documents that have `chains`: lists of matches, each a list of three numbers."""
+def _chains(anchors: DataFrame, min_matched: int, max_distance: int) -> DataFrame:
+    """Per pair of documents and `region`, its `chains`: lists of matches of three numbers each.
+
+    Chains that lie far apart get regions of their own, so the text between them is never moved.
+    """
 
     def chain(batch: pa.RecordBatch) -> pa.RecordBatch:
-        chains = [collinear_chains(own, min_matched) for own in _maximal_matches(batch["anchors"])]
-        chained = batch.select(_PAIR).append_column(
-            "chains", pa.array(chains, pa.list_(pa.list_(pa.list_(pa.int32()))))
-        )
-        return chained.filter(pa.array(map(bool, chains), pa.bool_()))
+        chains = (collinear_chains(own, min_matched) for own in _maximal_matches(batch["anchors"]))
+        grouped = [regions(own, max_distance) for own in chains]
+        nested = pa.list_(pa.list_(pa.list_(pa.list_(pa.int32()))))
+        return batch.select(_PAIR).append_column("regions", pa.array(grouped, nested))
 
     listed = F.collect_list(F.struct("start", "source_start", "length")).alias("anchors")
     pairs = anchors.groupBy(_PAIR).agg(listed, F.sum("length").alias("matched"))
-    schema = "doc_id long, source_doc_id long, chains array<array<array<int>>>"
+    schema = "doc_id long, source_doc_id long, regions array<array<array<array<int>>>>"
     promising = pairs.where(F.col("matched") >= min_matched)
-    return promising.mapInArrow(lambda batches: map(chain, batches), schema)
+    chained = promising.mapInArrow(lambda batches: map(chain, batches), schema)
+    return chained.select(*_PAIR, F.posexplode("regions").alias("region", "chains"))
 
 
 def _maximal_matches(anchors: pa.ListArray) -> Iterator[list[tuple[int, int, int]]]:
@@ -191,7 +198,7 @@ def _maximal_matches(anchors: pa.ListArray) -> Iterator[list[tuple[int, int, int
 
 
 def _with_excerpts(chains: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
-    """Give each pair the part of both texts that its chains span, and `reach` words around it."""
+    """Give each region the part of both texts that its chains span, and `reach` words around it."""
     matches = F.flatten("chains")
 
     def request(side: int) -> Column:
@@ -203,26 +210,46 @@ def _with_excerpts(chains: DataFrame, texts: DataFrame, reach: int) -> DataFrame
     later = F.col("holder") == F.col("doc_id")
     requests = chains.select("*", F.inline(F.array(request(0), request(1))))
     requests = requests.withColumn("chains", F.when(later, F.col("chains")))
-    # One source may be asked for by a large share of all documents.
-    served = salted_join(requests, texts.withColumnRenamed("doc_id", "holder"), ["holder"])
-    excerpt = block_column(
-        partial(map, _excerpts), "text binary, origin long", F.col("text"), "first", "end"
-    )
-    cut = served.select(*_PAIR, "holder", "chains", "first", excerpt.alias("excerpt"))
-    side = F.struct("holder", "chains", "first", "excerpt.text", "excerpt.origin")
-    both = cut.groupBy(_PAIR).agg(F.sort_array(F.collect_list(side)).alias("sides"))
+    served = _bundled(requests, texts.withColumnRenamed("doc_id", "holder"))
+    schema = ", ".join([*map(" ".join, requests.dtypes), "text binary", "origin long"])
+    cut = map_blocks(served, _excerpts, schema)
+    side = F.struct("holder", "chains", "first", "text", "origin")
+    both = cut.groupBy(*_PAIR, "region").agg(F.sort_array(F.collect_list(side)).alias("sides"))
     both = both.selectExpr(*_PAIR, "sides[0] AS source", "sides[1] AS own")
     return both.selectExpr(*_PAIR, "own.*", "source.text source_text", "source.first source_first")
 
 
-def _excerpts(block: TextBlock) -> pa.Array:
-    """The words from `first` to `end` of each text, and the code point at which they begin."""
-    words = block.words()
-    starts = words.starts[words.offsets[:-1] + block.column("first")]
-    ends = words.ends[np.minimum(words.offsets[:-1] + block.column("end"), words.offsets[1:]) - 1]
-    texts = [block.data[start:end].tobytes() for start, end in zip(starts, ends)]
-    origins = block.code_points(np.arange(len(block)), starts)
-    return struct_of(text=pa.array(texts, pa.binary()), origin=origins)
+def _bundled(requests: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each holder's `text` with its `requests`, in bundles of about `REQUESTS_PER_BUNDLE` at most.
+
+    One source may be very long and be asked for by a large share of all documents. It is copied
+    and split into words once per bundle, and its bundles go to different tasks.
+    """
+    needed = F.ceil(F.count("*") / REQUESTS_PER_BUNDLE).alias("bundles")
+    popular = materialize(requests.groupBy("holder").agg(needed).where("bundles > 1"))
+    asking, asked = (
+        lookup_join(side, popular, ["holder"], "left", store=False, selective=True)
+        for side in (requests, texts)
+    )
+    bundles = F.coalesce("bundles", F.lit(1))
+    dealt = asking.groupBy("holder", F.pmod(F.xxhash64(*_PAIR, "region"), bundles).alias("bundle"))
+    listed = dealt.agg(F.collect_list(F.struct(*requests.columns)).alias("requests"))
+    copied = asked.withColumn("bundle", F.explode(F.sequence(F.lit(0), bundles - 1)))
+    return listed.join(copied, ["holder", "bundle"]).select("text", "requests")
+
+
+def _excerpts(blocks: Iterator[TextBlock]) -> Iterator[pa.RecordBatch]:
+    """Each request with the words from its `first` to its `end`, and their first code point."""
+    for block in blocks:
+        words, lists = block.words(), block.rows.field("requests")
+        requests, rows = lists.flatten(), owners(offsets_of(lists.value_lengths().to_numpy()))
+        first, end = (words.offsets[rows] + requests.field(edge) for edge in ("first", "end"))
+        starts, ends = words.starts[first], words.ends[np.minimum(end, words.offsets[rows + 1]) - 1]
+        origins = block.code_points(rows, starts)
+        for some in bounded_slices(offsets_of(ends - starts), BLOCK_BYTES):
+            texts = [block.data[part].tobytes() for part in map(slice, starts[some], ends[some])]
+            columns = [*requests[some].flatten(), pa.array(texts, pa.binary()), origins[some]]
+            yield pa.record_batch(columns, [*requests.type.names, "text", "origin"])
 
 
 def _align(min_words: int, min_similarity: float, block: TextBlock) -> pa.RecordBatch:

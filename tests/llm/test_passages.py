@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clickmart.llm import queries
-from clickmart.llm.chaining import GAP_COST, chain_scores, wavefronts
+from clickmart.llm.chaining import GAP_COST, chain_scores, regions, wavefronts
 from clickmart.llm.passages import find_repeated_passages, remove_passages
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, stored_texts, with_clashing_columns, words
 
@@ -98,6 +98,23 @@ def test_a_frequent_passage_whose_parts_all_occur_earlier_elsewhere(spark):
     assert links == [(at, len(scraps), 50) for at in range(1, 100)]
 
 
+def test_chains_that_lie_far_apart_in_either_text_get_regions_of_their_own():
+    head, beside, foot, moved = [(0, 0, 60)], [(90, 100, 60)], [(200, 9000, 60)], [(5000, 20, 60)]
+    assert sorted(regions([beside, foot, head, moved], 1000)) == [[beside, head], [foot], [moved]]
+    assert regions([], 1000) == []
+
+
+def test_many_documents_quote_both_ends_of_a_very_long_one(spark, monkeypatch, configured):
+    monkeypatch.setattr("clickmart.llm.passages.REQUESTS_PER_BUNDLE", 300)
+    configured("spark.sql.autoBroadcastJoinThreshold", -1)
+    source = words(random.Random(3), 300_000)
+    quoting = [joined(source[:60], [f"a{at}"] * 150, source[-60:]) for at in range(1000)]
+    rows = find_repeated_passages(documents(spark, [joined(source), *quoting])).collect()
+    found = [(row.doc_id, row.source_doc_id, row.source_first_word, row.n_words) for row in rows]
+    quoted = (0, len(source) - 60)
+    assert sorted(found) == [(at, 0, first, 60) for at in range(1, 1001) for first in quoted]
+
+
 def test_an_empty_table(spark):
     assert find_repeated_passages(documents(spark, [])).collect() == []
 
