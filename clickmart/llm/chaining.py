@@ -7,7 +7,8 @@ import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, product
+from operator import attrgetter
 
 Match = tuple[int, int, int]
 
@@ -21,6 +22,9 @@ MAX_GAP_EDITS = 25
 DROP_EDITS = 5
 """A passage stops growing once it is this many edits short of its best end so far."""
 
+END_WORDS = 2
+"""So many equal words must end a passage that goes beyond its best end to be long enough."""
+
 
 @dataclass(frozen=True)
 class Passage:
@@ -168,26 +172,44 @@ class Aligner:
         return math.inf
 
     def _grown(self, chain: Sequence[Match], edits: int) -> Passage:
+        """The passage with the best ends, or if that is too short, the best that is long enough."""
         start, source_start, _ = chain[0]
         end, source_end = (edge + chain[-1][2] for edge in chain[-1][:2])
-        left = self._extension(self._words[:start][::-1], self._source[:source_start][::-1])
-        right = self._extension(self._words[end:], self._source[source_end:])
-        own = (start - left[0], end + right[0])
-        source = (source_start - left[1], source_end + right[1])
-        return Passage(*own, *source, edits + left[2] + right[2])
-
-    def _extension(self, own: Sequence, source: Sequence) -> tuple[int, int, int]:
-        """The lengths and edits of the two prefixes that beat the least similarity by most."""
+        lefts = self._extensions(self._words[:start][::-1], self._source[:source_start][::-1])
+        rights = self._extensions(self._words[end:], self._source[source_end:])
+        options = []
+        for left, right in product(lefts, rights):
+            own = (start - left[0], end + right[0])
+            source = (source_start - left[1], source_end + right[1])
+            options.append(Passage(*own, *source, edits + left[2] + right[2]))
+        if options[0].end - options[0].start >= self._min_words:
+            return options[0]
+        long = (own for own in options if own.end - own.start >= self._min_words)
+        similar = (own for own in long if own.similarity >= self._min_similarity)
+        return max(similar, key=attrgetter("similarity"), default=options[0])
+
+    def _extensions(self, own: Sequence, source: Sequence) -> list[tuple[int, int, int]]:
+        """The lengths and edits of the two prefixes that beat the least similarity by most.
+
+        Longer ones follow, if they end in `END_WORDS` equal words.
+        """
         allowance = max(1 - self._min_similarity - 1e-9, 1e-12)
-        best_margin, best = 0.0, (0, 0, 0)
+        best_margin, best, furthest = 0.0, (0, 0, 0), []
         for edits, front in enumerate(wavefronts(own, source)):
+            leading = max(front, key=front.get)
+            furthest.append((front[leading], front[leading] + leading, edits))
             for surplus, reach in list(front.items()):
                 margin = allowance * (reach + max(surplus, 0)) - edits
                 if margin > best_margin:
                     best_margin, best = margin, (reach, reach + surplus, edits)
                 elif margin < best_margin - DROP_EDITS:
                     del front[surplus]
-        return best
+        return [best] + [
+            (end, source_end, edits)
+            for end, source_end, edits in furthest
+            if min(end - best[0], source_end - best[1]) >= END_WORDS
+            and own[end - END_WORDS : end] == source[source_end - END_WORDS : source_end]
+        ]
 
 
 def wavefronts(own: Sequence, source: Sequence) -> Iterator[dict[int, int]]:

@@ -115,6 +115,22 @@ def test_many_documents_quote_both_ends_of_a_very_long_one(spark, monkeypatch, c
     assert sorted(found) == [(at, 0, first, 60) for at in range(1, 1001) for first in quoted]
 
 
+def test_recall_of_edited_passages(spark):
+    rng, texts, planted = random.Random(4), [], {}
+    for size, edits in [(60, 3), (60, 6), (100, 10), (100, 15), (200, 30), (200, 36)]:
+        for _ in range(200):
+            edited = list(passage := words(rng, size))
+            for place in sorted(rng.sample(range(size), edits), reverse=True):
+                edited[place : place + 1] = rng.choice([[], ["CHANGED"], ["MORE", edited[place]]])
+            texts += [joined(words(rng, 40), own, words(rng, 40)) for own in (passage, edited)]
+            planted.setdefault((size, edits), set()).add((len(texts) - 1, len(texts) - 2))
+    rows = find_repeated_passages(documents(spark, texts)).collect()
+    found = {(row.doc_id, row.source_doc_id) for row in rows}
+    assert found <= set().union(*planted.values())
+    recalls = {case: len(pairs & found) / len(pairs) for case, pairs in planted.items()}
+    assert min(recalls.values()) >= 0.98, recalls
+
+
 def test_an_empty_table(spark):
     assert find_repeated_passages(documents(spark, [])).collect() == []
 
