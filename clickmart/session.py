@@ -19,6 +19,8 @@ def local_session(
     """
     settings = {
         "spark.driver.memory": memory,
+        # Batch jobs want throughput, not short pauses, and generated code fills the metaspace.
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:MetaspaceSize=256m",
         "spark.sql.shuffle.partitions": partitions,
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": False,
