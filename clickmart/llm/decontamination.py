@@ -26,7 +26,7 @@ from clickmart.llm.blocks import NOT_ALPHANUMERIC, TextBlock, block_column, utf8
 from clickmart.llm.documents import with_fields
 from clickmart.llm.fm_index import NO_SYMBOL, FmIndex
 from clickmart.llm.spans import replace_spans
-from clickmart.sources.scratch import materialize
+from clickmart.sources.scratch import WorkingTables, materialize
 
 _SPANS = "array<struct<start: long, end: long, first_word: long, n_words: long>>"
 _FINDINGS = f"n_words long, n_hit long, item_ids array<string>, spans {_SPANS}"
@@ -53,7 +53,8 @@ def find_contamination(
     - `clean_text`: the text without those spans.
 
     The benchmark is broadcast in batches of at most `batch_bytes`, or one item; each further batch
-    takes another pass. A shard holds whole texts, about `shard_bytes` of them.
+    takes another pass, and at most two passes are stored at a time. A shard holds whole texts,
+    about `shard_bytes` of them.
 
     Every row is judged on its own, also with a null or repeated id. Null and empty texts have no
     words, on either side. An item with a null id hits words but is not listed. An empty benchmark
@@ -61,16 +62,25 @@ def find_contamination(
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
+    spark = docs.sparkSession
+
+    def searched(rows: DataFrame, items: pa.StructArray) -> DataFrame:
+        search = partial(_search_all, spark.sparkContext.broadcast(items), window)
+        inputs = (utf8(), "item_ids", "spans")
+        return with_fields(rows, block_column(search, _FINDINGS, *inputs, block_bytes=shard_bytes))
+
     nothing = F.struct(
         F.array().cast("array<string>").alias("item_ids"), F.array().cast(_SPANS).alias("spans")
     )
-    found = with_fields(docs, nothing)
-    for number, items in enumerate(_item_batches(benchmark, batch_bytes)):
-        search = partial(_search_all, docs.sparkSession.sparkContext.broadcast(items), window)
-        findings = block_column(
-            search, _FINDINGS, utf8(), "item_ids", "spans", block_bytes=shard_bytes
-        )
-        found = with_fields(materialize(found) if number else found, findings)
+    batches = _item_batches(benchmark, batch_bytes)
+    found, spent = searched(with_fields(docs, nothing), next(batches)), []
+    with WorkingTables(spark) as working:
+        for items in batches:
+            so_far = working.store(found)
+            working.drop(*spent)
+            found, spent = searched(so_far, items), [so_far]
+        if spent:
+            found = materialize(found)
     return found.withColumns(
         {"contaminated": F.col("n_hit") > 0, "clean_text": replace_spans("text", "spans", "")}
     )

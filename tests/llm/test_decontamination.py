@@ -94,3 +94,12 @@ def test_the_query(spark, sample_dir):
     for doc_id, (n_words, n_hit, ids) in zip(texts, scanned(texts.values(), items.items())):
         digest = hashlib.sha256(",".join(ids).encode()).hexdigest()
         assert found[doc_id][1:6] == (n_words, n_hit, len(ids), digest, n_hit > 0)
+
+
+def test_many_batches_leave_one_copy_of_the_corpus(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("clickmart.sources.scratch._checkpoint_folder", lambda _: str(tmp_path))
+    items = [(at, f"item number {at}") for at in range(5)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = documents(spark, ["item number 0 and item number 4"])
+    assert find_contamination(docs, benchmark, batch_bytes=1).first().item_ids == ["0", "4"]
+    assert len(list(tmp_path.iterdir())) == 1
