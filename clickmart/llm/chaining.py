@@ -4,10 +4,12 @@ A match is `(start, source_start, length)`, in words.
 """
 
 import math
+from array import array
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise, product
+from itertools import count, pairwise, product
 from operator import attrgetter
 
 Match = tuple[int, int, int]
@@ -133,7 +135,10 @@ class Aligner:
     """Turns chains between two sequences of words into passages."""
 
     def __init__(self, words: Sequence, source: Sequence, min_words: int, min_similarity: float):
-        self._words, self._source = words, source
+        number = defaultdict(count().__next__).__getitem__
+        # Views of numbered words, since every chain takes slices that reach to the texts' ends.
+        self._words = memoryview(array("i", map(number, words)))
+        self._source = memoryview(array("i", map(number, source)))
         self._min_words, self._min_similarity = min_words, min_similarity
 
     def passages(self, chains: Sequence[Sequence[Match]]) -> list[Passage]:

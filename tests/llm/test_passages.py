@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clickmart.llm import queries
-from clickmart.llm.chaining import GAP_COST, chain_scores, regions, wavefronts
+from clickmart.llm.chaining import GAP_COST, Aligner, Passage, chain_scores, regions, wavefronts
 from clickmart.llm.passages import find_repeated_passages, remove_passages
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, stored_texts, with_clashing_columns, words
 
@@ -115,6 +115,15 @@ def test_many_documents_quote_both_ends_of_a_very_long_one(spark, monkeypatch, c
     assert sorted(found) == [(at, 0, first, 60) for at in range(1, 1001) for first in quoted]
 
 
+def test_a_long_text_with_its_paragraphs_in_reverse_order():
+    source, firsts = range(100_000), range(99_900, -1, -100)
+    own = [word for first in firsts for word in source[first : first + 100]]
+    places = [(100 * at, first) for at, first in enumerate(firsts)]
+    chains = [[(start + 40, first + 40, 10)] for start, first in places]
+    expected = [Passage(start, start + 100, first, first + 100, 0) for start, first in places]
+    assert Aligner(own, source, 50, 0.8).passages(chains) == expected
+
+
 def test_recall_of_edited_passages(spark):
     rng, texts, planted = random.Random(4), [], {}
     for size, edits in [(60, 3), (60, 6), (100, 10), (100, 15), (200, 30), (200, 36)]:
