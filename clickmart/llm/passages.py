@@ -1,8 +1,8 @@
 """Finding passages that an earlier document has too, exactly or with some words changed.
 
-Shared runs of words are joined as seeds, chained in order, and the chains aligned. A seed is joined
-only to its first occurrence in the corpus, so a passage in a million documents makes a million
-links and not their square.
+Shared runs of words are joined as seeds, chained in order, and the chains aligned. A seed is first
+joined to its first occurrence in the corpus, so a passage in a million documents makes a million
+links and not their square. The seeds that this leaves uncovered then meet all earlier occurrences.
 """
 
 from collections.abc import Iterator
@@ -13,10 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from clickmart.llm.arrays import (
-    as_list,
     bounded_slices,
     changes,
     lists_by_row,
@@ -29,7 +27,8 @@ from clickmart.llm.arrays import (
 from clickmart.llm.blocks import BLOCK_BYTES, TextBlock, map_blocks, utf8
 from clickmart.llm.chaining import Aligner, collinear_chains, regions
 from clickmart.llm.documents import one_row_per_id
-from clickmart.llm.seeds import minimizer_runs, recurring_seeds, run_hashes
+from clickmart.llm.partners import Search, uncovered_anchors
+from clickmart.llm.seeds import hash_words, minimizer_runs, recurring_seeds, run_hashes
 from clickmart.llm.spans import replace_spans
 from clickmart.operators.joins import lookup_join, stacked
 from clickmart.sources.scratch import WorkingTables, materialize, releasing_shuffles
@@ -39,6 +38,7 @@ REQUESTS_PER_BUNDLE = 1024
 
 _PAIR = ["doc_id", "source_doc_id"]
 _PASSAGE = [*_PAIR, "start", "end", "first_word", "n_words", "source_first_word", "source_n_words"]
+_SCHEMA = ", ".join([*(f"{name} long" for name in _PASSAGE), "similarity double"])
 
 
 def find_repeated_passages(
@@ -61,6 +61,10 @@ def find_repeated_passages(
     elsewhere. A long run of one word aligns in many ways, and may be covered only in part. Repeats
     within one document are not reported.
 
+    Every run of `seed_words` that is still uncovered is then tried with all its earlier
+    occurrences. Of the passages found so, those that cover a further word are added, the earliest
+    source first.
+
     Null and empty texts have no passages. Rows without an id are left out, and rows that share one
     count once, with their greatest text. Other columns are ignored, and an empty table gives an
     empty result.
@@ -72,15 +76,20 @@ def find_repeated_passages(
         raise ValueError("The similarity must lie above a half, and at most at 1.")
     spark, reach = docs.sparkSession, 2 * min_words
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), utf8().alias("text")))
+    align = partial(map, partial(_align, min_words, min_similarity))
     with releasing_shuffles(spark), WorkingTables(spark) as working:
         extract = partial(_seeds, seed_words, seed_spacing, margin, min_words)
         schema = "seed long, doc_id long, word int, context int, windows array<int>"
         seeds = working.store(recurring_seeds(texts, extract, schema, BLOCK_BYTES))
         anchors = _anchors(seeds, seed_words, margin, working)
-        chains = materialize(_chains(anchors, 2 * seed_words, 10 * reach))
-    align = partial(map, partial(_align, min_words, min_similarity))
-    schema = ", ".join([*(f"{name} long" for name in _PASSAGE), "similarity double"])
-    return map_blocks(_with_excerpts(chains, texts, reach), align, schema)
+        chains = working.store(_chains(anchors, 2 * seed_words, 10 * reach))
+        known = materialize(map_blocks(_with_excerpts(chains, texts, reach), align, _SCHEMA))
+    with releasing_shuffles(spark), WorkingTables(spark) as working:
+        search = Search(min_words, min_similarity, seed_words)
+        anchors = uncovered_anchors(texts, known, search, working)
+        chains = working.store(_chains(anchors, 2 * seed_words, 10 * reach))
+        further = map_blocks(_with_excerpts(chains, texts, reach), align, _SCHEMA)
+        return stacked([known, materialize(_covering_more(further, known))])
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -105,9 +114,7 @@ def _seeds(
     the `windows` of `min_words` that have it as their middle seed.
     """
     words = block.words()
-    encoded = words.values.dictionary_encode()
-    distinct = np.fromiter(map(xxh64_intdigest, as_list(encoded.dictionary)), np.uint64)
-    word_hashes = distinct.take(encoded.indices.to_numpy())
+    word_hashes = hash_words(words)
     hashes = run_hashes(word_hashes, seed_words)
     runs = minimizer_runs(hashes, words.offsets, seed_words, seed_words + spacing - 1, spacing)
     places = runs.starts + hashes[runs.starts[:, None] + np.arange(spacing)].argmin(axis=1)
@@ -278,3 +285,22 @@ def _align(min_words: int, min_similarity: float, block: TextBlock) -> pa.Record
         np.array(similarities, float),
     ]
     return pa.record_batch(columns, [*_PASSAGE, "similarity"])
+
+
+def _covering_more(further: DataFrame, known: DataFrame) -> DataFrame:
+    """The `further` passages with a word that no known one has, nor one of an earlier source."""
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, covered = None, 0
+        for batch in batches:
+            columns = (batch[name].to_pylist() for name in ("doc_id", "first_word", "n_words"))
+            adds = np.zeros(len(batch), bool)
+            for row, (doc_id, first_word, n_words) in enumerate(zip(*columns)):
+                so_far = covered if doc_id == current else 0
+                current, covered = doc_id, so_far | ((1 << n_words) - 1) << first_word
+                adds[row] = covered != so_far
+            yield batch.filter(adds & np.asarray(batch["new"])).drop_columns("new")
+
+    both = stacked([known.withColumn("new", F.lit(False)), further.withColumn("new", F.lit(True))])
+    order = ["doc_id", "new", "source_doc_id", F.desc("n_words"), F.desc("similarity"), *_PASSAGE]
+    return both.repartition("doc_id").sortWithinPartitions(*order).mapInArrow(select, _SCHEMA)

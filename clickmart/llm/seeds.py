@@ -11,9 +11,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from clickmart.llm.arrays import changes, offsets_of, owners, ranges, run_offsets
-from clickmart.llm.blocks import TextBlock, map_blocks
+from clickmart.llm.arrays import as_list, changes, offsets_of, owners, ranges, run_offsets
+from clickmart.llm.blocks import TextBlock, Words, map_blocks
 
 HASHING_BLOCK_BYTES = 1 << 18
 """Hashing goes over its block many times, so the block should stay in the processor's cache."""
@@ -48,6 +49,13 @@ def _fold(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
     return values
 
 
+def hash_words(words: Words) -> np.ndarray:
+    """An unsigned hash of each word."""
+    encoded = words.values.dictionary_encode()
+    distinct = np.fromiter(map(xxh64_intdigest, as_list(encoded.dictionary)), np.uint64)
+    return distinct.take(encoded.indices.to_numpy())
+
+
 def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
     """A hash of each run of `length` unsigned values."""
     folded = _fold(values, length, lambda left, right: _scramble(left) + right)

@@ -93,9 +93,28 @@ def test_a_frequent_passage_whose_parts_all_occur_earlier_elsewhere(spark):
     parts = [passage[at : at + size] for size in (9, 41, 49) for at in range(51 - size)]
     scraps = [joined([f"c{at}"] * 9, part, [f"d{at}"] * 9) for at, part in enumerate(parts)]
     copies = [joined([f"a{at}"] * 9, passage, [f"b{at}"] * 9) for at in range(100)]
+    # Edits made up for the test.
+    for at in range(10, 40):
+        edited = [*passage[:at], f"changed{at}", *passage[at + 1 :]]
+        copies.append(joined([f"e{at}"] * 9, edited, [f"f{at}"] * 9))
     rows = find_repeated_passages(documents(spark, scraps + copies)).collect()
     links = sorted((row.doc_id - len(scraps), row.source_doc_id, row.n_words) for row in rows)
-    assert links == [(at, len(scraps), 50) for at in range(1, 100)]
+    assert links == [(at, len(scraps), 50) for at in range(1, 130)]
+
+
+@pytest.mark.parametrize("tile_rows", [8, 1000])
+def test_an_edited_passage_whose_halves_are_frequent_lines(spark, monkeypatch, tile_rows):
+    monkeypatch.setattr("clickmart.llm.partners.TILE_ROWS", tile_rows)
+    monkeypatch.setattr("clickmart.llm.partners._PASS_BYTES", 10_000 * tile_rows)
+    monkeypatch.setattr("clickmart.llm.partners._MOST_PASSES", 2)
+    rng = random.Random(5)
+    passage = words(rng, 60)
+    lines = [joined(half, words(rng, 80)) for half in [passage[:30], passage[30:]] * 20]
+    # An edit made up for the test.
+    texts = [*lines, joined(passage), joined(passage[:21], ["CHANGED"], passage[22:])]
+    rows = find_repeated_passages(documents(spark, texts)).collect()
+    found = [(row.doc_id, row.source_doc_id, row.first_word, row.n_words) for row in rows]
+    assert found == [(41, 40, 0, 60)]
 
 
 def test_chains_that_lie_far_apart_in_either_text_get_regions_of_their_own():
