@@ -7,7 +7,7 @@ is cheap, but is made for the square of a seed's uncovered occurrences, in tiles
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -43,7 +43,13 @@ class Search:
 
     min_words: int
     min_similarity: float
-    seed_words: int
+
+    @cached_property
+    def seed_words(self) -> int:
+        """The longest run of equal words that every passage has, however its edits are spread."""
+        sizes = range(self.min_words, math.ceil(2 * self.min_words / self.min_similarity))
+        matched = {size: math.ceil(size * self.min_similarity - 1e-9) for size in sizes}
+        return min(math.ceil(own / (size - own + 1)) for size, own in matched.items())
 
     @property
     def min_matched(self) -> int:
@@ -62,6 +68,10 @@ class Search:
     def width(self) -> int:
         return self.seed_words + 2 * self.margin
 
+    def share(self, size: int) -> float:
+        """The share of runs of `size` words that stay, as an edit spoils `size` (Ukkonen, 1992)."""
+        return (1 - size * (1 - self.min_similarity)) * (1 - 1e-9)
+
 
 def uncovered_anchors(
     texts: DataFrame, known: DataFrame, search: Search, working: WorkingTables
@@ -249,11 +259,9 @@ def _strike_unlike(
 ) -> None:
     """Clear the `wanted` pairs that share too few runs of `size` words for a passage at the seed.
 
-    An edit spoils at most `size` runs (Ukkonen, 1992). Unequal runs with equal codes only let more
-    pairs through. The `table` is all zeros before and after.
+    Unequal runs with equal codes only let more pairs through. The `table` is all zeros before and
+    after.
     """
-    share = 1 - size * (1 - search.min_similarity)
-    slack, least = size - 1 + 1e-6, search.min_words - size + 1
     marks = (sources, np.arange(len(sources))[:, None])
     table[marks] = sources > 0
     step = max(4096 // len(sources), 1)
@@ -261,13 +269,27 @@ def _strike_unlike(
         some = wanted[first : first + step]
         shared = table[own[first : first + step], : len(sources)]
         totals = shared.sum(axis=1, dtype=np.min_scalar_type(search.width))
-        some &= totals >= math.ceil(share * search.min_words - slack)
+        some &= totals >= search.share(size) * search.min_words - size + 1
         rows, columns = some.nonzero()
         if len(rows):
-            surplus = np.zeros((len(rows), own.shape[1] + 1))
-            np.cumsum(shared[rows, :, columns] - share, axis=1, out=surplus[:, 1:])
-            lowest = np.minimum.accumulate(surplus[:, : search.margin + 1], axis=1)
-            ends = np.arange(search.margin + search.seed_words - size + 1, surplus.shape[1])
-            best = surplus[:, ends] - lowest[:, np.minimum(ends - least, search.margin)]
-            some[rows, columns] = best.max(axis=1) >= share * (size - 1) - slack
+            some[rows, columns] = _has_dense_stretch(search, size, shared[rows, :, columns])
     table[marks] = 0
+
+
+def _has_dense_stretch(search: Search, size: int, shared: np.ndarray) -> np.ndarray:
+    """Whether each row has `min_words` or more around the seed with enough `shared` runs.
+
+    A passage ends in equal words, so the stretch must too, unless the row shares enough for a
+    passage that goes on beyond the margin and has no equal run in its middle to be halved at.
+    """
+    share, margin = search.share(size), search.margin
+    longest = 2 * search.min_words / share
+    goes_on = shared.sum(axis=1) >= margin + search.seed_words - size - (1 - share) * longest
+    may_end = (shared > 0) | goes_on[:, None]
+    surplus = np.zeros((len(shared), shared.shape[1] + 1))
+    np.cumsum(shared - share, axis=1, out=surplus[:, 1:])
+    at_starts = np.where(may_end[:, : margin + 1], surplus[:, : margin + 1], np.inf)
+    lowest = np.minimum.accumulate(at_starts, axis=1)
+    ends = np.arange(margin + search.seed_words - size + 1, surplus.shape[1])
+    gains = surplus[:, ends] - lowest[:, np.minimum(ends - search.min_words + size - 1, margin)]
+    return (may_end[:, ends - 1] & (gains >= (share - 1) * (size - 1))).any(axis=1)

@@ -61,9 +61,11 @@ def find_repeated_passages(
     elsewhere. A long run of one word aligns in many ways, and may be covered only in part. Repeats
     within one document are not reported.
 
-    Every run of `seed_words` that is still uncovered is then tried with all its earlier
-    occurrences. Of the passages found so, those that cover a further word are added, the earliest
-    source first.
+    What is still uncovered is then searched with a seed at every word, so short that each passage
+    has an unedited one: four words by default. It is tried with all its earlier occurrences, and
+    suffices alone. Of the passages found so, those that cover a further word are added, the
+    earliest source first. A passage begins and ends with two equal words, so edits nearer to its
+    ends shorten it.
 
     Null and empty texts have no passages. Rows without an id are left out, and rows that share one
     count once, with their greatest text. Other columns are ignored, and an empty table gives an
@@ -85,9 +87,9 @@ def find_repeated_passages(
         chains = working.store(_chains(anchors, 2 * seed_words, 10 * reach))
         known = materialize(map_blocks(_with_excerpts(chains, texts, reach), align, _SCHEMA))
     with releasing_shuffles(spark), WorkingTables(spark) as working:
-        search = Search(min_words, min_similarity, seed_words)
+        search = Search(min_words, min_similarity)
         anchors = uncovered_anchors(texts, known, search, working)
-        chains = working.store(_chains(anchors, 2 * seed_words, 10 * reach))
+        chains = working.store(_chains(anchors, search.seed_words, 10 * reach))
         further = map_blocks(_with_excerpts(chains, texts, reach), align, _SCHEMA)
         return stacked([known, materialize(_covering_more(further, known))])
 

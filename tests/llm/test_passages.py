@@ -1,6 +1,8 @@
 """Fuzzy repeated passages, against quadratic chaining, edit distances and planted passages."""
 
 import random
+from collections import Counter
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -8,6 +10,7 @@ from hypothesis import strategies as st
 
 from clickmart.llm import queries
 from clickmart.llm.chaining import GAP_COST, Aligner, Passage, chain_scores, regions, wavefronts
+from clickmart.llm.partners import Search
 from clickmart.llm.passages import find_repeated_passages, remove_passages
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, stored_texts, with_clashing_columns, words
 
@@ -159,6 +162,34 @@ def test_recall_of_edited_passages(spark):
     assert min(recalls.values()) >= 0.98, recalls
 
 
+def test_seeds_are_as_long_as_the_run_that_edits_must_leave():
+    assert [Search(50, least).seed_words for least in (0.6, 0.8, 0.9, 1)] == [2, 4, 8, 50]
+
+
+def test_recall_of_short_passages_with_many_edits(spark):
+    # The edits are made up for the test. They spare the two words that end a passage on each side.
+    rng, planted = random.Random(6), []
+    for size, percent, _ in product((50, 60, 100), (15, 20), range(50)):
+        passage, edited = words(rng, size), []
+        while len(edited) < 50:
+            edited = list(passage)
+            for at in sorted(rng.sample(range(2, size - 2), size * percent // 100), reverse=True):
+                edited[at : at + 1] = rng.choice([[], ["CHANGED"], ["MORE", edited[at]]])
+        planted.append((f"{percent}% of {size}", passage, edited))
+    for size, step, _ in product((50, 60, 100), (5, 6, 7, 8), range(25)):
+        edited = list(passage := words(rng, size))
+        for at in range(rng.randrange(2, step), size - 2, step):
+            edited[at] = "CHANGED"
+        planted.append((f"every {step}th of {size}", passage, edited))
+    texts = [joined(words(rng, 40), own, words(rng, 40)) for _, *both in planted for own in both]
+    rows = find_repeated_passages(documents(spark, texts)).collect()
+    found = {(row.doc_id, row.source_doc_id) for row in rows}
+    cases = {(2 * at + 1, 2 * at): case for at, (case, *_) in enumerate(planted)}
+    assert found <= cases.keys()
+    missed = Counter(cases[pair] for pair in cases.keys() - found)
+    assert not missed, str(missed)
+
+
 def test_an_empty_table(spark):
     assert find_repeated_passages(documents(spark, [])).collect() == []
 
