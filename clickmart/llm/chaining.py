@@ -132,35 +132,67 @@ def _cut_at_gaps(chains: list[list[Match]], side: int, widest: int) -> list[list
 
 
 class Aligner:
-    """Turns chains between two sequences of words into passages."""
+    """Turns chains between two sequences of words into passages.
 
-    def __init__(self, words: Sequence, source: Sequence, min_words: int, min_similarity: float):
+    If both are cut from one text, `lead` says by how many words `words` begins after `source`.
+    """
+
+    def __init__(
+        self,
+        words: Sequence,
+        source: Sequence,
+        min_words: int,
+        min_similarity: float,
+        lead: float = math.inf,
+    ):
         number = defaultdict(count().__next__).__getitem__
         # Views of numbered words, since every chain takes slices that reach to the texts' ends.
         self._words = memoryview(array("i", map(number, words)))
         self._source = memoryview(array("i", map(number, source)))
-        self._min_words, self._min_similarity = min_words, min_similarity
+        self._min_words, self._min_similarity, self._lead = min_words, min_similarity, lead
 
     def passages(self, chains: Sequence[Sequence[Match]]) -> list[Passage]:
-        """The long and similar passages along the chains, but for chains within a passage."""
-        found = []
-        for chain in chains:
-            chain = [match for match in chain if self._is_exact(*match)]
-            pending = [(chain, list(map(self._edits_between, pairwise(chain))))] if chain else []
+        """The long and similar passages along the chains, but for chains within a passage.
+
+        In text that repeats itself, a chain may leave a match before the equal words end. A match
+        that runs on into uncovered words is therefore also tried alone.
+        """
+        found, tried = [], set()
+        chains = [[match for match in chain if self._is_exact(*match)] for chain in chains]
+        untried = (match for chain in chains for match in chain if match not in tried)
+        covered = bytearray(len(self._words) + 1)
+        alone = (self._into_uncovered(match, covered) for match in untried)
+        for chain in (chain for group in (chains, alone) for chain in group if chain):
+            pending = [(chain, list(map(self._edits_between, pairwise(chain))))]
             while pending:
                 chain, gaps = pending.pop()
                 first, last = chain[0][0], chain[-1][0] + chain[-1][2]
                 if any(known.start <= first and last <= known.end for known in found):
                     continue
+                if not gaps:
+                    tried.add(chain[0])
                 passage = None if math.inf in gaps else self._grown(chain, sum(gaps))
                 if not passage or passage.similarity < self._min_similarity:
                     worst = gaps.index(max(gaps))
                     pending.append((chain[worst + 1 :], gaps[worst + 1 :]))
                     pending.append((chain[: worst + 1], gaps[:worst]))
-                elif passage.end - passage.start >= self._min_words:
+                elif passage.end - passage.start >= self._min_words and self._follows(passage):
                     found.append(passage)
+                    covered[passage.start : passage.end] = b"\1" * (passage.end - passage.start)
         return found
 
+    def _into_uncovered(self, match: Match, covered: bytearray) -> list[Match]:
+        """The match, lengthened to take in the next uncovered word, if it stays exact so far."""
+        start, source_start, length = match
+        length = max(length, covered.index(0, start) + 1 - start)
+        fits = start + length <= len(self._words) and self._is_exact(start, source_start, length)
+        return [(start, source_start, length)] if fits else []
+
+    def _follows(self, passage: Passage) -> bool:
+        """Whether the passage begins after its source, or after the first `min_words` of it."""
+        original_end = min(passage.source_end, passage.source_start + self._min_words)
+        return passage.start + self._lead >= original_end
+
     def _is_exact(self, start: int, source_start: int, length: int) -> bool:
         own = self._words[start : start + length]
         return own == self._source[source_start : source_start + length]

@@ -80,14 +80,16 @@ def uncovered_anchors(
     encode = partial(map, partial(_codes, search))
     codes = working.store(map_blocks(texts, encode, "doc_id long, size int, codes binary"))
     seeds = _recurring(texts, codes.agg(F.sum("size")).first()[0] or 0, known, search, working)
+    place = F.struct("doc_id", "word")
+    latest_source = F.struct("doc_id", (F.col("word") - search.min_matched).alias("word"))
     spread = seeds.groupBy("seed").agg(
-        F.min("doc_id").alias("first"),
-        F.max(F.when(F.col("open"), F.col("doc_id"))).alias("last"),
+        F.min(place).alias("first"),
+        F.max(F.when(F.col("open"), latest_source)).alias("last"),
         F.ceil(F.count_if("open") / TILE_ROWS).alias("own_tiles"),
         F.ceil(F.count("*") / TILE_ROWS).alias("source_tiles"),
     )
-    wanted = working.store(spread.where("first < last"))
-    needed = lookup_join(seeds, wanted, ["seed"], store=False).where("doc_id <= last")
+    wanted = working.store(spread.where("first <= last"))
+    needed = lookup_join(seeds, wanted, ["seed"], store=False).where("doc_id <= last.doc_id")
     fields = F.struct("seed", "word", "before", "open", "resumes", "own_tiles", "source_tiles")
     listed = needed.groupBy("doc_id").agg(F.collect_list(fields).alias("seeds"))
     holders = working.store(listed.join(codes, "doc_id"))
@@ -225,6 +227,7 @@ def _pairs(search: Search, batch: pa.RecordBatch, table: np.ndarray) -> Iterator
     """The numbers of asking rows above those of the earlier rows that they may be aligned with."""
     names = ("tile", "asks", "doc_id", "word", "before", "resumes")
     tile, asks, doc_id, word, before, resumes = (np.asarray(batch[name]) for name in names)
+    place = (np.unique(doc_id, return_inverse=True)[1] << 32) + word
     words = binary_parts(batch["context"])[0].view(np.uint16).reshape(len(batch), -1)
     left, right = words[:, :-1], words[:, 1:]
     bigrams = np.maximum(left * np.uint16(40503) + right, 1) * (np.minimum(left, right) > 0)
@@ -237,7 +240,7 @@ def _pairs(search: Search, batch: pa.RecordBatch, table: np.ndarray) -> Iterator
             if before[start] == before[sources[-1]]:
                 own = own[resumes[own] | (before[own] != before[start])]
             wanted = resumes[own, None] | (before[own, None] != before[sources])
-            wanted &= doc_id[sources] < doc_id[own, None]
+            wanted &= place[sources] <= place[own, None] - search.min_matched
             for size, grams in ((2, bigrams), (1, words)):
                 asking = wanted.any(axis=1)
                 own, wanted = own[asking], wanted[asking]

@@ -1,10 +1,11 @@
-"""Finding passages that an earlier document has too, exactly or with some words changed.
+"""Finding passages that occur earlier in the corpus too, exactly or with some words changed.
 
 Shared runs of words are joined as seeds, chained in order, and the chains aligned. A seed is first
 joined to its first occurrence in the corpus, so a passage in a million documents makes a million
 links and not their square. The seeds that this leaves uncovered then meet all earlier occurrences.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -48,7 +49,7 @@ def find_repeated_passages(
     seed_words: int = 5,
     seed_spacing: int = 10,
 ) -> DataFrame:
-    """One row per passage of `doc_id` that resembles a passage of the smaller `source_doc_id`.
+    """One row per passage of `doc_id` that resembles an earlier passage, of `source_doc_id`.
 
     Words end at ASCII white space and have A-Z in lower case. A row has the passage's `start` and
     `end` in code points, its `first_word` and `n_words` (at least `min_words`), the same two for
@@ -58,8 +59,7 @@ def find_repeated_passages(
     seeds that first occur in the same document lead to an alignment with it. Each seed is also
     joined together with the words around it, and then suffices alone. So an exact repeat of
     `min_words` is always aligned with a document that has all of it, however common its parts are
-    elsewhere. A long run of one word aligns in many ways, and may be covered only in part. Repeats
-    within one document are not reported.
+    elsewhere. A long run of one word aligns in many ways, and may be covered only in part.
 
     What is still uncovered is then searched with a seed at every word, so short that each passage
     has an unedited one: four words by default. It is tried with all its earlier occurrences, and
@@ -67,6 +67,9 @@ def find_repeated_passages(
     earliest source first. A passage begins and ends with two equal words, so edits nearer to its
     ends shorten it.
 
+    The source has a smaller id, or is the document itself. There, a passage overlaps its source
+    only where a text goes on repeating itself, and then begins at least `min_words` after it.
+
     Null and empty texts have no passages. Rows without an id are left out, and rows that share one
     count once, with their greatest text. Other columns are ignored, and an empty table gives an
     empty result.
@@ -90,7 +93,7 @@ def find_repeated_passages(
         search = Search(min_words, min_similarity)
         anchors = uncovered_anchors(texts, known, search, working)
         chains = working.store(_chains(anchors, search.seed_words, 10 * reach))
-        further = map_blocks(_with_excerpts(chains, texts, reach), align, _SCHEMA)
+        further = map_blocks(_with_excerpts(chains, texts, reach, to_end=True), align, _SCHEMA)
         return stacked([known, materialize(_covering_more(further, known))])
 
 
@@ -206,23 +209,28 @@ def _maximal_matches(anchors: pa.ListArray) -> Iterator[list[tuple[int, int, int
     return (matches[first:end] for first, end in pairwise(cuts))
 
 
-def _with_excerpts(chains: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
-    """Give each region the part of both texts that its chains span, and `reach` words around it."""
+def _with_excerpts(
+    chains: DataFrame, texts: DataFrame, reach: int, to_end: bool = False
+) -> DataFrame:
+    """Give each region the part of both texts that its chains span, and `reach` words around it.
+
+    Chains that hold only the beginning of each match need the texts `to_end`.
+    """
     matches = F.flatten("chains")
 
     def request(side: int) -> Column:
         first = F.array_min(F.transform(matches, lambda match: match[side])) - reach
         end = F.array_max(F.transform(matches, lambda match: match[side] + match[2])) + reach
-        holder = F.col(_PAIR[side]).alias("holder")
-        return F.struct(holder, F.greatest(first, F.lit(0)).alias("first"), end.alias("end"))
+        end = F.lit(2**31 - 1) if to_end else end
+        edges = F.greatest(first, F.lit(0)).alias("first"), end.alias("end")
+        return F.struct(F.col(_PAIR[side]).alias("holder"), F.lit(side == 0).alias("later"), *edges)
 
-    later = F.col("holder") == F.col("doc_id")
     requests = chains.select("*", F.inline(F.array(request(0), request(1))))
-    requests = requests.withColumn("chains", F.when(later, F.col("chains")))
+    requests = requests.withColumn("chains", F.when(F.col("later"), F.col("chains")))
     served = _bundled(requests, texts.withColumnRenamed("doc_id", "holder"))
     schema = ", ".join([*map(" ".join, requests.dtypes), "text binary", "origin long"])
     cut = map_blocks(served, _excerpts, schema)
-    side = F.struct("holder", "chains", "first", "text", "origin")
+    side = F.struct("later", "chains", "first", "text", "origin")
     both = cut.groupBy(*_PAIR, "region").agg(F.sort_array(F.collect_list(side)).alias("sides"))
     both = both.selectExpr(*_PAIR, "sides[0] AS source", "sides[1] AS own")
     return both.selectExpr(*_PAIR, "own.*", "source.text source_text", "source.first source_first")
@@ -271,7 +279,8 @@ def _align(min_words: int, min_similarity: float, block: TextBlock) -> pa.Record
             for chain in pair["chains"]
         ]
         sides = (pair[name].lower().split() for name in ("text", "source_text"))
-        for own in Aligner(*sides, min_words, min_similarity).passages(chains):
+        lead = first - source_first if pair["doc_id"] == pair["source_doc_id"] else math.inf
+        for own in Aligner(*sides, min_words, min_similarity, lead).passages(chains):
             found.append((row, own.start, own.end, own.source_start, own.source_end))
             similarities.append(own.similarity)
     rows, start, end, source_start, source_end = np.array(found, np.int64).reshape(-1, 5).T

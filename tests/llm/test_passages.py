@@ -78,6 +78,7 @@ def test_planted_passages_among_odd_rows(spark):
         (4, 0, 230, 60),
         (6, 5, 0, 100_000),
         (6, 0, 100_009, 200),
+        (7, 7, 60, 60),
     }
     for row in rows:
         own = texts[row.doc_id][row.start : row.end].split()
@@ -134,7 +135,9 @@ def test_many_documents_quote_both_ends_of_a_very_long_one(spark, monkeypatch, c
     rows = find_repeated_passages(documents(spark, [joined(source), *quoting])).collect()
     found = [(row.doc_id, row.source_doc_id, row.source_first_word, row.n_words) for row in rows]
     quoted = (0, len(source) - 60)
-    assert sorted(found) == [(at, 0, first, 60) for at in range(1, 1001) for first in quoted]
+    quotes = [(at, 0, first, 60) for at in range(1, 1001) for first in quoted]
+    fillers = [(at, at, 60, 100) for at in range(1, 1001)]
+    assert sorted(found) == sorted(quotes + fillers)
 
 
 def test_a_long_text_with_its_paragraphs_in_reverse_order():
@@ -190,6 +193,32 @@ def test_recall_of_short_passages_with_many_edits(spark):
     assert not missed, str(missed)
 
 
+def test_repeats_within_one_document(spark):
+    rng = random.Random(7)
+    far, near, block, line, short = (words(rng, size) for size in (70, 60, 60, 10, 10))
+    # An edit made up for the test.
+    edited = [*near[:21], "CHANGED", *near[22:]]
+    texts = [
+        joined(words(rng, 300), far, words(rng, 3000), far),
+        joined(near, ["é😀"], edited),
+        joined(block * 5),
+        joined(line * 22),
+        joined(short * 9),
+    ]
+    docs = documents(spark, texts)
+    passages = find_repeated_passages(docs)
+    found = passages.select("doc_id", "source_doc_id", "first_word", "n_words", "source_first_word")
+    assert sorted(map(tuple, found.collect())) == [
+        (0, 0, 3370, 70, 300),
+        (1, 1, 61, 60, 0),
+        (2, 2, 60, 240, 0),
+        (3, 3, 50, 170, 0),
+    ]
+    cleaned = by_id(remove_passages(docs, passages))
+    kept = [cleaned[doc_id].clean_text.split() for doc_id in (1, 2, 3, 4)]
+    assert kept == [[*near, "é😀"], block, line * 5, short * 9]
+
+
 def test_an_empty_table(spark):
     assert find_repeated_passages(documents(spark, [])).collect() == []
 
@@ -202,6 +231,7 @@ def test_the_query_covers_every_exact_repeat(spark, sample_dir):
     for doc_id, text in sorted(stored_texts(sample_dir).items()):
         own = text.encode().lower().split()
         for start in range(len(own) - 49):
-            if first_seen.setdefault(tuple(own[start : start + 50]), doc_id) < doc_id:
+            first = first_seen.setdefault(tuple(own[start : start + 50]), (doc_id, start))
+            if first <= (doc_id, start - 50):
                 repeated.update((doc_id, start + at) for at in range(50))
     assert repeated and repeated <= covered
