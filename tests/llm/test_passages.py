@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clickmart.llm import queries
+from clickmart.llm import partners, queries
 from clickmart.llm.chaining import GAP_COST, Aligner, Passage, chain_scores, regions, wavefronts
 from clickmart.llm.partners import Search
 from clickmart.llm.passages import find_repeated_passages, remove_passages
@@ -235,3 +235,19 @@ def test_the_query_covers_every_exact_repeat(spark, sample_dir):
             if first <= (doc_id, start - 50):
                 repeated.update((doc_id, start + at) for at in range(50))
     assert repeated and repeated <= covered
+
+
+def test_seeds_are_narrowed_down_one_pass_at_a_time(spark, monkeypatch):
+    sizes, join = [], partners.lookup_join
+
+    def measured_join(seeds, *others, **options):
+        sizes.append(seeds.count())
+        return join(seeds, *others, **options)
+
+    monkeypatch.setattr(partners, "lookup_join", measured_join)
+    monkeypatch.setattr(partners, "_PASS_BYTES", 5000)
+    monkeypatch.setattr(partners, "_MOST_PASSES", 1)
+    docs = documents(spark, [joined(words(random.Random(8), 200) * 2)])
+    rows = find_repeated_passages(docs).collect()
+    assert [(row.first_word, row.n_words, row.source_first_word) for row in rows] == [(200, 200, 0)]
+    assert max(sizes) < 0.7 * sum(sizes), sizes
