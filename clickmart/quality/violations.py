@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmart.operators.counts import count_by
 from clickmart.operators.joins import lookup_join
 
 
@@ -14,7 +15,8 @@ def _occurrences(table: DataFrame, column: str) -> DataFrame:
 
 def violations_unique(table: DataFrame, column: str) -> DataFrame:
     """The non-null values that occur in more than one row, with their `occurrences`."""
-    return _occurrences(table, column).where(F.col("occurrences") > 1)
+    counted = count_by(table.where(F.isnotnull(column)), [column], "occurrences")
+    return counted.where(F.col("occurrences") > 1)
 
 
 def violations_not_null(table: DataFrame, columns: Sequence[str]) -> DataFrame:
