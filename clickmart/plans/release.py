@@ -5,14 +5,14 @@ write that names the run, so readers get all three marts of one version or of th
 """
 
 import logging
-from functools import partial
+import operator
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType
 
 from clickmart import schemas
-from clickmart.functions.keys import traffic_key
 from clickmart.functions.ratios import money_sum
 from clickmart.operators.joins import lookup_join, side_by_side
 from clickmart.operators.marts import Marts, build_marts, dim_traffic
@@ -23,6 +23,7 @@ from clickmart.quality.violations import violations_unique
 from clickmart.session import run_together
 from clickmart.sources.files import matching_paths
 from clickmart.sources.parquet import materialize_table, read_table
+from clickmart.sources.scratch import materialize
 from clickmart.sources.tables import BatchTable
 
 log = logging.getLogger(__name__)
@@ -88,13 +89,13 @@ def publish_tested_marts(raw: DataFrame, target: str, quarantine: bool = True) -
         writes = [partial(materialize_table, rows, folder, name) for name, rows in tables.items()]
         return dict(zip(tables, run_together(spark, *writes)))
 
-    no_reasons = F.array().cast("array<string>")
-    judged = with_flaws(raw) if quarantine else raw.withColumn("reasons", no_reasons)
-    kept = judged.where("size(reasons) = 0").drop("reasons")
-    tables = store(
-        raw_events=kept,
-        stage_events=stage_events(kept),
-        quarantined_events=judged.where("size(reasons) > 0"),
+    if quarantine:
+        judged = _judged(raw)
+    else:
+        judged = raw.selectExpr("*", "CAST(array() AS array<string>) AS reasons", "false AS flawed")
+    kept = judged.where("NOT flawed").drop("reasons", "flawed")
+    tables = {"raw_events": kept} | store(
+        stage_events=stage_events(kept), quarantined_events=judged.where("flawed").drop("flawed")
     )
     tables |= store(**build_marts(tables["stage_events"])._asdict())
     summary = quality_summary(run_suites(tables, f"{folder}/quality"))
@@ -113,7 +114,7 @@ def publish_tested_marts(raw: DataFrame, target: str, quarantine: bool = True) -
         "live_run": releases.live_run(),
     }
     figures = side_by_side(
-        tables["raw_events"].agg(F.count("*").alias("kept_events")),
+        tables["stage_events"].agg(F.count("*").alias("kept_events")),
         tables["quarantined_events"].agg(
             F.count("*").alias("quarantined_events"),
             money_sum("purchase_revenue").alias("quarantined_revenue"),
@@ -130,8 +131,17 @@ def with_flaws(raw: DataFrame) -> DataFrame:
 
     Those are the rules on staging, negative revenue, and a key that several channels share.
     """
-    cleaned = stage_events(raw.select("*", F.struct("*").alias("event"))).select("*", traffic_key())
-    shared = violations_unique(dim_traffic(stage_events(raw)), "traffic_sk")
+    return _judged(raw).drop("flawed")
+
+
+def _judged(raw: DataFrame) -> DataFrame:
+    """As `with_flaws`, and whether each event is `flawed`, which is cheap to filter on.
+
+    Keys are worked out once per channel; events only look up whether theirs is among the shared.
+    """
+    cleaned = stage_events(raw.select("*", F.struct("*").alias("event")))
+    channels = materialize(dim_traffic(stage_events(raw)))
+    shared = channels.join(violations_unique(channels, "traffic_sk"), "traffic_sk")
     rules = [rule for rule in RULES if rule.model == "stage_events"]
     flaws = {
         **{f"{rule.test_name} {rule.column}": rule.offends() for rule in rules},
@@ -139,8 +149,9 @@ def with_flaws(raw: DataFrame) -> DataFrame:
         "unique traffic_sk": F.isnotnull("occurrences"),
     }
     reasons = F.array_compact(F.array(*(F.when(flaw, name) for name, flaw in flaws.items())))
-    marked = lookup_join(cleaned, shared, ["traffic_sk"], "left")
-    return marked.select("event.*", reasons.alias("reasons"))
+    flawed = F.coalesce(reduce(operator.or_, flaws.values()), F.lit(False))
+    marked = lookup_join(cleaned, materialize(shared), schemas.CHANNEL, "left")
+    return marked.select("event.*", reasons.alias("reasons"), flawed.alias("flawed"))
 
 
 def _live_figures(releases: Releases) -> list[DataFrame]:
