@@ -149,8 +149,14 @@ class BatchTable:
 
     def _save(self, rows: DataFrame, kind: str, number: int) -> None:
         if self.partition_by:
-            # Few files per partition, while a very large one is still written by many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
+            # Few files per partition, while a very large one is still written by many tasks. A
+            # change mostly falls into one partition, so it is dealt among all cores unless small.
+            keys = self.partition_by
+            if kind not in _WHOLE:
+                cores = F.lit(self.spark.sparkContext.defaultParallelism)
+                rows = rows.withColumn("_lot", F.pmod(F.xxhash64(*rows.columns), cores))
+                keys = [*keys, "_lot"]
+            rows = rows.hint("rebalance", *keys)
         self._writer(rows).parquet(self._path(kind, number), partitionBy=self.partition_by)
 
     def _path(self, kind: str, number: int) -> str:
