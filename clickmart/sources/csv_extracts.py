@@ -113,16 +113,25 @@ class LandedExtracts:
         lines = lookup_join(self._lines, headers, ["row_id"], "left_anti", selective=True)
         if not self._spans_lines:
             return lines.drop("toggles")
-        per_split = lines.groupBy(_SPLIT).agg(F.sum("toggles").alias("own"))
+        per_split = lines.groupBy("extract", *_SPLIT).agg(
+            F.sum("toggles").alias("own"), F.min("row_id").alias("first_id")
+        )
         whole_file = Window.partitionBy("file_name")
         earlier = F.sum("own").over(whole_file.orderBy("split")) - F.col("own")
         broken = per_split.select(
-            *_SPLIT, F.when(F.sum("own").over(whole_file) > 0, earlier).alias("earlier")
+            "extract",
+            *_SPLIT,
+            F.min("first_id").over(whole_file).alias("file_id"),
+            F.when(F.sum("own").over(whole_file) > 0, earlier).alias("earlier"),
         )
         broken = self._working.store(broken.dropna())
         records = lines.drop("toggles")
         if not broken.isEmpty():
-            joined = self._working.store(_join_lines(lookup_join(lines, broken, _SPLIT)))
+            readers = self._splits.agg(F.max(_reader("first_id"))).first()[0] + 1
+            placed = lookup_join(lines, broken.drop("extract"), _SPLIT)
+            joined = self._working.store(_join_lines(placed, readers))
+            names = broken.select("extract", "file_name", "file_id").distinct()
+            joined = lookup_join(joined, names, ["file_id"]).drop("file_id")
             plain = lookup_join(records, broken, _SPLIT, "left_anti", selective=True)
             records = plain.unionByName(joined)
         return records.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
@@ -136,20 +145,31 @@ class LandedExtracts:
         return placed.selectExpr("extract", "file_name", "row_id + shift AS line_no", *others)
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines between two that toggle the quoting, given the toggles in `earlier` splits."""
-    so_far = F.sum("toggles").over(Window.partitionBy(_SPLIT).orderBy("row_id"))
+def _reader(row_id: str) -> Column:
+    """The number of the task that read a line, which `monotonically_increasing_id` puts first."""
+    return F.shiftright(row_id, 33).cast("int")
+
+
+def _join_lines(lines: DataFrame, readers: int) -> DataFrame:
+    """Join the lines between two that toggle the quoting, given the toggles in `earlier` splits.
+
+    A task sorts only what one of the `readers` read, however many and large the files are, and
+    knows them by `file_id`, since a path is longer than most lines.
+    """
+    narrow = ("file_id", "split", "row_id", "line_text", "toggles", "earlier")
+    lines = lines.select(*narrow, _reader("row_id").alias("reader"))
+    lines, split = lines.repartitionById(readers, "reader"), ("file_id", "split", "reader")
+    so_far = F.sum("toggles").over(Window.partitionBy(*split).orderBy("row_id"))
     before = F.col("earlier") + so_far - F.col("toggles")
     quoted = (before % 2 == 1) | (F.col("toggles") == 1)
     marked = lines.withColumn("stretch", F.when(quoted, F.shiftright(before, 1)))
-    fits = F.count("*").over(Window.partitionBy(*_SPLIT, "stretch")) <= MAX_RECORD_LINES
+    fits = F.count("*").over(Window.partitionBy(*split, "stretch")) <= MAX_RECORD_LINES
     marked = marked.withColumn("stretch", F.when(fits, F.col("stretch")))
     alone = F.when(F.isnull("stretch"), F.col("row_id"))
     parts = F.sort_array(F.collect_list(F.struct("split", "row_id", "line_text"))).alias("parts")
-    records = marked.groupBy("extract", "file_name", "stretch", alone).agg(parts)
+    records = marked.groupBy("file_id", "stretch", alone).agg(parts)
     return records.selectExpr(
-        "extract",
-        "file_name",
+        "file_id",
         "parts[0].split AS split",
         "parts[0].row_id AS row_id",
         r"array_join(parts.line_text, '\n') AS line_text",
