@@ -3,19 +3,50 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.operators.joins import null_safe_join
+from clickmart.operators.joins import null_safe_join, possible_matches
+from clickmart.operators.marts import merge_customers
 from clickmart.schemas import CUSTOMERS
+from clickmart.sources.scratch import WorkingTables
+from clickmart.sources.tables import KeyedTable
 from clickmart.sources.warehouse import Warehouse
 
 
-def record_customers(warehouse: Warehouse, customers: DataFrame, run_no: int) -> None:
+def record_customers(
+    warehouse: Warehouse, customers: DataFrame, run_no: int, *, additive: bool = False
+) -> None:
     """Open a version for each customer who is new or changed after a run, and close the one before.
 
     Only those versions are written, as one change. Runs must be recorded in order; recording one
     again does nothing. A customer whom a full refresh has dropped keeps their last version.
+
+    With `additive`, `customers` covers only the events since the last recorded run, and is merged
+    into the current versions. Neither older events nor other customers are then shuffled.
     """
-    history, values = warehouse.customer_history, F.struct(*CUSTOMERS.names[1:])
-    current = history.read().where("valid_to_run IS NULL")
+    history = warehouse.customer_history
+    if run_no <= history.last_number():
+        return
+    if not additive or not history.batches():
+        _write_versions(history, history.read().where("valid_to_run IS NULL"), customers, run_no)
+        return
+    with WorkingTables(warehouse.spark) as working:
+        added = working.store(customers.select(*CUSTOMERS.names))
+        current = working.store(_current_versions(history, added.select("customer_id")))
+        merged = merge_customers(current.select(*CUSTOMERS.names).union(added))
+        _write_versions(history, current, merged, run_no)
+
+
+def _current_versions(history: KeyedTable, ids: DataFrame) -> DataFrame:
+    """The last opened version of each of these customers who has one."""
+    candidates, _ = possible_matches(history.versions(), ids, ["customer_id"])
+    own = null_safe_join(candidates, ids, ["customer_id"], "left_semi")
+    last = F.max(F.struct("valid_from_run", *CUSTOMERS.names[1:])).alias("last")
+    return own.groupBy("customer_id").agg(last).select("customer_id", "last.*")
+
+
+def _write_versions(
+    history: KeyedTable, current: DataFrame, customers: DataFrame, run_no: int
+) -> None:
+    values = F.struct(*CUSTOMERS.names[1:])
     compared = null_safe_join(
         customers.select("customer_id", values.alias("now")),
         current.select("customer_id", "valid_from_run", values.alias("before")),

@@ -95,7 +95,8 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _new_warehouse(spark)
     for run_no, (load_no, events) in enumerate(_runs(spark, data_dir)):
         stage_load(warehouse.staging, events, load_no)
-        record_customers(warehouse, dim_customers(warehouse.staging.read()), run_no)
+        admitted = warehouse.staging.read_batch(warehouse.staging.changes()[-1])
+        record_customers(warehouse, dim_customers(admitted), run_no, additive=True)
     return warehouse.customer_history.read()
 
 
