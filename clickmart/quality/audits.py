@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.keys import earliest, traffic_key
 from clickmart.functions.ratios import fraction, money_sum
+from clickmart.operators.counts import count_by
 from clickmart.operators.joins import side_by_side
 from clickmart.operators.marts import Marts, merge_sessions, session_parts
 from clickmart.schemas import CHANNEL, EVENT_COLUMNS, MONEY
@@ -45,7 +46,7 @@ def shared_session_ids(events: DataFrame) -> DataFrame:
 
 def duplicate_event_audit(raw: DataFrame) -> DataFrame:
     """Per day and event name, how far exact copies inflate the event count and the revenue."""
-    distinct = raw.groupBy(*EVENT_COLUMNS).agg(F.count("*").alias("copies"))
+    distinct = count_by(raw, EVENT_COLUMNS, "copies")
     surplus = F.col("copies") - 1
     return distinct.groupBy("event_date", "event_name").agg(
         F.sum("copies").alias("event_count"),
