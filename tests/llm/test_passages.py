@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clickmart.llm import partners, queries
+from clickmart.llm import chaining, partners, queries
 from clickmart.llm.chaining import GAP_COST, Aligner, Passage, chain_scores, regions, wavefronts
 from clickmart.llm.partners import Search
 from clickmart.llm.passages import find_repeated_passages, remove_passages
@@ -251,3 +251,53 @@ def test_seeds_are_narrowed_down_one_pass_at_a_time(spark, monkeypatch):
     rows = find_repeated_passages(docs).collect()
     assert [(row.first_word, row.n_words, row.source_first_word) for row in rows] == [(200, 200, 0)]
     assert max(sizes) < 0.7 * sum(sizes), sizes
+
+
+def test_the_copies_of_a_short_line_are_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, strike = spark.sparkContext.accumulator(0), partners._strike_unlike
+
+    def counted(search, size, own, sources, wanted, table):
+        compared.add(int(wanted.sum()))
+        strike(search, size, own, sources, wanted, table)
+
+    monkeypatch.setattr(partners, "_strike_unlike", counted)
+    rng = random.Random(9)
+    line = words(rng, 12)
+    texts = [[*words(rng, 24), *line, *words(rng, 24)] for _ in range(600)]
+    # Edits made up for the test. They leave no four words in a row but those of the line.
+    edited = list(texts[300])[9:59]
+    for at in (2, 6, 10, 14, 27, 31, 35, 39, 43, 47):
+        edited[at] = "CHANGED"
+    rows = find_repeated_passages(documents(spark, [joined(own) for own in (*texts, edited)]))
+    found = rows.select("doc_id", "source_doc_id", "n_words", "source_first_word").collect()
+    assert list(map(tuple, found)) == [(600, 300, 50, 9)]
+    assert 0 < compared.value < 2 * len(texts)
+
+
+def test_sources_that_can_cover_no_further_word_are_not_aligned(spark, monkeypatch):
+    aligned = spark.sparkContext.accumulator(0)
+
+    def counted(*arguments):
+        aligned.add(1)
+        return Aligner(*arguments)
+
+    monkeypatch.setattr("clickmart.llm.passages.Aligner", counted)
+    rng = random.Random(10)
+    texts = [joined(words(rng, 30), ["again"] * 9, words(rng, 30)) for _ in range(100)]
+    rows = find_repeated_passages(documents(spark, [*texts, joined(["again"] * 120)])).collect()
+    assert [(row.source_doc_id, row.first_word, row.n_words) for row in rows] == [(100, 50, 70)]
+    assert aligned.value == 1
+
+
+def test_how_the_work_is_dealt_changes_no_passage(spark, sample_dir, monkeypatch):
+    expected = sorted(queries.repeated_passages(spark, sample_dir).collect())
+    monkeypatch.setattr("clickmart.llm.buckets.BUCKET_SEEDS", 2000)
+    monkeypatch.setattr("clickmart.llm.buckets.CROWDED_SHARE", 0)
+    monkeypatch.setattr("clickmart.llm.passages.SOURCES_PER_BUNDLE", 1)
+    assert expected and sorted(queries.repeated_passages(spark, sample_dir).collect()) == expected
+
+
+@settings(deadline=None, database=None)
+@given(st.text("abc", max_size=70), st.text("abc", max_size=70))
+def test_columns_of_bits_give_the_edit_distance(own, source):
+    assert chaining.edit_distance(own, source) == edit_distance(own, source)
