Stop measuring the same rows twice in publish_tested_marts

Symptom: publish_tested_marts read 143.3 million rows and shuffled 618 MB for three releases of at most 3.7 million events.
Evidence: The quality report repeated the schema tests' key shuffles and judged the raw input twice more, and the log entry counted staging again; the report was the costliest step of a quarantining run.
Fix: The report builds on the schema tests' key results and checks the kept events in one scan of staging's uncleaned columns; the log entry takes the report's row count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2977 -> 2079 s, shuffle 6.30 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 14.78 -> 12.70 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 12472 -> 8945 s, shuffle 37.63 -> 26.62 GB, spill 0.09 -> 0.09 GB, read 88.16 -> 75.80 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 2383 -> 2041 s, shuffle 5.27 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 13.28 -> 11.50 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -4,6 +4,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from clickmart.schemas import CHANNEL
+
 # The tracker's placeholders, the columns they are cleared from, and what they become in channels.
 NOT_SET = "(not set)"
 PLACEHOLDER_COLUMNS = ("device_category", "operating_system", "country", "city")
@@ -12,6 +14,9 @@ MEDIUM_NAMES = {"(data deleted)": "Unknown", "(none)": "Unknown", "<Other>": "Un
 
 MEASURE_COLUMNS = ("purchase_revenue", "total_item_quantity")
 
+CLEANED_COLUMNS = (*PLACEHOLDER_COLUMNS, *CHANNEL, *MEASURE_COLUMNS)
+"""The only columns in which a staged event can differ from its raw one."""
+
 
 def null_placeholders(events: DataFrame, columns: Sequence[str] = PLACEHOLDER_COLUMNS) -> DataFrame:
     """Turn '(not set)' into null, so that it never wins a minimum or maximum."""

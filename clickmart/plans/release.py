@@ -16,8 +16,8 @@ from clickmart import schemas
 from clickmart.functions.ratios import money_sum
 from clickmart.operators.joins import lookup_join, side_by_side
 from clickmart.operators.marts import Marts, build_marts, dim_traffic
-from clickmart.operators.staging import stage_events
-from clickmart.plans.verify import quality_summary, run_suites
+from clickmart.operators.staging import CLEANED_COLUMNS, stage_events
+from clickmart.plans.verify import quality_summary, reported_rows, run_suites
 from clickmart.quality.schema_tests import RULES
 from clickmart.quality.violations import violations_unique
 from clickmart.session import run_together
@@ -94,9 +94,11 @@ def publish_tested_marts(raw: DataFrame, target: str, quarantine: bool = True) -
     else:
         judged = raw.selectExpr("*", "CAST(array() AS array<string>) AS reasons", "false AS flawed")
     kept = judged.where("NOT flawed").drop("reasons", "flawed")
-    tables = {"raw_events": kept} | store(
+    tables = store(
         stage_events=stage_events(kept), quarantined_events=judged.where("flawed").drop("flawed")
     )
+    # Staging holds these columns of the kept events as they came, so no check judges `raw` again.
+    tables["raw_events"] = tables["stage_events"].drop(*CLEANED_COLUMNS)
     tables |= store(**build_marts(tables["stage_events"])._asdict())
     summary = quality_summary(run_suites(tables, f"{folder}/quality"))
     failed = dict(summary.select("suite", "failed").collect())
@@ -114,7 +116,7 @@ def publish_tested_marts(raw: DataFrame, target: str, quarantine: bool = True) -
         "live_run": releases.live_run(),
     }
     figures = side_by_side(
-        tables["stage_events"].agg(F.count("*").alias("kept_events")),
+        reported_rows(spark, f"{folder}/quality", "raw_events").toDF("kept_events"),
         tables["quarantined_events"].agg(
             F.count("*").alias("quarantined_events"),
             money_sum("purchase_revenue").alias("quarantined_revenue"),

@@ -4,28 +4,34 @@ import logging
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType
 
 from clickmart.quality.checks import ERROR, FAIL, PASS, WARN
-from clickmart.quality.report import quality_report
-from clickmart.quality.schema_tests import schema_test_suite
-from clickmart.session import run_together
+from clickmart.quality.report import Failures, quality_report
+from clickmart.quality.schema_tests import key_failures, schema_test_suite
+from clickmart.schemas import record
 from clickmart.sources.csv_exports import export_csv
-from clickmart.sources.parquet import materialize_table
+from clickmart.sources.parquet import materialize_table, read_table
 
 log = logging.getLogger(__name__)
 
+_REPORTED_VALUES = record(check_name=StringType(), table_name=StringType(), value=DoubleType())
+
 
 class QualityGateClosed(Exception):
     """At least one schema test or quality check failed."""
 
 
 def write_quality_report(
-    tables: Mapping[str, DataFrame], target: str, run_at: datetime | None = None
+    tables: Mapping[str, DataFrame],
+    target: str,
+    run_at: datetime | None = None,
+    tested: Failures | None = None,
 ) -> DataFrame:
     """Check the raw table and the marts; store the report below `target` as Parquet and CSV."""
-    report = materialize_table(quality_report(tables, run_at), target, "quality_report")
+    report = materialize_table(quality_report(tables, run_at, tested), target, "quality_report")
     export_csv(report, target, "quality_report_csv")
     return report
 
@@ -33,13 +39,11 @@ def write_quality_report(
 def run_suites(tables: Mapping[str, DataFrame], target: str) -> DataFrame:
     """Run and store both suites. Returns every result as (suite, subject, status).
 
-    `tables` holds `raw_events`, `stage_events` and the three marts under these names.
+    `tables` holds `raw_events`, `stage_events` and the three marts under these names. Both suites
+    look for repeated and orphaned keys, so the report builds on what the schema tests found.
     """
-    tests, report = run_together(
-        tables["raw_events"].sparkSession,
-        lambda: materialize_table(schema_test_suite(tables), target, "schema_test_suite"),
-        lambda: write_quality_report(tables, target),
-    )
+    tests = materialize_table(schema_test_suite(tables), target, "schema_test_suite")
+    report = write_quality_report(tables, target, tested=key_failures(tests))
 
     def results(rows: DataFrame, suite: str, *subject: str) -> DataFrame:
         return rows.select(
@@ -51,6 +55,13 @@ def run_suites(tables: Mapping[str, DataFrame], target: str) -> DataFrame:
     )
 
 
+def reported_rows(spark: SparkSession, target: str, table: str) -> DataFrame:
+    """One row with the `row_count` that the report stored below `target` found in a table."""
+    report = read_table(spark, f"{target}/quality_report", _REPORTED_VALUES)
+    counted = report.where((F.col("check_name") == "row_count") & (F.col("table_name") == table))
+    return counted.select(F.col("value").cast("long").alias("row_count"))
+
+
 def quality_summary(results: DataFrame) -> DataFrame:
     """Per suite, how many results passed, warned and failed. Only failures make it not `ok`."""
     status = F.col("status")

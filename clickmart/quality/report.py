@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.ratios import count_sum, percent
 from clickmart.quality.checks import WARN, Check, run_checks
+from clickmart.quality.schema_tests import Relationship, Rule, Unique
 from clickmart.schemas import FUNNEL_STAGES
 
 Tables = Mapping[str, DataFrame]
+Failures = Mapping[Rule, int]
 
 _FACT = "fact_sessions"
 
@@ -35,13 +37,19 @@ PRIMARY_KEYS = {
 }
 
 
-def quality_report(tables: Tables, run_at: datetime | None = None) -> DataFrame:
-    """All checks as one table, stamped with the UTC time of the run (by default, now)."""
+def quality_report(
+    tables: Tables, run_at: datetime | None = None, tested: Failures | None = None
+) -> DataFrame:
+    """All checks as one table, stamped with the UTC time of the run (by default, now).
+
+    If the schema tests have run on the same tables, give their `key_failures` as `tested`. The
+    report is the same, but the keys aren't shuffled a second time.
+    """
     checks = [
         *check_row_counts(tables),
         *check_null_rates(tables),
-        *check_pk_uniqueness(tables),
-        *check_referential_integrity(tables),
+        *check_pk_uniqueness(tables, tested=tested),
+        *check_referential_integrity(tables, tested),
         *check_purchase_without_checkout(tables),
         *check_funnel_direction(tables),
         *check_negative_revenue(tables),
@@ -82,29 +90,34 @@ def check_null_rates(
     ]
 
 
-def check_pk_uniqueness(tables: Tables, keys: Mapping[str, str] = PRIMARY_KEYS) -> list[Check]:
-    """Every row needs a key of its own."""
-    return [
-        Check(
-            "pk_uniqueness",
-            name,
-            tables[name].select(key),
-            F.count("*") - F.count_distinct(key),
-            f"rows with a repeated or null {key}",
-        )
-        for name, key in keys.items()
-    ]
+def check_pk_uniqueness(
+    tables: Tables, keys: Mapping[str, str] = PRIMARY_KEYS, tested: Failures | None = None
+) -> list[Check]:
+    """Every row needs a key of its own. Where `tested` shows no repeats, only nulls can offend."""
+
+    def offenders(name: str, key: str) -> Check:
+        if tested and tested.get(Unique(name, key)) == 0:
+            rows, value = tables[name], F.count_if(F.isnull(key))
+        else:
+            rows, value = tables[name].select(key), F.count("*") - F.count_distinct(key)
+        return Check("pk_uniqueness", name, rows, value, f"rows with a repeated or null {key}")
+
+    return [offenders(name, key) for name, key in keys.items()]
 
 
-def check_referential_integrity(tables: Tables) -> list[Check]:
-    """Every session should match a row of each dimension."""
+def check_referential_integrity(tables: Tables, tested: Failures | None = None) -> list[Check]:
+    """Every session should match a row of each dimension. A count in `tested` lacks only nulls."""
 
     def orphans(dimension: str) -> Check:
         key = PRIMARY_KEYS[dimension]
-        used = tables[_FACT].groupBy(key).count()
-        unmatched = used.join(tables[dimension], key, "left_anti")
+        rule = Relationship(_FACT, key, dimension, key)
+        if tested and rule in tested:
+            rows, value = tables[_FACT], F.count_if(F.isnull(key)) + tested[rule]
+        else:
+            used = tables[_FACT].groupBy(key).count()
+            rows, value = used.join(tables[dimension], key, "left_anti"), count_sum("count")
         note = f"sessions without a row in {dimension}"
-        return Check("referential_integrity", _FACT, unmatched, count_sum("count"), note, WARN)
+        return Check("referential_integrity", _FACT, rows, value, note, WARN)
 
     return [orphans("dim_customers"), orphans("dim_traffic")]
 
@@ -140,14 +153,15 @@ def check_revenue_without_purchase(tables: Tables) -> list[Check]:
 def check_event_coverage(tables: Tables, stages: Sequence[str] = FUNNEL_STAGES) -> list[Check]:
     """Every funnel stage must occur in the raw table. The value counts all names, null included."""
     name = F.col("event_name")
-    missing = F.array_except(F.lit(list(stages)), F.collect_set(F.when(name.isin(*stages), name)))
+    absent = [F.when(F.count_if(name == stage) == 0, stage) for stage in dict.fromkeys(stages)]
+    missing = F.array_compact(F.array(*absent))
     listed = F.when(F.size(missing) > 0, F.array_join(missing, ", ")).otherwise("none")
     return [
         Check(
             "event_coverage",
             "raw_events",
-            tables["raw_events"].select(name).distinct(),
-            F.count("*"),
+            tables["raw_events"],
+            F.count_distinct(name) + (F.count_if(F.isnull(name)) > 0).cast("int"),
             F.concat(F.lit("distinct event names; missing stages: "), listed),
             threshold=f"all {len(stages)} stages occur",
             passes=F.size(missing) == 0,

@@ -121,6 +121,13 @@ def schema_test_suite(models: Mapping[str, DataFrame], rules: Sequence[Rule] = R
     )
 
 
+def key_failures(results: DataFrame) -> dict[Rule, int]:
+    """The failures of each declared unique and relationship rule in a `schema_test_suite`."""
+    found = {(row.model, row.column_name, row.test_name): row.failures for row in results.collect()}
+    rules = [rule for rule in RULES if isinstance(rule, Unique | Relationship)]
+    return {rule: found[rule.model, rule.column, rule.test_name] for rule in rules}
+
+
 def _suspect_rows(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> dict[str, DataFrame]:
     """Per model, the rows that break any row-level rule: one filtered scan serves all of these."""
     offences: dict[str, list[Column]] = {}

@@ -3,7 +3,7 @@
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import duckdb
 import numpy as np
@@ -66,9 +66,18 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def rows_shuffled(spark: SparkSession) -> Iterator[Callable[[], int]]:
+def rows_shuffled(spark: SparkSession) -> AbstractContextManager[Callable[[], int]]:
     """Yields a function that counts the rows shuffled by this thread's jobs in the block."""
+    return _stage_total(spark, "shuffleWriteRecords")
+
+
+def rows_read(spark: SparkSession) -> AbstractContextManager[Callable[[], int]]:
+    """As `rows_shuffled`, for the rows read from files."""
+    return _stage_total(spark, "inputRecords")
+
+
+@contextmanager
+def _stage_total(spark: SparkSession, metric: str) -> Iterator[Callable[[], int]]:
     context, group = spark.sparkContext, uuid.uuid4().hex
 
     def count() -> int:
@@ -78,7 +87,7 @@ def rows_shuffled(spark: SparkSession) -> Iterator[Callable[[], int]]:
         # Spark soon forgets the stages that it skipped.
         known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
         stages = map(inner.statusStore().lastStageAttempt, known)
-        return sum(stage.shuffleWriteRecords() for stage in stages)
+        return sum(getattr(stage, metric)() for stage in stages)
 
     context.setLocalProperty("spark.jobGroup.id", group)
     try:

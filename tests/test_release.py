@@ -1,8 +1,26 @@
-"""Setting flawed events aside works out no key per event."""
+"""A release works out no key per event, and measures nothing twice."""
 
-from clickmart.plans.release import with_flaws
-from tests.building import event, table
-from tests.comparing import plan_of
+import pytest
+from pyspark.sql import functions as F
+
+from clickmart.operators.marts import build_marts
+from clickmart.operators.staging import CLEANED_COLUMNS, stage_events
+from clickmart.plans.release import Releases, publish_tested_marts, with_flaws
+from clickmart.quality.checks import run_checks
+from clickmart.quality.report import check_event_coverage, quality_report
+from clickmart.quality.schema_tests import key_failures, schema_test_suite
+from clickmart.schemas import FUNNEL_STAGES
+from clickmart.sources.scratch import materialize
+from tests.building import SHOP, event, table
+from tests.comparing import assert_rows, assert_same_rows, plan_of, rows_read, rows_shuffled
+
+# Made up for these tests: repeats, an unknown name, and an event that is null throughout.
+ODD = [*SHOP, *SHOP[:3], event(1, "scroll"), event(None, None, None, None, event_date=None)]
+
+
+def layers(raw) -> dict:
+    staged = stage_events(raw)
+    return {"raw_events": raw, "stage_events": staged, **build_marts(staged)._asdict()}
 
 
 def test_shared_keys_are_found_without_hashing_every_event(spark):
@@ -15,3 +33,50 @@ def test_shared_keys_are_found_without_hashing_every_event(spark):
     reasons = {row.session_id: row.reasons for row in judged.collect()}
     assert reasons == {0: shared, 1: shared, 2: [], 3: shared, 4: shared}
     assert "md5(" not in plan_of(judged)
+
+
+def test_a_release_repeats_no_scan_or_shuffle(spark, tmp_path):
+    size = 10_000
+    sessions = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(size)))
+    raw = materialize(table(spark, SHOP[:1]).withColumn("session_id", sessions))
+    with rows_read(spark) as read:
+        publish_tested_marts(raw, str(tmp_path))
+    # The events are read eight times at most, and their equally many sessions six times.
+    assert read() < 14.5 * size
+    with rows_shuffled(spark) as shuffled:
+        publish_tested_marts(raw, str(tmp_path))
+    # Once to build the sessions, and once to test their key.
+    assert shuffled() < 2.9 * size
+
+
+@pytest.mark.parametrize(("events", "quarantine"), [(ODD, True), (ODD, False), ([], True)])
+def test_a_release_reports_on_the_kept_raw_events(spark, tmp_path, events, quarantine):
+    raw, releases = table(spark, events), Releases(spark, str(tmp_path))
+    publish_tested_marts(raw, releases.target, quarantine)
+    kept = with_flaws(raw).where("size(reasons) = 0").drop("reasons") if quarantine else raw
+    stored = spark.read.parquet(f"{releases.folder(1)}/quality/quality_report")
+    assert_same_rows(stored.drop("run_at"), quality_report(layers(kept)).drop("run_at"))
+    assert_rows(releases.runs.read().select("kept_events"), [(kept.count(),)])
+    assert_same_rows(stage_events(raw).drop(*CLEANED_COLUMNS), raw.drop(*CLEANED_COLUMNS))
+
+
+def test_known_failures_change_no_count_of_null_repeated_or_orphaned_keys(spark):
+    tables = layers(table(spark, ODD))
+    tables["fact_sessions"] = materialize(tables["fact_sessions"].union(tables["fact_sessions"]))
+    tables["dim_customers"] = tables["dim_customers"].where("customer_id IS DISTINCT FROM 'u1'")
+    tables["fact_sessions"] = tables["fact_sessions"].replace("u2", None, "customer_id")
+    report = quality_report(tables, tested=key_failures(schema_test_suite(tables)))
+    keys = report.where(F.col("check_name").isin("pk_uniqueness", "referential_integrity"))
+    assert [row.value for row in keys.collect()] == [7, 1, 0, 4, 0]
+    assert_same_rows(report.drop("run_at"), quality_report(tables).drop("run_at"))
+
+
+@pytest.mark.parametrize(
+    ("names", "count", "missing"),
+    [([], 0, FUNNEL_STAGES), ([None, None, "scroll", "scroll", "purchase"], 3, FUNNEL_STAGES[:4])],
+)
+def test_coverage_counts_null_as_one_name(spark, names, count, missing):
+    raw = table(spark, [event(0, name) for name in names])
+    result = run_checks(check_event_coverage({"raw_events": raw}))
+    note = f"distinct event names; missing stages: {', '.join(missing)}"
+    assert_rows(result.select("status", "value", "note"), [("FAIL", count, note)])
