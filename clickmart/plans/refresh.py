@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.functions.ratios import money_sum
+from clickmart.functions.ratios import count_sum, money_sum
 from clickmart.operators import marts
 from clickmart.operators.incremental import (
     changed_sessions,
@@ -22,9 +22,10 @@ from clickmart.operators.incremental import (
 )
 from clickmart.operators.joins import side_by_side
 from clickmart.operators.staging import stage_events
+from clickmart.schemas import CHANNEL
 from clickmart.session import run_together
 from clickmart.sources.scratch import WorkingTables
-from clickmart.sources.tables import APPEND, FULL, Batch
+from clickmart.sources.tables import APPEND, COMPACTED, FULL, Batch
 from clickmart.sources.warehouse import DAYS, StagingTable, Warehouse
 
 log = logging.getLogger(__name__)
@@ -43,7 +44,8 @@ def refresh_marts(
         if load_no is not None and _is_done(warehouse, load_no):
             log.info("Load %s is in %s already", load_no, warehouse.root)
             return
-    stage_load(warehouse.staging, raw, load_no, full_refresh=full_refresh)
+    mark = None if full_refresh else _logged_high_water(warehouse)
+    stage_load(warehouse.staging, raw, load_no, full_refresh=full_refresh, high_water=mark)
     _finish_run(warehouse, warehouse.staging.changes()[-1], load_no)
 
 
@@ -70,16 +72,19 @@ def stage_load(
     *,
     full_refresh: bool = False,
     replace_key: str | None = None,
+    high_water: int | None = None,
 ) -> None:
     """Clean the events of `raw` that are later than all staged ones, and store them as one batch.
 
     They are appended, unless `replace_key` names a column: then they take the place of the staged
     rows with the same values in it, and a session that spans loads loses its earlier events.
+    A caller that knows the table's `high_water` can give it, which saves the search for it.
     """
     if full_refresh or not staging.batches():
         staging.replace(_cleaned(raw, load_no))
         return
-    admitted = _cleaned(newer_than(raw, staging.high_water()), load_no)
+    mark = staging.high_water() if high_water is None else high_water
+    admitted = _cleaned(newer_than(raw, mark), load_no)
     if replace_key is None:
         staging.append(admitted)
     else:
@@ -149,29 +154,38 @@ def finish_runs(warehouse: Warehouse) -> None:
 
 def _finish_run(warehouse: Warehouse, batch: Batch, load_no: int | None) -> None:
     staged = warehouse.staging.read(batch.number)
-    high_water, *_ = run_together(
-        warehouse.spark,
-        lambda: warehouse.staging.high_water(batch.number),
-        lambda: update_sessions(warehouse, batch.number),
-        lambda: warehouse.customers.replace(marts.dim_customers(staged), batch.number),
-        lambda: warehouse.traffic.replace(marts.dim_traffic(staged), batch.number),
-    )
-    entry = _run_figures(warehouse, batch, staged).withColumns(
-        {
-            "run_no": F.lit(batch.number),
-            "load_no": F.lit(load_no).cast("int"),
-            "high_water": F.timestamp_micros(F.lit(high_water).cast("long")),
-        }
-    )
-    warehouse.runs.append(entry, batch.number)
+
+    def rebuild_traffic(working: WorkingTables) -> DataFrame:
+        # One scan of staging gives both its channels and its number of rows.
+        per_channel = working.store(staged.groupBy(*CHANNEL).count())
+        warehouse.traffic.replace(marts.dim_traffic(per_channel), batch.number)
+        return per_channel
+
+    with WorkingTables(warehouse.spark) as working:
+        high_water, per_channel, *_ = run_together(
+            warehouse.spark,
+            lambda: warehouse.staging.high_water(batch.number),
+            lambda: rebuild_traffic(working),
+            lambda: update_sessions(warehouse, batch.number),
+            lambda: warehouse.customers.replace(marts.dim_customers(staged), batch.number),
+        )
+        entry = _run_figures(warehouse, batch, per_channel).withColumns(
+            {
+                "run_no": F.lit(batch.number),
+                "load_no": F.lit(load_no).cast("int"),
+                "high_water": F.timestamp_micros(F.lit(high_water).cast("long")),
+            }
+        )
+        warehouse.runs.append(entry, batch.number)
     log.info("Finished run %s (%s) in %s", batch.number, batch.kind, warehouse.root)
 
 
-def _run_figures(warehouse: Warehouse, batch: Batch, staged: DataFrame) -> DataFrame:
+def _run_figures(warehouse: Warehouse, batch: Batch, per_channel: DataFrame) -> DataFrame:
     """One row that measures the stored tables after a run, and how the run changed them."""
-    sessions, customers, traffic = warehouse.marts(batch.number)
+    _, customers, traffic = warehouse.marts(batch.number)
+    sessions = warehouse.sessions.read_columns(["session_revenue"], batch.number)
     figures = [
-        staged.agg(F.count("*").alias("staged_rows")),
+        per_channel.agg(count_sum("count").alias("staged_rows")),
         sessions.agg(
             F.count("*").alias("session_rows"), money_sum("session_revenue").alias("revenue")
         ),
@@ -201,10 +215,21 @@ def _is_done(warehouse: Warehouse, load_no: int) -> bool:
     """Whether a run since the last full build has logged this load."""
     is_load, is_build = F.col("load_no") == load_no, F.expr("admitted_events = staged_rows")
     last_runs = [F.max(F.when(logged, F.col("run_no"))) for logged in (is_load, is_build)]
-    loaded, built = warehouse.runs.read().agg(*last_runs).first()
+    # The log has one row per run, which is not worth a shuffle.
+    loaded, built = warehouse.runs.read().coalesce(1).agg(*last_runs).first()
     return loaded is not None and loaded >= built
 
 
+def _logged_high_water(warehouse: Warehouse) -> int | None:
+    """The high water of staging, if the last run logged one for the table as it is stored now."""
+    staged, logged = warehouse.staging.batches(), warehouse.runs.batches()
+    if not staged or not logged or staged[-1].kind == COMPACTED:
+        return None
+    entry = warehouse.runs.read_batch(logged[-1]).where(F.col("run_no") == staged[-1].number)
+    found = entry.select(F.unix_micros("high_water")).first()
+    return found and found[0]
+
+
 def _cleaned(raw: DataFrame, load_no: int | None) -> DataFrame:
     return stage_events(raw).withColumn("load_no", F.lit(load_no).cast("int"))
 

@@ -12,7 +12,7 @@ from clickmart.sources import tables
 from clickmart.sources.scratch import materialize
 from clickmart.sources.warehouse import Warehouse
 from tests.building import SHOP, at, event, table
-from tests.comparing import assert_rows, assert_same_rows, rows_shuffled
+from tests.comparing import assert_rows, assert_same_rows, plan_of, rows_read, rows_shuffled
 
 FIRST = [row for row in SHOP if row["event_time"] <= at(5)]
 LATE = [event(4, "purchase", "u2", 2, "8.00"), event(11, session=7), event(None, event_date=None)]
@@ -157,6 +157,45 @@ def test_small_changes_shuffle_little_of_a_large_staging_table(spark, warehouse,
     assert count() < 500
 
 
+def test_a_daily_run_reads_older_events_only_to_rebuild_the_dimensions(spark, warehouse):
+    size = 5_000
+    refresh.refresh_marts(warehouse, table(spark, [event(0)] * size))
+    with rows_read(spark) as count:
+        refresh.refresh_marts(Warehouse(spark, warehouse.root), table(spark, [event(1)]), load_no=1)
+    assert count() < 2.5 * size
+    assert_rows(warehouse.runs.read().select("staged_rows"), [(size,), (size + 1,)])
+
+
+def test_the_log_counts_null_repeated_and_no_events(spark, warehouse):
+    blank = event(None, None, None, None, event_date=None)
+    twice = [event(1, "purchase", revenue=2, traffic_source="search")] * 2
+    guest = event(2, user=None, session=None)
+    for load_no, load in enumerate([[], [blank] * 2, twice, [], [blank, *twice, guest]]):
+        refresh.refresh_marts(warehouse, table(spark, load), load_no)
+    assert_built_from(warehouse, [blank, blank, *twice, guest])
+    first, second = (at(minute).timestamp() for minute in (1, 2))
+    assert_rows(
+        warehouse.runs.read().withColumn("high_water", F.unix_seconds("high_water")),
+        [
+            (0, 0, 0, 0, 0, None, 0, 0, 0, 0, 0),
+            (1, 1, 2, 1, 0, None, 2, 1, 1, 1, 0),
+            (2, 2, 2, 1, 0, first, 4, 2, 2, 2, 4),
+            (3, 3, 0, 0, 0, first, 4, 2, 2, 2, 4),
+            (4, 4, 1, 0, 1, second, 5, 2, 2, 2, 4),
+        ],
+    )
+
+
+def test_revenue_is_read_without_the_other_session_columns(spark, warehouse):
+    refresh.catch_up_sessions(warehouse, [(None, table(spark, FIRST)), (1, table(spark, SHOP))])
+    sessions = warehouse.sessions
+    sessions.upsert(sessions.read().limit(0), replacing=table(spark, [(2,)], "session_id long"))
+    for as_of in range(3):
+        revenue = sessions.read_columns(["session_revenue"], as_of)
+        assert_same_rows(revenue, sessions.read(as_of).select("session_id", "session_revenue"))
+        assert "customer_id" not in plan_of(revenue)
+
+
 def test_customer_versions_open_only_on_a_change(spark, warehouse):
     loads = [
         [event(0), event(0, user=None)],
