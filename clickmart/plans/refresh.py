@@ -25,7 +25,7 @@ from clickmart.operators.staging import stage_events
 from clickmart.schemas import CHANNEL
 from clickmart.session import run_together
 from clickmart.sources.scratch import WorkingTables
-from clickmart.sources.tables import APPEND, COMPACTED, FULL, Batch
+from clickmart.sources.tables import APPEND, COMPACTED, FULL, UPSERT, Batch
 from clickmart.sources.warehouse import DAYS, StagingTable, Warehouse
 
 log = logging.getLogger(__name__)
@@ -56,7 +56,7 @@ def backfill_days(warehouse: Warehouse, raw_log: DataFrame, days: Sequence[int |
     """
     finish_runs(warehouse)
     restage_days(warehouse.staging, raw_log, days)
-    finish_runs(warehouse)
+    _finish_run(warehouse, warehouse.staging.changes()[-1], load_no=None)
 
 
 def each_load(loads: DataFrame) -> Iterator[tuple[int, DataFrame]]:
@@ -199,7 +199,7 @@ def _run_figures(warehouse: Warehouse, batch: Batch, per_channel: DataFrame) ->
             "session_rows AS sessions_inserted",
             "0 AS sessions_updated",
         )
-    touched = _touched_sessions(warehouse.staging, batch).agg(F.count("*").alias("touched"))
+    touched = _refreshed_sessions(warehouse, batch).agg(F.count("*").alias("touched"))
     previous = warehouse.runs.read_batch(warehouse.runs.batches()[-1]).selectExpr(
         "staged_rows AS staged_before", "session_rows AS sessions_before"
     )
@@ -243,6 +243,17 @@ def _touched_sessions(staging: StagingTable, batch: Batch) -> DataFrame:
     return changed_sessions(replaced, written)
 
 
+def _refreshed_sessions(warehouse: Warehouse, batch: Batch) -> DataFrame:
+    """One row for each of the `_touched_sessions` of a batch that `update_sessions` has carried.
+
+    An upsert holds just these, the deleted ones too, so their events needn't be compared again.
+    """
+    written = warehouse.sessions.changes(batch.number)[-1]
+    if written.kind == UPSERT:
+        return warehouse.sessions.read_batch(written)
+    return _touched_sessions(warehouse.staging, batch)
+
+
 def _tracked_parts(staged: DataFrame) -> DataFrame:
     return marts.session_parts(staged, F.col("load_no").alias("last_load_no"))
 

@@ -17,7 +17,7 @@ from clickmart.plans.refresh import (
 )
 from clickmart.schemas import MONEY
 from clickmart.sources import inputs
-from clickmart.sources.scratch import scratch_folder
+from clickmart.sources.scratch import materialize, scratch_folder
 from clickmart.sources.warehouse import Warehouse
 
 
@@ -123,7 +123,9 @@ def backfill_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.raw_events(spark, data_dir), inputs.raw_event_loads(spark, data_dir)
     )
     skipped = delivered.where("NOT admitted").select("event_date", "session_id")
-    days = distinct_values(skipped, "event_date")
+    sessions = skipped.distinct().groupBy("event_date")
+    refreshed = materialize(sessions.agg(F.count("*").alias("sessions_refreshed")))
+    days = distinct_values(refreshed, "event_date")
     warehouse = _after_daily_runs(spark, data_dir)
 
     def staged_per_day(when: str) -> DataFrame:
@@ -140,8 +142,6 @@ def backfill_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     before = staged_per_day("before")
     backfill_days(warehouse, inputs.whole_log(spark, data_dir), days)
 
-    sessions = skipped.distinct().groupBy("event_date")
-    refreshed = sessions.agg(F.count("*").alias("sessions_refreshed"))
     figures = ("rows_before", "rows_after", "revenue_before", "revenue_after", "sessions_refreshed")
     per_day = stacked([before, staged_per_day("after"), refreshed]).groupBy("event_date")
     return per_day.agg(*[F.max(name).alias(name) for name in figures]).fillna(0, figures)

@@ -196,6 +196,30 @@ def test_revenue_is_read_without_the_other_session_columns(spark, warehouse):
         assert "customer_id" not in plan_of(revenue)
 
 
+def test_a_backfill_compares_the_restaged_days_once(spark, warehouse):
+    size = 5_000
+    events = [event(1)] * size
+    refresh.refresh_marts(warehouse, table(spark, events))
+    with rows_read(spark) as count:
+        refresh.backfill_days(warehouse, table(spark, [*events, event(0)]), [20240101])
+    # Twice each for the mark, the dimensions and the comparison, and once for the sessions.
+    assert count() < 7.5 * size
+
+
+def test_a_backfill_logs_null_repeated_and_deleted_sessions(spark, warehouse):
+    refresh.refresh_marts(warehouse, table(spark, SHOP))
+    late = [event(0, user=None, session=None), event(0, session=7)] * 2
+    corrected = [*SHOP[:-1], SHOP[-1] | {"session_id": 66}, *late]
+    for days in ([20240101], []):
+        refresh.backfill_days(warehouse, table(spark, corrected), days)
+    assert_built_from(warehouse, corrected)
+    changes = ["run_no", "load_no", "admitted_events", "sessions_inserted", "sessions_updated"]
+    assert_rows(
+        warehouse.runs.read().select(*changes),
+        [(0, None, 13, 6, 0), (1, None, 4, 1, 3), (2, None, 0, 0, 0)],
+    )
+
+
 def test_customer_versions_open_only_on_a_change(spark, warehouse):
     loads = [
         [event(0), event(0, user=None)],
